@@ -14,6 +14,7 @@ from seasonkeep.operators.skew import SLICE, Slices
 from seasonkeep.sources.scratch import materialize
 
 _PART = "_part"
+_ALL = "_all"
 
 
 def ordered_window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
@@ -25,6 +26,8 @@ def running_totals(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
     """Add ``running_<count>``, up to and including each row, and the group's ``total_<count>``."""
+    if not groups:
+        return running_totals(_as_one_group(df), [_ALL], order, counts).drop(_ALL)
     df = materialize(df)
     slices = Slices.measure(df, groups, order)
     if not slices.any_hot:
@@ -55,6 +58,8 @@ def with_previous(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
     """Add ``previous_<column>`` from the row directly before; null in a group's first row."""
+    if not groups:
+        return with_previous(_as_one_group(df), [_ALL], order, columns).drop(_ALL)
     df = materialize(df)
     slices = Slices.measure(df, groups, order)
     values = F.struct(*columns)
@@ -79,6 +84,11 @@ def with_previous(
     )
 
 
+def _as_one_group(df: DataFrame) -> DataFrame:
+    """A whole table is one group, and is cut like any other once it is large."""
+    return df.withColumn(_ALL, F.lit(0))
+
+
 def _with_part(df: DataFrame, slices: Slices) -> DataFrame:
     """Add group and slice as one struct, which joins even where a group column is null."""
     return slices.assign(df).withColumn(_PART, F.struct(*slices.columns)).drop(SLICE)

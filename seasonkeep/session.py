@@ -1,10 +1,11 @@
 """Spark sessions, and running independent Spark actions side by side."""
 
+import sys
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SESSION_SETTINGS = {
@@ -27,6 +28,11 @@ def get_session(
     return builder.config(map={**SESSION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def ship_with_tasks(module_name: str) -> None:
+    """Send a module's task-side code along with the tasks, so executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""
