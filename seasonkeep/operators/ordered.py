@@ -31,11 +31,11 @@ def running_totals(
     df = materialize(df)
     slices = Slices.measure(df, groups, order)
     if not slices.any_hot:
-        return _windowed_totals(df, ordered_window(groups, order), counts)
+        return windowed_totals(df, ordered_window(groups, order), counts)
 
     rows = _with_part(df, slices)
     per_slice = rows.groupBy(_PART).agg(*[F.sum(name).alias(name) for name in counts])
-    carried = _windowed_totals(per_slice, _across_slices(groups), counts).selectExpr(
+    carried = windowed_totals(per_slice, _across_slices(groups), counts).selectExpr(
         _PART,
         *[f"running_{name} - {name} AS running_{name}" for name in counts],
         *[f"total_{name}" for name in counts],
@@ -54,6 +54,16 @@ def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFr
     return totals.drop("_rows").withColumnsRenamed(names)
 
 
+def top_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
+    """The first ``limit`` rows of each group, with their ``rank``."""
+    if limit <= int(df.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        # Up to this limit Spark trims every partition before the shuffle, so no group is large.
+        df = df.withColumn("rank", F.row_number().over(ordered_window(groups, order)))
+    else:
+        df = ranked(df, groups, order).drop("group_rows")
+    return df.where(F.col("rank") <= limit)
+
+
 def with_previous(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], columns: Sequence[str]
 ) -> DataFrame:
@@ -98,7 +108,8 @@ def _across_slices(groups: Sequence[str]) -> WindowSpec:
     return ordered_window([f"{_PART}.{name}" for name in groups], [f"{_PART}.{SLICE}"])
 
 
-def _windowed_totals(df: DataFrame, window: WindowSpec, counts: Sequence[str]) -> DataFrame:
+def windowed_totals(df: DataFrame, window: WindowSpec, counts: Sequence[str]) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that are known to be small."""
     so_far = window.rowsBetween(Window.unboundedPreceding, 0)
     overall = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return df.withColumns(
