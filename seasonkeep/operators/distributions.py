@@ -52,23 +52,23 @@ def with_blank_row(df: DataFrame) -> DataFrame:
 def quantiles(
     df: DataFrame, columns: Sequence[str], wanted: Mapping[str, float], exact: bool = True
 ) -> DataFrame:
-    """One row per ``feature`` with a column per wanted quantile; null where it has no values.
+    """Per ``feature`` its ``null_rows`` and each wanted quantile; null where it has no values.
 
     Exact quantiles interpolate linearly. They come from running totals over the distinct values,
     because Spark's own ``percentile`` gathers all of a column's distinct values in one task.
     """
-    values = stacked(with_blank_row(df.select(*map(quoted, columns))), columns)
+    values = stacked(with_blank_row(df), columns, ["is_row"])
+    null_rows = "count(is_row) - count(value)"
     if not exact:
-        sketches = {
-            name: f"percentile_approx(value, {share}, {SKETCH_ACCURACY})"
-            for name, share in wanted.items()
-        }
-        return values.groupBy("feature").agg(*named(**sketches))
+        shares = ", ".join(map(str, wanted.values()))
+        sketch = f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})"
+        picks = {name: f"{sketch}[{index}]" for index, name in enumerate(wanted)}
+        return values.groupBy("feature").agg(*named(null_rows=null_rows, **picks))
 
-    counts = values.groupBy("feature", "value").agg(*named(rows="count(value)"))
+    counts = values.groupBy("feature", "value").agg(*named(rows="count(value)", nulls=null_rows))
     totals = running_totals(counts, ["feature"], ["value"], ["rows"])
     picks = {name: _interpolated(share) for name, share in wanted.items()}
-    return totals.groupBy("feature").agg(*named(**picks))
+    return totals.groupBy("feature").agg(*named(null_rows="sum(nulls)", **picks))
 
 
 def _interpolated(share: float) -> str:

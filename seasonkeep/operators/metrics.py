@@ -63,7 +63,7 @@ def cumulative_counts(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
 
 def precision_recall_curve(cases: DataFrame, groups: Sequence[str] = RUN) -> DataFrame:
     """Precision, recall and false-alarm rate of flagging from each distinct score upwards."""
-    return _curve(cases, groups).drop("total_churners")
+    return _curve(cases, groups).drop("total_churners", "total_renewers")
 
 
 def _curve(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
@@ -78,6 +78,7 @@ def _curve(cases: DataFrame, groups: Sequence[str]) -> DataFrame:
         ratio("running_churners", "total_churners").alias("churn_recall"),
         ratio("running_renewers", "total_renewers").alias("false_positive_rate"),
         "total_churners",
+        "total_renewers",
     )
 
 
@@ -94,6 +95,8 @@ def best_threshold(
         f_beta(F.col("tp"), F.col("fp"), F.col("total_churners"), beta).alias("f2_score"),
         "tp",
         "fp",
+        "total_churners",
+        "total_renewers",
     )
     best = F.max_by(point, F.struct(merit, -F.col("cutoff")))
     return _curve(cases, groups).groupBy(*groups).agg(best.alias("best")).select(*groups, "best.*")

@@ -21,7 +21,9 @@ def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_f2_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
     """The threshold with the best F2 for each run."""
-    return metrics.best_threshold(_cases(spark, data_dir)).drop("tp", "fp")
+    return metrics.best_threshold(_cases(spark, data_dir)).select(
+        *metrics.RUN, "best_threshold", "flagged", "churn_precision", "churn_recall", "f2_score"
+    )
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -49,6 +49,16 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep a DataFrame cached for the writes of a ``with`` block. Lost blocks are recomputed."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 def in_parallel[Item, Result](
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], workers: int = 8
 ) -> list[Result]:

@@ -1,10 +1,14 @@
-"""Reading the Parquet input tables."""
+"""Getting tables into Spark: the Parquet inputs, and the few rows that a job reports itself."""
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from seasonkeep.functions.expressions import local_time
 from seasonkeep.schemas import table_schema
@@ -52,3 +56,10 @@ def read_season(spark: SparkSession, data_dir: str) -> Season:
 def read_trip_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """Guests, visits and resorts, in the order in which the trip operators take them."""
     return [read_table(spark, data_dir, name) for name in ("guests", "visits", "resorts")]
+
+
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A DataFrame of a few rows. Going through Arrow spares it the start of Python workers."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

@@ -34,9 +34,13 @@ class Warehouse:
         """A table divided by a date column."""
         return DatedTable(self.spark, f"{self.root}/{name}", column)
 
-    def progress_folder(self, stream: str) -> str:
-        """Where a stream saves its progress and state."""
-        return f"{self.root}/_progress/{stream}"
+    def quarantine(self, feed: str) -> Table:
+        """The malformed lines of a feed."""
+        return self.table(f"{feed}_quarantine")
+
+    def progress_folder(self, job: str) -> str:
+        """Where a stream or a workflow run saves how far it has come."""
+        return f"{self.root}/_progress/{job}"
 
     def season(self) -> Season:
         """The four typed tables that the build stored."""
