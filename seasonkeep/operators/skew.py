@@ -6,8 +6,10 @@ cuts each into pieces that are shuffled separately. A sample decides where to cu
 give the same results; only the balance between tasks depends on them.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Iterable, Sequence
+from dataclasses import astuple, dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,6 +34,20 @@ _SMALL_TABLE_SLICES = 12
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class _ArrayLiteral(NamedTuple):
+    """A constant array held as JSON, which Spark parses once while it plans."""
+
+    json: str
+    ddl: str
+
+    @classmethod
+    def of(cls, json_items: Iterable[str], item_type: DataType) -> "_ArrayLiteral":
+        return cls(f"[{','.join(json_items)}]", ArrayType(item_type).simpleString())
+
+    def column(self) -> Column:
+        return F.from_json(F.lit(self.json), self.ddl, _MICROSECONDS)
+
+
 @dataclass(frozen=True)
 class Slices:
     """How the hot keys of one table are cut. Every other key is one slice, numbered 0.
@@ -42,8 +58,8 @@ class Slices:
 
     keys: tuple[str, ...]
     order: tuple[str, ...] = ()
-    hot_keys: Column | None = None
-    cuts: Column | None = None
+    hot_keys: _ArrayLiteral | None = None
+    cuts: _ArrayLiteral | None = None
     has_heavy_ties: bool = False
 
     @classmethod
@@ -70,11 +86,22 @@ class Slices:
         return cls(
             uncut.keys,
             uncut.order,
-            hot_keys=_array_literal([row.key for row in found], hot.schema["key"].dataType),
-            cuts=_array_literal([row.cuts for row in found], hot.schema["cuts"].dataType),
+            hot_keys=_ArrayLiteral.of([row.key for row in found], hot.schema["key"].dataType),
+            cuts=_ArrayLiteral.of([row.cuts for row in found], hot.schema["cuts"].dataType),
             has_heavy_ties=any(row.has_ties for row in found),
         )
 
+    def to_json(self) -> str:
+        """The slices as text, for a stream whose state must keep its layout between runs."""
+        return json.dumps(astuple(self))
+
+    @classmethod
+    def from_json(cls, text: str) -> "Slices":
+        """The inverse of ``to_json``."""
+        keys, order, *arrays, has_heavy_ties = json.loads(text)
+        hot_keys, cuts = [array and _ArrayLiteral(*array) for array in arrays]
+        return cls(tuple(keys), tuple(order), hot_keys, cuts, has_heavy_ties)
+
     @property
     def any_hot(self) -> bool:
         """Whether any key is cut at all."""
@@ -93,7 +120,7 @@ class Slices:
         """Put each row into one slice of its key."""
         if not self.any_hot:
             return df
-        cuts = F.get(self.cuts, "_hot")
+        cuts = F.get(self.cuts.column(), "_hot")
         if self.order:
             number = _count_at_most(cuts, self._position())
         else:
@@ -110,11 +137,11 @@ class Slices:
         """Copy each row to every slice of its key, for the other side of a join."""
         if not self.any_hot:
             return df
-        last = F.coalesce(F.array_size(F.get(self.cuts, self._hot_index())), F.lit(0))
+        last = F.coalesce(F.array_size(F.get(self.cuts.column(), self._hot_index())), F.lit(0))
         return df.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last)))
 
     def _hot_index(self) -> Column:
-        return (F.array_position(self.hot_keys, F.struct(*self.keys)) - 1).cast("int")
+        return (F.array_position(self.hot_keys.column(), F.struct(*self.keys)) - 1).cast("int")
 
     def _position(self) -> Column:
         """One comparable value that sorts like the ``order`` columns with nulls last."""
@@ -144,10 +171,6 @@ class Slices:
         )
 
 
-def _array_literal(json_items: Sequence[str], item_type: DataType) -> Column:
-    return F.from_json(F.lit(f"[{','.join(json_items)}]"), ArrayType(item_type), _MICROSECONDS)
-
-
 def _count_at_most(ascending: Column, value: Column) -> Column:
     """How many entries of a sorted array are at most ``value``, by binary search."""
 

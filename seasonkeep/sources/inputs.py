@@ -58,8 +58,9 @@ def read_trip_tables(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     return [read_table(spark, data_dir, name) for name in ("guests", "visits", "resorts")]
 
 
-def from_rows(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few rows. Going through Arrow spares it the start of Python workers."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

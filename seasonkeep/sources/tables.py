@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from seasonkeep.errors import MissingTableError
 from seasonkeep.sources import filesystem
+from seasonkeep.sources.inputs import from_rows
 
 _MARKER = "_COMMITTED"
 _FULL, _CHANGES = "full", "changes"
@@ -58,7 +59,7 @@ class _Folders:
     def _current(self) -> list[_Write]:
         """The newest full write and the changes after it."""
         writes = self._finished()
-        if not writes:
+        if not writes and not self._schema:
             raise MissingTableError(f"no table has been written to {self.path}")
         start = max((write.number for write in writes if write.kind == _FULL), default=0)
         return [write for write in writes if write.number >= start]
@@ -80,8 +81,16 @@ class Table(_Folders):
     """A table that is replaced whole or appended to."""
 
     def read(self) -> DataFrame:
-        """The rows as of now; later writes do not change the returned DataFrame."""
-        return self._reader().parquet(*[write.folder for write in self._current()])
+        """The rows as of now; later writes do not change the returned DataFrame.
+
+        A table that was never written is empty if it has a declared schema, else an error.
+        """
+        return self._scan(self._current())
+
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return from_rows(self.spark, [], self._schema)
+        return self._reader().parquet(*[write.folder for write in writes])
 
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Make ``df`` the table's only contents."""
@@ -93,8 +102,8 @@ class Table(_Folders):
 
     def superseded_folders(self) -> list[str]:
         """Folders that new readers no longer open, for the storage's retention policy."""
-        first = self._current()[0].number
-        return [write.folder for write in self._finished() if write.number < first]
+        current = self._current()
+        return [write.folder for write in self._finished() if write not in current]
 
     def _write(self, df: DataFrame, kind: str, tag: str | None) -> None:
         if tag and self.has(tag):
@@ -112,9 +121,14 @@ class KeyedTable(Table):
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str], compact_after: int = 16
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str],
+        schema: StructType | str | None = None,
+        compact_after: int = 16,
     ):
-        super().__init__(spark, path)
+        super().__init__(spark, path, schema)
         self.key = list(key)
         self.compact_after = compact_after
 
@@ -126,8 +140,8 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         """The newest rows of every key."""
-        oldest, *later = [write.folder for write in self._current()]
-        base = self._reader().parquet(oldest)
+        writes = self._current()
+        base, later = self._scan(writes[:1]), [write.folder for write in writes[1:]]
         if not later:
             return base
         key = F.struct(*self.key).alias("_key")

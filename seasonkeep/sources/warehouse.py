@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources.inputs import SEASON_TABLES, Season
@@ -22,17 +23,21 @@ class Warehouse:
         """The warehouse at ``root``, or an empty one in the shared scratch folder."""
         return cls(spark, str(root) if root else scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: str | None = None) -> Table:
+    def folder(self, name: str) -> str:
+        """Where a table is kept."""
+        return f"{self.root}/{name}"
+
+    def table(self, name: str, schema: StructType | str | None = None) -> Table:
         """A table that is replaced whole or appended to."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+        return Table(self.spark, self.folder(name), schema)
 
-    def keyed_table(self, name: str, *key: str) -> KeyedTable:
+    def keyed_table(self, name: str, key: str, schema: StructType | str | None = None) -> KeyedTable:
         """A table that takes upserts by key."""
-        return KeyedTable(self.spark, f"{self.root}/{name}", key)
+        return KeyedTable(self.spark, self.folder(name), [key], schema)
 
     def dated_table(self, name: str, column: str) -> DatedTable:
         """A table divided by a date column."""
-        return DatedTable(self.spark, f"{self.root}/{name}", column)
+        return DatedTable(self.spark, self.folder(name), column)
 
     def quarantine(self, feed: str) -> Table:
         """The malformed lines of a feed."""
