@@ -40,4 +40,5 @@ def single_trip_flag(total_trips: Column) -> Column:
 
 def is_product(product: str, column: str = "purchase_product") -> Column:
     """Whether a purchase is of the product, in any case. Padding and accents do not match."""
-    return F.rlike(column, F.lit(rf"(?i)\A{re.escape(product)}\z"))
+    same_length = F.octet_length(column) == len(product.encode())
+    return same_length & F.rlike(column, F.lit(f"(?i){re.escape(product)}"))

@@ -12,6 +12,7 @@ from seasonkeep.models.scoring import with_scores
 from seasonkeep.operators.metrics import CONFUSION_COUNTS, labelled_cases, metrics_report
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources.registry import RegisteredModel, latest_model
+from seasonkeep.sources.tables import KeyedTable, Table
 from seasonkeep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,6 +21,16 @@ METRICS = "model_metrics"
 PREDICTIONS = "predictions"
 
 
+def metrics_table(warehouse: Warehouse) -> KeyedTable:
+    """The newest evaluation of every model."""
+    return warehouse.keyed_table(METRICS, "model_id")
+
+
+def predictions_table(warehouse: Warehouse) -> Table:
+    """The scores of the newest scoring run."""
+    return warehouse.table(PREDICTIONS)
+
+
 def scored_by(features: DataFrame, model: RegisteredModel) -> DataFrame:
     """Feature rows with a registered model's probabilities, ``threshold`` and ``model_id``."""
     return with_scores(features, model.ensemble).withColumns(
@@ -31,7 +42,6 @@ def evaluate_latest(warehouse: Warehouse, features: DataFrame, registry: DataFra
     """Measure the live model at its stored threshold, and keep the row in the metrics table.
 
     All labelled rows count, those it was trained on too; pass other rows for an unbiased figure.
-    The table holds the newest evaluation of every model.
     """
     model = latest_model(registry)
     report = metrics_report(scored_by(labelled_cases(features), model), []).select(
@@ -44,7 +54,7 @@ def evaluate_latest(warehouse: Warehouse, features: DataFrame, registry: DataFra
         "roc_auc",
         "avg_precision",
     )
-    table = warehouse.keyed_table(METRICS, "model_id")
+    table = metrics_table(warehouse)
     table.upsert(report)
     log.info("stored the evaluation of %s in %s", model.model_id, table.path)
     return table.read().where(F.col("model_id") == model.model_id)
@@ -68,7 +78,7 @@ def score_customers(
         sample_flag(CUSTOMER).alias("sample_flag"),
         "model_id",
     )
-    table = warehouse.table(PREDICTIONS)
+    table = predictions_table(warehouse)
     table.replace(predictions)
     log.info("stored the predictions of %s in %s", model.model_id, table.path)
     return table.read()

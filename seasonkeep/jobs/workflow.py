@@ -75,4 +75,4 @@ def run(
         log.info("%s: starting %s", run_id, stage)
         work()
         filesystem.touch(warehouse.spark, marker)
-    return warehouse.table(apply.PREDICTIONS).read()
+    return apply.predictions_table(warehouse).read()

@@ -56,7 +56,7 @@ def eliminate_features(
     inputs, dropped = list(train.preprocessing.fill), []
     steps, best_f2, holds_up = [], 0.0, True
     while inputs and holds_up:
-        fitted = train.only(inputs).fit(settings, seed)
+        fitted = (train.only(inputs) if dropped else train).fit(settings, seed)
         [result] = holdout_results(split, [fitted.model])
         best_f2 = max(best_f2, result.f2_score)
         holds_up = result.f2_score >= best_f2 - tolerance

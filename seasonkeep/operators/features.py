@@ -111,15 +111,13 @@ def feature_snapshots(season: Season, dates: Sequence[date]) -> DataFrame:
     visits: a trip is copied to the dates that know it only once it is with its customer.
     """
     slices = trips.visit_slices(season.visits)
-    first_loads = (
-        trips.flagged_visits(season.guests, season.visits, season.resorts, slices)
-        .groupBy(*slices.columns, *trips.TRIP_ORDER)
-        .agg(*named(loaded_at="min(loaded_at)"))
+    flagged = trips.flagged_visits(
+        season.guests, season.visits, season.resorts, slices, keep=["loaded_at"]
     )
     keys = ["as_of", CUSTOMER]
     return assemble_features(
         season.guests,
-        trips.roll_up_trips(_known_on(trips.with_trip_measures(first_loads), dates), keys),
+        trips.roll_up_trips(_known_on(flagged, dates), keys),
         customer_purchases(_known_on(season.purchases, dates), keys),
         keys,
     )

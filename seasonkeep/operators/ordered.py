@@ -33,7 +33,7 @@ def running_totals(
     if not slices.any_hot:
         return windowed_totals(df, ordered_window(groups, order), counts)
 
-    rows = _with_part(df, slices)
+    rows = _with_part(slices.assign(df), slices)
     per_slice = rows.groupBy(_PART).agg(*[F.sum(name).alias(name) for name in counts])
     carried = windowed_totals(per_slice, _across_slices(groups), counts).selectExpr(
         _PART,
@@ -72,26 +72,28 @@ def with_previous(
         return with_previous(_as_one_group(df), [_ALL], order, columns).drop(_ALL)
     df = materialize(df)
     slices = Slices.measure(df, groups, order)
-    values = F.struct(*columns)
+    return with_previous_in_slices(slices.assign(df), slices, order, columns)
+
+
+def with_previous_in_slices(
+    sliced: DataFrame, slices: Slices, order: Sequence[str], columns: Sequence[str]
+) -> DataFrame:
+    """``with_previous`` for rows that are in their slices already, which may save a shuffle."""
+    values, within = F.struct(*columns), ordered_window(slices.columns, order)
+    rows = sliced.withColumn("_previous", F.lag(values).over(within))
     if slices.any_hot:
-        rows = _with_part(df, slices)
-        position = F.struct(*[part for name in order for part in (F.isnull(name), name)])
-        carried = (
-            rows.where(slices.is_hot())
-            .groupBy(_PART)
-            .agg(F.max_by(values, position).alias("last"))
-            .select(_PART, F.lag("last").over(_across_slices(groups)).alias("_carried"))
+        ends_slice = slices.is_hot() & F.lead(SLICE).over(within).isNull()
+        rows = materialize(_with_part(rows.withColumn("_ends_slice", ends_slice), slices))
+        carried = rows.where("_ends_slice").select(
+            _PART, F.lag(values).over(_across_slices(slices.keys)).alias("_carried")
         )
-        # One row per slice of a hot group, and the number of those slices is capped.
-        df = rows.join(F.broadcast(carried), _PART, "left")
-        previous = F.coalesce(F.lag(values).over(ordered_window([_PART], order)), "_carried")
-    else:
-        previous = F.lag(values).over(ordered_window(groups, order))
-    return (
-        df.withColumn("_previous", previous)
-        .withColumns({f"previous_{name}": F.col("_previous")[name] for name in columns})
-        .drop(_PART, "_carried", "_previous")
-    )
+        rows = (
+            rows.join(F.broadcast(carried), _PART, "left")  # The number of hot slices is capped.
+            .withColumn("_previous", F.coalesce("_previous", "_carried"))
+            .drop(_PART, "_ends_slice", "_carried")
+        )
+    previous = {f"previous_{name}": F.col("_previous")[name] for name in columns}
+    return rows.withColumns(previous).drop("_previous")
 
 
 def _as_one_group(df: DataFrame) -> DataFrame:
@@ -99,9 +101,9 @@ def _as_one_group(df: DataFrame) -> DataFrame:
     return df.withColumn(_ALL, F.lit(0))
 
 
-def _with_part(df: DataFrame, slices: Slices) -> DataFrame:
+def _with_part(sliced: DataFrame, slices: Slices) -> DataFrame:
     """Add group and slice as one struct, which joins even where a group column is null."""
-    return slices.assign(df).withColumn(_PART, F.struct(*slices.columns)).drop(SLICE)
+    return sliced.withColumn(_PART, F.struct(*slices.columns)).drop(SLICE)
 
 
 def _across_slices(groups: Sequence[str]) -> WindowSpec:

@@ -6,16 +6,14 @@ cuts each into pieces that are shuffled separately. A sample decides where to cu
 give the same results; only the balance between tasks depends on them.
 """
 
-import json
 from collections.abc import Iterable, Sequence
-from dataclasses import astuple, dataclass
-from typing import NamedTuple
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
-from seasonkeep.functions.expressions import named, quoted
+from seasonkeep.functions.behaviour import indicator
+from seasonkeep.functions.expressions import quoted
 
 SLICE = "_slice"
 
@@ -34,78 +32,64 @@ _SMALL_TABLE_SLICES = 12
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
-class _ArrayLiteral(NamedTuple):
-    """A constant array held as JSON, which Spark parses once while it plans."""
-
-    json: str
-    ddl: str
-
-    @classmethod
-    def of(cls, json_items: Iterable[str], item_type: DataType) -> "_ArrayLiteral":
-        return cls(f"[{','.join(json_items)}]", ArrayType(item_type).simpleString())
-
-    def column(self) -> Column:
-        return F.from_json(F.lit(self.json), self.ddl, _MICROSECONDS)
-
-
 @dataclass(frozen=True)
 class Slices:
     """How the hot keys of one table are cut. Every other key is one slice, numbered 0.
 
     With ``order`` columns, a key's slices are consecutive ranges of that order (ascending, nulls
     last), so that a window can run per slice and be stitched together. Without, they are salt.
+    ``cuts`` maps each hot key to the ascending positions at which its next slice begins, all as
+    JSON of the Spark types ``key_type`` and ``position_type``.
     """
 
-    keys: tuple[str, ...]
-    order: tuple[str, ...] = ()
-    hot_keys: _ArrayLiteral | None = None
-    cuts: _ArrayLiteral | None = None
-    has_heavy_ties: bool = False
+    keys: Sequence[str]
+    order: Sequence[str] = ()
+    cuts: dict[str, list[str]] = field(default_factory=dict)
+    key_type: str = ""
+    position_type: str = ""
 
     @classmethod
     def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Slices":
         """Find the hot keys of a table that is cheap to read: it is counted, then sampled."""
-        uncut = cls(tuple(keys), tuple(order))
         settings = df.sparkSession.conf
         smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
         rows = df.count()
         if rows <= _SMALL_TABLE_SLICES * smallest:
-            return uncut
+            return cls(keys, order)
 
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
         slice_rows = max(smallest, rows // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
-        hot = uncut._sampled_cuts(df, slice_rows)
-        # The sample holds about _MAX_SLICES cuts at most, whatever the size of the table.
-        found = hot.select(
-            F.to_json("key", _MICROSECONDS).alias("key"),
-            F.to_json("cuts", _MICROSECONDS).alias("cuts"),
-            "has_ties",
-        ).collect()
-        if not found:
-            return uncut
-        return cls(
-            uncut.keys,
-            uncut.order,
-            hot_keys=_ArrayLiteral.of([row.key for row in found], hot.schema["key"].dataType),
-            cuts=_ArrayLiteral.of([row.cuts for row in found], hot.schema["cuts"].dataType),
-            has_heavy_ties=any(row.has_ties for row in found),
+        step = min(_SAMPLES_PER_SLICE, slice_rows)
+        # However large the table, the sample has about _SAMPLES_PER_SLICE * _MAX_SLICES rows at
+        # most, and one in _SAMPLES_PER_SLICE of those is collected.
+        sample = df.sample(step / slice_rows, seed=0).select(
+            F.struct(*keys).alias("key"), _position(order).alias("position")
         )
-
-    def to_json(self) -> str:
-        """The slices as text, for a stream whose state must keep its layout between runs."""
-        return json.dumps(astuple(self))
-
-    @classmethod
-    def from_json(cls, text: str) -> "Slices":
-        """The inverse of ``to_json``."""
-        keys, order, *arrays, has_heavy_ties = json.loads(text)
-        hot_keys, cuts = [array and _ArrayLiteral(*array) for array in arrays]
-        return cls(tuple(keys), tuple(order), hot_keys, cuts, has_heavy_ties)
+        by_key = Window.partitionBy("key")
+        found = (
+            sample.select(
+                F.to_json("key", _MICROSECONDS),
+                F.row_number().over(by_key.orderBy("position")).alias("rank"),
+                F.to_json("position", _MICROSECONDS),
+                F.count("*").over(by_key).alias("sampled"),
+            )
+            .where(f"rank % {step} = 0 AND sampled >= {_HOT_SLICES * step}")
+            .collect()
+        )
+        cuts: dict[str, list[str]] = {}
+        for key, _, position, _ in sorted(found):
+            cuts.setdefault(key, []).append(position)
+        return cls(keys, order, cuts, *[kind for _, kind in sample.dtypes])
 
     @property
     def any_hot(self) -> bool:
         """Whether any key is cut at all."""
-        return self.hot_keys is not None
+        return bool(self.cuts)
+
+    @property
+    def has_heavy_ties(self) -> bool:
+        """Whether more than a slice of rows share one key and one position."""
+        return any(len(set(positions)) < len(positions) for positions in self.cuts.values())
 
     @property
     def columns(self) -> list[str]:
@@ -120,66 +104,56 @@ class Slices:
         """Put each row into one slice of its key."""
         if not self.any_hot:
             return df
-        cuts = F.get(self.cuts.column(), "_hot")
         if self.order:
-            number = _count_at_most(cuts, self._position())
-        else:
-            # The partition id parts identical rows and, unlike rand(), survives a task retry.
-            salt = F.xxhash64(*map(quoted, df.columns), F.spark_partition_id())
-            number = F.pmod(salt, F.size(cuts) + 1).cast("int")
-        return (
-            df.withColumn("_hot", self._hot_index())
-            .withColumn(SLICE, F.coalesce(F.when(F.col("_hot") >= 0, number), F.lit(0)))
-            .drop("_hot")
-        )
+            return self._assign_by_position(df)
+        # The partition id parts identical rows and, unlike rand(), survives a task retry.
+        salt = F.hash(*map(quoted, df.columns), F.spark_partition_id())
+        number = F.when(self.is_hot(), F.pmod(salt, self._last_slice() + 1))
+        return df.withColumn(SLICE, F.coalesce(number, F.lit(0)))
 
     def replicate(self, df: DataFrame) -> DataFrame:
         """Copy each row to every slice of its key, for the other side of a join."""
         if not self.any_hot:
             return df
-        last = F.coalesce(F.array_size(F.get(self.cuts.column(), self._hot_index())), F.lit(0))
-        return df.withColumn(SLICE, F.explode(F.sequence(F.lit(0), last)))
+        return df.select("*", F.explode(F.sequence(F.lit(0), self._last_slice())).alias(SLICE))
 
     def _hot_index(self) -> Column:
-        return (F.array_position(self.hot_keys.column(), F.struct(*self.keys)) - 1).cast("int")
-
-    def _position(self) -> Column:
-        """One comparable value that sorts like the ``order`` columns with nulls last."""
-        fields = [
-            f"isnull({quoted(name)}) AS null_{index}, {quoted(name)} AS value_{index}"
-            for index, name in enumerate(self.order)
-        ]
-        return F.expr(f"struct({', '.join(fields or ['0 AS unordered'])})")
-
-    def _sampled_cuts(self, df: DataFrame, slice_rows: int) -> DataFrame:
-        """Per hot key, the sampled positions that lie about ``slice_rows`` rows apart."""
-        step = min(_SAMPLES_PER_SLICE, slice_rows)
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("position"))
-        return (
-            df.select(F.struct(*self.keys).alias("key"), self._position().alias("position"))
-            .sample(step / slice_rows, seed=0)
-            .withColumn("rank", rank)
-            .where(f"rank % {step} = 0")
-            .groupBy("key")
-            .agg(
-                *named(
-                    cuts="sort_array(collect_list(position))",
-                    has_ties="size(collect_set(position)) < count(*)",
-                )
-            )
-            .where(F.size("cuts") >= _HOT_SLICES)
-        )
+        hot_keys = _json_array(self.cuts, self.key_type)
+        return (F.array_position(hot_keys, F.struct(*self.keys)) - 1).cast("int")
 
+    def _last_slice(self) -> Column:
+        counts = _json_array([str(len(positions)) for positions in self.cuts.values()], "int")
+        return F.coalesce(F.get(counts, self._hot_index()), F.lit(0))
 
-def _count_at_most(ascending: Column, value: Column) -> Column:
-    """How many entries of a sorted array are at most ``value``, by binary search."""
+    def _assign_by_position(self, df: DataFrame) -> DataFrame:
+        """Count the cuts at or before each row by binary search, one bit of the count per step.
 
-    def advance(count: Column, bit: Column) -> Column:
-        further = count + F.call_function("shiftleft", F.lit(1), bit)
-        return F.when(F.get(ascending, further - 1) <= value, further).otherwise(count)
-
-    bits = F.sequence(F.ceil(F.log2(F.size(ascending))).cast("int"), F.lit(0))
-    return F.aggregate(bits, F.lit(0), advance)
+        The steps are separate projections, not a higher-order function, so that they compile.
+        """
+        search = df.withColumns(
+            {"_hot": self._hot_index(), "_position": _position(self.order), "_bits": F.lit(0)}
+        )
+        for bit in reversed(range(max(map(len, self.cuts.values())).bit_length())):
+            deciding = [positions[2**bit - 1 :: 2 ** (bit + 1)] for positions in self.cuts.values()]
+            by_key = _json_array([f"[{','.join(x)}]" for x in deciding], f"array<{self.position_type}>")
+            is_past = F.get(F.get(by_key, "_hot"), "_bits") <= F.col("_position")
+            search = search.withColumn("_bits", F.expr("2 * _bits") + indicator(is_past))
+        # Exploding one element keeps the optimizer from inlining the steps into a later filter.
+        return search.select(*map(quoted, df.columns), F.explode(F.array("_bits")).alias(SLICE))
+
+
+def _position(order: Sequence[str]) -> Column:
+    """One comparable value that sorts like the ``order`` columns with nulls last."""
+    fields = [
+        f"isnull({quoted(name)}) AS null_{index}, {quoted(name)} AS value_{index}"
+        for index, name in enumerate(order)
+    ]
+    return F.expr(f"struct({', '.join(fields or ['0 AS unordered'])})")
+
+
+def _json_array(items: Iterable[str], item_type: str) -> Column:
+    """A constant array, which Spark parses once while it plans."""
+    return F.from_json(F.lit(f"[{','.join(items)}]"), f"array<{item_type}>", _MICROSECONDS)
 
 
 def spread_join(

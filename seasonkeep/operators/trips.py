@@ -13,7 +13,7 @@ from seasonkeep.functions.behaviour import (
     weekend_flag,
 )
 from seasonkeep.functions.expressions import named, text_array
-from seasonkeep.operators.ordered import ordered_window, with_previous
+from seasonkeep.operators.ordered import ordered_window, with_previous_in_slices
 from seasonkeep.operators.skew import SLICE, Slices, broadcast_if_small, spread_join
 from seasonkeep.schemas import CUSTOMER, LABEL
 
@@ -71,13 +71,18 @@ def active_guests(guests: DataFrame, visits: DataFrame, resorts: DataFrame) -> D
 
 
 def flagged_visits(
-    guests: DataFrame, visits: DataFrame, resorts: DataFrame, slices: Slices
+    guests: DataFrame,
+    visits: DataFrame,
+    resorts: DataFrame,
+    slices: Slices,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Visits of known guests to known resorts, once with each ``out_of_state`` flag that applies.
 
     The result is partitioned by customer and slice, so that de-duplication, the gap window and
     the roll-up need no further shuffle. ``visits`` may be a stream.
     """
+    visits = visits.select(CUSTOMER, "resort_key", *VISIT_ORDER, *keep)
     resorts = resorts.select("resort_key", "resort_state")
     homes = guests.select(CUSTOMER, "guest_state")
     listed = resorts.take(_FEW_RESORTS + 1)
@@ -92,6 +97,7 @@ def flagged_visits(
         .repartition(*slices.columns)
         .join(slices.replicate(homes.distinct()), slices.columns)
         .withColumn("out_of_state", out_of_state_flag(F.col("guest_state"), F.col("resort_state")))
+        .select(*slices.columns, *TRIP_KEY[1:], *keep)
     )
 
 
@@ -106,14 +112,13 @@ def _fold_distant_states(homes: DataFrame, resort_states: set[str]) -> DataFrame
     return homes.withColumn("guest_state", F.when(is_distant, no_resort_state).otherwise(state))
 
 
-def distinct_trips(
-    guests: DataFrame, visits: DataFrame, resorts: DataFrame, slices: Slices | None = None
-) -> DataFrame:
+def distinct_trips(guests: DataFrame, visits: DataFrame, resorts: DataFrame) -> DataFrame:
     """Each customer's distinct trips with their length, out-of-state and weekend flags.
 
     A row that was sent again collapses; a visit key sent with other times is another trip.
     """
-    return _sliced_trips(guests, visits, resorts, slices or visit_slices(visits)).drop(SLICE)
+    flagged = flagged_visits(guests, visits, resorts, visit_slices(visits))
+    return with_trip_measures(flagged.distinct().drop(SLICE))
 
 
 def with_trip_measures(trips: DataFrame) -> DataFrame:
@@ -126,13 +131,15 @@ def with_trip_measures(trips: DataFrame) -> DataFrame:
     )
 
 
-def trip_gaps(trips: DataFrame) -> DataFrame:
+def trip_gaps(guests: DataFrame, visits: DataFrame, resorts: DataFrame) -> DataFrame:
     """The days from the end of the trip directly before to each trip's start.
 
     A next-day return is 1, an overlap is negative, and a customer's first trip has no gap.
     """
+    slices = visit_slices(visits)
+    trips = flagged_visits(guests, visits, resorts, slices).distinct()
     return (
-        with_previous(trips.select(*TRIP_KEY), [CUSTOMER], TRIP_ORDER, ["visit_end_date"])
+        with_previous_in_slices(trips, slices, TRIP_ORDER, ["visit_end_date"])
         .withColumnRenamed("previous_visit_end_date", "previous_end")
         .withColumn("gap_days", days_between("previous_end", "visit_start_date"))
     )
@@ -141,38 +148,40 @@ def trip_gaps(trips: DataFrame) -> DataFrame:
 def customer_trips(
     guests: DataFrame, visits: DataFrame, resorts: DataFrame, slices: Slices | None = None
 ) -> DataFrame:
-    """One row per customer with a trip: trip lengths, home and away use, and gaps."""
-    slices = slices or visit_slices(visits)
-    return roll_up_trips(_sliced_trips(guests, visits, resorts, slices), [CUSTOMER])
+    """One row per customer with a trip: trip lengths, home and away use, and gaps.
 
+    Where ``visits`` is costly to compute, pass the ``slices`` of the table that it comes from.
+    """
+    flagged = flagged_visits(guests, visits, resorts, slices or visit_slices(visits))
+    return roll_up_trips(flagged, [CUSTOMER])
 
-def _sliced_trips(
-    guests: DataFrame, visits: DataFrame, resorts: DataFrame, slices: Slices
-) -> DataFrame:
-    visits = visits.select(CUSTOMER, "resort_key", *VISIT_ORDER)
-    flagged = flagged_visits(guests, visits, resorts, slices)
-    return with_trip_measures(flagged.select(*slices.columns, *TRIP_KEY[1:]).distinct())
 
+def roll_up_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The 13 trip features per ``keys``, from the rows of ``flagged_visits``.
 
-def roll_up_trips(trips: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The 13 trip features per ``keys``, from distinct trips that may be cut into slices."""
-    parts = [*keys, SLICE] if SLICE in trips.columns else list(keys)
+    Sorting puts the copies of a trip side by side, so the gap window finds them at no extra cost.
+    """
+    parts = [*keys, SLICE] if SLICE in flagged.columns else list(keys)
     in_order = ordered_window(parts, TRIP_ORDER)
-    previous_end = F.lag("visit_end_date").over(in_order)
+    previous = {f"previous_{name}": F.lag(name).over(in_order) for name in TRIP_ORDER}
+    is_copy = " AND ".join(f"{name} <=> previous_{name}" for name in TRIP_ORDER)
+    measures = {name: f"{sql} FILTER (WHERE NOT is_copy)" for name, (sql, _) in _TRIP_SUMMARY.items()}
     summaries = (
-        trips.withColumns(
+        flagged.withColumns(previous | {"is_last": F.isnull(F.lead(CUSTOMER).over(in_order))})
+        .withColumns(
             {
-                "gap_days": days_between(previous_end, "visit_start_date"),
-                "is_last": F.isnull(F.lead("out_of_state").over(in_order)),
+                "is_copy": F.expr(is_copy),
+                "trip_length": trip_length("visit_start_date", "visit_end_date"),
+                "gap_days": days_between("previous_visit_end_date", "visit_start_date"),
             }
         )
         .groupBy(*parts)
         .agg(
-            *named(**{name: sql for name, (sql, _) in _TRIP_SUMMARY.items()}),
             *named(
+                **measures,
                 first_start="min(visit_start_date)",
-                last_end="max(if(is_last, visit_end_date, NULL))",
-            ),
+                last_end="max(visit_end_date) FILTER (WHERE is_last)",
+            )
         )
     )
     if SLICE in parts:

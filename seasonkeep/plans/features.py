@@ -27,7 +27,7 @@ def distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between each trip and the customer's previous one."""
-    return trips.trip_gaps(distinct_trips(spark, data_dir))
+    return trips.trip_gaps(*read_trip_tables(spark, data_dir))
 
 
 def merged_stays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     lines = read_table(spark, data_dir, "export_lines")
 
     def report(feed: Feed) -> DataFrame:
-        return file_report(lines.where(F.col("feed") == feed.name), feed)
+        delivered = lines.where(F.col("feed") == feed.name)
+        return file_report(delivered, delivered.where("line_no = 1"), feed)
 
     return reduce(DataFrame.unionByName, in_parallel(spark, report, FEEDS.values()))

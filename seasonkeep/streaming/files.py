@@ -16,9 +16,9 @@ def stream_feed_files(warehouse: Warehouse, landing: Landing, feed: feeds.Feed)
     table = warehouse.table(feed.name, feed.schema)
     quarantine = warehouse.quarantine(feed.name)
 
-    def load(batch: DataFrame, tag: str) -> None:
-        lines = feeds.with_line_positions(batch)
-        with cached(feeds.parse_lines(lines, feeds.file_headers(lines, feed), feed)) as parsed:
+    def load(lines: DataFrame, tag: str) -> None:
+        headers = feeds.file_headers(feeds.first_lines(lines), feed)
+        with cached(feeds.parse_lines(lines, headers, feed)) as parsed:
             quarantine.append(feeds.malformed_lines(parsed), tag)
             table.append(feeds.typed_rows(parsed, feed), tag)
 

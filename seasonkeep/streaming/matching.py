@@ -1,5 +1,7 @@
 """Matching arriving purchases to arriving visits, whichever comes first."""
 
+import json
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -84,7 +86,7 @@ def _hot_visits(warehouse: Warehouse, purchases: Landing) -> Slices:
     spark, schema = warehouse.spark, "slices string"
     stored = warehouse.table("visit_purchases_salts", schema)
     if stored.exists():
-        return Slices.from_json(stored.read().first().slices)
+        return Slices(**json.loads(stored.read().first().slices))
     slices = Slices.measure(purchases.landed(spark, "purchases").where(_HAS_LINK), _LINK)
-    stored.replace(from_rows(spark, [[slices.to_json()]], schema))
+    stored.replace(from_rows(spark, [[json.dumps(asdict(slices))]], schema))
     return slices

@@ -17,7 +17,7 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         for name in TABLE_COLUMNS:
             path = os.path.join(data_dir, f"{name}.parquet")
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{path}')")
-        return connection.execute(sql).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:

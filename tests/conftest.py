@@ -5,6 +5,7 @@ import pytest
 from seasonkeep.operators.skew import MAX_BROADCAST_ROWS_SETTING, MIN_SLICE_ROWS_SETTING
 from seasonkeep.session import get_session, session_settings
 from seasonkeep.sources.warehouse import Warehouse
+from tests.seasons import odd_season, worked_season, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -49,3 +50,20 @@ def as_if_large(spark):
     }
     with session_settings(spark, settings):
         yield
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_season())
+
+
+@pytest.fixture(scope="session")
+def worked_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("worked"), **worked_season())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """No rows at all, apart from the registered models."""
+    registry = odd_season()["model_registry"]
+    return write_tables(tmp_path_factory.mktemp("empty"), model_registry=registry)
