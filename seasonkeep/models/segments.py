@@ -34,7 +34,9 @@ def customer_segments(
     points = materialize(_with_vector(points.sortWithinPartitions(*SEGMENT_FEATURES)))
 
     def fit(start: int) -> KMeansModel:
-        return KMeans(k=segments, weightCol="weight", maxIter=100, seed=seed + start).fit(points)
+        # The default block solver fails when there are fewer points than segments.
+        kmeans = KMeans(k=segments, weightCol="weight", solver="row", maxIter=100)
+        return kmeans.setSeed(seed + start).fit(points)
 
     models = in_parallel(features.sparkSession, fit, range(restarts))
     best = min(models, key=lambda model: round(model.summary.trainingCost, 6))

@@ -261,10 +261,10 @@ def merged_stays(trips: DataFrame) -> DataFrame:
 def visit_purchases(visits: DataFrame, purchases: DataFrame) -> DataFrame:
     """One row per visit and purchase made on it, or one row with nulls for a visit without any."""
     link = [CUSTOMER, "visit_key"]
-    slices = Slices.measure(purchases, link)
-    bought = purchases.selectExpr(
+    bought = purchases.dropna(subset=link).selectExpr(
         *link, "purchase_key", "upper(purchase_product) AS purchase_product", "true AS bought"
     )
+    slices = Slices.measure(bought, link)
     # A hot visit is known to have purchases, so its copies in empty slices are only padding.
     return (
         slices.replicate(visits)

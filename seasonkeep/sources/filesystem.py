@@ -1,5 +1,7 @@
 """The few file operations the jobs need, on any storage that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -20,9 +22,14 @@ def exists(spark: SparkSession, path: str) -> bool:
     return filesystem.exists(location)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    filesystem, location = _resolve(spark, pattern)
+def literal(path: str) -> str:
+    """A path for readers that would take brackets, braces or stars in it for a pattern."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder that match a pattern, sorted."""
+    filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 

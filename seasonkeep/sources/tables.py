@@ -12,7 +12,7 @@ from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ class _Folders:
         return any(write.tag == tag for write in self._finished())
 
     def _finished(self) -> list[_Write]:
-        markers = filesystem.glob(self.spark, f"{self.path}/[0-9]*.*.*/{_MARKER}")
+        markers = filesystem.glob(self.spark, self.path, f"[0-9]*.*.*/{_MARKER}")
         return [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
 
     def _current(self) -> list[_Write]:
@@ -65,7 +65,7 @@ class _Folders:
         return [write for write in writes if write.number >= start]
 
     def _next_folder(self, kind: str, tag: str | None) -> str:
-        started = filesystem.glob(self.spark, f"{self.path}/[0-9]*.*.*")
+        started = filesystem.glob(self.spark, self.path, "[0-9]*.*.*")
         number = max((_Write.at(folder).number for folder in started), default=0) + 1
         return f"{self.path}/{number:08d}.{kind}.{tag or 'untagged'}"
 
@@ -73,8 +73,11 @@ class _Folders:
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
         self._schema = schema
 
-    def _reader(self) -> DataFrameReader:
-        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
+    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
+        if not writes:
+            return from_rows(self.spark, [], self._schema)
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(*[filesystem.literal(write.folder) for write in writes])
 
 
 class Table(_Folders):
@@ -87,11 +90,6 @@ class Table(_Folders):
         """
         return self._scan(self._current())
 
-    def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
-            return from_rows(self.spark, [], self._schema)
-        return self._reader().parquet(*[write.folder for write in writes])
-
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Make ``df`` the table's only contents."""
         self._write(df, _FULL, tag)
@@ -141,13 +139,12 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The newest rows of every key."""
         writes = self._current()
-        base, later = self._scan(writes[:1]), [write.folder for write in writes[1:]]
+        base, later = self._scan(writes[:1]), writes[1:]
         if not later:
             return base
         key = F.struct(*self.key).alias("_key")
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]+/[^/]+$", 1).cast("int")
-        changes = self.spark.read.schema(base.schema).parquet(*later)
-        changes = changes.select("*", key, number.alias("_write"))
+        changes = self._scan(later).select("*", key, number.alias("_write"))
         newest = changes.groupBy("_key").agg(F.max("_write").alias("_write"))
         untouched = base.select("*", key).join(newest, "_key", "left_anti").drop("_key")
         changed = changes.join(newest, ["_key", "_write"], "left_semi").drop("_key", "_write")
@@ -172,16 +169,16 @@ class DatedTable(_Folders):
     def read(self) -> DataFrame:
         """The newest rows of every date. A filter on the date skips the other dates' files."""
         newest = {
-            partition.rpartition("=")[2]: write.folder
+            partition.rpartition("=")[2]: write
             for write in self._current()
-            for partition in filesystem.glob(self.spark, f"{write.folder}/{self.column}=*")
+            for partition in filesystem.glob(self.spark, write.folder, f"{self.column}=*")
         }
         parts = [
-            self._reader()
-            .parquet(folder)
-            .where(F.col(self.column).isin([day for day in newest if newest[day] == folder]))
-            for folder in sorted(set(newest.values()))
-            if self._schema or filesystem.glob(self.spark, f"{folder}/*/*.parquet")
+            self._scan([write]).where(
+                F.col(self.column).isin([day for day in newest if newest[day] == write])
+            )
+            for write in sorted(set(newest.values()))
+            if self._schema or filesystem.glob(self.spark, write.folder, "*/*.parquet")
         ]
         if not parts:
             raise MissingTableError(f"{self.path} holds no rows")

@@ -1,5 +1,7 @@
 """Comparing DataFrames with each other and with DuckDB, whatever the order of their rows."""
 
+import contextlib
+import io
 import os
 
 import duckdb
@@ -20,6 +22,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Both have the same columns, types and rows; doubles may differ in their last digits."""
     actual, expected = [

@@ -240,3 +240,12 @@ ODD_FILES = {
     "purchases_2.txt": ["Purchase Key,Visit Key,Customer Key,Purchase Date,Purchase Product"],
     "lifts_1.txt": ["Lift Key", "1"],
 }
+
+
+def write_files(folder: Path, files: dict[str, list[str]]) -> str:
+    """Write raw files into one subfolder per feed, which their names begin with."""
+    for name, lines in files.items():
+        path = folder / name.split("_")[0] / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes("".join(f"{line}\n" for line in lines).encode())
+    return str(folder)
