@@ -32,7 +32,7 @@ def cross_validated_scores(
 
     def fit_without(fold: int) -> TreeEnsemble:
         others = customers.where(F.col("fold") != fold).drop("fold")
-        return TrainingSet.prepare(others).fit(settings, seed).model
+        return TrainingSet.prepare(others, settings.min_child_samples).fit(settings, seed).model
 
     models = in_parallel(features.sparkSession, fit_without, range(1, folds + 1))
     own_fold = F.element_at(renewal_probabilities(models), F.col("fold"))
@@ -48,11 +48,13 @@ def eliminate_features(
 ) -> DataFrame:
     """Refit with ever fewer inputs while holdout F2 stays within ``tolerance`` of the best so far.
 
-    Each step drops the ``drop_share`` of the inputs that the last fit gained least from; refitting
-    lets one of two overlapping inputs take over from the other. One row per fit, with its
-    ``kept_inputs`` strongest first. ``is_selected`` marks the smallest set that held up.
+    Each step drops the inputs that the last fit did not use and the weakest ``drop_share`` of the
+    rest; refitting lets one of two overlapping inputs take over from the other. One row per fit,
+    with its ``kept_inputs`` strongest first. ``is_selected`` marks the smallest set that held up.
     """
-    train = training_set(split)
+    if not 0 < drop_share < 1:
+        raise ValueError("drop_share must lie between 0 and 1")
+    train = training_set(split, settings.min_child_samples)
     inputs, dropped = list(train.preprocessing.fill), []
     steps, best_f2, holds_up = [], 0.0, True
     while inputs and holds_up:
@@ -62,7 +64,8 @@ def eliminate_features(
         holds_up = result.f2_score >= best_f2 - tolerance
         inputs = sorted(inputs, key=fitted.importance.get, reverse=True)
         steps.append((len(inputs), dropped, inputs, result.threshold, result.f2_score, holds_up))
-        remaining = len(inputs) - max(1, math.floor(len(inputs) * drop_share))
+        used = sum(gain > 0 for gain in fitted.importance.values())
+        remaining = used - math.ceil(used * drop_share)
         inputs, dropped = inputs[:remaining], inputs[remaining:]
 
     selected = len(steps) if holds_up else len(steps) - 1

@@ -4,12 +4,15 @@ Each job takes whatever has landed since its last run, in micro-batches, and the
 table. Run it after every nightly load; after a stop it resumes from its saved progress.
 """
 
+import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from seasonkeep.functions.expressions import named
 from seasonkeep.schemas import table_schema
 from seasonkeep.session import session_settings
 from seasonkeep.sources.warehouse import Warehouse
@@ -23,6 +26,8 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting_stream = threading.Lock()
+
 
 @dataclass(frozen=True)
 class Landing:
@@ -51,7 +56,7 @@ def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
     spark = warehouse.spark
     writer = writer.option("checkpointLocation", warehouse.progress_folder(name))
     settings = {key: spark.conf.get(key, value) for key, value in _STATE_SETTINGS.items()}
-    with session_settings(spark, settings):
+    with _starting_stream, session_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
         query.awaitTermination()
@@ -67,11 +72,30 @@ def for_each_batch(
     catch_up(warehouse, name, writer.foreachBatch(lambda df, n: apply(df, f"{name}-{n}")))
 
 
+def first_seen(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the micro-batch that first brings it.
+
+    ``dropDuplicates`` would send all copies of a row to one task; an aggregate combines them before
+    the shuffle. In a stream the current time is that of the batch, also when it is replayed.
+    """
+    timed = stream.withColumn("_batch_time", F.current_timestamp())
+    rows = timed.groupBy(*stream.columns).agg(*named(_is_new="min(_batch_time) = max(_batch_time)"))
+    return rows.where("_is_new").drop("_is_new")
+
+
 def append_stream(warehouse: Warehouse, name: str, stream: DataFrame) -> DataFrame:
-    """Append a stream's rows exactly once to the plain Parquet folder ``name``, and return it."""
-    folder = warehouse.folder(name)
-    catch_up(warehouse, name, stream.writeStream.format("parquet").option("path", folder))
-    return warehouse.spark.read.schema(stream.schema).parquet(folder)
+    """Append a stream's rows exactly once to the table ``name``, and return it."""
+    table = warehouse.table(name, stream.schema)
+
+    def append(batch: DataFrame, tag: str) -> None:
+        if table.has(tag):
+            # A replayed batch must still be computed, since that is what saves the stream's state.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(batch, tag)
+
+    for_each_batch(warehouse, name, stream, append)
+    return table.read()
 
 
 def upsert_stream(warehouse: Warehouse, name: str, totals: DataFrame, key: str) -> DataFrame:

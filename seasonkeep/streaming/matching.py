@@ -1,25 +1,31 @@
-"""Matching arriving purchases to arriving visits, whichever comes first."""
+"""Matching arriving purchases to arriving visits, whichever comes first.
 
-import json
-from dataclasses import asdict
-from datetime import datetime
+Arrivals are logged to a table, and each micro-batch joins the recent part of that log. Spark's
+stream-stream join would need several times as long, could not spread a hot visit over tasks, and
+would hold back the last purchases for ever, as no later load comes to move its watermark.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import timedelta
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seasonkeep.functions.expressions import local_time
 from seasonkeep.operators.skew import Slices
-from seasonkeep.schemas import CUSTOMER, TABLE_COLUMNS, table_schema
-from seasonkeep.sources.inputs import from_rows
+from seasonkeep.schemas import CUSTOMER, TABLE_COLUMNS
 from seasonkeep.sources.warehouse import Warehouse
-from seasonkeep.streaming.landing import Landing, append_stream
+from seasonkeep.streaming.landing import Landing, catch_up
 
 MATCH_DAYS = 30
 
-# The load time of the row that says a stream has ended.
-END_OF_STREAM = datetime(9000, 1, 1)
-
 _LINK = [CUSTOMER, "visit_key"]
-_HAS_LINK = f"{CUSTOMER} IS NOT NULL AND visit_key IS NOT NULL"
+_PURCHASE = ["purchase_key", *_LINK, "purchase_date"]
+_VISIT = ["resort_key", "visit_start_date"]
+_MATCH_SCHEMA = """
+    purchase_key bigint, customer_key bigint, visit_key bigint, purchase_date timestamp_ntz,
+    matched boolean, resort_key bigint, visit_start_date timestamp_ntz
+"""
+_AFTER_LAST_BATCH = 2**62
 
 
 def stream_visit_purchases(
@@ -27,66 +33,82 @@ def stream_visit_purchases(
     visits: Landing,
     purchases: Landing,
     match_days: int = MATCH_DAYS,
-    disorder_days: int = 1,
+    ended: bool = False,
 ) -> DataFrame:
     """Append to ``visit_purchases`` each purchase with every visit it matches, or unmatched.
 
-    They match on customer and visit key when their loads are at most ``match_days`` apart. A
-    purchase is reported unmatched once both streams have moved past that, or have been ended with
-    ``end_stream``. Loads must arrive in order, give or take ``disorder_days``.
+    They match on customer and visit key when their loads are at most ``match_days`` apart, and a
+    pair is emitted as soon as both have arrived. A purchase is reported unmatched once the visits,
+    which must arrive in load order, have moved past that. Pass ``ended`` on the last run, to
+    report the purchases that are still waiting.
     """
-    bought = purchases.stream(warehouse.spark, "purchases")
-    slices = _hot_visits(warehouse, purchases)
-    waiting = slices.assign(_watermarked(bought, disorder_days)).alias("p")
-    stays = _watermarked(visits.stream(warehouse.spark, "visits"), disorder_days)
-    # The second condition is exact. The third, which has a day to spare, lets Spark drop state.
-    match = f"""
-        {" AND ".join(f"p.{name} = v.{name}" for name in slices.columns)}
-        AND abs(p.loaded_at - v.loaded_at) <= INTERVAL {match_days} DAYS
-        AND v.load_time >= p.load_time - INTERVAL {match_days + 1} DAYS
-        AND v.load_time <= p.load_time + INTERVAL {match_days + 1} DAYS"""
-    purchase = ["purchase_key", *_LINK, "purchase_date"]
-    joined = waiting.join(slices.replicate(stays).alias("v"), F.expr(match), "left").selectExpr(
-        *[f"p.{name}" for name in purchase],
-        "v.visit_key IS NOT NULL AS matched",
-        "v.resort_key",
-        "v.visit_start_date",
+    stays = visits.stream(warehouse.spark, "visits").drop("visit_end_date")
+    bought = purchases.stream(warehouse.spark, "purchases").drop("purchase_product")
+    arriving = stays.withColumn("is_visit", F.lit(True)).unionByName(
+        bought.withColumn("is_visit", F.lit(False)), allowMissingColumns=True
     )
-    # Purchases without a link can never match, and would all wait in one partition of the state.
-    unlinked = bought.where(f"NOT ({_HAS_LINK})").selectExpr(*purchase, "false AS matched")
-    rows = joined.unionByName(unlinked, allowMissingColumns=True)
-    return append_stream(warehouse, "visit_purchases", rows)
-
+    log = warehouse.table("visit_purchases_arrivals")
+    matches = warehouse.table("visit_purchases", _MATCH_SCHEMA)
 
-def end_stream(spark: SparkSession, landing: Landing, table: str) -> None:
-    """Say that no more loads will come, so that the next run releases the waiting purchases.
+    def match(batch: DataFrame, number: int) -> None:
+        tag = f"batch-{number}"
+        log.append(batch.withColumn("batch", F.lit(number).cast("long")), tag)
+        waiting = _WaitingPurchases(log.read(), number, match_days)
+        matches.append(waiting.new_pairs().union(waiting.unmatched(overdue_only=True)), tag)
 
-    This lands one marker row, which only ``stream_visit_purchases`` knows to leave out.
-    """
-    marker = {"loaded_at": END_OF_STREAM} | dict.fromkeys(_LINK, 0)
-    row = [marker.get(name) for name in TABLE_COLUMNS[table]]
-    from_rows(spark, [row], table_schema(table)).write.mode("append").parquet(landing.folder)
-
-
-def _watermarked(stream: DataFrame, disorder_days: int) -> DataFrame:
-    """The linkable rows with a watermark. That needs an instant, so load times are read as UTC."""
-    return (
-        stream.where(_HAS_LINK)
-        .withColumn("load_time", F.expr("CAST(concat(loaded_at, 'Z') AS timestamp_ltz)"))
-        .withWatermark("load_time", f"{disorder_days} days")
-        .where(f"load_time < TIMESTAMP_LTZ '{END_OF_STREAM}Z'")
-    )
+    catch_up(warehouse, "visit_purchases", arriving.writeStream.foreachBatch(match))
+    if ended and log.exists():
+        waiting = _WaitingPurchases(log.read(), _AFTER_LAST_BATCH, match_days)
+        matches.append(waiting.unmatched(overdue_only=False), "end")
+    return matches.read()
 
 
-def _hot_visits(warehouse: Warehouse, purchases: Landing) -> Slices:
-    """The visits with so many purchases that these are salted, as found on the first run.
+class _WaitingPurchases:
+    """The purchases that a batch finds waiting or brings, and the visits within their reach.
 
-    The state is laid out by them, so later runs reuse the stored choice.
+    The time bounds are worked out first, so that the scans of the log can skip its older files.
     """
-    spark, schema = warehouse.spark, "slices string"
-    stored = warehouse.table("visit_purchases_salts", schema)
-    if stored.exists():
-        return Slices(**json.loads(stored.read().first().slices))
-    slices = Slices.measure(purchases.landed(spark, "purchases").where(_HAS_LINK), _LINK)
-    stored.replace(from_rows(spark, [[json.dumps(asdict(slices))]], schema))
-    return slices
+
+    def __init__(self, log: DataFrame, batch: int, match_days: int):
+        reach = timedelta(match_days)
+        visits_before, visits_now, oldest_new, oldest = log.selectExpr(
+            f"max(loaded_at) FILTER (WHERE is_visit AND batch < {batch})",
+            "max(loaded_at) FILTER (WHERE is_visit)",
+            f"min(loaded_at) FILTER (WHERE NOT is_visit AND batch = {batch})",
+            "coalesce(min(loaded_at), localtimestamp())",
+        ).first()
+        waiting_since = (visits_before or oldest) - reach
+        visits_since = min(waiting_since, oldest_new or waiting_since) - reach
+
+        loaded_at, is_visit = F.col("loaded_at"), F.col("is_visit")
+        is_waiting = (F.col("batch") == batch) | (loaded_at >= local_time(waiting_since))
+        bought = log.where(~is_visit & is_waiting).select(*_PURCHASE, "loaded_at", "batch")
+        self._batch = batch
+        self._slices = Slices.measure(bought, _LINK)
+        self._purchases = self._slices.assign(bought)
+        self._visits = log.where(is_visit & (loaded_at >= local_time(visits_since)))
+        self._is_overdue = loaded_at < local_time((visits_now or oldest) - reach)
+        self._in_reach = f"abs(p.loaded_at - v.loaded_at) <= INTERVAL {match_days} DAYS"
+
+    def new_pairs(self) -> DataFrame:
+        """The matches of which the batch brought at least one side."""
+        return (
+            self._join(self._purchases, self._visits, "inner")
+            .where(f"{self._batch} IN (p.batch, v.batch)")
+            .selectExpr(*[f"p.{name}" for name in _PURCHASE], "true AS matched", *_VISIT)
+        )
+
+    def unmatched(self, overdue_only: bool) -> DataFrame:
+        """The purchases without a match: all, or those whose visit can no longer come in time."""
+        purchases = self._purchases.where(self._is_overdue) if overdue_only else self._purchases
+        visit_loads = self._visits.select(*_LINK, "loaded_at").distinct()
+        return self._join(purchases, visit_loads, "left_anti").selectExpr(
+            *_PURCHASE,
+            "false AS matched",
+            *[f"CAST(NULL AS {TABLE_COLUMNS['visits'][name]}) AS {name}" for name in _VISIT],
+        )
+
+    def _join(self, purchases: DataFrame, visits: DataFrame, how: str) -> DataFrame:
+        same_link = [f"p.{name} = v.{name}" for name in self._slices.columns]
+        is_match = F.expr(" AND ".join([*same_link, self._in_reach]))
+        return purchases.alias("p").join(self._slices.replicate(visits).alias("v"), is_match, how)

@@ -1,11 +1,15 @@
 """Streams over arriving purchases: counts per customer and per day of sale."""
 
+from functools import partial
+from operator import call
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkeep.functions.behaviour import days_between, is_product
 from seasonkeep.operators.features import customer_purchases
 from seasonkeep.schemas import CUSTOMER
+from seasonkeep.session import in_parallel
 from seasonkeep.sources.warehouse import Warehouse
 from seasonkeep.streaming.landing import Landing, append_stream, upsert_stream
 
@@ -34,5 +38,9 @@ def stream_daily_purchases(
         F.count_if(~is_late & is_product("lesson")).alias("lessons"),
         F.count_if(is_late).alias("late_rows"),
     )
-    append_stream(warehouse, "late_purchases", dated.where(is_late))
-    return upsert_stream(warehouse, "daily_purchases", counts, "purchase_day")
+    streams = [
+        partial(upsert_stream, warehouse, "daily_purchases", counts, "purchase_day"),
+        partial(append_stream, warehouse, "late_purchases", dated.where(is_late)),
+    ]
+    daily_counts, _ = in_parallel(warehouse.spark, call, streams)
+    return daily_counts

@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame
 
 from seasonkeep.functions.expressions import named
 from seasonkeep.operators import trips
-from seasonkeep.operators.skew import broadcast_if_small, rows_with_keys
+from seasonkeep.operators.skew import Slices, broadcast_if_small, rows_with_keys
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.session import cached
 from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
-from seasonkeep.streaming.landing import Landing, append_stream, for_each_batch
+from seasonkeep.streaming.landing import Landing, append_stream, first_seen, for_each_batch
 
 _LOAD_REPORT_SCHEMA = """
     loaded_at timestamp_ntz, row_count bigint, null_keys bigint, new_keys bigint,
@@ -25,9 +25,9 @@ def stream_distinct_trips(
     There is no watermark, because a row may be sent again after any length of time.
     """
     spark = warehouse.spark
-    slices = trips.visit_slices(visits.landed(spark, "visits"))
+    slices = Slices.measure(visits.landed(spark, "visits"), [CUSTOMER])
     flagged = trips.flagged_visits(guests, visits.stream(spark, "visits"), resorts, slices)
-    new_trips = flagged.select(*trips.TRIP_KEY).dropDuplicates()
+    new_trips = first_seen(flagged.select(*trips.TRIP_KEY))
     return append_stream(warehouse, "distinct_trips", trips.with_trip_measures(new_trips))
 
 
@@ -63,7 +63,7 @@ def stream_load_checks(
     ``is_new`` row for each key that no earlier batch had.
     """
     arriving = visits.stream(warehouse.spark, "visits").drop("visit_start_date", "visit_end_date")
-    new_keys = arriving.select("visit_key").dropna().dropDuplicates()
+    new_keys = first_seen(arriving.select("visit_key").dropna())
     report = warehouse.table("load_checks", _LOAD_REPORT_SCHEMA)
 
     def add_to_report(batch: DataFrame, tag: str) -> None:

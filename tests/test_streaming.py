@@ -87,11 +87,11 @@ def test_raw_files(warehouse, tmp_path, odd_dir, run_with_a_stop):
     assert warehouse.quarantine("visits").read().count() == 7
 
 
-def test_distinct_trips(warehouse, tmp_path, odd_dir, standing, as_if_large):
+def test_distinct_trips(warehouse, tmp_path, odd_dir, standing, as_if_large, run_with_a_stop):
     landing = Deliveries.of(tmp_path, "visits")
-    for half in (0, 1):
-        landing.deliver(half)
-        table = visits.stream_distinct_trips(warehouse, landing, *standing)
+    table = run_with_a_stop(
+        lambda: visits.stream_distinct_trips(warehouse, landing, *standing), landing.deliver
+    )
     assert_same_rows(table, run_sql(odd_dir, features_sql.DISTINCT_TRIPS_SQL))
 
 
@@ -128,7 +128,7 @@ def test_rescoring(spark, warehouse, tmp_path, odd_dir, standing, run_with_a_sto
     assert_same_rows(table, run_sql(odd_dir, scoring_sql.LIVE_SCORES_SQL))
 
 
-def test_daily_purchases(spark, warehouse, tmp_path, run_with_a_stop):
+def test_daily_purchases(warehouse, tmp_path, run_with_a_stop):
     landing = Deliveries.of(tmp_path, "purchases")
     table = run_with_a_stop(
         lambda: purchases.stream_daily_purchases(warehouse, landing), landing.deliver
@@ -143,7 +143,7 @@ def test_daily_purchases(spark, warehouse, tmp_path, run_with_a_stop):
             expected[sold_at.date(), "lessons"] += str(product).lower() == "lesson"
     days = table.collect()
     assert Counter({(day[0], x): day[x] for day in days for x in table.columns[1:]}) == expected
-    set_aside = spark.read.parquet(warehouse.folder("late_purchases"))
+    set_aside = warehouse.table("late_purchases").read()
     assert set_aside.count() == sum(day.late_rows for day in days)
 
 
@@ -164,15 +164,31 @@ def test_load_checks(warehouse, tmp_path, standing, run_with_a_stop):
     assert sorted(table.collect()) == expected
 
 
-def test_matching_purchases_to_visits(spark, warehouse, tmp_path, as_if_large):
+def test_matching_purchases_to_visits(warehouse, tmp_path, as_if_large, run_with_a_stop):
     stays, bought = Deliveries.of(tmp_path, "visits"), Deliveries.of(tmp_path, "purchases")
-    for half in (0, 1):
-        for landing in (stays, bought):
-            landing.deliver(half, in_load_order=True)
-            if half:
-                matching.end_stream(spark, landing, Path(landing.folder).name)
-        table = matching.stream_visit_purchases(warehouse, stays, bought)
+    before_the_end = run_with_a_stop(
+        lambda: matching.stream_visit_purchases(warehouse, stays, bought),
+        lambda half: stays.deliver(half, in_load_order=True),
+        lambda half: bought.deliver(half, in_load_order=True),
+    )
+    table = matching.stream_visit_purchases(warehouse, stays, bought, ended=True)
+    assert Counter(map(tuple, table.collect())) == all_matches()
+    assert before_the_end.where("matched").count() == table.where("matched").count()
+    assert 0 < before_the_end.where("NOT matched").count() < table.where("NOT matched").count()
+
+
+@pytest.mark.parametrize("leader, follower", [("visits", "purchases"), ("purchases", "visits")])
+def test_matching_when_one_stream_runs_far_ahead(warehouse, tmp_path, leader, follower):
+    landings = {name: Deliveries.of(tmp_path, name) for name in (leader, follower)}
+    for name, half in [(leader, 0), (leader, 1), (follower, 0), (follower, 1)]:
+        landings[name].deliver(half, in_load_order=True)
+        matching.stream_visit_purchases(warehouse, **landings)
+    table = matching.stream_visit_purchases(warehouse, **landings, ended=True)
+    assert Counter(map(tuple, table.collect())) == all_matches()
+
 
+def all_matches():
+    """Every purchase compared with every visit."""
     expected = Counter()
     for key, visit_key, customer, sold_at, _, loaded_at in SEASON["purchases"]:
         partners = [
@@ -184,4 +200,4 @@ def test_matching_purchases_to_visits(spark, warehouse, tmp_path, as_if_large):
         ]
         for partner in partners or [(False, None, None)]:
             expected[key, customer, visit_key, sold_at, *partner] += 1
-    assert Counter(map(tuple, table.collect())) == expected
+    return expected
