@@ -71,6 +71,8 @@ def run(
         registered = stage == "train" and run_id in Registry(warehouse)
         if registered or filesystem.exists(warehouse.spark, marker):
             log.info("%s: %s has finished before", run_id, stage)
+            if stage == "build":
+                build.publish_views(warehouse.season())  # Views do not outlive their session.
             continue
         log.info("%s: starting %s", run_id, stage)
         work()

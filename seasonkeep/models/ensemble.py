@@ -7,6 +7,7 @@ A tree is a list of nodes that starts with its root. A node is either ``{"leaf"}
 """
 
 import json
+from collections import deque
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -78,9 +79,8 @@ class TreeEnsemble:
 
     def renewal_probability(self, batch: pa.RecordBatch) -> np.ndarray:
         """The probability of renewing, by all trees."""
-        for margin in self.staged_margins(batch):
-            pass
-        return logistic(margin)
+        [final_margin] = deque(self.staged_margins(batch), maxlen=1)
+        return logistic(final_margin)
 
 
 def logistic(margin: np.ndarray) -> np.ndarray:
@@ -94,6 +94,7 @@ def _leaf_reached(tree: list[dict], position: int, tests: SplitTests) -> np.ndar
     node = tree[position]
     if "leaf" in node:
         return np.min_scalar_type(len(tree)).type(position)
-    left, right = _leaf_reached(tree, node["left"], tests), _leaf_reached(tree, node["right"], tests)
+    left = _leaf_reached(tree, node["left"], tests)
+    right = _leaf_reached(tree, node["right"], tests)
     # This selects like np.where, but without branching, which is many times faster on bytes.
     return right ^ (tests.goes_left(node).view(np.uint8) * (left ^ right))

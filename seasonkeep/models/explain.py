@@ -1,6 +1,6 @@
 """Looking inside a model: what each further tree adds, and what each input contributes.
 
-Tasks reduce their rows to one line per tree or per input, so only those lines are shuffled.
+No feature row is shuffled: tasks reduce their rows to one line per tree or per input.
 """
 
 from collections.abc import Iterator
@@ -17,11 +17,16 @@ from seasonkeep.models.ensemble import SplitTests, TreeEnsemble, logistic
 from seasonkeep.models.scoring import input_expressions
 from seasonkeep.operators.distributions import with_blank_row
 from seasonkeep.operators.splits import labelled_rows
-from seasonkeep.schemas import LABEL
+from seasonkeep.schemas import CUSTOMER, LABEL
 from seasonkeep.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+REASONS_PER_CUSTOMER = 3
+
+# Contributions are ranked to this precision, so that leaves which cancel out give no reason.
+_DECIMALS = 12
+
 # Per input on the way to a leaf: the rows whose value leads there, and whether its fill value does.
 _Path = dict[str, tuple[np.ndarray, bool]]
 
@@ -71,11 +76,14 @@ def shapley_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:
 
     def totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in map(_real_rows, batches):
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"feature": name, "rows": len(x), "absolute": np.abs(x).sum(), "signed": x.sum()}
-                    for name, x in shapley_values(model, batch).items()
-                ]
+            values = shapley_values(model, batch)
+            yield pa.record_batch(
+                {
+                    "feature": list(values),
+                    "rows": [batch.num_rows] * len(values),
+                    "absolute": [np.abs(column).sum() for column in values.values()],
+                    "signed": [column.sum() for column in values.values()],
+                }
             )
 
     return (
@@ -91,6 +99,40 @@ def shapley_importance(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     )
 
 
+def churn_reasons(
+    features: DataFrame, model: TreeEnsemble, threshold: float, reasons: int = REASONS_PER_CUSTOMER
+) -> DataFrame:
+    """For each at-risk row, the inputs that push it furthest towards churn, strongest first.
+
+    ``contribution`` is the Shapley value in log-odds of renewing, and so is always negative.
+    """
+    names = pa.array(model.fill.keys())
+
+    def strongest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            churn = 1 - model.renewal_probability(batch)
+            batch, churn = batch.filter(churn >= threshold), churn[churn >= threshold]
+            values = np.column_stack([*shapley_values(model, batch).values()]).round(_DECIMALS)
+            inputs = np.argsort(values, axis=1, kind="stable")[:, :reasons]
+            values = np.take_along_axis(values, inputs, axis=1)
+            row, place = np.nonzero(values < 0)
+            yield pa.record_batch(
+                {
+                    CUSTOMER: batch[CUSTOMER].take(row),
+                    "predicted_churn": churn[row],
+                    "reason_rank": (place + 1).astype(np.int32),
+                    "feature": names.take(inputs[row, place]),
+                    "contribution": values[row, place],
+                }
+            )
+
+    return features.selectExpr(f"bigint({CUSTOMER})", *input_expressions(model)).mapInArrow(
+        strongest,
+        f"{CUSTOMER} long, predicted_churn double, reason_rank int, feature string,"
+        " contribution double",
+    )
+
+
 def shapley_values(model: TreeEnsemble, batch: pa.RecordBatch) -> dict[str, np.ndarray]:
     """Every input's contribution to every row of a batch.
 

@@ -48,9 +48,10 @@ def eliminate_features(
 ) -> DataFrame:
     """Refit with ever fewer inputs while holdout F2 stays within ``tolerance`` of the best so far.
 
-    Each step drops the inputs that the last fit did not use and the weakest ``drop_share`` of the
-    rest; refitting lets one of two overlapping inputs take over from the other. One row per fit,
-    with its ``kept_inputs`` strongest first. ``is_selected`` marks the smallest set that held up.
+    Each step drops the weakest ``drop_share`` of the inputs, and any other that the last fit did
+    not use; refitting lets one of two overlapping inputs take over from the other. There is one
+    row per fit, with its ``kept_inputs`` strongest first. ``is_selected`` marks the smallest set
+    that held up.
     """
     if not 0 < drop_share < 1:
         raise ValueError("drop_share must lie between 0 and 1")
@@ -65,7 +66,7 @@ def eliminate_features(
         inputs = sorted(inputs, key=fitted.importance.get, reverse=True)
         steps.append((len(inputs), dropped, inputs, result.threshold, result.f2_score, holds_up))
         used = sum(gain > 0 for gain in fitted.importance.values())
-        remaining = used - math.ceil(used * drop_share)
+        remaining = min(used, len(inputs) - math.ceil(len(inputs) * drop_share))
         inputs, dropped = inputs[:remaining], inputs[remaining:]
 
     selected = len(steps) if holds_up else len(steps) - 1

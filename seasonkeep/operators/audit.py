@@ -96,5 +96,9 @@ def _step(
 ) -> DataFrame:
     """Reduce one step's findings to its row of the report."""
     status = F.when(F.lit(fails), "fail").when(F.lit(warns), "warn").otherwise("pass")
-    row = findings.select(F.lit(STEPS.index(name) + 1), F.lit(name), measured.cast("double"), status)
-    return row.toDF("step", "check_name", "measured", "status")
+    return findings.select(
+        F.lit(STEPS.index(name) + 1).alias("step"),
+        F.lit(name).alias("check_name"),
+        measured.cast("double").alias("measured"),
+        status.alias("status"),
+    )

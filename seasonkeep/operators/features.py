@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkeep.functions.behaviour import indicator, is_product, single_trip_flag
-from seasonkeep.functions.expressions import named, quoted, text_array
+from seasonkeep.functions.expressions import quoted, text_array
 from seasonkeep.operators import trips
 from seasonkeep.operators.skew import rows_with_keys, spread_join
 from seasonkeep.schemas import CUSTOMER, LABEL

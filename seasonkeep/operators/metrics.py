@@ -159,7 +159,7 @@ def metrics_report(cases: DataFrame, groups: Sequence[str] = RUN) -> DataFrame:
 def legacy_metrics_report(cases: DataFrame, groups: Sequence[str] = RUN) -> DataFrame:
     """The figures one gets by comparing the churn flag directly with the renewal label.
 
-    That reads every flag the wrong way round. They serve only to reconcile older reports.
+    That inverts the meaning of every flag. They serve only to reconcile older reports.
     """
     return metrics_report(cases, groups).select(
         *groups,

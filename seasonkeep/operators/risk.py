@@ -50,7 +50,8 @@ def outreach_list(
     scores: DataFrame, guests: DataFrame, visits: DataFrame, per_state: int = OUTREACH_PER_STATE
 ) -> DataFrame:
     """The riskiest at-risk customers of each home state, with the start of their last visit."""
-    candidates = _with_home_states(newest_decisions(scores).where("at_risk = 1"), guests).selectExpr(
+    at_risk = newest_decisions(scores).where("at_risk = 1")
+    candidates = _with_home_states(at_risk, guests).selectExpr(
         "guest_state", CUSTOMER, "predicted_churn", "-predicted_churn AS safety"
     )
     chosen = materialize(top_rows(candidates, ["guest_state"], ["safety", CUSTOMER], per_state))

@@ -134,13 +134,17 @@ class Slices:
             {"_hot": self._hot_index(), "_position": _position(self.order), "_bits": F.lit(0)}
         )
         for bit in reversed(range(max(map(len, self.cuts.values())).bit_length())):
-            deciding = [positions[2**bit - 1 :: 2 ** (bit + 1)] for positions in self.cuts.values()]
-            by_key = _json_array([f"[{','.join(x)}]" for x in deciding], f"array<{self.position_type}>")
-            is_past = F.get(F.get(by_key, "_hot"), "_bits") <= F.col("_position")
+            is_past = F.get(F.get(self._cuts_deciding(bit), "_hot"), "_bits") <= F.col("_position")
             search = search.withColumn("_bits", F.expr("2 * _bits") + indicator(is_past))
         # Exploding one element keeps the optimizer from inlining the steps into a later filter.
         return search.select(*map(quoted, df.columns), F.explode(F.array("_bits")).alias(SLICE))
 
+    def _cuts_deciding(self, bit: int) -> Column:
+        """Per hot key, the cut to compare with for one bit, indexed by the higher bits."""
+        deciding = [positions[2**bit - 1 :: 2 ** (bit + 1)] for positions in self.cuts.values()]
+        lists = [f"[{','.join(positions)}]" for positions in deciding]
+        return _json_array(lists, f"array<{self.position_type}>")
+
 
 def _position(order: Sequence[str]) -> Column:
     """One comparable value that sorts like the ``order`` columns with nulls last."""

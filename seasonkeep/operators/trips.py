@@ -165,7 +165,9 @@ def roll_up_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     in_order = ordered_window(parts, TRIP_ORDER)
     previous = {f"previous_{name}": F.lag(name).over(in_order) for name in TRIP_ORDER}
     is_copy = " AND ".join(f"{name} <=> previous_{name}" for name in TRIP_ORDER)
-    measures = {name: f"{sql} FILTER (WHERE NOT is_copy)" for name, (sql, _) in _TRIP_SUMMARY.items()}
+    measures = {
+        name: f"{sql} FILTER (WHERE NOT is_copy)" for name, (sql, _) in _TRIP_SUMMARY.items()
+    }
     summaries = (
         flagged.withColumns(previous | {"is_last": F.isnull(F.lead(CUSTOMER).over(in_order))})
         .withColumns(

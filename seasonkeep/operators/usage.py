@@ -25,7 +25,12 @@ def renewal_by_segment(features: DataFrame) -> DataFrame:
     ``subtotal_code`` adds 4, 2 and 1 for those of the three columns that are summed over.
     """
     segment = ["guest_state", "age_decade", "is_single_trip_customer"]
-    counts = {"row_count": "count(*)", "labelled": f"count({LABEL})", "renewed": f"count_if({LABEL})"}
+    counts = {
+        "row_count": "count(*)",
+        "labelled": f"count({LABEL})",
+        "renewed": f"count_if({LABEL})",
+    }
+    totals = {name: f"sum({name})" for name in counts}
     # The cube multiplies its input by eight, so it is given the finest totals and not the rows.
     finest = (
         features.selectExpr("*", "try_cast(10 * floor(age / 10) AS int) AS age_decade")
@@ -34,7 +39,7 @@ def renewal_by_segment(features: DataFrame) -> DataFrame:
     )
     return (
         finest.cube(*segment)
-        .agg(*named(subtotal_code="int(grouping_id())", **{name: f"sum({name})" for name in counts}))
+        .agg(*named(subtotal_code="int(grouping_id())", **totals))
         .select("subtotal_code", *segment, *counts, _renewal_rate())
     )
 
@@ -161,7 +166,8 @@ def _distinct_visits(visits: DataFrame) -> DataFrame:
 
 def _state_range(df: DataFrame, key: str, state: str) -> DataFrame:
     """Each key's least and greatest state, which is enough to tell if any two states differ."""
-    return df.groupBy(key).agg(F.min(state).alias(f"min_{state}"), F.max(state).alias(f"max_{state}"))
+    least, greatest = F.min(state).alias(f"min_{state}"), F.max(state).alias(f"max_{state}")
+    return df.groupBy(key).agg(least, greatest)
 
 
 def _start_month() -> Column:

@@ -1,21 +1,37 @@
 """Queries on delivered raw files, from the table that holds their lines."""
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkeep.session import in_parallel
-from seasonkeep.sources.feeds import FEEDS, Feed, file_report
+from seasonkeep.sources import feeds
+from seasonkeep.sources.feeds import FEEDS, Feed
 from seasonkeep.sources.inputs import read_table
 
 
 def file_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate every delivered file, and show which would fail a strict load and why."""
-    lines = read_table(spark, data_dir, "export_lines")
+    return _for_all_feeds(spark, data_dir, feeds.file_report)
 
-    def report(feed: Feed) -> DataFrame:
-        delivered = lines.where(F.col("feed") == feed.name)
-        return file_report(delivered, delivered.where("line_no = 1"), feed)
 
-    return reduce(DataFrame.unionByName, in_parallel(spark, report, FEEDS.values()))
+def quarantined_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line that a load would set aside, with file and reason, to send back to its sender."""
+
+    def malformed(lines: DataFrame, header_lines: DataFrame, feed: Feed) -> DataFrame:
+        headers = feeds.file_headers(header_lines, feed)
+        return feeds.malformed_lines(feeds.parse_lines(lines, headers, feed))
+
+    return _for_all_feeds(spark, data_dir, malformed)
+
+
+def _for_all_feeds(
+    spark: SparkSession, data_dir: str, report: Callable[[DataFrame, DataFrame, Feed], DataFrame]
+) -> DataFrame:
+    def report_on(feed: Feed) -> DataFrame:
+        lines = read_table(spark, data_dir, "export_lines").where(F.col("feed") == feed.name)
+        return report(lines, lines.where("line_no = 1"), feed)
+
+    return reduce(DataFrame.unionByName, in_parallel(spark, report_on, FEEDS.values()))

@@ -70,7 +70,7 @@ def _judged_lines(feed: str) -> str:
     ]
     lost = " OR ".join(f"({name} IS NULL) <> ({text} IS NULL)" for name, text in texts.items())
     return f"""
-    SELECT file_name, feed, {", ".join(values)},
+    SELECT file_name, feed, line, {", ".join(values)},
            list_has_all(names, {[header for _, header, _ in columns]}) IS TRUE AS is_complete,
            CASE WHEN line_no = 1 OR line = '' THEN NULL
                 WHEN NOT is_complete THEN 'missing_column'
@@ -113,3 +113,12 @@ FILE_LOAD_REPORT_SQL = " UNION ALL ".join(
     """
     for feed in _COLUMNS
 )
+
+QUARANTINED_LINES_SQL = " UNION ALL ".join(
+    f"""
+    SELECT file_name, verdict AS reason, line AS line_text
+    FROM ({_judged_lines(feed)})
+    WHERE verdict <> 'loaded'
+    """
+    for feed in _COLUMNS
+)

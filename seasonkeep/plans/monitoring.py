@@ -11,7 +11,8 @@ def _scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cases(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
-    return metrics.history_cases(_scores(spark, data_dir), read_table(spark, data_dir, "guests"), by)
+    guests = read_table(spark, data_dir, "guests")
+    return metrics.history_cases(_scores(spark, data_dir), guests, by)
 
 
 def precision_recall_curve(spark: SparkSession, data_dir: str) -> DataFrame:

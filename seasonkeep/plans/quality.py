@@ -30,7 +30,7 @@ def unscored_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether the feature table is safe to train on; ``jobs.checks.require_audit`` raises if not."""
+    """Whether the features are safe to train on; ``jobs.checks.require_audit`` raises if not."""
     return audit.data_audit(materialize(read_features(spark, data_dir)))
 
 

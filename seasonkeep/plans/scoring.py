@@ -1,6 +1,7 @@
-"""Queries that apply, judge and explain the models of the registry."""
+"""Queries that apply, evaluate and explain the models of the registry."""
 
-from datetime import datetime
+from collections.abc import Sequence
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,10 +9,12 @@ from pyspark.sql import functions as F
 from seasonkeep.functions.sampling import sample_flag
 from seasonkeep.jobs import apply, train
 from seasonkeep.models import comparison, explain
+from seasonkeep.operators.features import feature_snapshots
+from seasonkeep.operators.metrics import labelled_cases, metrics_report
 from seasonkeep.operators.trips import active_guests
-from seasonkeep.plans.features import read_features
+from seasonkeep.plans.features import SNAPSHOT_DATES, read_features
 from seasonkeep.schemas import CUSTOMER
-from seasonkeep.sources.inputs import read_table, read_trip_tables
+from seasonkeep.sources.inputs import read_season, read_table, read_trip_tables
 from seasonkeep.sources.registry import REGISTRY, Registry, latest_model
 from seasonkeep.sources.warehouse import Warehouse
 
@@ -26,7 +29,8 @@ def score_customers(
     warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Give every customer the live model's probabilities, replacing the prediction table."""
-    warehouse, registry = Warehouse.open(spark, warehouse_dir), read_table(spark, data_dir, REGISTRY)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    registry = read_table(spark, data_dir, REGISTRY)
     return apply.score_customers(warehouse, read_features(spark, data_dir), registry, scored_at)
 
 
@@ -34,7 +38,8 @@ def evaluate_latest_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Measure the live model on the whole feature table, and store the metrics."""
-    warehouse, registry = Warehouse.open(spark, warehouse_dir), read_table(spark, data_dir, REGISTRY)
+    warehouse = Warehouse.open(spark, warehouse_dir)
+    registry = read_table(spark, data_dir, REGISTRY)
     return apply.evaluate_latest(warehouse, read_features(spark, data_dir), registry)
 
 
@@ -66,7 +71,7 @@ def compare_registered_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def loss_by_tree_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live model's loss and F2 as its trees are added, to judge whether fewer would do."""
+    """The live model's loss and F2 as its trees are added, to see whether fewer would do."""
     live = latest_model(read_table(spark, data_dir, REGISTRY))
     return explain.loss_by_tree_count(read_features(spark, data_dir), live.ensemble, live.threshold)
 
@@ -77,6 +82,21 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shapley_importance(read_features(spark, data_dir), live.ensemble)
 
 
+def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Up to three inputs that most raise each at-risk customer's score, to tailor an offer."""
+    live = latest_model(read_table(spark, data_dir, REGISTRY))
+    return explain.churn_reasons(read_features(spark, data_dir), live.ensemble, live.threshold)
+
+
+def early_season_backtest(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] = SNAPSHOT_DATES
+) -> DataFrame:
+    """The live model's metrics on what was known each month, to see how early scoring pays."""
+    live = latest_model(read_table(spark, data_dir, REGISTRY))
+    cases = labelled_cases(feature_snapshots(read_season(spark, data_dir), dates))
+    return metrics_report(apply.scored_by(cases, live), ["as_of"])
+
+
 def demo_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scored customer, with a repeatable random fifth marked for a demonstration."""
     guests, visits, resorts = read_trip_tables(spark, data_dir)

@@ -54,8 +54,9 @@ def model_id(name: str, trained_at: datetime) -> str:
 
 def metrics_json(report: Mapping) -> str:
     """A row of ``metrics_report`` as the registry stores it, with churn as the positive class."""
-    matrix = [[report["tp"], report["fn"]], [report["fp"], report["tn"]]]
-    return json.dumps({name: report[name] for name in STORED_METRICS} | {"confusion_matrix": matrix})
+    stored = {name: report[name] for name in STORED_METRICS}
+    stored["confusion_matrix"] = [[report["tp"], report["fn"]], [report["fp"], report["tn"]]]
+    return json.dumps(stored)
 
 
 def newest_row(registry: DataFrame) -> DataFrame:

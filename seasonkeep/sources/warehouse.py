@@ -31,7 +31,9 @@ class Warehouse:
         """A table that is replaced whole or appended to."""
         return Table(self.spark, self.folder(name), schema)
 
-    def keyed_table(self, name: str, key: str, schema: StructType | str | None = None) -> KeyedTable:
+    def keyed_table(
+        self, name: str, key: str, schema: StructType | str | None = None
+    ) -> KeyedTable:
         """A table that takes upserts by key."""
         return KeyedTable(self.spark, self.folder(name), [key], schema)
 

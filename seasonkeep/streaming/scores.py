@@ -52,8 +52,8 @@ def stream_rescore_customers(
             purchases=history.where("purchase_product IS NOT NULL"),
         )
         features = features_of(season, materialize(batch.select(CUSTOMER).distinct()))
-        decisions = flag_at_risk(scored_by(features, model))
-        predictions.upsert(decisions.select(CUSTOMER, "predicted_churn", "at_risk", "model_id"), tag)
+        scored = flag_at_risk(scored_by(features, model))
+        predictions.upsert(scored.select(CUSTOMER, "predicted_churn", "at_risk", "model_id"), tag)
 
     for_each_batch(warehouse, "live_predictions", arriving, rescore)
     return predictions.read()

@@ -48,10 +48,13 @@ def stream_customer_trips(
         received.append(batch, tag)
         history = received.read()
         touched = rows_with_keys(history, materialize(batch.select(CUSTOMER).distinct()))
-        table.upsert(trips.customer_trips(guests, touched, resorts, trips.visit_slices(history)), tag)
+        slices = trips.visit_slices(history)
+        table.upsert(trips.customer_trips(guests, touched, resorts, slices), tag)
 
     for_each_batch(warehouse, "customer_trips", arriving, recompute)
-    return table.read() if table.exists() else trips.customer_trips(guests, received.read(), resorts)
+    if not table.exists():
+        return trips.customer_trips(guests, received.read(), resorts)  # Nothing has landed yet.
+    return table.read()
 
 
 def stream_load_checks(
@@ -63,21 +66,22 @@ def stream_load_checks(
     ``is_new`` row for each key that no earlier batch had.
     """
     arriving = visits.stream(warehouse.spark, "visits").drop("visit_start_date", "visit_end_date")
-    new_keys = first_seen(arriving.select("visit_key").dropna())
+    new_keys = first_seen(arriving.select("visit_key").dropna()).selectExpr("*", "true AS is_new")
     report = warehouse.table("load_checks", _LOAD_REPORT_SCHEMA)
 
     def add_to_report(batch: DataFrame, tag: str) -> None:
         with cached(batch):
             # The state is saved only by reading the batch, also when the write below is a repeat.
             batch.count()
+            checked_rows = _row_checks(batch.where("is_new IS NULL"), guests, resorts)
             counts = (
                 report.read()
-                .unionByName(_row_checks(batch.where("is_new IS NULL"), guests, resorts), True)
-                .unionByName(_first_loads(batch), True)
+                .unionByName(checked_rows, allowMissingColumns=True)
+                .unionByName(_first_loads(batch), allowMissingColumns=True)
             )
             report.replace(_totals_by_load(counts), tag)
 
-    both = arriving.unionByName(new_keys.selectExpr("*", "true AS is_new"), allowMissingColumns=True)
+    both = arriving.unionByName(new_keys, allowMissingColumns=True)
     for_each_batch(warehouse, "load_checks", both, add_to_report)
     return report.read()
 
@@ -102,8 +106,11 @@ def _row_checks(visits: DataFrame, guests: DataFrame, resorts: DataFrame) -> Dat
 
 def _first_loads(batch: DataFrame) -> DataFrame:
     """One row per new key, under the first of the batch's loads that has it."""
-    keys = batch.groupBy("visit_key").agg(*named(loaded_at="min(loaded_at)", new_keys="count(is_new)"))
-    return keys.where("new_keys > 0")
+    return (
+        batch.groupBy("visit_key")
+        .agg(*named(loaded_at="min(loaded_at)", new_keys="count(is_new)"))
+        .where("new_keys > 0")
+    )
 
 
 def _totals_by_load(counts: DataFrame) -> DataFrame:

@@ -78,7 +78,7 @@ def worked_season() -> dict[str, list[tuple]]:
 
 
 def odd_season(seed: int = 0) -> dict[str, list[tuple]]:
-    """A season of nulls, ties, repeats and conflicts, in which hot keys hold a third of the rows."""
+    """A season of nulls, ties, repeats and conflicts, with a third of the rows on hot keys."""
     rng = random.Random(seed)
     states = ["CO", "CO", "UT", "co", "CO ", "", None, "Île", "雪", "\U0001f3d4", "Ａ", "UT+"]
     products = ["Rental", "rental", "LESSON", "Lesson", "Rental ", "Rentals", "Rentál", "", None]
@@ -120,7 +120,8 @@ def odd_season(seed: int = 0) -> dict[str, list[tuple]]:
     guests = [guest(key) for key in [*range(-2, 60), None, None, 3, 4, *[5] * 30]]
     guests += [*guests[:4], (HOUSE, 0, True, "CO"), (70, 40, False, "UT"), (71, 40, None, "NV")]
     visits = sent_again([visit() for _ in range(300)])
-    visits += [(400, 1, HOUSE, datetime(2024, 1, 6), datetime(2024, 1, 7), load()) for _ in range(90)]
+    one_trip = (400, 1, HOUSE, datetime(2024, 1, 6), datetime(2024, 1, 7))
+    visits += [(*one_trip, load()) for _ in range(90)]
     visits += [(500, 2, HOUSE, moment(), moment(), load()), (None, 2, 71, None, None, load())]
     runs = [datetime(2024, month, 10, 2, 30, 0, 123_456) for month in (1, 2, 3)]
     scores = [
@@ -227,7 +228,11 @@ ODD_FILES = {
         "2024-01-07 10:00,2024-01-05,1,1,105",
         "2024-01-07 25:00:00,2024-01-05,1,1,106",
     ],
-    "visits_2.txt": ["Visit Key,Resort Key,Customer Key,Visit Start Date", "107,1,1,2024-01-05", '"'],
+    "visits_2.txt": [
+        "Visit Key,Resort Key,Customer Key,Visit Start Date",
+        "107,1,1,2024-01-05",
+        '"',
+    ],
     "visits_3.txt": ["", "Visit Key,Resort Key,Customer Key,Visit Start Date,Visit End Date"],
     "purchases_1.txt": [
         "Purchase Key,Visit Key,Customer Key,Purchase Date,Purchase Product\r",

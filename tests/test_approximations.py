@@ -51,7 +51,8 @@ def test_sketched_medians_fill_every_gap(spark, data_dir):
     fills = training.approx_median_fill(spark, data_dir).toArrow().to_pandas()
     for name in NUMERIC_FEATURES:
         filled = fills[fills.feature == name]
-        assert sorted(filled.customer_key) == sorted({*features.customer_key[features[name].isna()]})
+        with_gaps = features.customer_key[features[name].isna()].unique()
+        assert sorted(filled.customer_key) == sorted(with_gaps)
         known = features[name][features[LABEL].notna()].dropna()
         assert filled.filled_value.nunique() <= 1
         assert all(is_within_one_percent_in_rank(x, known, 0.5) for x in set(filled.filled_value))
@@ -106,4 +107,5 @@ def test_pooled_accounts_are_found_however_they_are_spread(spark):
         """CASE WHEN id % 100 = 0 THEN -1 WHEN id BETWEEN 50001 AND 51020 THEN -2
                 WHEN id % 250 = 1 THEN -3 ELSE id % 3000 END AS customer_key"""
     )
-    assert sorted(pooled_accounts(purchases).collect()) == [(-2, 1010, 100_000), (-1, 1000, 100_000)]
+    found = sorted(pooled_accounts(purchases).collect())
+    assert found == [(-2, 1010, 100_000), (-1, 1000, 100_000)]

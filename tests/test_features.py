@@ -1,7 +1,6 @@
 from dataclasses import replace
 from datetime import date, datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from seasonkeep.jobs import refresh

@@ -6,18 +6,20 @@ from datetime import datetime
 from itertools import permutations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from seasonkeep.errors import RegistryError
 from seasonkeep.jobs import apply
 from seasonkeep.models.comparison import compare_models
 from seasonkeep.models.ensemble import TreeEnsemble
-from seasonkeep.models.explain import shapley_importance
+from seasonkeep.models.explain import churn_reasons, shapley_importance
 from seasonkeep.models.scoring import with_scores
+from seasonkeep.operators.features import customer_features
 from seasonkeep.plans import scoring, scoring_sql
 from seasonkeep.plans.features import read_features
 from seasonkeep.schemas import LABEL
-from seasonkeep.sources.inputs import read_table
+from seasonkeep.sources.inputs import read_season, read_table
 from seasonkeep.sources.registry import REGISTRY, Registry, latest_model
 from seasonkeep.sources.scratch import materialize
 from tests.compare import assert_same_rows, run_sql
@@ -84,26 +86,58 @@ def test_a_tree_with_more_nodes_than_a_byte_can_number(spark):
     assert scores == pytest.approx([1 / (1 + math.exp(1 - x / 64)) for x in range(150)] + [0])
 
 
-def test_shapley_values_against_all_orders_of_the_inputs(features):
+@pytest.fixture(scope="module")
+def five_input_model():
     inputs = ("age", "total_trips", "avg_gap_days", "total_lessons")
-    stored = random_model(random.Random(5), trees=5, inputs=inputs)
-    model = TreeEnsemble(**stored)
-    rows = [row.asDict() for row in features.collect()]
-    orders = list(permutations(model.fill))
-    contributions = {name: np.zeros(len(rows)) for name in [*model.fill, "total_rentals"]}
-    for index, row in enumerate(rows):
-        for order in orders:
-            steps = [margin(model, {x: row[x] for x in order[:n]}) for n in range(len(order) + 1)]
-            for name, change in zip(order, np.diff(steps)):
-                contributions[name][index] += change / len(orders)
-
-    with_untested_input = replace(model, fill=model.fill | {"total_rentals": 1})
-    found = shapley_importance(features, with_untested_input).collect()
+    return TreeEnsemble(**random_model(random.Random(5), trees=5, inputs=inputs))
+
+
+def shapley_by_definition(model: TreeEnsemble, row: dict) -> dict[str, float]:
+    """What each input adds to the margin, averaged over all orders of revealing the inputs."""
+    orders, totals = list(permutations(model.fill)), dict.fromkeys(model.fill, 0.0)
+    for order in orders:
+        steps = [margin(model, {x: row[x] for x in order[:n]}) for n in range(len(order) + 1)]
+        for name, change in zip(order, np.diff(steps)):
+            totals[name] += change
+    return {name: total / len(orders) for name, total in totals.items()}
+
+
+def test_shapley_values_against_all_orders_of_the_inputs(features, five_input_model):
+    values = pd.DataFrame(shapley_by_definition(five_input_model, x) for x in features.collect())
+    values["total_rentals"] = 0
+    with_idle_input = replace(five_input_model, fill=five_input_model.fill | {"total_rentals": 1})
+    found = shapley_importance(features, with_idle_input).collect()
     assert {row.feature: row[1:] for row in found} == {
-        name: pytest.approx((np.abs(x).mean(), x.mean())) for name, x in contributions.items()
+        name: pytest.approx((x.abs().mean(), x.mean())) for name, x in values.items()
     }
 
 
+@pytest.mark.parametrize("threshold", [0.45, 1])
+def test_churn_reasons_are_the_most_negative_contributions(features, five_input_model, threshold):
+    expected = []
+    for row in features.collect():
+        churn = 1 - 1 / (1 + math.exp(-margin(five_input_model, row.asDict())))
+        values = shapley_by_definition(five_input_model, row) if churn >= threshold else {}
+        strongest = [name for name in sorted(values, key=values.get)[:2] if values[name] < 0]
+        for rank, name in enumerate(strongest, start=1):
+            expected.append((row.customer_key, round(churn, 9), rank, name, round(values[name], 9)))
+
+    found = churn_reasons(features, five_input_model, threshold, reasons=2).collect()
+    assert bool(found) == (threshold < 1)
+    assert sorted(expected) == sorted(
+        (key, round(churn, 9), rank, name, round(value, 9))
+        for key, churn, rank, name, value in found
+    )
+
+
+def test_the_backtest_evaluates_the_season_so_far(spark, odd_dir, warehouse, registry):
+    months = sorted(scoring.early_season_backtest(spark, odd_dir).collect())
+    so_far = customer_features(read_season(spark, odd_dir).loaded_before(datetime(2024, 2, 1)))
+    expected = apply.evaluate_latest(warehouse, so_far, registry).drop("model_id", "threshold")
+    assert [month.as_of.month for month in months] == [1, 2, 3, 4, 5]
+    assert [months[1][name] for name in expected.columns] == pytest.approx([*expected.first()])
+
+
 def test_shapley_values_of_the_live_model_add_up_to_its_margins(spark, small_dir):
     model = latest_model(read_table(spark, small_dir, REGISTRY)).ensemble
     margins = [margin(model, row.asDict()) for row in read_features(spark, small_dir).collect()]

@@ -66,9 +66,10 @@ def run_with_a_stop(monkeypatch):
         job()
         for each in deliver:
             each(1)
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        with monkeypatch.context() as patch:
             patch.setattr(filesystem, "touch", finish_write_then_stop)
-            job()
+            with pytest.raises(StreamingQueryException, match="stopped"):
+                job()
         return job()
 
     return run
@@ -113,7 +114,9 @@ def test_customer_purchases(warehouse, tmp_path, odd_dir, run_with_a_stop):
 
 def test_current_scores(warehouse, tmp_path, odd_dir, run_with_a_stop):
     landing = Deliveries.of(tmp_path, "score_history")
-    table = run_with_a_stop(lambda: scores.stream_current_scores(warehouse, landing), landing.deliver)
+    table = run_with_a_stop(
+        lambda: scores.stream_current_scores(warehouse, landing), landing.deliver
+    )
     assert_same_rows(table, run_sql(odd_dir, monitoring_sql.CURRENT_SCORES_SQL))
 
 

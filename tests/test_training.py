@@ -66,7 +66,8 @@ def test_preprocessing_fills_and_encodes_by_column_type(spark):
     train = zip([1, 2, 3, 10, None], ["UT", "CO", "UT", "CO", None], [True] * 5, [None] * 5)
     learned = Preprocessing.fit(from_rows(spark, train, schema))
     later = [(None, None, None, None), (7, "UT", False, 1.0), (7, "ZZ", True, 1.0)]
-    assert [row[0] for row in from_rows(spark, later, schema).select(learned.vector()).collect()] == [
+    vectors = from_rows(spark, later, schema).select(learned.vector())
+    assert [row[0] for row in vectors.collect()] == [
         [2.5, 0, 1, 0, 1],
         [7, 1, 0, 1, 0],
         [7, 1, 0, 0, 1],
@@ -125,7 +126,7 @@ def test_trials_are_reported_with_the_first_best_one_marked(spark, small_dir):
     assert [t for t in trials if t.is_best] == [max(trials, key=lambda trial: trial.f2_score)]
     for trial in trials:
         assert (trial.holdout_churners, trial.holdout_renewers) == (classes[0], classes[1])
-        assert trial.f2_score == pytest.approx(5 * trial.tp / (4 * classes[0] + trial.tp + trial.fp))
+        assert trial.f2_score == 5 * trial.tp / (4 * classes[0] + trial.tp + trial.fp)
         assert trial.f2_score >= 5 * classes[0] / (5 * classes[0] + classes[1])
 
 
@@ -135,7 +136,9 @@ def test_one_model_beats_counting_trips_on_the_holdout(spark, medium_dir, season
     assert beats_counting_trips(scored.query("split == 'holdout'"))
 
 
-def test_training_registers_the_best_holdout_threshold(spark, medium_dir, warehouse, season_features):
+def test_training_registers_the_best_holdout_threshold(
+    spark, medium_dir, warehouse, season_features
+):
     result = training.train_and_register(spark, medium_dir, warehouse_dir=warehouse.root)
     holdout = with_features(result, season_features).query("split == 'holdout'")
     assert beats_counting_trips(holdout)
@@ -171,7 +174,7 @@ def test_cross_validation_cannot_recall_labels_that_a_model_has_memorised(spark)
 
 
 def test_elimination_ends_with_the_inputs_that_carry_the_signal(planted_split):
-    steps = sorted(validation.eliminate_features(planted_split, FEW_TREES, drop_share=0.5).collect())
+    steps = sorted(validation.eliminate_features(planted_split, FEW_TREES).collect())
     assert [(step.input_count, step.holds_up, step.is_selected) for step in steps] == [
         (4, True, False),
         (2, True, True),
@@ -221,7 +224,7 @@ def test_segments_are_close_to_the_best_of_many_restarts(spark, medium_dir, seas
 
     assert set(found.segment) == {1, 2, 3, 4, 5}
     to_means = distances(means(found.segment))
-    assert found.distance.values == pytest.approx(to_means[np.arange(len(found)), found.segment - 1])
+    assert found.distance.values == pytest.approx(to_means[found.index, found.segment - 1])
     assert np.mean(to_means.argmin(1) + 1 == found.segment) >= 0.99
 
     rng, costs = np.random.default_rng(0), []
