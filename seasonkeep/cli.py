@@ -4,18 +4,21 @@ import argparse
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seasonkeep.errors import SeasonkeepError
-from seasonkeep.jobs import apply, build, checks, train, workflow
+from seasonkeep.jobs import build, checks, refresh, train, workflow
 from seasonkeep.models.comparison import registry_history
 from seasonkeep.models.tuning import FULL_SEARCH, QUICK_SEARCH, SearchBudget
+from seasonkeep.plans.catalog import ready_made_queries
 from seasonkeep.session import get_session
-from seasonkeep.sources.inputs import Season, read_season
-from seasonkeep.sources.registry import REGISTRY, Registry
+from seasonkeep.sources.inputs import SEASON_TABLES, Season, read_season
+from seasonkeep.sources.registry import Registry
 from seasonkeep.sources.warehouse import Warehouse, publish_view
+from seasonkeep.streaming.catalog import STREAMS, Inputs
 
 log = logging.getLogger("seasonkeep")
 
@@ -69,16 +72,37 @@ def _models(warehouse: Warehouse, options: Options) -> DataFrame:
 
 
 def _sql(warehouse: Warehouse, options: Options) -> DataFrame:
-    """Run SQL over the typed tables, feature views, registry, metrics and predictions."""
-    build.publish_views(warehouse.season())
-    publish_view(Registry(warehouse).rows(), REGISTRY)
-    results = {apply.METRICS: apply.metrics_table, apply.PREDICTIONS: apply.predictions_table}
-    for name, table in results.items():
-        if table(warehouse).exists():
-            publish_view(table(warehouse).read(), name)
+    """Run SQL over the feature views and all stored tables."""
+    stored = warehouse.names()
+    if set(SEASON_TABLES) <= set(stored):
+        build.publish_views(warehouse.season())
+    for name in stored:
+        publish_view(warehouse.read(name), name)
     return warehouse.spark.sql(options.query)
 
 
+def _refresh(warehouse: Warehouse, options: Options) -> None:
+    """Merge the loads from a time on into the stored features."""
+    refresh.refresh_features(warehouse, read_season(warehouse.spark, options.tables), options.since)
+
+
+def _snapshots(warehouse: Warehouse, options: Options) -> None:
+    """Rebuild the feature snapshots of the given dates."""
+    refresh.store_snapshots(warehouse, read_season(warehouse.spark, options.tables), options.dates)
+
+
+def _stream(warehouse: Warehouse, options: Options) -> None:
+    """Bring one streaming table up to date with the loads that have landed."""
+    STREAMS[options.stream](Inputs(warehouse, options.landing, options.ended))
+
+
+def _query(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Run a ready-made query on a folder of input tables, and store it as <query>_result."""
+    table = warehouse.table(f"{options.query}_result")
+    table.replace(ready_made_queries()[options.query](warehouse.spark, options.tables))
+    return table.read()
+
+
 def _source(warehouse: Warehouse, options: Options) -> str | Season:
     return options.files or read_season(warehouse.spark, options.tables)
 
@@ -88,6 +112,12 @@ def _budget(options: Options) -> SearchBudget:
     return replace(budget, trials=options.trials or budget.trials)
 
 
+def _at_least_one(text: str) -> int:
+    if not text.isdigit() or int(text) < 1:
+        raise argparse.ArgumentTypeError("must be a whole number from 1")
+    return int(text)
+
+
 def _parser() -> argparse.ArgumentParser:
     source = argparse.ArgumentParser(add_help=False)
     where = source.add_mutually_exclusive_group(required=True)
@@ -101,19 +131,21 @@ def _parser() -> argparse.ArgumentParser:
 
     search = argparse.ArgumentParser(add_help=False)
     search.add_argument("--name", default=train.MODEL_NAME, help="the model's family")
-    search.add_argument("--trials", type=int, help=f"instead of {FULL_SEARCH.trials} trials")
+    search.add_argument("--trials", type=_at_least_one, help="how many settings to try")
     search.add_argument("--quick", action="store_true", help="a few trials of small models")
 
-    statement = argparse.ArgumentParser(add_help=False)
-    statement.add_argument("query", help="a Spark SQL query")
+    tables = argparse.ArgumentParser(add_help=False)
+    tables.add_argument("--tables", required=True, help="folder with the inputs as <name>.parquet")
 
     parser = argparse.ArgumentParser(prog="seasonkeep", description="Season-pass retention jobs.")
     parser.add_argument("--warehouse", required=True, help="folder that holds the stored tables")
     parser.add_argument("--rows", type=int, default=100, help="how many result rows to print")
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> None:
-        commands.add_parser(name, help=job.__doc__, parents=parents).set_defaults(job=job)
+    def add(name: str, job: Callable, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=job.__doc__, parents=parents)
+        command.set_defaults(job=job)
+        return command
 
     add("build", _build, source)
     add("test", _test)
@@ -124,7 +156,14 @@ def _parser() -> argparse.ArgumentParser:
     add("score", _score, timed)
     add("run", _run, source, timed, search)
     add("models", _models)
-    add("sql", _sql, statement)
+    add("sql", _sql).add_argument("query", help="a Spark SQL query")
+    add("query", _query, tables).add_argument("query", choices=sorted(ready_made_queries()))
+    add("refresh", _refresh, tables).add_argument("since", type=datetime.fromisoformat)
+    add("snapshots", _snapshots, tables).add_argument("dates", type=date.fromisoformat, nargs="+")
+    stream = add("stream", _stream)
+    stream.add_argument("stream", choices=STREAMS)
+    stream.add_argument("--landing", required=True, help="folder with one subfolder per input")
+    stream.add_argument("--ended", action="store_true", help="no more loads will come")
     return parser
 
 
@@ -135,7 +174,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = options.job(Warehouse.open(get_session(), options.warehouse), options)
-    except SeasonkeepError as error:
+    except (SeasonkeepError, AnalysisException) as error:
         log.error("%s", error)
         return 1
     if result is not None:

@@ -1,5 +1,6 @@
 """Keeping stored feature tables up to date without rebuilding them whole."""
 
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -7,12 +8,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seasonkeep.operators import features
-from seasonkeep.operators.skew import rows_with_keys, spread_join
+from seasonkeep.operators.skew import Slices, rows_with_keys
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources.inputs import Season
 from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 SNAPSHOTS = "feature_snapshots"
 
 
@@ -20,6 +23,7 @@ def store_snapshots(warehouse: Warehouse, season: Season, dates: Sequence[date])
     """Rebuild the feature snapshots of the given dates, keep all others, and return the table."""
     table = warehouse.dated_table(SNAPSHOTS, "as_of")
     table.replace_dates(features.feature_snapshots(season, dates), dates)
+    log.info("stored %d snapshots in %s", len(dates), table.path)
     return table.read()
 
 
@@ -37,7 +41,9 @@ def refresh_features(warehouse: Warehouse, season: Season, since: datetime) -> D
     had_a_row = rows_with_keys(table.read().select(CUSTOMER), touched).distinct()
 
     table.upsert(features.features_of(season, touched))
+    log.info("merged the loads from %s on into %s", since, table.path)
 
     updated = had_a_row.withColumn("refresh_action", F.lit("updated"))
     actions = touched.join(updated, CUSTOMER, "left").fillna({"refresh_action": "inserted"})
-    return spread_join(table.read(), actions, [CUSTOMER], "left").fillna({"refresh_action": "kept"})
+    slices = Slices.measure(season.guests, [CUSTOMER])  # Feature rows repeat as guest rows do.
+    return slices.join(table.read(), actions, "left").fillna({"refresh_action": "kept"})

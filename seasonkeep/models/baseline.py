@@ -32,8 +32,9 @@ def logistic_baseline(features: DataFrame, penalty: float = PENALTY) -> DataFram
         f"double(NOT {LABEL}) AS label",
         *[f"signum({x}) * log1p(abs({x})) AS x{index}" for index, x in enumerate(filled)],
     )
+    # The penalty makes the objective strongly convex: a gradient of 1e-5 leaves it within 1e-8.
     regression = LogisticRegression(
-        regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-8
+        regParam=2 * penalty, standardization=False, maxIter=1_000, tol=1e-5
     )
     fitted = regression.fit(_standardised(compressed).coalesce(partitions))
     objective = fitted.summary.objectiveHistory[-1]

@@ -1,7 +1,7 @@
 """Reports across all the models of a registry."""
 
 from functools import reduce
-from itertools import batched
+from itertools import islice
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -62,8 +62,9 @@ def compare_models(
     reports = [from_rows(features.sparkSession, [], _COMPARISON_SCHEMA)]
     if not registry.isEmpty():
         live, cases = latest_model(registry), materialize(labelled_cases(features))
-        for rows in batched(registry.toLocalIterator(), per_pass):
-            reports.append(_compare(cases, live, [RegisteredModel(*row) for row in rows]))
+        runs = (RegisteredModel(**row.asDict()) for row in registry.toLocalIterator())
+        while models := list(islice(runs, per_pass)):
+            reports.append(_compare(cases, live, models))
     return reduce(DataFrame.unionByName, reports)
 
 

@@ -20,15 +20,15 @@ SLICE = "_slice"
 MIN_SLICE_ROWS_SETTING = "spark.seasonkeep.minSliceRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.seasonkeep.maxBroadcastRows"
 
-_MIN_SLICE_ROWS = 25_000
+_MIN_SLICE_ROWS = 10_000
 _MAX_BROADCAST_ROWS = 200_000
 _SLICES_PER_PARTITION = 8
 _MAX_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
-# A key is hot from this many slices on, which is half of an average shuffle partition.
-_HOT_SLICES = 4
+# A key is hot from this many slices on, which is one and a half average shuffle partitions.
+_HOT_SLICES = 12
 # One task can take a table of this many smallest slices, so such a table is not even sampled.
-_SMALL_TABLE_SLICES = 12
+_SMALL_TABLE_SLICES = 32
 _MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
@@ -117,6 +117,10 @@ class Slices:
             return df
         return df.select("*", F.explode(F.sequence(F.lit(0), self._last_slice())).alias(SLICE))
 
+    def join(self, left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+        """An inner, left, semi or anti join on the keys, with the hot ones of ``left`` cut."""
+        return self.assign(left).join(self.replicate(right), self.columns, how).drop(SLICE)
+
     def _hot_index(self) -> Column:
         hot_keys = _json_array(self.cuts, self.key_type)
         return (F.array_position(hot_keys, F.struct(*self.keys)) - 1).cast("int")
@@ -163,9 +167,12 @@ def _json_array(items: Iterable[str], item_type: str) -> Column:
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join in which the hot keys of ``left`` are salted."""
-    slices = Slices.measure(left, keys)
-    return slices.assign(left).join(slices.replicate(right), slices.columns, how).drop(SLICE)
+    """An inner, left, semi or anti join in which the hot keys of ``left`` are salted.
+
+    Spark's adaptive skew handling does not help where ``right`` is an aggregate on the same keys,
+    which is the usual case here: it applies only when both sides come straight from a shuffle.
+    """
+    return Slices.measure(left, keys).join(left, right, how)
 
 
 def is_small(df: DataFrame) -> bool:

@@ -279,7 +279,11 @@ def visit_purchases(visits: DataFrame, purchases: DataFrame) -> DataFrame:
 def visit_purchase_detail(
     guests: DataFrame, visits: DataFrame, resorts: DataFrame, purchases: DataFrame
 ) -> DataFrame:
-    """Every visit with its guest, resort state and purchases. Repeated rows multiply."""
+    """Every visit with its guest, resort state and purchases. Repeated rows multiply.
+
+    Each join salts the side that has many rows per key by nature. Should repeats make a key hot
+    on the other side, Spark's adaptive skew handling splits it.
+    """
     detail = visit_purchases(with_resort(guest_visits(guests, visits), resorts), purchases)
     return detail.select(
         CUSTOMER,

@@ -17,10 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seasonkeep.errors import MissingTableError
+from seasonkeep.operators.skew import spread_join
 from seasonkeep.sources import filesystem
 from seasonkeep.sources.inputs import from_rows
 
 _MARKER = "_COMMITTED"
+_LAYOUT = "_layout"
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -52,6 +54,10 @@ class _Folders:
         """Whether a write with this tag has finished."""
         return any(write.tag == tag for write in self._finished())
 
+    def _layout_markers(self) -> list[str]:
+        """What ``open_table`` needs to know to read the table."""
+        return []
+
     def _finished(self) -> list[_Write]:
         markers = filesystem.glob(self.spark, self.path, f"[0-9]*.*.*/{_MARKER}")
         return [_Write.at(marker.removesuffix(f"/{_MARKER}")) for marker in markers]
@@ -70,6 +76,8 @@ class _Folders:
         return f"{self.path}/{number:08d}.{kind}.{tag or 'untagged'}"
 
     def _finish(self, folder: str, schema: StructType) -> None:
+        for name in self._layout_markers():
+            filesystem.make_folder(self.spark, f"{self.path}/{_LAYOUT}/{name}")
         filesystem.touch(self.spark, f"{folder}/{_MARKER}")
         self._schema = schema
 
@@ -146,9 +154,12 @@ class KeyedTable(Table):
         number = F.regexp_extract("_metadata.file_path", r"/(\d+)\.[^/]+/[^/]+$", 1).cast("int")
         changes = self._scan(later).select("*", key, number.alias("_write"))
         newest = changes.groupBy("_key").agg(F.max("_write").alias("_write"))
-        untouched = base.select("*", key).join(newest, "_key", "left_anti").drop("_key")
-        changed = changes.join(newest, ["_key", "_write"], "left_semi").drop("_key", "_write")
-        return untouched.unionByName(changed)
+        untouched = spread_join(base.select("*", key), newest, ["_key"], "left_anti")
+        changed = spread_join(changes, newest, ["_key", "_write"], "left_semi")
+        return untouched.unionByName(changed.drop("_write")).drop("_key")
+
+    def _layout_markers(self) -> list[str]:
+        return [f"key.{name}" for name in self.key]
 
 
 class DatedTable(_Folders):
@@ -184,3 +195,18 @@ class DatedTable(_Folders):
             raise MissingTableError(f"{self.path} holds no rows")
         rows = reduce(DataFrame.unionByName, parts)
         return rows.select(self.column, *[name for name in rows.columns if name != self.column])
+
+    def _layout_markers(self) -> list[str]:
+        return [f"date.{self.column}"]
+
+
+def open_table(spark: SparkSession, path: str) -> Table | DatedTable:
+    """A stored table as the kind of table that wrote it."""
+    markers = filesystem.glob(spark, path, f"{_LAYOUT}/*")
+    match [marker.rpartition("/")[2].split(".", 1) for marker in markers]:
+        case []:
+            return Table(spark, path)
+        case [["date", column]]:
+            return DatedTable(spark, path, column)
+        case keys:
+            return KeyedTable(spark, path, [column for _, column in keys])

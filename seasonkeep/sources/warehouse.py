@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from seasonkeep.schemas import CUSTOMER
+from seasonkeep.sources import filesystem
 from seasonkeep.sources.inputs import SEASON_TABLES, Season
 from seasonkeep.sources.scratch import scratch_folder
-from seasonkeep.sources.tables import DatedTable, KeyedTable, Table
+from seasonkeep.sources.tables import DatedTable, KeyedTable, Table, open_table
 
 
 @dataclass(frozen=True)
@@ -27,6 +28,16 @@ class Warehouse:
         """Where a table is kept."""
         return f"{self.root}/{name}"
 
+    def names(self) -> list[str]:
+        """The stored tables."""
+        folders = filesystem.glob(self.spark, self.root, "[!_.]*")
+        names = [folder.rpartition("/")[2] for folder in folders]
+        return [name for name in names if self.table(name).exists()]
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of a stored table of any kind."""
+        return open_table(self.spark, self.folder(name)).read()
+
     def table(self, name: str, schema: StructType | str | None = None) -> Table:
         """A table that is replaced whole or appended to."""
         return Table(self.spark, self.folder(name), schema)

@@ -4,6 +4,7 @@ Each job takes whatever has landed since its last run, in micro-batches, and the
 table. Run it after every nightly load; after a stop it resumes from its saved progress.
 """
 
+import logging
 import threading
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -17,6 +18,8 @@ from seasonkeep.schemas import table_schema
 from seasonkeep.session import session_settings
 from seasonkeep.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # State grows with the season, so it is kept on disk unless the session says otherwise.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -62,6 +65,7 @@ def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:
         query.awaitTermination()
     finally:
         query.stop()
+    log.info("the stream %s has caught up", name)
 
 
 def for_each_batch(

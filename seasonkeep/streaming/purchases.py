@@ -1,7 +1,6 @@
 """Streams over arriving purchases: counts per customer and per day of sale."""
 
 from functools import partial
-from operator import call
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,5 +41,5 @@ def stream_daily_purchases(
         partial(upsert_stream, warehouse, "daily_purchases", counts, "purchase_day"),
         partial(append_stream, warehouse, "late_purchases", dated.where(is_late)),
     ]
-    daily_counts, _ = in_parallel(warehouse.spark, call, streams)
+    daily_counts, _ = in_parallel(warehouse.spark, lambda run: run(), streams)
     return daily_counts

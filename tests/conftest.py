@@ -9,14 +9,13 @@ from tests.seasons import odd_season, worked_season, write_tables
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = get_session(
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",
             "spark.ui.showConsoleProgress": "false",
-            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             # A zone with daylight saving shows any accidental use of zoned timestamps.
             "spark.sql.session.timeZone": "America/Denver",
         },
@@ -47,6 +46,7 @@ def as_if_large(spark):
         MIN_SLICE_ROWS_SETTING: "1",
         MAX_BROADCAST_ROWS_SETTING: "0",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "12",
     }
     with session_settings(spark, settings):
         yield

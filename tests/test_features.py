@@ -86,7 +86,7 @@ def test_rebuilding_a_snapshot_replaces_that_date_only(spark, worked_dir, wareho
     refresh.store_snapshots(warehouse, replace(season, guests=season.guests.limit(1)), [may])
     refresh.store_snapshots(warehouse, replace(season, guests=season.guests.limit(0)), [june])
 
-    stored = warehouse.dated_table(refresh.SNAPSHOTS, "as_of").read()
+    stored = warehouse.read(refresh.SNAPSHOTS)
     assert dict(stored.groupBy("as_of").count().collect()) == {april: 4, may: 1}
 
 

@@ -11,7 +11,7 @@ from seasonkeep.operators.ordered import running_totals, top_rows, with_previous
 from seasonkeep.operators.skew import SLICE, Slices, broadcast_if_small, spread_join
 from seasonkeep.plans import features
 from seasonkeep.session import session_settings
-from seasonkeep.sources.inputs import from_rows
+from seasonkeep.sources.inputs import from_rows, read_season
 from tests.compare import assert_same_rows, physical_plan
 
 
@@ -71,6 +71,33 @@ def test_sliced_windows_equal_a_walk_through_the_sorted_rows(spark, as_if_large,
     assert set(with_previous(df, ["key"], ["place"], ["amount"]).collect()) == previous
 
 
+def test_a_visit_without_a_key_survives_many_purchases_without_one(spark, as_if_large):
+    visits = from_rows(spark, [(7, None)], "customer_key long, visit_key long")
+    purchases = spark.range(99).selectExpr(
+        "7L AS customer_key",
+        "bigint(NULL) AS visit_key",
+        "id AS purchase_key",
+        "'Food' AS purchase_product",
+    )
+    assert trips.visit_purchases(visits, purchases).collect() == [(7, None, None, None)]
+
+
+def test_spark_can_split_the_sides_of_the_detail_joins_that_are_not_salted(spark, worked_dir):
+    season = read_season(spark, worked_dir)
+    noise = spark.range(30_000, numPartitions=8)
+    guests = season.guests.union(noise.selectExpr("2", "hash(id)", "true", "'CO'"))
+    small_limits = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    }
+    with session_settings(spark, small_limits):
+        detail = trips.visit_purchase_detail(**season.tables() | {"guests": guests})
+        assert detail.toArrow().num_rows == 30_011
+        assert physical_plan(detail).count("SortMergeJoin(skew=true)") == 2
+
+
 def test_top_rows_beyond_the_limit_that_spark_trims_early(spark, as_if_large):
     df = spark.range(90).selectExpr("id % 2 AS key", "-id AS place")
     trimmed = top_rows(df, ["key"], ["place"], 5)

@@ -202,5 +202,5 @@ def all_matches():
             and abs(other_load - loaded_at) <= timedelta(30)
         ]
         for partner in partners or [(False, None, None)]:
-            expected[key, customer, visit_key, sold_at, *partner] += 1
+            expected[(key, customer, visit_key, sold_at, *partner)] += 1
     return expected

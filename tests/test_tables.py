@@ -70,6 +70,14 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_compaction(spark, tmp_p
     assert len(table.superseded_folders()) == 3
 
 
+def test_a_warehouse_reads_each_table_as_it_was_written(spark, warehouse):
+    for _ in range(2):
+        warehouse.table("appended").append(spark.range(1))
+        warehouse.keyed_table("upserted", "id").upsert(spark.range(1))
+    rows = {name: warehouse.read(name).count() for name in warehouse.names()}
+    assert rows == {"appended": 2, "upserted": 1}
+
+
 def test_intermediate_results_go_to_the_configured_shared_folder(spark, tmp_path):
     with session_settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):
         with session_settings(spark, {CHECKPOINT_SETTING: str(tmp_path)}):

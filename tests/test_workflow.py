@@ -1,3 +1,4 @@
+import shutil
 from datetime import datetime
 
 import pytest
@@ -63,11 +64,22 @@ def test_the_command_line_queries_a_warehouse(finished, capsys):
         assert "churn_trees_20250203_040506" in capsys.readouterr().out
 
 
+def test_the_command_line_runs_streams_and_queries(warehouse, worked_dir, tmp_path):
+    (tmp_path / "purchases").mkdir()
+    shutil.copy(f"{worked_dir}/purchases.parquet", tmp_path / "purchases")
+    for command in (["stream", "--landing", str(tmp_path)], ["query", "--tables", worked_dir]):
+        assert cli.main(["--warehouse", warehouse.root, *command, "customer_purchases"]) == 0
+    streamed, queried = map(warehouse.read, ["customer_purchases", "customer_purchases_result"])
+    assert_same_rows(streamed, queried)
+
+
 def test_the_command_line_signals_failure_by_its_status(warehouse, worked_dir, finished, caplog):
     assert cli.main(["--warehouse", warehouse.root, "audit"]) == 1
     assert cli.main(["--warehouse", warehouse.root, "build", "--tables", worked_dir]) == 0
     assert cli.main(["--warehouse", warehouse.root, "test"]) == 0
     assert cli.main(["--warehouse", warehouse.root, "score"]) == 1
     assert "the registry is empty" in caplog.text
+    assert cli.main(["--warehouse", warehouse.root, "build", "--files", warehouse.root + "x"]) == 1
+    assert "PATH_NOT_FOUND" in caplog.text
     assert cli.main(["--warehouse", finished.root, "audit"]) == 1
     assert "primary_key" in caplog.text
