@@ -14,8 +14,8 @@ from seasonkeep.sources.scratch import materialize
 
 NUMERIC, CATEGORICAL = "numeric", "categorical"
 
-# Approximate quantiles are off by at most one part in this many, in rank.
-SKETCH_ACCURACY = 1_000
+# With a sketch of this size, approximate quantiles are off by about 0.1% in rank.
+SKETCH_SIZE = 2_000
 
 
 def column_roles(df: DataFrame, ignore: Sequence[str] = (CUSTOMER, LABEL)) -> dict[str, str]:
@@ -57,20 +57,35 @@ def quantiles(
     Exact quantiles interpolate linearly. They come from running totals over the distinct values,
     because Spark's own ``percentile`` gathers all of a column's distinct values in one task.
     """
-    values = stacked(with_blank_row(df), columns, ["is_row"])
-    null_rows = "count(is_row) - count(value)"
     if not exact:
-        shares = ", ".join(map(str, wanted.values()))
-        sketch = f"percentile_approx(value, array({shares}), {SKETCH_ACCURACY})"
-        picks = {name: f"{sketch}[{index}]" for index, name in enumerate(wanted)}
-        return values.groupBy("feature").agg(*named(null_rows=null_rows, **picks))
-
-    counts = values.groupBy("feature", "value").agg(*named(rows="count(value)", nulls=null_rows))
+        return _sketched_quantiles(df, columns, wanted)
+    counts = (
+        stacked(with_blank_row(df), columns, ["is_row"])
+        .groupBy("feature", "value")
+        .agg(*named(rows="count(value)", nulls="count(is_row) - count(value)"))
+    )
     totals = running_totals(counts, ["feature"], ["value"], ["rows"])
     picks = {name: _interpolated(share) for name, share in wanted.items()}
     return totals.groupBy("feature").agg(*named(null_rows="sum(nulls)", **picks))
 
 
+def _sketched_quantiles(
+    df: DataFrame, columns: Sequence[str], wanted: Mapping[str, float]
+) -> DataFrame:
+    """Quantiles from one KLL sketch per column (Karnin, Lang and Liberty, 2016)."""
+    summaries = [
+        f"""struct(count({name}) AS value_rows, count(*) - count({name}) AS null_rows,
+                   kll_sketch_agg_double(double({name}), {SKETCH_SIZE}) AS sketch) AS {name}"""
+        for name in map(quoted, columns)
+    ]
+    picks = {
+        name: f"if(x.value_rows = 0, NULL, kll_sketch_get_quantile_double(x.sketch, {share}D))"
+        for name, share in wanted.items()
+    }
+    by_feature = df.selectExpr(*summaries).unpivot([], None, "feature", "x")
+    return by_feature.select("feature", "x.null_rows", *named(**picks))
+
+
 def _interpolated(share: float) -> str:
     position = f"{share}D * (total_rows - 1)"
     below = f"min(value) FILTER (WHERE running_rows > floor({position}))"

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from seasonkeep.operators import grid_metrics, metrics
+from seasonkeep.operators.distributions import quantiles
 from seasonkeep.operators.usage import pooled_accounts
 from seasonkeep.plans import monitoring, monitoring_sql, quality, training, usage, usage_sql
 from seasonkeep.plans.features_sql import CUSTOMER_FEATURES_SQL
@@ -46,6 +47,13 @@ def test_sketched_quartiles_and_their_outliers(spark, data_dir):
         assert row.outlier_rows == (~values.between(row.q1 - reach, row.q3 + reach)).sum()
 
 
+def test_sketched_quantiles_of_many_distinct_values_and_of_none(spark):
+    df = spark.range(500_000).selectExpr("sqrt(id) AS rising", "int(NULL) AS blank")
+    blank, rising = sorted(quantiles(df, df.columns, {"q1": 0.25}, exact=False).collect())
+    assert blank == ("blank", 500_000, None)
+    assert rising.q1**2 / 500_000 == pytest.approx(0.25, abs=0.005)
+
+
 def test_sketched_medians_fill_every_gap(spark, data_dir):
     features = run_sql(data_dir, CUSTOMER_FEATURES_SQL).to_pandas()
     fills = training.approx_median_fill(spark, data_dir).toArrow().to_pandas()

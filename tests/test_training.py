@@ -19,7 +19,6 @@ from seasonkeep.plans.quality_sql import NUMERIC_FEATURES
 from seasonkeep.schemas import CUSTOMER, LABEL
 from seasonkeep.sources.inputs import from_rows
 from seasonkeep.sources.registry import Registry, latest_model
-from seasonkeep.sources.scratch import materialize
 from tests.compare import run_sql
 
 FEW_TREES = TreeSettings(n_estimators=3, max_depth=3, min_child_samples=5, subsample=0.8)
@@ -40,7 +39,7 @@ def planted(spark):
 
 @pytest.fixture(scope="module")
 def planted_split(planted):
-    return materialize(stratified_split(planted))
+    return stratified_split(planted)
 
 
 @pytest.fixture(scope="module")
