@@ -4,6 +4,7 @@ The stages share nothing but the warehouse, so each can also be run alone, in an
 """
 
 import logging
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -60,21 +61,23 @@ def run(
     have finished, so its model is registered only once.
     """
     run_id = model_id(name, run_time)
-    stages = {
-        "build": lambda: build_stage(warehouse, source, strict),
-        "train": lambda: train_stage(warehouse, run_time, name, budget),
-        "evaluate": lambda: evaluate_stage(warehouse),
-        "score": lambda: score_stage(warehouse, run_time),
-    }
-    for stage, work in stages.items():
-        marker = f"{warehouse.progress_folder(run_id)}/{stage}.done"
-        registered = stage == "train" and run_id in Registry(warehouse)
-        if registered or filesystem.exists(warehouse.spark, marker):
+    progress = warehouse.progress_folder(run_id)
+
+    def run_once(stage: str, work: Callable[[], object]) -> bool:
+        marker = f"{progress}/{stage}.done"
+        if filesystem.exists(warehouse.spark, marker):
             log.info("%s: %s has finished before", run_id, stage)
-            if stage == "build":
-                build.publish_views(warehouse.season())  # Views do not outlive their session.
-            continue
+            return False
         log.info("%s: starting %s", run_id, stage)
         work()
         filesystem.touch(warehouse.spark, marker)
+        return True
+
+    if not run_once("build", lambda: build_stage(warehouse, source, strict)):
+        build.publish_views(warehouse.season())  # Views do not outlive their session.
+    # The registry row itself says that training has finished, so no stop can fall in between.
+    if run_id not in Registry(warehouse):
+        train_stage(warehouse, run_time, name, budget)
+    run_once("evaluate", lambda: evaluate_stage(warehouse))
+    run_once("score", lambda: score_stage(warehouse, run_time))
     return apply.predictions_table(warehouse).read()

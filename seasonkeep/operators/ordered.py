@@ -22,6 +22,16 @@ def ordered_window(partition: Sequence[str], order: Sequence[str]) -> WindowSpec
     return Window.partitionBy(*partition).orderBy(*[F.asc_nulls_last(name) for name in order])
 
 
+def windowed_totals(df: DataFrame, window: WindowSpec, counts: Sequence[str]) -> DataFrame:
+    """``running_totals`` by a plain window, for groups that are known to be small."""
+    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
+    overall = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return df.withColumns(
+        {f"running_{name}": F.sum(name).over(so_far) for name in counts}
+        | {f"total_{name}": F.sum(name).over(overall) for name in counts}
+    )
+
+
 def running_totals(
     df: DataFrame, groups: Sequence[str], order: Sequence[str], counts: Sequence[str]
 ) -> DataFrame:
@@ -48,10 +58,9 @@ def running_totals(
 
 
 def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add each row's ``rank`` in its group, from 1, and the ``group_rows`` it is ranked among."""
+    """Add each row's ``rank`` in its group, from 1."""
     totals = running_totals(df.withColumn("_rows", F.lit(1)), groups, order, ["_rows"])
-    names = {"running__rows": "rank", "total__rows": "group_rows"}
-    return totals.drop("_rows").withColumnsRenamed(names)
+    return totals.drop("_rows", "total__rows").withColumnRenamed("running__rows", "rank")
 
 
 def top_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:
@@ -60,7 +69,7 @@ def top_rows(df: DataFrame, groups: Sequence[str], order: Sequence[str], limit:
         # Up to this limit Spark trims every partition before the shuffle, so no group is large.
         df = df.withColumn("rank", F.row_number().over(ordered_window(groups, order)))
     else:
-        df = ranked(df, groups, order).drop("group_rows")
+        df = ranked(df, groups, order)
     return df.where(F.col("rank") <= limit)
 
 
@@ -108,13 +117,3 @@ def _with_part(sliced: DataFrame, slices: Slices) -> DataFrame:
 
 def _across_slices(groups: Sequence[str]) -> WindowSpec:
     return ordered_window([f"{_PART}.{name}" for name in groups], [f"{_PART}.{SLICE}"])
-
-
-def windowed_totals(df: DataFrame, window: WindowSpec, counts: Sequence[str]) -> DataFrame:
-    """``running_totals`` by a plain window, for groups that are known to be small."""
-    so_far = window.rowsBetween(Window.unboundedPreceding, 0)
-    overall = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return df.withColumns(
-        {f"running_{name}": F.sum(name).over(so_far) for name in counts}
-        | {f"total_{name}": F.sum(name).over(overall) for name in counts}
-    )

@@ -88,8 +88,9 @@ class Slices:
 
     @property
     def has_heavy_ties(self) -> bool:
-        """Whether more than a slice of rows share one key and one position."""
-        return any(len(set(positions)) < len(positions) for positions in self.cuts.values())
+        """Whether more than a slice of rows share one key and one place in the order."""
+        repeats = (len(set(positions)) < len(positions) for positions in self.cuts.values())
+        return bool(self.order) and any(repeats)
 
     @property
     def columns(self) -> list[str]:

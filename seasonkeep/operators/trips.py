@@ -77,10 +77,10 @@ def flagged_visits(
     slices: Slices,
     keep: Sequence[str] = (),
 ) -> DataFrame:
-    """Visits of known guests to known resorts, once with each ``out_of_state`` flag that applies.
+    """Visits of known guests to known resorts, with every ``out_of_state`` flag that applies.
 
-    The result is partitioned by customer and slice, so that de-duplication, the gap window and
-    the roll-up need no further shuffle. ``visits`` may be a stream.
+    Copies of a trip remain. The result is partitioned by customer and slice, so that removing them,
+    the gap window and the roll-up need no further shuffle. ``visits`` may be a stream.
     """
     visits = visits.select(CUSTOMER, "resort_key", *VISIT_ORDER, *keep)
     resorts = resorts.select("resort_key", "resort_state")
@@ -89,7 +89,7 @@ def flagged_visits(
     if len(listed) <= _FEW_RESORTS:
         resorts = F.broadcast(resorts.coalesce(1))
         homes = _fold_distant_states(homes, {row.resort_state for row in listed} - {None})
-    if slices.has_heavy_ties and not visits.isStreaming:
+    if slices.has_heavy_ties:
         # No cut can part copies of one visit, so they are collapsed before they are shuffled.
         visits = visits.distinct()
     return (
