@@ -18,6 +18,15 @@ def named(**expressions: str) -> list[Column]:
     return [F.expr(f"{sql} AS {quoted(name)}") for name, sql in expressions.items()]
 
 
+def computed_once(column: Column, name: str) -> Column:
+    """A costly column, for a ``select``, that later filters use instead of computing it again.
+
+    The optimizer inlines an ordinary column into each filter that it pushes down, but it cannot
+    see through the explosion of a one-element array.
+    """
+    return F.explode(F.array(column)).alias(name)
+
+
 def local_time(moment: datetime) -> Column:
     """A wall-clock time as a ``timestamp_ntz`` literal, whatever the session's time zone."""
     return F.lit(moment.replace(tzinfo=None).isoformat()).cast("timestamp_ntz")

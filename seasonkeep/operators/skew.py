@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonkeep.functions.behaviour import indicator
-from seasonkeep.functions.expressions import quoted
+from seasonkeep.functions.expressions import computed_once, quoted
 
 SLICE = "_slice"
 
@@ -141,8 +141,7 @@ class Slices:
         for bit in reversed(range(max(map(len, self.cuts.values())).bit_length())):
             is_past = F.get(F.get(self._cuts_deciding(bit), "_hot"), "_bits") <= F.col("_position")
             search = search.withColumn("_bits", F.expr("2 * _bits") + indicator(is_past))
-        # Exploding one element keeps the optimizer from inlining the steps into a later filter.
-        return search.select(*map(quoted, df.columns), F.explode(F.array("_bits")).alias(SLICE))
+        return search.select(*map(quoted, df.columns), computed_once(F.col("_bits"), SLICE))
 
     def _cuts_deciding(self, bit: int) -> Column:
         """Per hot key, the cut to compare with for one bit, indexed by the higher bits."""

@@ -235,8 +235,10 @@ def test_segments_are_close_to_the_best_of_many_restarts(spark, medium_dir, seas
     assert np.square(found.distance).sum() <= 1.05 * min(costs)
 
 
-def test_fewer_distinct_points_than_segments(spark):
-    counts = [f"id % 3 AS {name}" for name in SEGMENT_FEATURES]
-    found = customer_segments(spark.range(9).selectExpr(f"id AS {CUSTOMER}", *counts)).collect()
-    assert len({(row[CUSTOMER] % 3, row.segment) for row in found}) == 3
-    assert [row.distance for row in found] == pytest.approx([0] * 9)
+@pytest.mark.parametrize("points", [1, 3, 5])
+def test_few_distinct_points_get_a_segment_each(spark, points):
+    count = f"array(0, 1000, 1001, 1002, 9000000)[id % {points}]"
+    columns = [f"id AS {CUSTOMER}", *[f"{count} AS {name}" for name in SEGMENT_FEATURES]]
+    found = customer_segments(spark.range(15).selectExpr(*columns)).collect()
+    assert {row.segment for row in found} == set(range(1, points + 1))
+    assert [row.distance for row in found] == pytest.approx([0] * 15)
