@@ -18,12 +18,14 @@ from seasonkeep.functions.expressions import computed_once, quoted
 SLICE = "_slice"
 
 MIN_SLICE_ROWS_SETTING = "spark.seasonkeep.minSliceRows"
+MAX_SLICE_ROWS_SETTING = "spark.seasonkeep.maxSliceRows"
 MAX_BROADCAST_ROWS_SETTING = "spark.seasonkeep.maxBroadcastRows"
 
 _MIN_SLICE_ROWS = 10_000
+_MAX_SLICE_ROWS = 1_000_000
 _MAX_BROADCAST_ROWS = 200_000
 _SLICES_PER_PARTITION = 8
-_MAX_SLICES = 20_000
+_MAX_EVEN_SLICES = 20_000
 _SAMPLES_PER_SLICE = 32
 # A key is hot from this many slices on, which is one and a half average shuffle partitions.
 _HOT_SLICES = 12
@@ -49,36 +51,34 @@ class Slices:
     position_type: str = ""
 
     @classmethod
-    def measure(cls, df: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> "Slices":
-        """Find the hot keys of a table that is cheap to read: it is counted, then sampled."""
+    def measure(
+        cls,
+        df: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str] = (),
+        min_rows: int | None = None,
+    ) -> "Slices":
+        """Find the hot keys of a table that is cheap to read: it is counted, then sampled.
+
+        A slice is about an eighth of a shuffle partition, within the two absolute limits of the
+        session's settings. ``min_rows`` lowers the smallest slice for rows that are large or costly.
+        """
         settings = df.sparkSession.conf
+        largest = int(settings.get(MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))
         smallest = int(settings.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+        smallest = min(smallest, min_rows or smallest, largest)
         rows = df.count()
         if rows <= _SMALL_TABLE_SLICES * smallest:
             return cls(keys, order)
 
         partitions = int(settings.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(smallest, rows // min(_SLICES_PER_PARTITION * partitions, _MAX_SLICES))
+        even_share = rows // min(_SLICES_PER_PARTITION * partitions, _MAX_EVEN_SLICES)
+        slice_rows = min(max(smallest, even_share), largest)
         step = min(_SAMPLES_PER_SLICE, slice_rows)
-        # However large the table, the sample has about _SAMPLES_PER_SLICE * _MAX_SLICES rows at
-        # most, and one in _SAMPLES_PER_SLICE of those is collected.
         sample = df.sample(step / slice_rows, seed=0).select(
             F.struct(*keys).alias("key"), _position(order).alias("position")
         )
-        by_key = Window.partitionBy("key")
-        found = (
-            sample.select(
-                F.to_json("key", _MICROSECONDS),
-                F.row_number().over(by_key.orderBy("position")).alias("rank"),
-                F.to_json("position", _MICROSECONDS),
-                F.count("*").over(by_key).alias("sampled"),
-            )
-            .where(f"rank % {step} = 0 AND sampled >= {_HOT_SLICES * step}")
-            .collect()
-        )
-        cuts: dict[str, list[str]] = {}
-        for key, _, position, _ in sorted(found):
-            cuts.setdefault(key, []).append(position)
+        cuts = _ordered_cuts(sample, step) if order else _salt_cuts(sample, step)
         return cls(keys, order, cuts, *[kind for _, kind in sample.dtypes])
 
     @property
@@ -101,14 +101,14 @@ class Slices:
         """Whether a row's key is one of the hot ones."""
         return self._hot_index() >= 0 if self.any_hot else F.lit(False)
 
-    def assign(self, df: DataFrame) -> DataFrame:
-        """Put each row into one slice of its key."""
+    def assign(self, df: DataFrame, together: Sequence[str] = ()) -> DataFrame:
+        """Put each row into one slice of its key. Salt never parts rows equal in ``together``."""
         if not self.any_hot:
             return df
         if self.order:
             return self._assign_by_position(df)
         # The partition id parts identical rows and, unlike rand(), survives a task retry.
-        salt = F.hash(*map(quoted, df.columns), F.spark_partition_id())
+        salt = F.hash(*(together or [*map(quoted, df.columns), F.spark_partition_id()]))
         number = F.when(self.is_hot(), F.pmod(salt, self._last_slice() + 1))
         return df.withColumn(SLICE, F.coalesce(number, F.lit(0)))
 
@@ -150,6 +150,29 @@ class Slices:
         return _json_array(lists, f"array<{self.position_type}>")
 
 
+def _ordered_cuts(sample: DataFrame, step: int) -> dict[str, list[str]]:
+    """Every ``step``-th sampled position of each hot key; one row per slice is collected."""
+    by_key = Window.partitionBy("key")
+    ranked = sample.select(
+        F.to_json("key", _MICROSECONDS),
+        F.row_number().over(by_key.orderBy("position")).alias("rank"),
+        F.to_json("position", _MICROSECONDS),
+        F.count("*").over(by_key).alias("sampled"),
+    )
+    found = ranked.where(f"rank % {step} = 0 AND sampled >= {_HOT_SLICES * step}").collect()
+    cuts: dict[str, list[str]] = {}
+    for key, _, position, _ in sorted(found):
+        cuts.setdefault(key, []).append(position)
+    return cuts
+
+
+def _salt_cuts(sample: DataFrame, step: int) -> dict[str, list[str]]:
+    """Salt needs only the number of cuts, which a count gives without gathering a key's rows."""
+    hot = sample.groupBy("key").count().where(f"count >= {_HOT_SLICES * step}")
+    found = hot.select(F.to_json("key", _MICROSECONDS), "count").collect()
+    return {key: ["{}"] * (sampled // step) for key, sampled in sorted(found)}
+
+
 def _position(order: Sequence[str]) -> Column:
     """One comparable value that sorts like the ``order`` columns with nulls last."""
     fields = [

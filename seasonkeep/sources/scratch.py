@@ -7,10 +7,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonkeep.errors import SeasonkeepError
+from seasonkeep.session import session_settings
 from seasonkeep.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _choosing_folder = threading.Lock()
 
 
@@ -42,3 +44,15 @@ def materialize(df: DataFrame) -> DataFrame:
     """Compute a DataFrame once, for steps that read it several times, and cut its lineage."""
     checkpoint_folder(df.sparkSession)
     return df.checkpoint()
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialize``, but as Parquet: compact, quick to count, and read column by column.
+
+    Spark frees the shuffle files of the write at once, since nothing can need them again.
+    """
+    spark = df.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(folder)
+    return spark.read.schema(df.schema).parquet(filesystem.literal(folder))
