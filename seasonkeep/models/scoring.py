@@ -30,6 +30,21 @@ def renewal_probabilities(models: Sequence[TreeEnsemble]) -> Column:
     return predict(F.expr(f"struct({', '.join(input_expressions(*models))})"))
 
 
+def renewal_probability_by_choice(models: Sequence[TreeEnsemble], choice: Column) -> Column:
+    """The probability by the one model, counted from 0, that each row's ``choice`` names."""
+
+    @F.arrow_udf("double")
+    def predict(choices: pa.Array, inputs: pa.Array) -> pa.Array:
+        batch = pa.RecordBatch.from_struct_array(inputs)
+        scores = np.full(batch.num_rows, np.nan)
+        for number, model in enumerate(models):
+            chosen = choices.to_numpy() == number
+            scores[chosen] = model.renewal_probability(batch.filter(chosen))
+        return pa.array(scores)
+
+    return predict(choice, F.expr(f"struct({', '.join(input_expressions(*models))})"))
+
+
 def with_scores(features: DataFrame, model: TreeEnsemble) -> DataFrame:
     """Add ``predicted_renewal`` and ``predicted_churn``. The label is neither needed nor read."""
     scored = features.withColumn("predicted_renewal", renewal_probabilities([model])[0])

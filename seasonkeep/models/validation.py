@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from seasonkeep.functions.sampling import SEED
 from seasonkeep.models.boosting import TrainingSet, TreeSettings
 from seasonkeep.models.ensemble import TreeEnsemble
-from seasonkeep.models.scoring import renewal_probabilities
+from seasonkeep.models.scoring import renewal_probability_by_choice
 from seasonkeep.models.tuning import holdout_results, training_set
 from seasonkeep.operators.splits import FOLDS, stratified_folds
 from seasonkeep.session import in_parallel
@@ -32,10 +32,10 @@ def cross_validated_scores(
 
     def fit_without(fold: int) -> TreeEnsemble:
         others = customers.where(F.col("fold") != fold).drop("fold")
-        return TrainingSet.prepare(others, settings.min_child_samples).fit(settings, seed).model
+        return TrainingSet.prepare(others).fit(settings, seed).model
 
     models = in_parallel(features.sparkSession, fit_without, range(1, folds + 1))
-    own_fold = F.element_at(renewal_probabilities(models), F.col("fold"))
+    own_fold = renewal_probability_by_choice(models, F.col("fold") - 1)
     return customers.withColumn("predicted_churn", 1 - own_fold)
 
 
@@ -55,7 +55,7 @@ def eliminate_features(
     """
     if not 0 < drop_share < 1:
         raise ValueError("drop_share must lie between 0 and 1")
-    train = training_set(split, settings.min_child_samples)
+    train = training_set(split)
     inputs, dropped = list(train.preprocessing.fill), []
     steps, best_f2, holds_up = [], 0.0, True
     while inputs and holds_up:

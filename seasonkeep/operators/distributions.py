@@ -32,6 +32,11 @@ def numeric_features(df: DataFrame) -> list[str]:
     return [name for name, role in column_roles(df).items() if role == NUMERIC]
 
 
+def categorical_features(df: DataFrame) -> list[str]:
+    """The other columns besides key and label, in table order."""
+    return [name for name, role in column_roles(df).items() if role == CATEGORICAL]
+
+
 def stacked(
     df: DataFrame, columns: Sequence[str], keep: Sequence[str] = (), kind: str = "double"
 ) -> DataFrame:

@@ -97,7 +97,7 @@ def with_previous_in_slices(
             _PART, F.lag(values).over(_across_slices(slices.keys)).alias("_carried")
         )
         rows = (
-            rows.join(F.broadcast(carried), _PART, "left")  # The number of hot slices is capped.
+            rows.join(F.broadcast(carried), _PART, "left")  # One row per cut that was collected.
             .withColumn("_previous", F.coalesce("_previous", "_carried"))
             .drop(_PART, "_ends_slice", "_carried")
         )

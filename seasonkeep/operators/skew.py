@@ -9,7 +9,7 @@ give the same results; only the balance between tasks depends on them.
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from seasonkeep.functions.behaviour import indicator
@@ -198,10 +198,14 @@ def spread_join(
     return Slices.measure(left, keys).join(left, right, how)
 
 
+def fits_broadcast(spark: SparkSession, rows: int) -> bool:
+    """Whether so many narrow rows may be copied to every executor."""
+    return rows <= int(spark.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS)))
+
+
 def is_small(df: DataFrame) -> bool:
     """Whether a table of narrow rows is short enough to copy to every executor."""
-    limit = df.sparkSession.conf.get(MAX_BROADCAST_ROWS_SETTING, str(_MAX_BROADCAST_ROWS))
-    return df.count() <= int(limit)
+    return fits_broadcast(df.sparkSession, df.count())
 
 
 def broadcast_if_small(df: DataFrame) -> DataFrame:
@@ -209,8 +213,12 @@ def broadcast_if_small(df: DataFrame) -> DataFrame:
     return F.broadcast(df) if is_small(df) else df
 
 
-def rows_with_keys(df: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``df`` that match a row of ``wanted``; few wanted keys cost no shuffle."""
+def rows_with_keys(df: DataFrame, wanted: DataFrame, slices: Slices | None = None) -> DataFrame:
+    """The rows of ``df`` that match a row of ``wanted``; few wanted keys cost no shuffle.
+
+    Salt depends on all columns of ``df``, so select the needed ones first. Pass its ``slices`` if
+    they have been measured already.
+    """
     if is_small(wanted):
         return df.join(F.broadcast(wanted), wanted.columns, "left_semi")
-    return spread_join(df, wanted, wanted.columns, "left_semi")
+    return (slices or Slices.measure(df, wanted.columns)).join(df, wanted, "left_semi")

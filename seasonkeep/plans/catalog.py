@@ -5,14 +5,24 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonkeep.plans import features, files, monitoring, quality, scoring, training, usage
+from seasonkeep.plans import (
+    features,
+    files,
+    monitoring,
+    quality,
+    quick_training,
+    scoring,
+    training,
+    usage,
+)
 
 
-def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Every public query of this package."""
+def ready_made_queries(quick: bool = False) -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every public query of this package; with ``quick``, those that train fit small models."""
+    modules = [features, files, monitoring, quality, scoring, training, usage]
     return {
         name: query
-        for module in (features, files, monitoring, quality, scoring, training, usage)
+        for module in ([*modules, quick_training] if quick else modules)
         for name, query in inspect.getmembers(module, inspect.isfunction)
         if query.__module__ == module.__name__ and not name.startswith(("_", "read_"))
     }

@@ -1,3 +1,4 @@
+import inspect
 import json
 from dataclasses import asdict
 
@@ -9,11 +10,11 @@ from seasonkeep.errors import RegistryError, TrainingDataError
 from seasonkeep.models import tuning, validation
 from seasonkeep.models.baseline import logistic_baseline
 from seasonkeep.models.boosting import TrainingSet, TreeSettings, to_ensemble
-from seasonkeep.models.preprocessing import Preprocessing
+from seasonkeep.models.preprocessing import Preprocessing, describe_inputs
 from seasonkeep.models.scoring import with_scores
 from seasonkeep.models.segments import SEGMENT_FEATURES, customer_segments
 from seasonkeep.operators.splits import IS_HOLDOUT, stratified_split
-from seasonkeep.plans import training
+from seasonkeep.plans import quick_training, training
 from seasonkeep.plans.features_sql import CUSTOMER_FEATURES_SQL
 from seasonkeep.plans.quality_sql import NUMERIC_FEATURES
 from seasonkeep.schemas import CUSTOMER, LABEL
@@ -65,12 +66,43 @@ def test_preprocessing_fills_and_encodes_by_column_type(spark):
     train = zip([1, 2, 3, 10, None], ["UT", "CO", "UT", "CO", None], [True] * 5, [None] * 5)
     learned = Preprocessing.fit(from_rows(spark, train, schema))
     later = [(None, None, None, None), (7, "UT", False, 1.0), (7, "ZZ", True, 1.0)]
-    vectors = from_rows(spark, later, schema).select(learned.vector())
-    assert [row[0] for row in vectors.collect()] == [
-        [2.5, 0, 1, 0, 1],
-        [7, 1, 0, 1, 0],
-        [7, 1, 0, 0, 1],
-    ]
+    rows = learned.with_sparse_vector(learned.with_positions(from_rows(spark, later, schema)), "x")
+    dense, sparse = zip(*rows.select(learned.dense_vector(), "x").collect())
+    assert dense == ([2.5, 0, 1, 0, 1], [7, 1, 0, 1, 0], [7, 1, 0, 0, 1])
+    assert tuple(vector.toArray().tolist() for vector in sparse) == dense
+
+
+def test_every_state_of_the_train_rows_gets_a_slot_however_rare(planted, as_if_large):
+    rare = F.expr(f"if({CUSTOMER} < 40, concat('rare ', {CUSTOMER}), guest_state)")
+    rows = planted.withColumn("guest_state", rare)
+    train = TrainingSet.prepare(rows)
+    slots = train.preprocessing.slots["guest_state"]
+    meanings = train.preprocessing.meanings(slots)
+    states = sorted({row.guest_state for row in rows.collect()} - {None})
+    assert [meanings[slot] for slot in slots] == [("guest_state", state) for state in states]
+    vectors = [row.features for row in train.vectors.collect()]
+    assert {(vector.size, vector.indices[-1]) for vector in vectors} == {(46, x) for x in slots}
+
+
+def test_there_is_no_limit_on_the_number_of_categories(spark):
+    notes = spark.range(250_000).selectExpr("format_string('%06d', id) AS note")
+    assert describe_inputs(notes).selectExpr("size(categories)").first()[0] == 250_000
+    learned = Preprocessing.fit(notes)
+    assert learned.widths == {"note": 250_000}
+    placed = learned.with_positions(notes).toDF("note", "position")
+    assert placed.where("int(note) = position").count() == 250_000
+
+
+def test_class_weights_reach_the_fit(spark):
+    # The input says nothing, so only the weights can move a churn rate of 0.1 to an even chance.
+    rows = spark.range(200).selectExpr(f"id {CUSTOMER}", "id div 100 AS x", f"id % 10 > 0 {LABEL}")
+    model = TrainingSet.prepare(rows).fit(TreeSettings(n_estimators=2)).model
+    assert with_scores(rows, model).first().predicted_churn == pytest.approx(0.5)
+
+
+def test_the_queries_default_to_the_full_budget():
+    for query in (training.tuning_trials, training.train_and_register, training.renewal_workflow):
+        assert inspect.signature(query).parameters["budget"].default == tuning.FULL_SEARCH
 
 
 def test_the_stored_model_scores_exactly_like_the_fitted_one(planted):
@@ -130,7 +162,7 @@ def test_trials_are_reported_with_the_first_best_one_marked(spark, small_dir):
 
 
 def test_one_model_beats_counting_trips_on_the_holdout(spark, medium_dir, season_features):
-    scored = with_features(training.boosted_churn_model(spark, medium_dir), season_features)
+    scored = with_features(quick_training.boosted_churn_model(spark, medium_dir), season_features)
     assert scored.predicted_churn.between(0, 1).all()
     assert beats_counting_trips(scored.query("split == 'holdout'"))
 
@@ -138,7 +170,9 @@ def test_one_model_beats_counting_trips_on_the_holdout(spark, medium_dir, season
 def test_training_registers_the_best_holdout_threshold(
     spark, medium_dir, warehouse, season_features
 ):
-    result = training.train_and_register(spark, medium_dir, warehouse_dir=warehouse.root)
+    result = training.train_and_register(
+        spark, medium_dir, budget=tuning.QUICK_SEARCH, warehouse_dir=warehouse.root
+    )
     holdout = with_features(result, season_features).query("split == 'holdout'")
     assert beats_counting_trips(holdout)
 
@@ -158,11 +192,27 @@ def test_training_registers_the_best_holdout_threshold(
 
 
 def test_cross_validated_scores_beat_counting_trips(spark, medium_dir, season_features):
-    scored = with_features(training.cross_validated_scores(spark, medium_dir), season_features)
+    scores = quick_training.cross_validated_scores(spark, medium_dir)
+    scored = with_features(scores, season_features)
     assert scored[CUSTOMER].is_unique
     assert beats_counting_trips(scored)
 
 
+def test_the_workflows_predictions_beat_counting_trips(spark, medium_dir, season_features):
+    predictions = quick_training.renewal_workflow(spark, medium_dir)
+    holdout = training.stratified_split(spark, medium_dir).where(IS_HOLDOUT)
+    scores = predictions.selectExpr(f"bigint({CUSTOMER}) AS {CUSTOMER}", "predicted_churn")
+    assert scores.count() == len(season_features)
+    assert beats_counting_trips(with_features(holdout.join(scores, CUSTOMER), season_features))
+
+
+def test_elimination_on_a_season_drops_inputs_and_selects_one_step(spark, small_dir):
+    steps = sorted(training.feature_elimination(spark, small_dir, FEW_TREES).collect())
+    assert steps[0].input_count == 25 and sum(step.is_selected for step in steps) == 1
+    for before, after in zip(steps, steps[1:]):
+        assert sorted(before.kept_inputs) == sorted(after.kept_inputs + after.dropped_inputs)
+
+
 def test_cross_validation_cannot_recall_labels_that_a_model_has_memorised(spark):
     noise = spark.range(400).selectExpr(
         f"id AS {CUSTOMER}", "hash(id, 1) AS x", "hash(id, 2) AS y", f"hash(id, 3) > 0 AS {LABEL}"
