@@ -5,17 +5,27 @@ import logging
 from pyspark.sql import DataFrame, Row
 
 from seasonkeep.errors import ConstraintError, DataAuditError
-from seasonkeep.operators.audit import data_audit
+from seasonkeep.operators.audit import STEPS, audit_findings, data_audit
 from seasonkeep.operators.constraints import constraint_tests
+from seasonkeep.operators.ordered import top_rows
 from seasonkeep.operators.profiles import DEFAULT_LIMITS, Limits
 from seasonkeep.sources.inputs import Season
+from seasonkeep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
+FINDINGS = "audit_findings"
+_NAMED_PER_STEP = 30
+
 
 def require_constraints(season: Season) -> list[Row]:
     """Run and log every declared test, then raise if any of them failed."""
-    results = sorted(constraint_tests(season).collect())
+    return require_passed(constraint_tests(season))
+
+
+def require_passed(tests: DataFrame) -> list[Row]:
+    """Log the rows of a report of tests, then raise if any of them failed."""
+    results = sorted(tests.collect())
     for test in results:
         log.info("%s.%s %s: %d failures", *test[:4])
     failed = [
@@ -38,3 +48,21 @@ def require_audit(features: DataFrame, limits: Limits = DEFAULT_LIMITS) -> list[
                 f"the audit failed at step {step.step}, {step.check_name}: measured {step.measured}"
             )
     return steps
+
+
+def audit_warehouse(warehouse: Warehouse, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Audit the stored features in detail, and keep all findings in ``audit_findings``."""
+    table = warehouse.table(FINDINGS)
+    table.replace(audit_findings(warehouse.features().read(), limits))
+    return table.read()
+
+
+def require_no_failures(findings: DataFrame) -> None:
+    """Raise if any finding is a failure, naming the first few subjects of every failed step."""
+    failures = top_rows(findings.where("status = 'fail'"), ["step"], ["subject"], _NAMED_PER_STEP)
+    named = [
+        f"{STEPS[each.step - 1]}: {each.subject} has {each.measure_name} {each.measured:g}"
+        for each in failures.orderBy("step", "rank").collect()
+    ]
+    if named:
+        raise DataAuditError(f"the audit failed: {'; '.join(named)}")

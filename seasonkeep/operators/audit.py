@@ -2,14 +2,23 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from seasonkeep.errors import DataAuditError
+from seasonkeep.functions.expressions import named, quoted
+from seasonkeep.functions.ratios import percent
 from seasonkeep.operators import profiles
 from seasonkeep.operators.constraints import surplus_keys
-from seasonkeep.operators.distributions import CATEGORICAL, column_roles, numeric_features
+from seasonkeep.operators.distributions import (
+    categorical_features,
+    numeric_features,
+    share_of_total,
+)
 from seasonkeep.operators.profiles import DEFAULT_LIMITS, Limits
 from seasonkeep.schemas import CUSTOMER, LABEL
+from seasonkeep.session import in_parallel
+from seasonkeep.sources.inputs import from_rows
 
 STEPS = (
     "schema",
@@ -21,6 +30,8 @@ STEPS = (
     "leakage",
 )
 
+_REPORT_SCHEMA = "step int, check_name string, measured double, status string, reached boolean"
+
 
 def missing_columns(features: DataFrame) -> list[str]:
     """Which of key and label the table lacks."""
@@ -34,71 +45,111 @@ def data_audit(features: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFram
     key or label is not read at all: its report is the failed first step alone.
     """
     missing = len(missing_columns(features))
-    one_row = features.sparkSession.range(1, numPartitions=1)
-    steps = [_step("schema", one_row, F.lit(missing), fails=F.lit(missing > 0))]
-    if not missing:
-        steps += _measured_steps(features, limits)
-
-    # The window spans the seven rows of the report.
-    earlier = Window.orderBy("step").rowsBetween(Window.unboundedPreceding, -1)
-    report = reduce(DataFrame.unionByName, steps)
-    return report.withColumn("reached", F.count_if(F.col("status") == "fail").over(earlier) == 0)
-
-
-def _measured_steps(features: DataFrame, limits: Limits) -> list[DataFrame]:
-    nothing = features.sparkSession.range(0).selectExpr("0D AS pct", "0D AS corr_with_target")
-    rare = [
-        profiles.rare_categories(features, name, limits).select("pct")
-        for name, role in column_roles(features).items()
-        if role == CATEGORICAL
+    results = [(missing, _status(fails=missing > 0))]
+    results += [] if missing else _measured_steps(features, limits)
+    rows, reached = [], True
+    for number, (name, (measured, status)) in enumerate(zip(STEPS, results), start=1):
+        rows.append((number, name, measured, status, reached))
+        reached &= status != "fail"
+    return from_rows(features.sparkSession, rows, _REPORT_SCHEMA)
+
+
+def _measured_steps(features: DataFrame, limits: Limits) -> list[tuple[float | None, str]]:
+    """One pass over all columns, beside one grouping by the key and one by each category."""
+
+    def count_rare_categories() -> int:
+        names = categorical_features(features)
+        return sum(profiles.rare_categories(features, name, limits).count() for name in names)
+
+    passes = _column_summaries(features).collect, surplus_keys(features, CUSTOMER).first
+    summaries, keys, rare = in_parallel(
+        features.sparkSession, lambda run: run(), [*passes, count_rare_categories]
+    )
+    columns = {summary.feature: summary for summary in summaries}
+    label = columns.get(LABEL, Row(null_pct=None, smallest_class_pct=None))
+    many_nulls = any(each.nulls / each.rows > limits.high_null_share for each in summaries)
+    strongest = max((abs(each.r) for each in summaries if each.is_numeric), default=0.0)
+    few_labels = bool(summaries) and label.null_pct > limits.max_null_label_pct
+    unbalanced = bool(summaries) and label.smallest_class_pct < limits.min_class_pct
+    return [
+        (keys.surplus_rows, _status(fails=keys.surplus_rows > 0)),
+        (label.null_pct, _status(fails=few_labels, warns=many_nulls)),
+        (label.smallest_class_pct, _status(fails=unbalanced)),
+        (columns["age"].nulls if "age" in columns else keys.row_count, _status()),
+        (rare, _status(warns=rare > 0)),
+        (strongest, _status(fails=strongest > limits.max_label_correlation)),
     ]
+
+
+def _status(fails: bool = False, warns: bool = False) -> str:
+    return "fail" if fails else "warn" if warns else "pass"
+
+
+def _column_summaries(features: DataFrame) -> DataFrame:
+    """One row per column with its nulls, the label's classes and, if numeric, its correlation."""
     numeric = numeric_features(features)
-    correlations = profiles.label_correlation(features, numeric) if numeric else nothing
-    strongest = F.expr("coalesce(max(abs(corr_with_target)), 0)")
-    age = F.col("age") if "age" in features.columns else F.lit(None)
-    return [
-        _step(
-            "primary_key",
-            surplus_keys(features, CUSTOMER),
-            F.col("surplus_rows"),
-            fails=F.expr("surplus_rows > 0"),
-        ),
-        _step(
-            "nulls",
-            profiles.null_profile(features, limits),
-            F.expr(f"max(null_pct) FILTER (WHERE column_name = '{LABEL}')"),
-            fails=F.bool_or("fails_gate"),
-            warns=F.bool_or("is_high"),
-        ),
-        _step(
-            "label_balance",
-            profiles.label_balance(features, limits),
-            F.min("pct"),
-            fails=F.bool_or("fails_gate"),
-        ),
-        _step("join_coverage", features, F.count_if(age.isNull())),
-        _step(
-            "categories",
-            reduce(DataFrame.union, rare, nothing.select("pct")),
-            F.count("pct"),
-            warns=F.expr("count(pct) > 0"),
-        ),
-        _step("leakage", correlations, strongest, fails=strongest > limits.max_label_correlation),
+    values = [
+        f"double({column}) AS {column}" if name in numeric else f"nvl2({column}, 0D, NULL) {column}"
+        for name, column in zip(features.columns, map(quoted, features.columns))
+    ]
+    classes = [F.nullifzero(F.count_if(F.col(LABEL).eqNullSafe(x))) for x in (True, False, None)]
+    return (
+        features.selectExpr(f"{LABEL} AS _label", *values)
+        .unpivot("_label", None, "feature", "value")
+        .withColumnRenamed("_label", LABEL)
+        .groupBy("feature")
+        .agg(
+            *named(rows="count(*)", nulls="count_if(value IS NULL)"),
+            *named(r=profiles.label_correlation("value")),
+            percent(F.least(*classes), F.count("*")).alias("smallest_class_pct"),
+        )
+        .withColumn("null_pct", percent(F.col("nulls"), F.col("rows")))
+        .withColumn("is_numeric", F.col("feature").isin(numeric))
+    )
+
+
+def audit_findings(features: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """The detail behind the audit: a row per ``step``, ``subject`` and ``measure_name``.
+
+    The subject is the repeated key, column, label, category or feature that was ``measured``. A
+    failure hides no later step, but a table without key or label is an error.
+    """
+    if missing := missing_columns(features):
+        raise DataAuditError(f"the feature table lacks {' and '.join(missing)}")
+    keys = features.dropna(subset=CUSTOMER).groupBy(CUSTOMER).agg(*named(surplus_rows="count(*) - 1"))
+    nulls, labels = profiles.null_profile(features, limits), profiles.label_balance(features, limits)
+    coverage = features.agg(*named(**profiles.COVERAGE))
+    findings = [
+        _findings(2, keys.where("surplus_rows > 0"), CUSTOMER, ["surplus_rows"], fails="true"),
+        _findings(3, nulls, "column_name", ["null_pct"], fails="fails_gate", warns="is_high"),
+        _findings(4, labels, LABEL, ["pct"], fails="fails_gate"),
+        _findings(5, coverage, "NULL", coverage.columns),
     ]
+    for name in categorical_features(features):
+        shares, is_rare = share_of_total(features, name), f"pct < {limits.rare_category_pct}"
+        findings.append(_findings(6, shares, quoted(name), ["pct"], warns=is_rare))
+    if numeric_features(features):
+        profile = profiles.numeric_profile(features, limits)
+        measures = ["corr_with_target", "outlier_pct", "zero_pct"]
+        leaks = "leaks AND measure_name = 'corr_with_target'"
+        findings.append(_findings(7, profile, "feature", measures, fails=leaks))
+    return reduce(DataFrame.union, findings)
 
 
-def _step(
-    name: str,
-    findings: DataFrame,
-    measured: Column,
-    fails: Column | bool = False,
-    warns: Column | bool = False,
+def _findings(
+    step: int,
+    report: DataFrame,
+    subject: str,
+    measures: list[str],
+    fails: str = "false",
+    warns: str = "false",
 ) -> DataFrame:
-    """Reduce one step's findings to its row of the report."""
-    status = F.when(F.lit(fails), "fail").when(F.lit(warns), "warn").otherwise("pass")
-    return findings.select(
-        F.lit(STEPS.index(name) + 1).alias("step"),
-        F.lit(name).alias("check_name"),
-        measured.cast("double").alias("measured"),
-        status.alias("status"),
+    pairs = ", ".join(f"'{name}', double({name})" for name in measures)
+    stack = f"stack({len(measures)}, {pairs}) AS (measure_name, measured)"
+    return report.selectExpr("*", stack).selectExpr(
+        f"{step} AS step",
+        f"string({subject}) AS subject",
+        "measure_name",
+        "measured",
+        f"CASE WHEN {fails} THEN 'fail' WHEN {warns} THEN 'warn' ELSE 'pass' END AS status",
     )

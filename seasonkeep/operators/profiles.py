@@ -21,6 +21,11 @@ from seasonkeep.schemas import CUSTOMER, LABEL
 from seasonkeep.sources.scratch import materialize
 
 TOP_CATEGORIES = 10
+COVERAGE = {
+    "total_rows": "count(*)",
+    "missing_demographics": "count_if(age IS NULL)",
+    "missing_purchases": "count_if(total_rentals IS NULL)",
+}
 
 # A value must pass a fence by more than this, so that rounding never makes an outlier.
 _FENCE_TOLERANCE = "1e-9D"
@@ -77,12 +82,7 @@ def join_coverage(features: DataFrame, purchases: DataFrame) -> DataFrame:
     buyers = purchases.selectExpr(CUSTOMER, "true AS has_purchases").distinct()
     rows = materialize(features.select(CUSTOMER, "age", "total_rentals"))
     return spread_join(rows, buyers, [CUSTOMER], "left").agg(
-        *named(
-            total_rows="count(*)",
-            missing_demographics="count_if(age IS NULL)",
-            missing_purchases="count_if(total_rentals IS NULL)",
-            rows_without_purchases="count_if(has_purchases IS NULL)",
-        )
+        *named(**COVERAGE, rows_without_purchases="count_if(has_purchases IS NULL)")
     )
 
 
@@ -104,16 +104,17 @@ def category_profile(df: DataFrame, column: str, limits: Limits = DEFAULT_LIMITS
     )
 
 
-def label_correlation(features: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Each feature's correlation with the label, over the rows that have both."""
-    return stacked(features, columns, [LABEL]).groupBy("feature").agg(_correlation_with_label())
-
+def label_correlation(value: str) -> str:
+    """SQL that aggregates Pearson's r with the label to 4 decimals, over the rows that have both.
 
-def _correlation_with_label() -> Column:
-    """Pearson's r to 4 decimals, or 0 for a constant column, on which ``corr`` would raise."""
-    pair = f"double({LABEL}), value"
-    spread = F.expr(f"sqrt(regr_sxx({pair}) * regr_syy({pair}))")
-    return F.round(ratio(F.expr(f"regr_sxy({pair})"), spread), 4).alias("corr_with_target")
+    It is 0 if either is constant. That is read from their extremes, since merging the partitions'
+    sums of squares leaves rounding noise where there should be none.
+    """
+    pair = f"double({LABEL}), double({value})"
+    labelled, labels = f"if({LABEL} IS NULL, NULL, {value})", f"if({value} IS NULL, NULL, {LABEL})"
+    varies = f"min({labelled}) < max({labelled}) AND min({labels}) < max({labels})"
+    r = f"try_divide(regr_sxy({pair}), sqrt(regr_sxx({pair}) * regr_syy({pair})))"
+    return f"coalesce(if({varies}, round({r}, 4), NULL), 0D)"
 
 
 def outlier_fences(
@@ -137,8 +138,8 @@ def numeric_profile(
         .join(fences, "feature")
         .groupBy("feature")
         .agg(
-            _correlation_with_label(),
             *named(
+                corr_with_target=label_correlation("value"),
                 q1="max(q1)",
                 q3="max(q3)",
                 all_rows="count(is_row)",

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from seasonkeep.errors import ConstraintError, DataAuditError
 from seasonkeep.functions.ratios import percent
-from seasonkeep.jobs.checks import require_audit, require_constraints
+from seasonkeep.jobs.checks import require_audit, require_constraints, require_no_failures
 from seasonkeep.operators import profiles
-from seasonkeep.operators.audit import data_audit
+from seasonkeep.operators.audit import audit_findings, data_audit
 from seasonkeep.operators.correlations import feature_correlations
 from seasonkeep.operators.distributions import quantiles
 from seasonkeep.schemas import CUSTOMER, LABEL
@@ -61,6 +61,44 @@ def test_the_audit_on_both_sides_of_each_limit(spark, columns, findings):
     assert [step.reached for step in steps] == [number <= first_failure for number in range(1, 8)]
 
 
+@pytest.mark.parametrize("partitions", [2, 3, 7])
+@pytest.mark.parametrize("label", ["id < 49", "true"])
+def test_a_constant_feature_or_label_has_no_correlation(spark, partitions, label):
+    constants = [f"{value} AS c{n}" for n, value in enumerate(["1", "29", "0.1D", "1e9 / 3"])]
+    constants.append("if(id < 49, id, NULL) AS known_for_one_class")
+    rows = spark.range(98, numPartitions=partitions).selectExpr(
+        f"id AS {CUSTOMER}", f"{label} AS {LABEL}", *constants
+    )
+    profile = profiles.numeric_profile(rows, exact=False).select("corr_with_target", "leaks")
+    assert profile.collect() == [(0, False)] * 5
+    assert data_audit(rows).collect()[-1][1:4] == ("leakage", 0, "pass")
+
+
+def test_the_findings_name_what_is_behind_each_failure(spark):
+    rows = thousand_rows(
+        spark,
+        customer_key="greatest(id, 2)",
+        age="if(id < 60, NULL, 7)",
+        guest_state="if(id < 9, '', 'CO')",
+        total_rentals="0",
+        copy="int(id % 3 = 0)",
+    )
+    findings = audit_findings(rows)
+    assert sorted(findings.where("status != 'pass'").collect()) == [
+        (2, "2", "surplus_rows", 2, "fail"),
+        (3, "age", "null_pct", 6, "warn"),
+        (6, "", "pct", 0.9, "warn"),
+        (7, "copy", "corr_with_target", -1, "fail"),
+    ]
+    assert {(4, "false", "pct", 33.4, "pass"), (5, None, "missing_demographics", 60, "pass")} < set(
+        findings.collect()
+    )
+    with pytest.raises(DataAuditError, match="primary_key: 2 has.*leakage: copy has"):
+        require_no_failures(findings)
+    with pytest.raises(DataAuditError, match=f"lacks {LABEL}"):
+        audit_findings(rows.drop(LABEL))
+
+
 def test_the_audit_gate_names_the_first_failure(spark):
     leaky_and_repeated = thousand_rows(spark, customer_key="1", copy="int(id % 3 > 0)")
     with pytest.raises(DataAuditError, match="step 2, primary_key"):
