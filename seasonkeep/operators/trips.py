@@ -157,7 +157,12 @@ def customer_trips(
 
 
 def roll_up_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The 13 trip features per ``keys``, from the rows of ``flagged_visits``.
+    """The 13 trip features per ``keys``, from the rows of ``flagged_visits``."""
+    return trip_features(summarise_trips(flagged, keys), keys)
+
+
+def summarise_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per ``keys``, a summary of the trips that ``stitch_summaries`` can combine with others.
 
     Sorting puts the copies of a trip side by side, so the gap window finds them at no extra cost.
     """
@@ -186,8 +191,11 @@ def roll_up_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
             )
         )
     )
-    if SLICE in parts:
-        summaries = _stitch_slices(summaries, keys)
+    return stitch_summaries(summaries, keys, SLICE) if SLICE in parts else summaries
+
+
+def trip_features(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The 13 trip features, from one summary per ``keys``."""
     return summaries.selectExpr(
         *keys,
         "min_trip_length",
@@ -206,9 +214,10 @@ def roll_up_trips(flagged: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def _stitch_slices(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Combine the summaries of consecutive slices, adding the gap that spans each cut."""
-    previous_end = F.lag("last_end").over(ordered_window(keys, [SLICE]))
+def stitch_summaries(summaries: DataFrame, keys: Sequence[str], part: str) -> DataFrame:
+    """Combine the summaries of consecutive parts, adding the gap that spans each cut."""
+    previous_end = F.lag("last_end").over(ordered_window(keys, [part]))
+    merged = {name: f"{merge}({name})" for name, (_, merge) in _TRIP_SUMMARY.items()}
     return (
         summaries.withColumn("cut_gap", days_between(previous_end, "first_start"))
         .withColumns(
@@ -220,7 +229,7 @@ def _stitch_slices(summaries: DataFrame, keys: Sequence[str]) -> DataFrame:
             }
         )
         .groupBy(*keys)
-        .agg(*named(**{name: f"{merge}({name})" for name, (_, merge) in _TRIP_SUMMARY.items()}))
+        .agg(*named(**merged, first_start="min(first_start)", last_end=f"max_by(last_end, {part})"))
     )
 
 

@@ -33,6 +33,21 @@ def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in filesystem.globStatus(location) or [])
 
 
+def modification_times(spark: SparkSession, folder: str, pattern: str) -> dict[str, int]:
+    """The paths in a folder that match a pattern, each with its time in milliseconds."""
+    filesystem, location = _resolve(spark, f"{literal(folder)}/{pattern}")
+    found = filesystem.globStatus(location) or []
+    return {status.getPath().toString(): status.getModificationTime() for status in found}
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Move a file or folder to a path that must be free."""
+    (filesystem, source), (_, target) = _resolve(spark, path), _resolve(spark, new_path)
+    filesystem.mkdirs(target.getParent())
+    if filesystem.exists(target) or not filesystem.rename(source, target):
+        raise OSError(f"cannot move {path} to {new_path}")
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     filesystem, location = _resolve(spark, path)

@@ -7,12 +7,12 @@ load or micro-batch behind a write, so that repeating it changes nothing. A tabl
 at a time.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,6 +23,7 @@ from seasonkeep.sources.inputs import from_rows
 
 _MARKER = "_COMMITTED"
 _LAYOUT = "_layout"
+_PERIOD = "period"
 _FULL, _CHANGES = "full", "changes"
 
 
@@ -82,10 +83,13 @@ class _Folders:
         self._schema = schema
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        if not writes:
+        return self._scan_folders([write.folder for write in writes])
+
+    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
+        if not folders:
             return from_rows(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*[filesystem.literal(write.folder) for write in writes])
+        return reader.parquet(*map(filesystem.literal, folders))
 
 
 class Table(_Folders):
@@ -200,6 +204,35 @@ class DatedTable(_Folders):
         return [f"date.{self.column}"]
 
 
+class PeriodLog(_Folders):
+    """A stream's own record of arrivals, divided into numbered periods that are read apart."""
+
+    def append(self, df: DataFrame, period: Column, tag: str) -> None:
+        """Add rows, each under its period."""
+        if not self.has(tag):
+            folder = self._next_folder(_CHANGES, tag)
+            rows = df.withColumn(_PERIOD, period).hint("rebalance", _PERIOD)
+            rows.write.partitionBy(_PERIOD).parquet(folder)
+            self._finish(folder, df.schema)
+
+    def periods(self, tag: str | None = None) -> set[int]:
+        """The periods that have rows, or those to which one write added some."""
+        writes = [write for write in self._finished() if tag in (None, write.tag)]
+        return set(self._period_folders(writes).values())
+
+    def read(self, periods: Collection[int]) -> DataFrame:
+        """The rows of these periods. No other period's file is opened."""
+        folders = self._period_folders(self._finished())
+        return self._scan_folders([folder for folder in folders if folders[folder] in periods])
+
+    def _period_folders(self, writes: Sequence[_Write]) -> dict[str, int]:
+        return {
+            folder: int(folder.rpartition("=")[2])
+            for write in writes
+            for folder in filesystem.glob(self.spark, write.folder, f"{_PERIOD}=*")
+        }
+
+
 def open_table(spark: SparkSession, path: str) -> Table | DatedTable:
     """A stored table as the kind of table that wrote it."""
     markers = filesystem.glob(spark, path, f"{_LAYOUT}/*")

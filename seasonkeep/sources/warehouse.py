@@ -1,5 +1,6 @@
 """The folder through which the jobs share their tables."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources import filesystem
 from seasonkeep.sources.inputs import SEASON_TABLES, Season
 from seasonkeep.sources.scratch import scratch_folder
-from seasonkeep.sources.tables import DatedTable, KeyedTable, Table, open_table
+from seasonkeep.sources.tables import DatedTable, KeyedTable, PeriodLog, Table, open_table
 
 
 @dataclass(frozen=True)
@@ -43,15 +44,20 @@ class Warehouse:
         return Table(self.spark, self.folder(name), schema)
 
     def keyed_table(
-        self, name: str, key: str, schema: StructType | str | None = None
+        self, name: str, key: str | Sequence[str], schema: StructType | str | None = None
     ) -> KeyedTable:
         """A table that takes upserts by key."""
-        return KeyedTable(self.spark, self.folder(name), [key], schema)
+        columns = [key] if isinstance(key, str) else key
+        return KeyedTable(self.spark, self.folder(name), columns, schema)
 
     def dated_table(self, name: str, column: str) -> DatedTable:
         """A table divided by a date column."""
         return DatedTable(self.spark, self.folder(name), column)
 
+    def period_log(self, name: str, schema: StructType) -> PeriodLog:
+        """What has arrived for a stream. It is not listed among the tables."""
+        return PeriodLog(self.spark, f"{self.root}/_arrivals/{name}", schema)
+
     def quarantine(self, feed: str) -> Table:
         """The malformed lines of a feed."""
         return self.table(f"{feed}_quarantine")

@@ -9,13 +9,14 @@ import threading
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from seasonkeep.functions.expressions import named
 from seasonkeep.schemas import table_schema
 from seasonkeep.session import session_settings
+from seasonkeep.sources import filesystem
 from seasonkeep.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -49,9 +50,22 @@ class Landing:
         reader = spark.readStream.schema(table_schema(table))
         return reader.options(**self.options).parquet(self.folder)
 
-    def landed(self, spark: SparkSession, table: str) -> DataFrame:
-        """The Parquet files that are there now, as a batch."""
-        return spark.read.schema(table_schema(table)).parquet(self.folder)
+    def landed_since(self, spark: SparkSession, table: str, milliseconds: int) -> DataFrame:
+        """The Parquet files that were written from a time on, as a batch."""
+        times = filesystem.modification_times(spark, self.folder, "[!_.]*")
+        paths = [filesystem.literal(path) for path in times if times[path] >= milliseconds]
+        return spark.read.schema(table_schema(table)).parquet(*paths)
+
+
+def week_of(column: str) -> Column:
+    """The number of the seven-day period since 1970 that a time falls in. Null comes after all."""
+    return F.expr(f"int(coalesce(floor(unix_date(to_date({column})) / 7), {2**31 - 1}))")
+
+
+def last_started(warehouse: Warehouse, name: str) -> int:
+    """When a stream began its latest micro-batch, in milliseconds; 0 if it has never run."""
+    folder = f"{warehouse.progress_folder(name)}/offsets"
+    return max(filesystem.modification_times(warehouse.spark, folder, "[0-9]*").values(), default=0)
 
 
 def catch_up(warehouse: Warehouse, name: str, writer: DataStreamWriter) -> None:

@@ -1,11 +1,11 @@
 """Matching arriving purchases to arriving visits, whichever comes first.
 
-Arrivals are logged to a table, and each micro-batch joins the recent part of that log. Spark's
+Arrivals are logged by week of loading, and each micro-batch opens only the weeks in reach. Spark's
 stream-stream join would need several times as long, could not spread a hot visit over tasks, and
 would hold back the last purchases for ever, as no later load comes to move its watermark.
 """
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from seasonkeep.functions.expressions import local_time
 from seasonkeep.operators.skew import Slices
 from seasonkeep.schemas import CUSTOMER, TABLE_COLUMNS
+from seasonkeep.sources.tables import PeriodLog
 from seasonkeep.sources.warehouse import Warehouse
-from seasonkeep.streaming.landing import Landing, catch_up
+from seasonkeep.streaming.landing import Landing, catch_up, week_of
 
 MATCH_DAYS = 30
 
@@ -25,6 +26,9 @@ _MATCH_SCHEMA = """
     purchase_key bigint, customer_key bigint, visit_key bigint, purchase_date timestamp_ntz,
     matched boolean, resort_key bigint, visit_start_date timestamp_ntz
 """
+_BOUNDS_SCHEMA = """
+    batch bigint, newest_visit timestamp_ntz, oldest_purchase timestamp_ntz, oldest timestamp_ntz
+"""
 _AFTER_LAST_BATCH = 2**62
 
 
@@ -47,18 +51,26 @@ def stream_visit_purchases(
     arriving = stays.withColumn("is_visit", F.lit(True)).unionByName(
         bought.withColumn("is_visit", F.lit(False)), allowMissingColumns=True
     )
-    log = warehouse.table("visit_purchases_arrivals")
+    log = warehouse.period_log("visit_purchases", arriving.selectExpr("*", "0L AS batch").schema)
+    bounds = warehouse.table("visit_purchases_batches", _BOUNDS_SCHEMA)
     matches = warehouse.table("visit_purchases", _MATCH_SCHEMA)
 
     def match(batch: DataFrame, number: int) -> None:
         tag = f"batch-{number}"
-        log.append(batch.withColumn("batch", F.lit(number).cast("long")), tag)
-        waiting = _WaitingPurchases(log.read(), number, match_days)
+        log.append(batch.selectExpr("*", f"{number}L AS batch"), week_of("loaded_at"), tag)
+        own_bounds = batch.selectExpr(
+            f"{number}L",
+            "max(loaded_at) FILTER (WHERE is_visit)",
+            "min(loaded_at) FILTER (WHERE NOT is_visit)",
+            "min(loaded_at)",
+        )
+        bounds.replace(bounds.read().union(own_bounds).coalesce(1), tag)
+        waiting = _WaitingPurchases(log, bounds.read(), number, match_days)
         matches.append(waiting.new_pairs().union(waiting.unmatched(overdue_only=True)), tag)
 
     catch_up(warehouse, "visit_purchases", arriving.writeStream.foreachBatch(match))
     if ended and log.exists():
-        waiting = _WaitingPurchases(log.read(), _AFTER_LAST_BATCH, match_days)
+        waiting = _WaitingPurchases(log, bounds.read(), _AFTER_LAST_BATCH, match_days)
         matches.append(waiting.unmatched(overdue_only=False), "end")
     return matches.read()
 
@@ -66,19 +78,21 @@ def stream_visit_purchases(
 class _WaitingPurchases:
     """The purchases that a batch finds waiting or brings, and the visits within their reach.
 
-    The time bounds are worked out first, so that the scans of the log can skip its older files.
+    ``bounds`` has one row of load times per batch, which tell how far back the log must be read.
     """
 
-    def __init__(self, log: DataFrame, batch: int, match_days: int):
+    def __init__(self, arrivals: PeriodLog, bounds: DataFrame, batch: int, match_days: int):
         reach = timedelta(match_days)
-        visits_before, visits_now, oldest_new, oldest = log.selectExpr(
-            f"max(loaded_at) FILTER (WHERE is_visit AND batch < {batch})",
-            "max(loaded_at) FILTER (WHERE is_visit)",
-            f"min(loaded_at) FILTER (WHERE NOT is_visit AND batch = {batch})",
-            "coalesce(min(loaded_at), localtimestamp())",
+        visits_before, visits_now, oldest_new, oldest = bounds.selectExpr(
+            f"max(newest_visit) FILTER (WHERE batch < {batch})",
+            "max(newest_visit)",
+            f"min(oldest_purchase) FILTER (WHERE batch = {batch})",
+            "coalesce(min(oldest), localtimestamp())",
         ).first()
         waiting_since = (visits_before or oldest) - reach
         visits_since = min(waiting_since, oldest_new or waiting_since) - reach
+        first_week = (visits_since - datetime(1970, 1, 1)).days // 7
+        log = arrivals.read({week for week in arrivals.periods() if week >= first_week})
 
         loaded_at, is_visit = F.col("loaded_at"), F.col("is_visit")
         is_waiting = (F.col("batch") == batch) | (loaded_at >= local_time(waiting_since))

@@ -1,17 +1,18 @@
 """Streams that keep customers' scores current."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seasonkeep.jobs.apply import scored_by
-from seasonkeep.operators.features import features_of
+from seasonkeep.operators.features import assemble_features, customer_purchases
 from seasonkeep.operators.risk import current_scores, flag_at_risk
-from seasonkeep.operators.trips import VISIT_ORDER
+from seasonkeep.operators.skew import rows_with_keys
 from seasonkeep.schemas import CUSTOMER
-from seasonkeep.sources.inputs import Season
 from seasonkeep.sources.registry import latest_model
 from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
 from seasonkeep.streaming.landing import Landing, for_each_batch, upsert_stream
+from seasonkeep.streaming.trip_history import VISIT_COLUMNS, TripHistory
 
 _PREDICTION_SCHEMA = "customer_key bigint, predicted_churn double, at_risk int, model_id string"
 
@@ -32,28 +33,38 @@ def stream_rescore_customers(
 ) -> DataFrame:
     """Rescore in ``live_predictions`` the customers whose visits or purchases have arrived.
 
-    All activity is kept in a table, so that a late visit falls into its place and a purchase that
-    comes before the customer's first visit still counts.
+    Trips are kept as weekly summaries and purchases as running totals, so that a late visit falls
+    into its place and a purchase that comes before the customer's first visit still counts.
     """
     model = latest_model(registry)
-    stays = visits.stream(warehouse.spark, "visits").select(CUSTOMER, "resort_key", *VISIT_ORDER)
+    stays = visits.stream(warehouse.spark, "visits").select(*VISIT_COLUMNS)
     bought = purchases.stream(warehouse.spark, "purchases").select(CUSTOMER, "purchase_product")
     arriving = stays.unionByName(bought, allowMissingColumns=True)
-    received = warehouse.table("received_activity")
+    history = TripHistory(warehouse, "live_predictions", guests, resorts)
     predictions = warehouse.keyed_table("live_predictions", CUSTOMER, _PREDICTION_SCHEMA)
 
     def rescore(batch: DataFrame, tag: str) -> None:
-        received.append(batch, tag)
-        history = received.read()
-        season = Season(
-            resorts,
-            guests,
-            visits=history.where("resort_key IS NOT NULL"),
-            purchases=history.where("purchase_product IS NOT NULL"),
+        touched = materialize(batch.select(CUSTOMER).distinct())
+        history.add(batch.where("resort_key IS NOT NULL"), tag)
+        features = assemble_features(
+            rows_with_keys(guests, touched),
+            history.features_of(touched),
+            _purchase_totals(warehouse, batch, touched, tag),
         )
-        features = features_of(season, materialize(batch.select(CUSTOMER).distinct()))
         scored = flag_at_risk(scored_by(features, model))
         predictions.upsert(scored.select(CUSTOMER, "predicted_churn", "at_risk", "model_id"), tag)
 
     for_each_batch(warehouse, "live_predictions", arriving, rescore)
     return predictions.read()
+
+
+def _purchase_totals(
+    warehouse: Warehouse, batch: DataFrame, touched: DataFrame, tag: str
+) -> DataFrame:
+    """Add a batch's purchases to the stored counts, once, and return the touched customers'."""
+    added = customer_purchases(batch.dropna(subset=[CUSTOMER, "purchase_product"]))
+    totals = warehouse.keyed_table("live_predictions_purchases", CUSTOMER, added.schema)
+    sums = [F.sum(name).alias(name) for name in added.columns[1:]]
+    before = rows_with_keys(totals.read(), touched)
+    totals.upsert(before.unionByName(added).groupBy(CUSTOMER).agg(*sums), tag)
+    return rows_with_keys(totals.read(), touched)

@@ -4,12 +4,20 @@ from pyspark.sql import DataFrame
 
 from seasonkeep.functions.expressions import named
 from seasonkeep.operators import trips
-from seasonkeep.operators.skew import Slices, broadcast_if_small, rows_with_keys
+from seasonkeep.operators.skew import Slices, broadcast_if_small
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.session import cached
+from seasonkeep.sources.inputs import from_rows
 from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
-from seasonkeep.streaming.landing import Landing, append_stream, first_seen, for_each_batch
+from seasonkeep.streaming.landing import (
+    Landing,
+    append_stream,
+    first_seen,
+    for_each_batch,
+    last_started,
+)
+from seasonkeep.streaming.trip_history import VISIT_COLUMNS, TripHistory
 
 _LOAD_REPORT_SCHEMA = """
     loaded_at timestamp_ntz, row_count bigint, null_keys bigint, new_keys bigint,
@@ -22,10 +30,12 @@ def stream_distinct_trips(
 ) -> DataFrame:
     """Append each distinct trip once to ``distinct_trips``.
 
-    There is no watermark, because a row may be sent again after any length of time.
+    There is no watermark, because a row may be sent again after any length of time. Hot customers
+    are looked for only in the files that have landed since the last run.
     """
     spark = warehouse.spark
-    slices = Slices.measure(visits.landed(spark, "visits"), [CUSTOMER])
+    new_visits = visits.landed_since(spark, "visits", last_started(warehouse, "distinct_trips"))
+    slices = Slices.measure(new_visits, [CUSTOMER])
     flagged = trips.flagged_visits(guests, visits.stream(spark, "visits"), resorts, slices)
     new_trips = first_seen(flagged.select(*trips.TRIP_KEY))
     return append_stream(warehouse, "distinct_trips", trips.with_trip_measures(new_trips))
@@ -34,26 +44,18 @@ def stream_distinct_trips(
 def stream_customer_trips(
     warehouse: Warehouse, visits: Landing, guests: DataFrame, resorts: DataFrame
 ) -> DataFrame:
-    """Keep the 13 trip features of every customer current in ``customer_trips``.
-
-    A late visit changes the gaps on both sides of it, so a touched customer is recomputed from
-    all their visits. Those are kept in a table and not in per-customer state, where a house
-    account's history would be one ever-growing value in one task.
-    """
-    arriving = visits.stream(warehouse.spark, "visits").drop("loaded_at")
-    received = warehouse.table("received_visits", arriving.schema)
+    """Keep the 13 trip features of every customer current in ``customer_trips``."""
+    arriving = visits.stream(warehouse.spark, "visits").select(*VISIT_COLUMNS)
+    history = TripHistory(warehouse, "customer_trips", guests, resorts)
     table = warehouse.keyed_table("customer_trips", CUSTOMER)
 
-    def recompute(batch: DataFrame, tag: str) -> None:
-        received.append(batch, tag)
-        history = received.read()
-        touched = rows_with_keys(history, materialize(batch.select(CUSTOMER).distinct()))
-        slices = trips.visit_slices(history)
-        table.upsert(trips.customer_trips(guests, touched, resorts, slices), tag)
+    def update(batch: DataFrame, tag: str) -> None:
+        history.add(batch, tag)
+        table.upsert(history.features_of(materialize(batch.select(CUSTOMER).distinct())), tag)
 
-    for_each_batch(warehouse, "customer_trips", arriving, recompute)
-    if not table.exists():
-        return trips.customer_trips(guests, received.read(), resorts)  # Nothing has landed yet.
+    for_each_batch(warehouse, "customer_trips", arriving, update)
+    if not table.exists():  # Nothing has landed yet.
+        return trips.customer_trips(guests, from_rows(warehouse.spark, [], arriving.schema), resorts)
     return table.read()
 
 

@@ -1,8 +1,9 @@
 """Streams end with the batch result, also when they stop between a write and saving progress."""
 
+import os
 import random
 from collections import Counter
-from datetime import timedelta
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -13,11 +14,18 @@ from seasonkeep.plans import features_sql, files_sql, monitoring_sql, scoring_sq
 from seasonkeep.session import session_settings
 from seasonkeep.sources import filesystem
 from seasonkeep.sources.feeds import FEEDS
-from seasonkeep.sources.inputs import read_table
+from seasonkeep.sources.inputs import read_table, read_trip_tables
 from seasonkeep.streaming import files, matching, purchases, scores, visits
 from seasonkeep.streaming.landing import Landing
 from tests.compare import assert_same_rows, run_sql
-from tests.seasons import ODD_FILES, arrow_table, odd_season, write_files
+from tests.seasons import (
+    ODD_FILES,
+    arrow_table,
+    odd_season,
+    worked_season,
+    write_files,
+    write_tables,
+)
 
 SEASON = odd_season()
 
@@ -104,6 +112,60 @@ def test_customer_trips(warehouse, tmp_path, odd_dir, standing, run_with_a_stop)
     assert_same_rows(table, run_sql(odd_dir, features_sql.CUSTOMER_TRIPS_SQL))
 
 
+def test_customer_trips_of_a_cut_house_account(warehouse, tmp_path, odd_dir, standing, as_if_large):
+    landing = Deliveries.of(tmp_path, "visits")
+    for half in (0, 1):
+        landing.deliver(half)
+        table = visits.stream_customer_trips(warehouse, landing, *standing)
+    assert_same_rows(table, run_sql(odd_dir, features_sql.CUSTOMER_TRIPS_SQL))
+
+
+def spoil(files):
+    """Corrupt files on purpose, so that any job that still opens one of them fails."""
+    files = list(files)
+    assert files
+    for file in files:
+        times = file.stat()
+        file.write_bytes(b"spoiled for the test")
+        os.utime(file, ns=(times.st_atime_ns, times.st_mtime_ns))
+
+
+def test_a_late_visit_opens_no_earlier_load_and_no_other_week(spark, warehouse, tmp_path):
+    season, landing = worked_season(), Deliveries.of(tmp_path, "visits")
+    late = (104, 2, 1, datetime(2024, 1, 14), datetime(2024, 1, 20), datetime(2024, 4, 1))
+    data_dir = write_tables(tmp_path / "all", **season | {"visits": [*season["visits"], late]})
+    guests, _, resorts = read_trip_tables(spark, data_dir)
+    streams = {
+        visits.stream_customer_trips: features_sql.CUSTOMER_TRIPS_SQL,
+        visits.stream_distinct_trips: features_sql.DISTINCT_TRIPS_SQL,
+    }
+
+    pq.write_table(arrow_table("visits", season["visits"]), f"{landing.folder}/0.parquet")
+    for stream in streams:
+        stream(warehouse, landing, guests, resorts)
+    own_week = f"period={(late[3] - datetime(1970, 1, 1)).days // 7}"
+    logged = Path(warehouse.root).glob("_arrivals/*/*/*/*.parquet")
+    spoil(file for file in logged if file.parent.name != own_week)
+    spoil(Path(landing.folder).iterdir())
+
+    pq.write_table(arrow_table("visits", [late]), f"{landing.folder}/1.parquet")
+    for stream, sql in streams.items():
+        assert_same_rows(stream(warehouse, landing, guests, resorts), run_sql(data_dir, sql))
+
+
+def test_matching_opens_no_load_that_is_out_of_reach(warehouse, tmp_path):
+    stays, bought = Deliveries.of(tmp_path, "visits"), Deliveries.of(tmp_path, "purchases")
+    for key, month in enumerate([1, 5, 6]):
+        day = datetime(2024, month, 1)
+        loads = {"visits": (key, 1, 7, day, day, day), "purchases": (key, key, 7, day, "Food", day)}
+        for table, row in loads.items():
+            pq.write_table(arrow_table(table, [row]), tmp_path / table / f"{key}.parquet")
+        if month == 6:
+            spoil(Path(warehouse.root).glob("_arrivals/*/*batch-0/*/*.parquet"))
+        matches = matching.stream_visit_purchases(warehouse, stays, bought)
+    assert [row.matched for row in matches.collect()] == [True] * 3
+
+
 def test_customer_purchases(warehouse, tmp_path, odd_dir, run_with_a_stop):
     landing = Deliveries.of(tmp_path, "purchases")
     table = run_with_a_stop(
