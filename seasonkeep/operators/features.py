@@ -95,12 +95,14 @@ def customer_features(season: Season) -> DataFrame:
 def features_of(season: Season, customers: DataFrame) -> DataFrame:
     """The feature rows of the given customers, from their whole history and nobody else's."""
     guests = rows_with_keys(season.guests, customers)
-    visits = rows_with_keys(season.visits, customers)
-    slices = trips.visit_slices(season.visits)
+    visits = season.visits.select(CUSTOMER, "resort_key", *trips.VISIT_ORDER)
+    purchases = season.purchases.select(CUSTOMER, "purchase_product")
+    slices = trips.visit_slices(visits)
+    visits = rows_with_keys(visits, customers, slices)
     return assemble_features(
         guests,
         trips.customer_trips(guests, visits, season.resorts, slices),
-        customer_purchases(rows_with_keys(season.purchases, customers)),
+        customer_purchases(rows_with_keys(purchases, customers)),
     )
 
 

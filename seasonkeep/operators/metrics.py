@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from seasonkeep.functions.expressions import named
 from seasonkeep.functions.ratios import RECALL_BETA, f_beta, ratio
 from seasonkeep.operators.ordered import running_totals
-from seasonkeep.operators.skew import spread_join
+from seasonkeep.operators.skew import Slices
 from seasonkeep.schemas import CUSTOMER, LABEL
 
 RUN = ("scored_at",)
@@ -34,14 +34,20 @@ _CONFUSION = {
 def history_cases(scores: DataFrame, guests: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Pair past scores with the outcomes in ``guests``, keeping the guest columns ``by``.
 
-    Repeated guest rows all count, but as numbers, so they never multiply the joined rows.
+    Repeated guest rows all count, but as numbers, so they never multiply the joined rows. With
+    ``by`` a customer can have several outcomes, so equal scores are first reduced to a number too.
     """
     outcomes = (
         guests.where(F.col(LABEL).isNotNull())
         .groupBy(CUSTOMER, *by)
         .agg(*named(churners=f"count_if(NOT {LABEL})", renewers=f"count_if({LABEL})"))
     )
-    return spread_join(scores, outcomes, [CUSTOMER])
+    slices = Slices.measure(scores, [CUSTOMER])
+    if not by:
+        return slices.join(scores, outcomes)
+    cases = slices.join(scores.groupBy(*scores.columns).agg(*named(_copies="count(*)")), outcomes)
+    counts = {name: F.col(name) * F.col("_copies") for name in ("churners", "renewers")}
+    return cases.withColumns(counts).drop("_copies")
 
 
 def labelled_cases(scored: DataFrame) -> DataFrame:

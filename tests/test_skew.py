@@ -1,5 +1,6 @@
 """Hot keys are spread over tasks, and cutting them never changes a result."""
 
+import re
 from itertools import accumulate, groupby
 
 from hypothesis import HealthCheck, given, settings
@@ -7,8 +8,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from seasonkeep.operators import trips
+from seasonkeep.operators.features import features_of
 from seasonkeep.operators.ordered import running_totals, top_rows, with_previous
-from seasonkeep.operators.skew import SLICE, Slices, broadcast_if_small, spread_join
+from seasonkeep.operators.skew import (
+    MAX_SLICE_ROWS_SETTING,
+    SLICE,
+    Slices,
+    broadcast_if_small,
+    spread_join,
+)
 from seasonkeep.plans import features
 from seasonkeep.session import session_settings
 from seasonkeep.sources.inputs import from_rows, read_season
@@ -35,6 +43,25 @@ def test_identical_rows_of_a_hot_key_are_salted_too(spark):
     assert sizes.agg(F.max("count")).first()[0] < 100_000
 
 
+def test_no_slice_outgrows_the_absolute_limit_however_even_the_keys(spark):
+    even = spark.range(200_000).selectExpr("id % 20 AS key", "id AS place")
+    assert not Slices.measure(even, ["key"], ["place"]).any_hot
+    with session_settings(spark, {MAX_SLICE_ROWS_SETTING: "500"}):
+        slices = Slices.measure(even, ["key"], ["place"])
+    sizes = slices.assign(even).groupBy(*slices.columns).count()
+    assert sizes.agg(F.max("count")).first()[0] < 1_000
+
+
+def test_salting_a_refresh_reads_only_the_purchase_columns_it_needs(spark, odd_dir, as_if_large):
+    season = read_season(spark, odd_dir)
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = physical_plan(features_of(season, season.guests.select("customer_key")))
+    assert SLICE in plan
+    assert set(re.findall(r"purchases\.parquet.*ReadSchema: (.*)", plan)) == {
+        "struct<customer_key:bigint,purchase_product:string>"
+    }
+
+
 def test_a_table_without_hot_keys_is_left_alone(spark):
     even = spark.range(400_000).selectExpr("id % 1000 AS key")
     assert Slices.measure(even, ["key"]).assign(even) is even
