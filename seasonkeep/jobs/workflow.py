@@ -4,7 +4,7 @@ The stages share nothing but the warehouse, so each can also be run alone, in an
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from seasonkeep.jobs import apply, build, train
 from seasonkeep.models.tuning import FULL_SEARCH, SearchBudget
 from seasonkeep.sources import filesystem
+from seasonkeep.sources.feeds import FEEDS, Feed
 from seasonkeep.sources.inputs import Season
 from seasonkeep.sources.registry import Registry, model_id
 from seasonkeep.sources.warehouse import Warehouse
@@ -19,9 +20,14 @@ from seasonkeep.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def build_stage(warehouse: Warehouse, source: str | Season, strict: bool = False) -> None:
+def build_stage(
+    warehouse: Warehouse,
+    source: str | Season,
+    strict: bool = False,
+    declared: Mapping[str, Feed] = FEEDS,
+) -> None:
     """Build the typed tables and views, and store the features once for the later stages."""
-    warehouse.features().replace(build.build(warehouse, source, strict))
+    warehouse.features().replace(build.build(warehouse, source, strict, declared))
 
 
 def train_stage(
@@ -36,15 +42,20 @@ def train_stage(
     )
 
 
-def evaluate_stage(warehouse: Warehouse) -> DataFrame:
-    """Measure the live model on the stored features."""
-    return apply.evaluate_latest(warehouse, warehouse.features().read(), Registry(warehouse).rows())
+def evaluate_stage(warehouse: Warehouse, run_id: str | None = None) -> DataFrame:
+    """Measure the model with that id, or else the live one, on the stored features."""
+    return apply.evaluate_latest(warehouse, warehouse.features().read(), _models(warehouse, run_id))
+
+
+def score_stage(warehouse: Warehouse, run_time: datetime, run_id: str | None = None) -> DataFrame:
+    """Score the stored features with the model with that id, or else the live one."""
+    features = warehouse.features().read()
+    return apply.score_customers(warehouse, features, _models(warehouse, run_id), run_time)
 
 
-def score_stage(warehouse: Warehouse, run_time: datetime) -> DataFrame:
-    """Score the stored features with the live model."""
-    features, registry = warehouse.features().read(), Registry(warehouse).rows()
-    return apply.score_customers(warehouse, features, registry, run_time)
+def _models(warehouse: Warehouse, run_id: str | None) -> DataFrame:
+    registry = Registry(warehouse)
+    return registry.run(run_id) if run_id else registry.rows()
 
 
 def run(
@@ -54,11 +65,13 @@ def run(
     name: str = train.MODEL_NAME,
     budget: SearchBudget = FULL_SEARCH,
     strict: bool = False,
+    declared: Mapping[str, Feed] = FEEDS,
 ) -> DataFrame:
     """Run all four stages and return the stored predictions.
 
     Name and time identify the run. Started again with the same ones, it skips the stages that
-    have finished, so its model is registered only once.
+    have finished, so its model is registered only once. It evaluates and scores with that model,
+    even if the registry has a newer one.
     """
     run_id = model_id(name, run_time)
     progress = warehouse.progress_folder(run_id)
@@ -73,11 +86,11 @@ def run(
         filesystem.touch(warehouse.spark, marker)
         return True
 
-    if not run_once("build", lambda: build_stage(warehouse, source, strict)):
+    if not run_once("build", lambda: build_stage(warehouse, source, strict, declared)):
         build.publish_views(warehouse.season())  # Views do not outlive their session.
     # The registry row itself says that training has finished, so no stop can fall in between.
     if run_id not in Registry(warehouse):
         train_stage(warehouse, run_time, name, budget)
-    run_once("evaluate", lambda: evaluate_stage(warehouse))
-    run_once("score", lambda: score_stage(warehouse, run_time))
+    run_once("evaluate", lambda: evaluate_stage(warehouse, run_id))
+    run_once("score", lambda: score_stage(warehouse, run_time, run_id))
     return apply.predictions_table(warehouse).read()
