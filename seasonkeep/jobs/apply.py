@@ -38,6 +38,19 @@ def scored_by(features: DataFrame, model: RegisteredModel) -> DataFrame:
     )
 
 
+def prediction_rows(scored: DataFrame, scored_at: datetime) -> DataFrame:
+    """The rows of ``scored_by`` in the form of the prediction table."""
+    return scored.select(
+        F.col(CUSTOMER).cast("string"),
+        "predicted_renewal",
+        "predicted_churn",
+        "threshold",
+        local_time(scored_at).alias("scored_at"),
+        sample_flag(CUSTOMER).alias("sample_flag"),
+        "model_id",
+    )
+
+
 def evaluate_latest(warehouse: Warehouse, features: DataFrame, registry: DataFrame) -> DataFrame:
     """Measure the live model at its stored threshold, and keep the row in the metrics table.
 
@@ -69,16 +82,7 @@ def score_customers(
     for demonstrations. If anything fails, the old predictions stay.
     """
     model = latest_model(registry)
-    predictions = scored_by(features, model).select(
-        F.col(CUSTOMER).cast("string"),
-        "predicted_renewal",
-        "predicted_churn",
-        "threshold",
-        local_time(scored_at).alias("scored_at"),
-        sample_flag(CUSTOMER).alias("sample_flag"),
-        "model_id",
-    )
     table = predictions_table(warehouse)
-    table.replace(predictions)
+    table.replace(prediction_rows(scored_by(features, model), scored_at))
     log.info("stored the predictions of %s in %s", model.model_id, table.path)
     return table.read()

@@ -6,6 +6,7 @@ A tree is a list of nodes that starts with its root. A node is either ``{"leaf"}
 ``equals``. Any process can load it, and it is small enough to keep in its registry row.
 """
 
+import copy
 import json
 from collections import deque
 from collections.abc import Iterator
@@ -27,9 +28,18 @@ class SplitTests:
         self.rows = batch.num_rows
         self._inputs = {name: batch[name].fill_null(value) for name, value in fill.items()}
         self._results: dict[tuple, np.ndarray] = {}
+        self._fixed: dict[str, float] = {}
+
+    def with_input(self, name: str, value: float) -> "SplitTests":
+        """The same rows with one numeric input set to a value."""
+        changed = copy.copy(self)
+        changed._fixed = {name: value}
+        return changed
 
     def goes_left(self, node: dict) -> np.ndarray:
-        """One boolean per row."""
+        """One boolean per row, or one for all."""
+        if node["feature"] in self._fixed:
+            return np.bool_(self._fixed[node["feature"]] <= node["cut"])
         test = (node["feature"], node.get("cut"), node.get("equals"))
         if test not in self._results:
             values = self._inputs[node["feature"]]
@@ -73,8 +83,7 @@ class TreeEnsemble:
         margin = np.full(batch.num_rows, float(self.base))
         yield margin
         for tree in self.trees:
-            leaves = np.array([node.get("leaf", 0.0) for node in tree])
-            margin = margin + leaves.take(_leaf_reached(tree, 0, tests))
+            margin = margin + leaf_values(tree, tests)
             yield margin
 
     def renewal_probability(self, batch: pa.RecordBatch) -> np.ndarray:
@@ -89,6 +98,11 @@ def logistic(margin: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-margin))
 
 
+def leaf_values(tree: list[dict], tests: SplitTests) -> np.ndarray:
+    """What one tree adds to each row's margin."""
+    return np.array([node.get("leaf", 0.0) for node in tree]).take(_leaf_reached(tree, 0, tests))
+
+
 def _leaf_reached(tree: list[dict], position: int, tests: SplitTests) -> np.ndarray:
     """The position of the leaf at which each row ends, starting from a node."""
     node = tree[position]

@@ -85,9 +85,16 @@ def constraint_tests(
             season.guests, trip_features, purchase_counts
         ),
     }
+    return check_tables({name: tables[name] for name in declared}, declared)
+
+
+def check_tables(
+    tables: Mapping[str, DataFrame], declared: Mapping[str, Constraints] = DECLARED_CONSTRAINTS
+) -> DataFrame:
+    """The declared tests of the given tables."""
     return _stack_reports(
         "table_name",
-        ((name, check_constraints(tables[name], tests)) for name, tests in declared.items()),
+        ((name, check_constraints(table, declared[name])) for name, table in tables.items()),
     )
 
 

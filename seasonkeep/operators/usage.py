@@ -5,11 +5,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonkeep.functions.behaviour import is_product, weekend_flag
+from seasonkeep.functions.behaviour import is_product, single_trip_flag, weekend_flag
 from seasonkeep.functions.expressions import named
-from seasonkeep.operators.features import customer_purchases
+from seasonkeep.operators.features import customer_purchases, with_demographics
 from seasonkeep.operators.skew import Slices, broadcast_if_small
-from seasonkeep.operators.trips import VISIT_ORDER, at_known_resorts
+from seasonkeep.operators.trips import VISIT_ORDER, at_known_resorts, customer_trips
 from seasonkeep.schemas import CUSTOMER, LABEL
 from seasonkeep.sources.inputs import Season
 
@@ -19,7 +19,7 @@ POOLED_ACCOUNT_SHARE = 0.01
 _SKETCH_BITS = 14
 
 
-def renewal_by_segment(features: DataFrame) -> DataFrame:
+def renewal_by_segment(guests: DataFrame, visits: DataFrame, resorts: DataFrame) -> DataFrame:
     """Renewal by home state, age decade and single-trip use, with every subtotal.
 
     ``subtotal_code`` adds 4, 2 and 1 for those of the three columns that are summed over.
@@ -33,7 +33,9 @@ def renewal_by_segment(features: DataFrame) -> DataFrame:
     totals = {name: f"sum({name})" for name in counts}
     # The cube multiplies its input by eight, so it is given the finest totals and not the rows.
     finest = (
-        features.selectExpr("*", "try_cast(10 * floor(age / 10) AS int) AS age_decade")
+        with_demographics(customer_trips(guests, visits, resorts), guests)
+        .withColumn("is_single_trip_customer", single_trip_flag(F.col("total_trips")))
+        .selectExpr("*", "try_cast(10 * floor(age / 10) AS int) AS age_decade")
         .groupBy(*segment)
         .agg(*named(**counts))
     )

@@ -1,12 +1,18 @@
 """Queries that test the input tables and audit the feature table."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from seasonkeep.operators import audit, constraints, correlations, profiles
+from seasonkeep.jobs import repair
+from seasonkeep.operators import audit, constraints, correlations, drift, profiles
+from seasonkeep.operators.features import feature_snapshots
 from seasonkeep.operators.trips import active_guests
-from seasonkeep.plans.features import read_features
+from seasonkeep.plans.features import SNAPSHOT_DATES, read_features
 from seasonkeep.sources.inputs import read_season, read_table, read_trip_tables
-from seasonkeep.sources.scratch import materialize
+from seasonkeep.sources.scratch import materialize, stored
+from seasonkeep.sources.warehouse import Warehouse
 
 
 def constraint_tests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,6 +25,13 @@ def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return constraints.repeated_keys(read_season(spark, data_dir))
 
 
+def repair_source_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
+    """Store the input tables with one row per key, and say what became of every row."""
+    return repair.repair_tables(Warehouse.open(spark, warehouse_dir), read_season(spark, data_dir))
+
+
 def join_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many visits and purchases find no guest, resort or visit to join to."""
     return constraints.join_losses(read_season(spark, data_dir))
@@ -31,7 +44,7 @@ def unscored_guests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def data_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the features are safe to train on; ``jobs.checks.require_audit`` raises if not."""
-    return audit.data_audit(materialize(read_features(spark, data_dir)))
+    return audit.data_audit(stored(read_features(spark, data_dir), "features"))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +91,11 @@ def outlier_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric features, to find inputs that say the same thing."""
     return correlations.feature_correlations(read_features(spark, data_dir))
+
+
+def input_drift(
+    spark: SparkSession, data_dir: str, dates: Sequence[date] = SNAPSHOT_DATES
+) -> DataFrame:
+    """How far each input is from its final distribution each month, to judge early scores."""
+    snapshots = feature_snapshots(read_season(spark, data_dir), dates)
+    return drift.input_drift(snapshots, read_features(spark, data_dir), dates)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seasonkeep.functions.sampling import sample_flag
-from seasonkeep.jobs import apply, train
-from seasonkeep.models import comparison, explain
+from seasonkeep.jobs import apply, publish, train
+from seasonkeep.models import comparison, explain, response
 from seasonkeep.operators.features import feature_snapshots
 from seasonkeep.operators.metrics import labelled_cases, metrics_report
 from seasonkeep.operators.trips import active_guests
@@ -16,6 +16,7 @@ from seasonkeep.plans.features import SNAPSHOT_DATES, read_features
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources.inputs import read_season, read_table, read_trip_tables
 from seasonkeep.sources.registry import REGISTRY, Registry, latest_model
+from seasonkeep.sources.scratch import scratch_folder
 from seasonkeep.sources.warehouse import Warehouse
 
 # The time that a run is stamped with unless the caller gives one, so that results repeat.
@@ -34,6 +35,15 @@ def score_customers(
     return apply.score_customers(warehouse, read_features(spark, data_dir), registry, scored_at)
 
 
+def publish_reporting_tables(
+    spark: SparkSession, data_dir: str, scored_at: datetime = RUN_TIME, output_dir: str | None = None
+) -> DataFrame:
+    """Publish features, predictions and a customer report as plain Parquet; returns the report."""
+    features, registry = read_features(spark, data_dir), read_table(spark, data_dir, REGISTRY)
+    folder = output_dir or scratch_folder(spark, "reporting")
+    return publish.publish_reporting_tables(features, registry, folder, scored_at)
+
+
 def evaluate_latest_model(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
@@ -82,6 +92,12 @@ def shapley_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain.shapley_importance(read_features(spark, data_dir), live.ensemble)
 
 
+def churn_response_curves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the live model's mean churn moves as one input goes through its range."""
+    live = latest_model(read_table(spark, data_dir, REGISTRY))
+    return response.response_curves(read_features(spark, data_dir), live.ensemble, live.threshold)
+
+
 def churn_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Up to three inputs that most raise each at-risk customer's score, to tailor an offer."""
     live = latest_model(read_table(spark, data_dir, REGISTRY))

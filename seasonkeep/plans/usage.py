@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from seasonkeep.operators import usage
-from seasonkeep.plans.features import read_features
 from seasonkeep.sources.inputs import read_season, read_table, read_trip_tables
 
 SEASON_OPENS = date(2023, 11, 17)
@@ -14,7 +13,7 @@ SEASON_CLOSES = date(2024, 4, 21)
 
 def renewal_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Actual renewal by home state, age decade and single-trip use, with all subtotals."""
-    return usage.renewal_by_segment(read_features(spark, data_dir))
+    return usage.renewal_by_segment(*read_trip_tables(spark, data_dir))
 
 
 def renewal_by_home_resort(spark: SparkSession, data_dir: str) -> DataFrame:
