@@ -10,11 +10,14 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 
 from seasonkeep.errors import SeasonkeepError
-from seasonkeep.jobs import build, checks, refresh, train, workflow
+from seasonkeep.jobs import build, checks, publish, refresh, repair, train, workflow
 from seasonkeep.models.comparison import registry_history
-from seasonkeep.models.tuning import FULL_SEARCH, QUICK_SEARCH, SearchBudget
+from seasonkeep.models.tuning import FULL_SEARCH, QUICK_SEARCH, SearchBudget, tune
+from seasonkeep.operators import profiles
+from seasonkeep.operators.splits import stratified_split
 from seasonkeep.plans.catalog import ready_made_queries
 from seasonkeep.session import get_session
+from seasonkeep.sources.feeds import Feed, written_with
 from seasonkeep.sources.inputs import SEASON_TABLES, Season, read_season
 from seasonkeep.sources.registry import Registry
 from seasonkeep.sources.warehouse import Warehouse, publish_view
@@ -24,10 +27,18 @@ log = logging.getLogger("seasonkeep")
 
 Options = argparse.Namespace
 
+PROFILES: dict[str, Callable[[DataFrame], DataFrame]] = {
+    "nulls": profiles.null_profile,
+    "labels": profiles.label_balance,
+    "states": lambda features: profiles.category_profile(features, "guest_state"),
+    "numeric": profiles.numeric_profile,
+    "outliers": profiles.outlier_values,
+}
+
 
 def _build(warehouse: Warehouse, options: Options) -> None:
     """Load the typed tables and store the customer features."""
-    workflow.build_stage(warehouse, _source(warehouse, options), options.strict)
+    workflow.build_stage(warehouse, _source(warehouse, options), options.strict, _feeds(options))
 
 
 def _test(warehouse: Warehouse, options: Options) -> None:
@@ -36,8 +47,48 @@ def _test(warehouse: Warehouse, options: Options) -> None:
 
 
 def _audit(warehouse: Warehouse, options: Options) -> None:
-    """Audit the feature table; fail at the first failed gate."""
-    checks.require_audit(warehouse.features().read())
+    """Audit the feature table, show what is amiss, and fail if a gate does."""
+    findings = checks.audit_warehouse(warehouse)
+    amiss = findings.where("status != 'pass'").orderBy("status", "step", "subject")
+    amiss.show(options.rows, truncate=60)
+    checks.require_no_failures(findings)
+
+
+def _profile(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show one of the audit's detail tables for the stored features."""
+    return PROFILES[options.profile](warehouse.features().read())
+
+
+def _preview(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Show the first rows of a stored table."""
+    return profiles.preview(warehouse.read(options.table), options.rows, options.order_by)
+
+
+def _repair(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Store input tables with one row per key, set the rest aside, and build the features."""
+    account = repair.repair_tables(warehouse, read_season(warehouse.spark, options.tables))
+    warehouse.features().replace(build.publish_views(warehouse.season()))
+    return account.groupBy("table_name", "outcome").sum("row_count").orderBy("table_name", "outcome")
+
+
+def _trials(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Search tree settings on the stored features and list the trials, registering nothing."""
+    table = warehouse.table("tuning_trials")
+    search = tune(stratified_split(warehouse.features().read()), _budget(options))
+    table.replace(search.report(warehouse.spark))
+    return table.read().orderBy("trial")
+
+
+def _retrain(warehouse: Warehouse, options: Options) -> DataFrame:
+    """Refit the live model with its own settings, and register it if it does better."""
+    contest = train.retrain_and_promote(Registry(warehouse), warehouse.features().read(), options.time)
+    return contest.select("old_f2", "new_f2", "promoted", "model_id").distinct()
+
+
+def _publish(warehouse: Warehouse, options: Options) -> None:
+    """Write features, predictions and a customer report as plain Parquet for other tools."""
+    features, registry = warehouse.features().read(), Registry(warehouse).rows()
+    publish.publish_reporting_tables(features, registry, options.folder, options.time)
 
 
 def _train(warehouse: Warehouse, options: Options) -> None:
@@ -62,8 +113,8 @@ def _score(warehouse: Warehouse, options: Options) -> None:
 
 def _run(warehouse: Warehouse, options: Options) -> None:
     """Build, train, evaluate and score; repeat with the same --time to resume."""
-    source, budget = _source(warehouse, options), _budget(options)
-    workflow.run(warehouse, source, options.time, options.name, budget, options.strict)
+    source, budget, feeds = _source(warehouse, options), _budget(options), _feeds(options)
+    workflow.run(warehouse, source, options.time, options.name, budget, options.strict, feeds)
 
 
 def _models(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -99,7 +150,7 @@ def _stream(warehouse: Warehouse, options: Options) -> None:
 def _query(warehouse: Warehouse, options: Options) -> DataFrame:
     """Run a ready-made query on a folder of input tables, and store it as <query>_result."""
     table = warehouse.table(f"{options.query}_result")
-    table.replace(ready_made_queries()[options.query](warehouse.spark, options.tables))
+    table.replace(ready_made_queries(options.quick)[options.query](warehouse.spark, options.tables))
     return table.read()
 
 
@@ -107,6 +158,10 @@ def _source(warehouse: Warehouse, options: Options) -> str | Season:
     return options.files or read_season(warehouse.spark, options.tables)
 
 
+def _feeds(options: Options) -> dict[str, Feed]:
+    return written_with(options.separator, options.time_pattern)
+
+
 def _budget(options: Options) -> SearchBudget:
     budget = QUICK_SEARCH if options.quick else FULL_SEARCH
     return replace(budget, trials=options.trials or budget.trials)
@@ -124,6 +179,8 @@ def _parser() -> argparse.ArgumentParser:
     where.add_argument("--files", help="folder with resorts/, guests/, visits/ and purchases/")
     where.add_argument("--tables", help="folder with the same four as <name>.parquet")
     source.add_argument("--strict", action="store_true", help="fail on any malformed line")
+    source.add_argument("--separator", default=",", help="the character between a file's fields")
+    source.add_argument("--time-pattern", help="how files write times, if not as ISO 8601")
 
     timed = argparse.ArgumentParser(add_help=False)
     now = datetime.now().replace(microsecond=0)
@@ -149,15 +206,25 @@ def _parser() -> argparse.ArgumentParser:
 
     add("build", _build, source)
     add("test", _test)
+    add("repair", _repair, tables)
     add("audit", _audit)
+    add("profile", _profile).add_argument("profile", choices=PROFILES)
+    preview = add("preview", _preview)
+    preview.add_argument("table")
+    preview.add_argument("--order-by", nargs="+", default=(), help="columns to sort by")
+    add("trials", _trials, search)
     add("train", _train, timed, search)
+    add("retrain", _retrain, timed)
     add("retune", _retune, timed)
     add("evaluate", _evaluate)
     add("score", _score, timed)
+    add("publish", _publish, timed).add_argument("folder", help="where the three tables go")
     add("run", _run, source, timed, search)
     add("models", _models)
     add("sql", _sql).add_argument("query", help="a Spark SQL query")
-    add("query", _query, tables).add_argument("query", choices=sorted(ready_made_queries()))
+    query = add("query", _query, tables)
+    query.add_argument("query", choices=sorted(ready_made_queries()))
+    query.add_argument("--quick", action="store_true", help="fit only small models")
     add("refresh", _refresh, tables).add_argument("since", type=datetime.fromisoformat)
     add("snapshots", _snapshots, tables).add_argument("dates", type=date.fromisoformat, nargs="+")
     stream = add("stream", _stream)

@@ -6,10 +6,11 @@ import pytest
 from seasonkeep import cli
 from seasonkeep.jobs import apply, workflow
 from seasonkeep.models.tuning import SearchBudget
-from seasonkeep.sources.inputs import read_season
+from seasonkeep.sources.inputs import read_season, read_table
 from seasonkeep.sources.registry import Registry
 from seasonkeep.sources.warehouse import Warehouse
 from tests.compare import assert_same_rows
+from tests.seasons import write_files
 
 RUN_TIME = datetime(2025, 2, 3, 4, 5, 6)
 ONE_TRIAL = SearchBudget(1, n_estimators=(2, 2), max_depth=(3, 3), min_child_samples=(20, 20))
@@ -57,6 +58,48 @@ def test_a_run_that_stops_after_every_stage_ends_the_same(
     assert_same_rows(predictions, apply.predictions_table(finished).read())
 
 
+def test_a_back_dated_run_evaluates_and_scores_its_own_model(spark, small_dir, warehouse):
+    Registry(warehouse).start_from(read_table(spark, small_dir, "model_registry"))
+    season = read_season(spark, small_dir)
+    predictions = workflow.run(warehouse, season, datetime(2020, 1, 1), budget=ONE_TRIAL)
+    for table in (predictions, apply.metrics_table(warehouse).read()):
+        assert {row.model_id for row in table.collect()} == {"churn_trees_20200101_000000"}
+
+
+def test_the_command_line_goes_from_other_files_to_the_leaking_feature(
+    warehouse, tmp_path, capsys, caplog
+):
+    # Made-up files in which age gives the outcome away.
+    files = {
+        "resorts_1.txt": ["Resort Key;Resort;State", "1;Alder;CO"],
+        "guests_1.txt": ["Customer Key;Age;RenewalInSubsequentSeason;State", "1;30;y;CO", "2;60;n;CO"],
+        "visits_1.txt": [
+            "Visit Key;Resort Key;Customer Key;Visit Start Date;Visit End Date",
+            *[f"{key};1;{key};05.01.2024;07.01.2024" for key in (1, 2)],
+        ],
+        "purchases_1.txt": ["Purchase Key;Visit Key;Customer Key;Purchase Date;Purchase Product"],
+    }
+
+    def run(*command):
+        status = cli.main(["--warehouse", warehouse.root, *command])
+        return status, capsys.readouterr().out.replace(" ", "")
+
+    dialect = ["--separator", ";", "--time-pattern", "dd.MM.yyyy", "--strict"]
+    assert run("build", "--files", write_files(tmp_path / "in", files), *dialect)[0] == 0
+    assert "|max_trip_length|0.0|3.0|3.0|" in run("profile", "numeric")[1]
+    assert "|1|30|true|CO|" in run("preview", "guests", "--order-by", "age")[1]
+    status, shown = run("audit")
+    assert status == 1 and "|7|age|corr_with_target|-1.0|fail|" in shown
+    assert "leakage: age" in caplog.text
+
+
+def test_the_command_line_lists_trials_and_publishes(spark, finished, tmp_path):
+    assert cli.main(["--warehouse", finished.root, "trials", "--quick", "--trials", "1"]) == 0
+    assert finished.read("tuning_trials").count() == 1
+    assert cli.main(["--warehouse", finished.root, "publish", str(tmp_path)]) == 0
+    assert_same_rows(spark.read.parquet(str(tmp_path / "features")), finished.features().read())
+
+
 def test_the_command_line_queries_a_warehouse(finished, capsys):
     query = "SELECT DISTINCT model_id FROM predictions JOIN customer_features USING (customer_key)"
     for command in (["sql", query], ["models"], ["evaluate"]):
