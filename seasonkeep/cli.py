@@ -8,6 +8,7 @@ from datetime import date, datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seasonkeep.errors import SeasonkeepError
 from seasonkeep.jobs import build, checks, publish, refresh, repair, train, workflow
@@ -68,7 +69,8 @@ def _repair(warehouse: Warehouse, options: Options) -> DataFrame:
     """Store input tables with one row per key, set the rest aside, and build the features."""
     account = repair.repair_tables(warehouse, read_season(warehouse.spark, options.tables))
     warehouse.features().replace(build.publish_views(warehouse.season()))
-    return account.groupBy("table_name", "outcome").sum("row_count").orderBy("table_name", "outcome")
+    totals = account.groupBy("table_name", "outcome").agg(F.sum("row_count").alias("row_count"))
+    return totals.orderBy("table_name", "outcome")
 
 
 def _trials(warehouse: Warehouse, options: Options) -> DataFrame:
@@ -81,7 +83,8 @@ def _trials(warehouse: Warehouse, options: Options) -> DataFrame:
 
 def _retrain(warehouse: Warehouse, options: Options) -> DataFrame:
     """Refit the live model with its own settings, and register it if it does better."""
-    contest = train.retrain_and_promote(Registry(warehouse), warehouse.features().read(), options.time)
+    features = warehouse.features().read()
+    contest = train.retrain_and_promote(Registry(warehouse), features, options.time)
     return contest.select("old_f2", "new_f2", "promoted", "model_id").distinct()
 
 

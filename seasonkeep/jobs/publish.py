@@ -42,11 +42,11 @@ def publish_reporting_tables(
 
 def customer_report(scored: DataFrame, scored_at: datetime) -> DataFrame:
     """One row per customer: their riskiest feature row, then by age and state with nulls last."""
-    preference = F.expr("struct(-predicted_churn, isnull(age), age, isnull(guest_state), guest_state)")
+    preference = "struct(-predicted_churn, isnull(age), age, isnull(guest_state), guest_state)"
     columns = ["age", "guest_state", *_REPORTED, "predicted_churn", "threshold"]
     chosen = scored.groupBy(CUSTOMER).agg(
         F.count("*").alias("feature_rows"),
-        F.min_by(F.struct(*columns, "model_id"), preference).alias("row"),
+        F.min_by(F.struct(*columns, "model_id"), F.expr(preference)).alias("row"),
     )
     return flag_at_risk(chosen.select(CUSTOMER, "feature_rows", "row.*")).select(
         CUSTOMER,

@@ -11,7 +11,7 @@ from seasonkeep.operators.constraints import DECLARED_CONSTRAINTS, Constraints,
 from seasonkeep.operators.skew import spread_join
 from seasonkeep.session import in_parallel
 from seasonkeep.sources.inputs import SEASON_TABLES, Season
-from seasonkeep.sources.scratch import stored
+from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
 
 
@@ -23,7 +23,7 @@ def repair_tables(warehouse: Warehouse, season: Season) -> DataFrame:
     """
 
     def repair(name: str) -> DataFrame:
-        judged = stored(with_outcomes(getattr(season, name), DECLARED_CONSTRAINTS[name]), name)
+        judged = materialize(with_outcomes(getattr(season, name), DECLARED_CONSTRAINTS[name]))
         kept, rejected = warehouse.table(name), warehouse.table(f"{name}_rejected")
         rejected.replace(judged.where("outcome != 'kept'"))
         kept.replace(judged.where("outcome = 'kept'").drop("outcome"))
@@ -46,7 +46,7 @@ def with_outcomes(table: DataFrame, constraints: Constraints) -> DataFrame:
     """
     key, load = constraints.key, _load_time(table)
     is_complete = " AND ".join(f"{name} IS NOT NULL" for name in (key, *constraints.filled))
-    rows = stored(table.withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    rows = materialize(table.withColumn("_row", F.monotonically_increasing_id()))
     content = F.struct(*table.columns)
     newest = (
         rows.where(is_complete)

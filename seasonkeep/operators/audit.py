@@ -116,8 +116,9 @@ def audit_findings(features: DataFrame, limits: Limits = DEFAULT_LIMITS) -> Data
     """
     if missing := missing_columns(features):
         raise DataAuditError(f"the feature table lacks {' and '.join(missing)}")
-    keys = features.dropna(subset=CUSTOMER).groupBy(CUSTOMER).agg(*named(surplus_rows="count(*) - 1"))
-    nulls, labels = profiles.null_profile(features, limits), profiles.label_balance(features, limits)
+    keys = features.groupBy(CUSTOMER).agg(*named(surplus_rows=f"count({CUSTOMER}) - 1"))
+    nulls = profiles.null_profile(features, limits)
+    labels = profiles.label_balance(features, limits)
     coverage = features.agg(*named(**profiles.COVERAGE))
     findings = [
         _findings(2, keys.where("surplus_rows > 0"), CUSTOMER, ["surplus_rows"], fails="true"),

@@ -30,7 +30,8 @@ def input_drift(snapshots: DataFrame, baseline: DataFrame, dates: Sequence[date]
     days = {f"day{number}": day for number, day in enumerate(sorted(set(dates)))}
     sides = {side: f"as_of <=> DATE '{day}'" for side, day in days.items()}
     sides[_BASELINE] = "is_row AND as_of IS NULL"
-    rows = with_blank_row(stored(snapshots.unionByName(baseline, allowMissingColumns=True), "drift"))
+    both = snapshots.unionByName(baseline, allowMissingColumns=True)
+    rows = with_blank_row(stored(both, "snapshots"))
 
     def compare(columns: list[str], kind: str, distance: str) -> DataFrame:
         counts = {side: f"count_if({test} AND value IS NOT NULL)" for side, test in sides.items()}

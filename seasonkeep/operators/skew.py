@@ -61,7 +61,7 @@ class Slices:
         """Find the hot keys of a table that is cheap to read: it is counted, then sampled.
 
         A slice is about an eighth of a shuffle partition, within the two absolute limits of the
-        session's settings. ``min_rows`` lowers the smallest slice for rows that are large or costly.
+        session's settings. ``min_rows`` lowers the smallest slice for large or costly rows.
         """
         settings = df.sparkSession.conf
         largest = int(settings.get(MAX_SLICE_ROWS_SETTING, str(_MAX_SLICE_ROWS)))

@@ -36,7 +36,10 @@ def score_customers(
 
 
 def publish_reporting_tables(
-    spark: SparkSession, data_dir: str, scored_at: datetime = RUN_TIME, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    scored_at: datetime = RUN_TIME,
+    output_dir: str | None = None,
 ) -> DataFrame:
     """Publish features, predictions and a customer report as plain Parquet; returns the report."""
     features, registry = read_features(spark, data_dir), read_table(spark, data_dir, REGISTRY)

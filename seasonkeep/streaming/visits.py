@@ -55,7 +55,8 @@ def stream_customer_trips(
 
     for_each_batch(warehouse, "customer_trips", arriving, update)
     if not table.exists():  # Nothing has landed yet.
-        return trips.customer_trips(guests, from_rows(warehouse.spark, [], arriving.schema), resorts)
+        no_visits = from_rows(warehouse.spark, [], arriving.schema)
+        return trips.customer_trips(guests, no_visits, resorts)
     return table.read()
 
 

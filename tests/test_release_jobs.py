@@ -57,7 +57,8 @@ def test_a_repair_accounts_for_every_row_and_is_final(spark, odd_dir, warehouse,
         rejected = warehouse.read(f"{name}_rejected").drop("outcome")
         assert_same_rows(warehouse.read(name).union(rejected), table)
         assert totals[name] == table.count()
-    assert_same_rows(repair_tables(warehouse, warehouse.season()), account.where("outcome = 'kept'"))
+    again = repair_tables(warehouse, warehouse.season())
+    assert_same_rows(again, account.where("outcome = 'kept'"))
 
 
 @pytest.fixture
@@ -68,8 +69,8 @@ def customers(spark):
 def registry_with(warehouse, cut, **settings):
     tree = [{"feature": "x", "cut": cut, "left": 1, "right": 2}, {"leaf": -1}, {"leaf": 1}]
     blob = TreeEnsemble({"x": 0}, 0, [tree]).to_blob()
-    registry, trained_at = Registry(warehouse), datetime(2024, 1, 1)
-    registry.append(RegisteredModel("old", "m", trained_at, 0.5, 0, "{}", json.dumps(settings), blob))
+    registry, stored = Registry(warehouse), json.dumps(settings)
+    registry.append(RegisteredModel("old", "m", datetime(2024, 1, 1), 0.5, 0, "{}", stored, blob))
     return registry
 
 

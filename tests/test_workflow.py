@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.seasons import write_files
 
 RUN_TIME = datetime(2025, 2, 3, 4, 5, 6)
+OUTCOME = "RenewalInSubsequentSeason"
 ONE_TRIAL = SearchBudget(1, n_estimators=(2, 2), max_depth=(3, 3), min_child_samples=(20, 20))
 
 
@@ -72,7 +73,7 @@ def test_the_command_line_goes_from_other_files_to_the_leaking_feature(
     # Made-up files in which age gives the outcome away.
     files = {
         "resorts_1.txt": ["Resort Key;Resort;State", "1;Alder;CO"],
-        "guests_1.txt": ["Customer Key;Age;RenewalInSubsequentSeason;State", "1;30;y;CO", "2;60;n;CO"],
+        "guests_1.txt": [f"Customer Key;Age;{OUTCOME};State", "1;30;y;CO", "2;60;n;CO"],
         "visits_1.txt": [
             "Visit Key;Resort Key;Customer Key;Visit Start Date;Visit End Date",
             *[f"{key};1;{key};05.01.2024;07.01.2024" for key in (1, 2)],
