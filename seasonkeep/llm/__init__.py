@@ -1,7 +1,7 @@
 """Preparing a text corpus for language-model training: filters, deduplication and packing.
 
 Every operator takes a DataFrame with ``doc_id`` and ``text``. ``corpus`` states the rules that they
-share for nulls, repeated rows and further columns. Nothing else in the library imports this package.
+share for nulls, repeated rows and further columns. The rest of the library does not need it.
 """
 
 from seasonkeep.session import ship_with_tasks

@@ -2,8 +2,8 @@
 
 In the Cartesian tree of a sequence of hashes, a node is the minimum of its subtree. So all
 subsequences that lie in the subtree and include the node share their min-hash: they form a *compact
-window*. Only about two subtrees in every ``width`` are wide enough to hold a passage. See Peng, Wang
-and Deng, "Near-Duplicate Sequence Search at Scale" (2023).
+window*. Only about two subtrees in every ``width`` are wide enough to hold a passage. See Peng,
+Wang and Deng, "Near-Duplicate Sequence Search at Scale" (2023).
 """
 
 from collections.abc import Iterator
@@ -80,7 +80,8 @@ class PassageRule:
             earliest = firsts[np.maximum(starts, roots - self.width + 1)]
             latest = firsts[np.minimum(roots, stops - self.width)]
             heads = run_starts(hashes[roots], words.rows[earliest])
-            found.append((hashes[roots[heads]], earliest[heads], np.maximum.reduceat(latest, heads)))
+            latest = np.maximum.reduceat(latest, heads)
+            found.append((hashes[roots[heads]], earliest[heads], latest))
         return tuple(map(np.concatenate, zip(*found)))
 
     def matches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple]:

@@ -37,5 +37,5 @@ def _with_lowest(edges: DataFrame, end: str) -> DataFrame:
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to another does so once and is pointed to by none."""
     ends = edges.selectExpr("stack(2, node, true, root, false) AS (vertex, points)")
-    tangled = ends.groupBy("vertex").agg((F.bool_or("points") & (F.count("*") > 1)).alias("tangled"))
-    return tangled.where("tangled").count() == 0
+    vertices = ends.groupBy("vertex").agg(F.expr("bool_or(points) AND count(*) > 1 AS tangled"))
+    return vertices.where("tangled").count() == 0

@@ -15,8 +15,10 @@ GIVEN_NAMES = {
     ("Latin", "male"): """Andreas Antonio Bob Carlos Charles Daniel David François George Hans
         Jacques James Javier John José Joseph Juan Jürgen Klaus Luis Matthew Michael Miguel Paul
         Peter Pierre Richard Robert Thomas William""".split(),
-    ("Cyrillic", "female"): "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна".split(),
-    ("Cyrillic", "male"): "Александр Алексей Андрей Владимир Дмитрий Иван Михаил Пётр Сергей".split(),
+    ("Cyrillic", "female"): """Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана
+        Татьяна""".split(),
+    ("Cyrillic", "male"): """Александр Алексей Андрей Владимир Дмитрий Иван Михаил Пётр
+        Сергей""".split(),
     ("Greek", "female"): "Αικατερίνη Βασιλική Γεωργία Δήμητρα Ελένη Μαρία Σοφία".split(),
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
@@ -97,7 +99,8 @@ def parts_of(mention: Column, kind: Column) -> Column:
         names = enumerate(("prefix", "body", "suffix"), start=1)
         return F.struct(*(F.regexp_extract(mention, layout, n).alias(name) for n, name in names))
 
-    return by_kind(kind, {name: split(entity) for name, entity in FORMATS.items()}, split(Format("")))
+    formatted = {name: split(entity) for name, entity in FORMATS.items()}
+    return by_kind(kind, formatted, split(Format(_NAME)))
 
 
 def value_of(body: Column, kind: Column) -> Column:

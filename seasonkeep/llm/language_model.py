@@ -6,7 +6,8 @@ other is represented by its ending, and gets a share of that symbol's probabilit
 So the model is normalised over the entire vocabulary while its parameters stay bounded.
 
 Nothing is sampled: every training text is counted and learned from. The counts stay a table. Only
-a bounded head of it travels with the tasks, and rarer words are looked up by a join.
+a bounded head of it travels with the tasks, and rarer words are looked up by a join. Each task
+learns from its own partition, so the network, unlike the counts, varies a little with the layout.
 """
 
 from collections.abc import Iterator
@@ -167,7 +168,8 @@ def score_texts(docs: DataFrame, model: LanguageModel) -> DataFrame:
     sums = map_blocks(
         docs.select(F.col("doc_id").cast("long"), whole_text().alias("text")),
         model.scorer.partial_scores,
-        "doc_id long, n_tokens long, n_known long, counted double, modelled double, rare array<long>",
+        """doc_id long, n_tokens long, n_known long, counted double, modelled double,
+           rare array<long>""",
     )
     sums = stored(sums.withColumn("row", F.monotonically_increasing_id()), "partial-scores")
     lookups = sums.select("row", F.explode("rare").alias("token"))

@@ -13,7 +13,7 @@ CONTEXT = 2
 _BATCH = 2048
 _SHARING_NOISE = 64
 _NOISE_SAMPLES = 8
-_LEARNING_RATE = 0.2
+_STEP_SIZE = 0.2
 _INITIAL_SQUARES = 1.0
 
 
@@ -28,7 +28,7 @@ class LogBilinear:
         self.frequencies, self.width = frequencies, width
         size = len(frequencies)
         cuts = np.cumsum([size * width, CONTEXT * width * width, size * width, size])
-        self.state = np.zeros(2 * cuts[-1], np.float32) if state is None else state.astype(np.float32)
+        self.state = (np.zeros(2 * cuts[-1]) if state is None else state).astype(np.float32)
         self._parameters, self._squares = self.state.reshape(2, -1)
         inputs, mixers, outputs, self._biases = np.split(self._parameters, cuts[:-1])
         self._inputs, self._outputs = inputs.reshape(size, width), outputs.reshape(size, width)
@@ -51,7 +51,7 @@ class LogBilinear:
             groups = slice(start // _SHARING_NOISE, (start + _BATCH) // _SHARING_NOISE)
             gradient = self.gradient(ngrams[start : start + _BATCH], noise[groups])
             self._squares += gradient**2
-            self._parameters += _LEARNING_RATE * gradient / np.sqrt(self._squares + _INITIAL_SQUARES)
+            self._parameters += _STEP_SIZE * gradient / np.sqrt(self._squares + _INITIAL_SQUARES)
 
     def gradient(self, ngrams: np.ndarray, noise: np.ndarray) -> np.ndarray:
         """Of the log-likelihood of telling true symbols from noise; a row of noise serves a group.
@@ -67,20 +67,20 @@ class LogBilinear:
         down = _sigmoid(false @ grouped.transpose(0, 2, 1) + biases[noise][:, :, None])
 
         pull = up * true - (down.transpose(0, 2, 1) @ false).reshape(predicted.shape)
-        pulls = np.stack([self._sum_by_symbol(symbols, pull) for symbols in contexts])
+        pulls = np.stack([self._by_symbol(symbols, pull) for symbols in contexts])
         parts = [
             (pulls @ self._mixers.transpose(0, 2, 1)).sum(axis=0),
             self._inputs.T @ pulls,
-            self._sum_by_symbol(targets, up * predicted) - self._sum_by_symbol(noise, down @ grouped),
-            self._sum_by_symbol(targets, up) - self._sum_by_symbol(noise, down.sum(2, keepdims=True)),
+            self._by_symbol(targets, up * predicted) - self._by_symbol(noise, down @ grouped),
+            self._by_symbol(targets, up) - self._by_symbol(noise, down.sum(2, keepdims=True)),
         ]
         return np.concatenate([part.ravel() for part in parts])
 
     def scores(self, ngrams: np.ndarray) -> np.ndarray:
         """The unnormalised natural log-probability of each row's last symbol."""
         *contexts, targets = ngrams.T
-        products = np.einsum("ij,ij->i", self._predict(contexts), self._outputs.take(targets, axis=0))
-        return products + self._offsets()[targets]
+        predicted, true = self._predict(contexts), self._outputs.take(targets, axis=0)
+        return np.einsum("ij,ij->i", predicted, true) + self._offsets()[targets]
 
     def log_normalisers(self, first: int) -> np.ndarray:
         """For each context that begins with ``first``, what to subtract from its scores."""
@@ -97,10 +97,11 @@ class LogBilinear:
         mapped = self._inputs @ self._mixers
         return mapped[0].take(contexts[0], axis=0) + mapped[1].take(contexts[1], axis=0)
 
-    def _sum_by_symbol(self, symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    def _by_symbol(self, symbols: np.ndarray, vectors: np.ndarray) -> np.ndarray:
         width = vectors.shape[-1]
         sums = np.zeros(len(self.frequencies) * width, dtype=np.float32)
-        np.add.at(sums, (symbols.reshape(-1, 1) * width + np.arange(width)).ravel(), vectors.ravel())
+        cells = symbols.reshape(-1, 1) * width + np.arange(width)
+        np.add.at(sums, cells.ravel(), vectors.ravel())
         return sums.reshape(-1, width)
 
 

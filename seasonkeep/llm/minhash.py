@@ -23,9 +23,9 @@ class MinHash:
     """When two texts are near duplicates, and how surely such a pair is to be found.
 
     They are if the Jaccard similarity of their sets of ``shingle_words`` consecutive words is at
-    least ``percent`` per cent. ``miss_probability`` sets the number of bands, such that a pair right
-    at that limit shares none with this probability, and is the posterior below which a candidate
-    is pruned. More similar pairs are missed far more rarely still.
+    least ``percent`` per cent. ``miss_probability`` sets the number of bands, such that a pair
+    right at that limit shares none with this probability, and is the posterior below which a
+    candidate is pruned. More similar pairs are missed far more rarely still.
     """
 
     shingle_words: int = 5

@@ -3,8 +3,8 @@
 One pass counts document frequencies over the whole corpus. One shuffle then deals the texts into
 shards of even size, lined up by a min-hash of their vocabulary, which sends similar texts to the
 same shard. Each shard is tokenised and indexed, and its windows are filled one by one: a seed
-document, then its best unused BM25 neighbours. The neighbour that overflows a window is cut, and its
-rest is the seed of the next. So only the last sequence of a shard is ever short.
+document, then its best unused BM25 neighbours. The neighbour that overflows a window is cut, and
+its rest is the seed of the next. So only the last sequence of a shard is ever short.
 """
 
 import math
@@ -33,10 +33,11 @@ from seasonkeep.llm.tasks import (
 from seasonkeep.llm.tokenizing import WordwiseTokenizer, read_vocabulary
 from seasonkeep.llm.words import text_bytes
 
-_PIECES_SCHEMA = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
-)
+_PIECES_SCHEMA = """
+    doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary
+"""
 _TOPICS = 1 << 16
+_COUNT_PARTS, _COUNT_CELLS = [2, 2 + _TOPICS], 2 + _TOPICS + 2**TERM_BITS
 # Each document is charged this much extra, which bounds the number of documents in a shard.
 _BYTES_PER_DOC = 256
 _SHARDS_PER_TASK = 16
@@ -65,8 +66,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, packing: Packing = Pack
     """
     vocabulary = read_vocabulary(tokenizer_path)
     texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    counts = sum_over_partitions(texts, _count_terms, 2 + _TOPICS + 2**TERM_BITS)
-    totals, topic_bytes, docs_with_term = np.split(counts, [2, 2 + _TOPICS])
+    counts = sum_over_partitions(texts, _count_terms, _COUNT_CELLS)
+    totals, topic_bytes, docs_with_term = np.split(counts, _COUNT_PARTS)
     corpus = TermStatistics.of(docs_with_term, *totals)
     dealt = _deal(texts, topic_bytes.astype(np.int64), packing.shard_bytes)
     return map_partitions(dealt, partial(_pack, vocabulary, corpus, packing), _PIECES_SCHEMA)
@@ -124,14 +125,15 @@ def _topics(terms: np.ndarray, lengths: np.ndarray) -> np.ndarray:
 
 def _count_terms(batches: Batches) -> np.ndarray:
     """The numbers of documents and terms, the bytes per topic and the documents per term."""
-    totals, topic_bytes, docs_with_term = (np.zeros(n, np.int64) for n in (2, _TOPICS, 2**TERM_BITS))
+    counts = np.zeros(_COUNT_CELLS, dtype=np.int64)
+    totals, topic_bytes, docs_with_term = np.split(counts, _COUNT_PARTS)
     for block in text_blocks(batches):
         terms, lengths = hashed_terms(block["text"])
         totals += len(lengths), len(terms)
         np.add.at(topic_bytes, _topics(terms, lengths), _charged_bytes(block["text"]))
         rows = np.repeat(np.arange(len(lengths), dtype=np.int32), lengths)
         np.add.at(docs_with_term, count_pairs(terms, rows)[0], 1)
-    return np.concatenate([totals, topic_bytes, docs_with_term])
+    return counts
 
 
 def _deal(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) -> DataFrame:
@@ -142,7 +144,7 @@ def _deal(texts: DataFrame, topic_bytes: np.ndarray, shard_bytes: int) -> DataFr
         topics = _topics(*hashed_terms(block))
         return topic_starts[topics], topic_bytes[topics]
 
-    # Only the rows of a hot id are also parted by where they were read, since they may be identical.
+    # Only the rows of a hot id are also parted by where they were read, as they may be identical.
     origin = F.when(hot_keys(texts, "doc_id").is_hot(), F.spark_partition_id())
     located = with_text_columns(texts, locate, "topic_start long, topic_bytes long")
     located = located.withColumn("draw", F.xxhash64("doc_id", "text", origin))

@@ -107,9 +107,10 @@ def train_quality_model(
     Labels other than 0 and 1 are ignored, as are those whose ``doc_id`` is null or names no
     document. Several labels for an id are averaged. Without any, every text scores 0.5.
     """
-    targets = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.avg("quality").alias("good"))
+    target = F.array(F.avg("quality")).alias("target")
+    targets = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(target)
     labelled = docs.select("doc_id", doc_key().alias("doc")).distinct().join(targets, "doc_id")
-    labelled = stored(labelled.select("doc", F.array("good").alias("target")), "labelled")
+    labelled = stored(labelled.select("doc", "target"), "labelled")
     draw = uniform_draw("doc", "quality")
     # Thinning first keeps the rows that meet in the final top-k few, however many are labelled.
     thinned = labelled.where(draw * labelled.count() < 2 * max_rows + 100)

@@ -51,8 +51,9 @@ def exact_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def retrieval_packing(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pieces of all documents in sequences of 2,048 tokens, with a checksum of their ids."""
     pieces = pack_documents(read_corpus_table(spark, sf_dir), default_tokenizer())
-    checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def passage_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -108,8 +109,8 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each text lies in 13-word windows of ``benchmark``, and of which items."""
-    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
-    return find_contamination(docs, benchmark).select(
+    benchmark = read_corpus_table(spark, sf_dir, "benchmark")
+    return find_contamination(read_corpus_table(spark, sf_dir), benchmark).select(
         "doc_id",
         "n_words",
         F.size("hit_words").cast("long").alias("n_hit"),

@@ -58,7 +58,9 @@ shared AS (
     SELECT key, max(doc_id) AS owner FROM keyed WHERE length(key) >= 40
     GROUP BY key HAVING count(DISTINCT doc_id) >= 5
 ),
-judged AS (SELECT *, coalesce(owner != doc_id, false) AS goes FROM keyed LEFT JOIN shared USING (key))
+judged AS (
+    SELECT *, coalesce(owner != doc_id, false) AS goes FROM keyed LEFT JOIN shared USING (key)
+)
 SELECT doc_id, count(*) AS n_lines, count(*) FILTER (goes) AS n_dropped,
        sha256(coalesce(string_agg(text, chr(10) ORDER BY n) FILTER (NOT goes), '')) AS kept_sha256
 FROM judged GROUP BY row, doc_id

@@ -1,7 +1,7 @@
 """Replacing personal data by realistic stand-ins. Only built-in Spark functions run.
 
-Every distinct entity of the corpus gets one surrogate, drawn by HMAC from a secret key. It keeps the
-entity's kind, script, layout and check digits, and a name's gender. A surrogate that equals any
+Every distinct entity of the corpus gets one surrogate, drawn by HMAC from a secret key. It keeps
+the entity's kind, script, layout and check digits, and a name's gender. A surrogate that equals any
 real entity or another surrogate is drawn again. So mentions that agreed still agree, mentions that
 differed still differ, and no real identifier of the corpus is put in the place of another.
 """
@@ -75,8 +75,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     mentions = stored(find_mentions(docs), "mentions")
     surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    replacement = F.struct("number", _in_layout_of_mention().alias("text"))
     replaced = salted_join(mentions, surrogates, "kind", "value").select(
-        "doc", "kind", F.struct("number", _in_layout_of_mention().alias("text")).alias("replacement")
+        "doc", "kind", replacement.alias("replacement")
     )
     per_document = replaced.groupBy("doc").agg(
         F.sort_array(F.collect_list("replacement"))["text"].alias("replacements"),

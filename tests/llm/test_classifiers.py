@@ -67,7 +67,8 @@ def test_languages_are_predicted_for_held_out_documents(spark, medium_dir):
 def test_held_out_answers_have_no_influence(spark, small_dir, tmp_path):
     def spoiled(name, column, value):
         table = queries.read_corpus_table(spark, small_dir, name)
-        return table.withColumn(column, F.when(queries.held_out(5, 0), value).otherwise(table[column]))
+        answer = F.when(queries.held_out(5, 0), value).otherwise(table[column])
+        return table.withColumn(column, answer)
 
     folder = write_folder(
         tmp_path,
@@ -93,7 +94,8 @@ def test_quality_of_odd_rows_from_odd_labels(spark):
     rows = odd_rows()
     docs = with_clashing_columns(corpus(spark, rows)).withColumn("score", F.lit("replaced"))
     marks = [(1, 0), (4, 1), (4, 1), (5, 1), (5, 0), (8, 1), (9, None), (None, 0), (77, 1), (2, 9)]
-    scored = score_quality(docs, train_quality_model(docs, labels(spark, marks), features=FEW_WORDS))
+    model = train_quality_model(docs, labels(spark, marks), features=FEW_WORDS)
+    scored = score_quality(docs, model)
     assert own_columns_survive(scored) and scored.count() == len(rows)
     scores = dict(scored.select("doc_id", "score").collect())
     assert scores[1] == scores[2] == scores[3] < 0.5 < scores[4] <= 1

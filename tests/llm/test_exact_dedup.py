@@ -44,7 +44,9 @@ def test_an_empty_table(spark):
 @pytest.mark.parametrize("partitions, fan_in, rounds", [(1, 2, 1), (11, 2, 4), (27, 3, 3)])
 def test_every_shape_of_tree_merges_a_hot_text_into_one_entry(spark, partitions, fan_in, rounds):
     entries = spark.range(3000, numPartitions=13).selectExpr(
-        "sha2(string(if(id % 3 = 0, -1, id % 700)), 256) AS text_sha256", "0 AS witness", "id AS entry"
+        "sha2(string(if(id % 3 = 0, -1, id % 700)), 256) AS text_sha256",
+        "0 AS witness",
+        "id AS entry",
     )
     expected = entries.groupBy("text_sha256", "witness").agg(
         F.min("entry").alias("keeper"), F.count("*").alias("group_size")

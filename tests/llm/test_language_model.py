@@ -82,8 +82,8 @@ def test_the_gradient_is_that_of_the_noise_contrastive_objective():
             scores = LogBilinear(frequencies, 3, state).scores(rows)
             return np.exp(scores.astype(float)) / (3 * frequencies[rows[:, -1]])
 
-        false = np.array([[*row[:2], word] for n, row in enumerate(ngrams) for word in noise[n // 4]])
-        return -np.log1p(1 / odds(ngrams)).sum() - np.log1p(odds(false)).sum()
+        false = [[*row[:2], word] for n, row in enumerate(ngrams) for word in noise[n // 4]]
+        return -np.log1p(1 / odds(ngrams)).sum() - np.log1p(odds(np.array(false))).sum()
 
     steps = 0.01 * np.eye(len(state))[: len(state) // 2]
     slopes = [(objective(state + step) - objective(state - step)) / 0.02 for step in steps]

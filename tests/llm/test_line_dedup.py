@@ -21,7 +21,8 @@ SHARED = "é" * 10 + "shared line of exactly forty c"
 
 def test_the_query_matches_its_sql(spark, medium_dir):
     docs = queries.read_corpus_table(spark, medium_dir)
-    assert_same_rows(queries.line_dedup(spark, medium_dir), sql_over(LINE_DEDUP_SQL, documents=docs))
+    expected = sql_over(LINE_DEDUP_SQL, documents=docs)
+    assert_same_rows(queries.line_dedup(spark, medium_dir), expected)
 
 
 def test_the_limits_on_length_case_and_number_of_documents(spark):

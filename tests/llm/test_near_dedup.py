@@ -26,7 +26,8 @@ PAIRS = MinHash(shingle_words=2)
 
 def test_the_query_matches_its_sql(spark, medium_dir):
     docs = queries.read_corpus_table(spark, medium_dir)
-    assert_same_rows(queries.near_dedup(spark, medium_dir), sql_over(NEAR_DEDUP_SQL, documents=docs))
+    expected = sql_over(NEAR_DEDUP_SQL, documents=docs)
+    assert_same_rows(queries.near_dedup(spark, medium_dir), expected)
 
 
 def test_no_link_is_lost_in_crowded_buckets_chains_or_at_the_limit(spark, monkeypatch):

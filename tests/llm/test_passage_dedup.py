@@ -95,7 +95,7 @@ def test_a_repeat_is_found_although_earlier_documents_hold_all_its_parts(spark):
 
 def test_most_shortest_passages_with_one_changed_word_are_found(spark):
     rows = [(n, f"{prose(1000 + n, 40)} {prose(n, 50)} {prose(2000 + n, 40)}") for n in range(100)]
-    rows += [(100 + n, " ".join([*words(n, 24), "changed", *words(n, 50)[25:]])) for n in range(100)]
+    rows += [(100 + n, prose(n, 50).replace(words(n, 25)[-1], "changed")) for n in range(100)]
     assert repeated_passages(corpus(spark, rows)).count() >= 95
 
 
