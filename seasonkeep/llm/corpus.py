@@ -85,6 +85,7 @@ def with_results(
     """
     name = unused_name(docs)
     found = F.col(name)
-    packed = results.select(F.struct("*").alias(name))
+    # Results hold lists, so a small file is no bound for a broadcast. Hashing spares sorting texts.
+    packed = results.select(F.struct("*").alias(name)).hint("shuffle_hash")
     matches = [doc_key()[part] == found["doc"][part] for part in ("id", "text_hash")]
     return docs.join(packed, matches, "left").withColumns(dict(columns(found))).drop(name)
