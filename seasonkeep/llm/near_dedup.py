@@ -2,7 +2,7 @@
 
 Documents with the same set are collapsed first. A bucket's pairs are never listed. Instead:
 
-1. Each member of a bucket is compared with the bucket's first member. That is linear, and it
+1. Each member of a bucket is compared with its most central member. That is linear, and it
    joins up even a huge family of near copies.
 2. Where a bucket's other members still lie in several components, those outside the largest one
    are compared with all the rest. So no link between members of a bucket is lost.
@@ -15,7 +15,7 @@ from functools import cache, partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from seasonkeep.llm.arrays import distinct, lists_by_row
@@ -83,14 +83,7 @@ def _components(docs: DataFrame, minhash: MinHash) -> DataFrame:
 
 def _link_sets(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """The connected components of the distinct sets."""
-    members = sets.select(F.explode("buckets").alias("bucket"), "doc", "n_shingles")
-    pivots = (
-        members.groupBy("bucket")
-        .agg(F.min("doc").alias("pivot"), F.count("*").alias("size"))
-        .where("size > 1")
-        .drop("size")
-    )
-    followers = stored(salted_join(members, pivots, "bucket").where("doc != pivot"), "followers")
+    followers = _followers(sets)
     texts = texts_of(docs, followers.select(F.explode(F.array("doc", "pivot")).alias("doc")))
 
     components = connected_components(_links(_stars(followers), sets, texts, minhash))
@@ -100,6 +93,21 @@ def _link_sets(docs: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     return connected_components(components.union(_links(unsettled, sets, texts, minhash)))
 
 
+def _followers(sets: DataFrame) -> DataFrame:
+    """The other members of each shared bucket, with its ``pivot``.
+
+    The pivot is the member that has the most company over all its buckets. In a family of edited
+    copies that is the text nearest to the original, which the others resemble more than each other.
+    """
+    members = sets.select(F.explode("buckets").alias("bucket"), "doc", "n_shingles")
+    sizes = members.groupBy("bucket").count().where("count > 1")
+    company = F.sum("count").over(Window.partitionBy("doc"))
+    shared = stored(salted_join(members, sizes, "bucket").withColumn("company", company), "buckets")
+    pivots = shared.groupBy("bucket").agg(F.max(F.struct("company", "doc"))["doc"].alias("pivot"))
+    followers = salted_join(shared.select(*members.columns), pivots, "bucket").where("doc != pivot")
+    return stored(followers, "followers")
+
+
 def _with_roots(rows: DataFrame, components: DataFrame) -> DataFrame:
     found = rows.join(components.withColumnRenamed("node", "doc"), "doc", "left")
     return found.withColumn("root", F.coalesce("root", "doc"))
@@ -162,7 +170,7 @@ def _tiles(groups: DataFrame, signatures: DataFrame) -> DataFrame:
         .selectExpr("*", f"{block} AS block", f"{opposite} AS opposite")
         .where("block != opposite OR probers > 1")
         .selectExpr(
-            "struct(group, least(block, opposite) AS low, greatest(block, opposite) AS high) AS tile",
+            "struct(group, least(block, opposite) low, greatest(block, opposite) high) AS tile",
             "block <= opposite AS on_left",
             "block >= opposite AS on_right",
             "xxhash64(root) AS component",
