@@ -6,6 +6,7 @@
 3. Per document, the intervals of the linked windows are joined across hash functions. Where enough
    of them overlap, those that name the same source are merged into a candidate.
 4. The two excerpts of each candidate are cut from the texts and compared shingle by shingle.
+   A candidate within a longer one waits, and is skipped if it lies within a confirmed passage.
 """
 
 from functools import partial
@@ -27,13 +28,13 @@ from seasonkeep.llm.corpus import (
     uniform_draw,
     with_results,
 )
-from seasonkeep.llm.tasks import Columns, map_blocks, map_groups
+from seasonkeep.llm.tasks import Columns, map_blocks, map_whole_groups
 from seasonkeep.llm.words import Words
 from seasonkeep.sources.scratch import stored
 
 _PAIR_SCHEMA = f"""doc {DOC_TYPE}, start int, stop int,
                    source {DOC_TYPE}, source_start int, source_stop int"""
-# Hot min-hashes are looked for in this share of the documents. It affects only the balance of tasks.
+# Hot min-hashes are looked for in this share of the documents. It only balances the tasks.
 _PROBED_SHARE = 0.02
 
 
@@ -94,14 +95,28 @@ def _rewritten(cuts: Column) -> dict[str, Column]:
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     # A document's links are bounded by its length.
-    candidates = map_groups(_links(docs, rule), "doc", partial(_join_intervals, rule), _PAIR_SCHEMA)
+    candidates = map_whole_groups(
+        _links(docs, rule),
+        ["id", "text_hash"],
+        partial(_join_intervals, rule),
+        f"{_PAIR_SCHEMA}, waits boolean",
+    )
     candidates = stored(candidates, "candidates")
+    texts = texts_of(docs, candidates.select(F.explode(F.array("doc", "source")).alias("doc")))
+    confirmed = stored(_confirm(candidates.where("NOT waits"), texts, rule), "passages")
+    spans = confirmed.select("doc", "start", "stop").toDF("holder", "low", "high")
+    is_within = F.expr("doc = holder AND low <= start AND stop <= high")
+    open_ones = stored(candidates.where("waits").join(spans, is_within, "left_anti"), "candidates")
+    return confirmed.union(_confirm(open_ones, texts, rule))
+
+
+def _confirm(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
     sides = candidates.selectExpr(
         "struct(*) AS pair",
         """stack(2, true, doc, start, stop, false, source, source_start, source_stop)
            AS (is_own, doc, start, stop)""",
     )
-    excerpts = salted_join(sides, texts_of(docs, sides), "doc").select(
+    excerpts = salted_join(sides, texts, "doc").select(
         "pair", "is_own", _excerpt(F.col("start"), F.col("stop")).alias("excerpt")
     )
     pairs = excerpts.groupBy("pair").agg(
@@ -164,11 +179,7 @@ def _links(docs: DataFrame, rule: PassageRule) -> DataFrame:
         linked = linked.withColumn("first", F.coalesce("very_first", "first"))
     previous = F.when(~_in_own_document("previous"), F.col("previous")).otherwise(F.col("first"))
     return linked.where(has_source).select(
-        F.struct("own.id", "own.text_hash").alias("doc"),
-        "own.start",
-        "own.size",
-        "slack",
-        F.array_distinct(F.array("first", previous)).alias("sources"),
+        "own.*", "slack", F.array_distinct(F.array("first", previous)).alias("sources")
     )
 
 
@@ -177,33 +188,47 @@ def _in_own_document(place: str) -> Column:
 
 
 def _join_intervals(rule: PassageRule, links: pa.RecordBatch) -> Columns:
-    """The candidates of one document."""
+    """The candidates of some documents, and whether each ``waits`` inside a longer one."""
     starts, sizes, slacks = (links[name].to_numpy() for name in ("start", "size", "slack"))
-    opening, closing = np.sort(starts), np.sort(starts + slacks)
+    docs = _far_apart(links["id"].to_numpy(), links["text_hash"].to_numpy())
+    firsts, lasts = docs + starts, docs + starts + slacks
+    opening, closing = np.sort(firsts), np.sort(lasts)
     depth = np.searchsorted(opening, opening, "right") - np.searchsorted(closing, opening)
     agreed = opening[depth >= rule.min_agreeing]
-    is_agreed = np.searchsorted(agreed, starts + slacks, "right") > np.searchsorted(agreed, starts)
+    is_agreed = np.searchsorted(agreed, lasts, "right") > np.searchsorted(agreed, firsts)
 
     link = links["sources"].value_parent_indices().to_numpy()
     ids, hashes, theirs, their_sizes = map(np.asarray, links["sources"].flatten().flatten())
-    table = np.stack([starts[link], (starts + sizes)[link], theirs, theirs + their_sizes, hashes, ids])
-    table = table[:, is_agreed[link]]
-    starts, stops, theirs, their_stops, hashes, ids = table[:, np.lexsort(table[[0, 4, 5]])]
-
-    # Moving each source's intervals far apart lets one sweep merge the overlaps of all sources.
-    apart = np.searchsorted(run_starts(ids, hashes), np.arange(len(ids)), "right") << 32
-    reach = np.maximum.accumulate(np.append(0, stops + apart))
-    heads = np.flatnonzero(starts + apart > reach[:-1])
+    order = np.lexsort([starts[link], hashes, ids, docs[link]])
+    order = order[is_agreed[link[order]]]
+    link, ids, hashes = link[order], ids[order], hashes[order]
+    starts, stops = starts[link], (starts + sizes)[link]
+    pairs = _far_apart(docs[link], ids, hashes)
+    heads = np.flatnonzero(pairs + starts > _reach_before(pairs + stops))
+
+    link, starts, stops = link[heads], starts[heads], np.maximum.reduceat(stops, heads)
+    outer_first = np.lexsort([-stops, starts, docs[link]])
+    ends = (docs[link] + stops)[outer_first]
     return (
-        links["doc"].take(np.zeros_like(heads)),
-        starts[heads],
-        np.maximum.reduceat(stops, heads),
+        links.select(["id", "text_hash"]).take(link).to_struct_array(),
+        starts,
+        stops,
         pa.StructArray.from_arrays([ids[heads], hashes[heads]], ["id", "text_hash"]),
-        np.minimum.reduceat(theirs, heads),
-        np.maximum.reduceat(their_stops, heads),
+        np.minimum.reduceat(theirs[order], heads),
+        np.maximum.reduceat((theirs + their_sizes)[order], heads),
+        (ends <= _reach_before(ends))[np.argsort(outer_first)],
     )
 
 
+def _far_apart(*keys: np.ndarray) -> np.ndarray:
+    """An offset per run of equal keys, beyond any place in a text, so one sweep serves all runs."""
+    return np.searchsorted(run_starts(*keys), np.arange(len(keys[0])), "right") << 32
+
+
+def _reach_before(ends: np.ndarray) -> np.ndarray:
+    return np.maximum.accumulate(np.append(0, ends))[:-1]
+
+
 class _Excerpts:
     """One side of a block of candidates: its shingles, and where they lie in the whole texts."""
 

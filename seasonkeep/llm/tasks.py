@@ -58,6 +58,24 @@ def map_groups(
     return df.groupBy(key).applyInArrow(apply, schema)
 
 
+def map_whole_groups(
+    df: DataFrame, keys: Sequence[str], work: Callable[[pa.RecordBatch], Columns], schema: str
+) -> DataFrame:
+    """Like ``map_groups``, for many small groups: ``work`` gets several, sorted by numeric keys."""
+
+    def regrouped(batches: Batches) -> Iterator[Columns]:
+        waiting = []
+        for batch in batches:
+            if last_group := run_starts(*(batch[key].to_numpy() for key in keys))[-1]:
+                yield work(pa.concat_batches([*waiting, batch.slice(0, last_group)]))
+                waiting = []
+            waiting.append(batch.slice(last_group))
+        if waiting:
+            yield work(pa.concat_batches(waiting))
+
+    return map_partitions(df.repartition(*keys).sortWithinPartitions(*keys), regrouped, schema)
+
+
 def with_text_columns(
     docs: DataFrame, work: Callable[[pa.Array], Columns], schema: str
 ) -> DataFrame:
