@@ -7,6 +7,8 @@
    of them overlap, those that name the same source are merged into a candidate.
 4. The two excerpts of each candidate are cut from the texts and compared shingle by shingle.
    A candidate within a longer one waits, and is skipped if it lies within a confirmed passage.
+5. Where all min-hashes are known and yet nothing was confirmed, other holders may have hidden the
+   source. There every shortest passage is hashed whole and matched exactly against all such others.
 """
 
 from functools import partial
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonkeep.llm.arrays import run_starts
+from seasonkeep.llm.arrays import ranges, run_starts
 from seasonkeep.llm.compact_windows import PassageRule
 from seasonkeep.llm.corpus import (
     DOC_TYPE,
@@ -104,10 +106,40 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     candidates = stored(candidates, "candidates")
     texts = texts_of(docs, candidates.select(F.explode(F.array("doc", "source")).alias("doc")))
     confirmed = stored(_confirm(candidates.where("NOT waits"), texts, rule), "passages")
-    spans = confirmed.select("doc", "start", "stop").toDF("holder", "low", "high")
-    is_within = F.expr("doc = holder AND low <= start AND stop <= high")
-    open_ones = stored(candidates.where("waits").join(spans, is_within, "left_anti"), "candidates")
-    return confirmed.union(_confirm(open_ones, texts, rule))
+    waiting = stored(_outside(candidates.where("waits"), confirmed), "candidates")
+    confirmed = confirmed.union(_confirm(waiting.where("doc != source"), texts, rule))
+    confirmed = stored(confirmed, "passages")
+    return confirmed.union(_hidden_repeats(waiting.where("doc = source"), confirmed, texts, rule))
+
+
+def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
+    """The spans that lie within none of their document's passages."""
+    bounds = passages.select("doc", "start", "stop").toDF("holder", "low", "high")
+    return spans.join(bounds, F.expr("doc = holder AND low <= start AND stop <= high"), "left_anti")
+
+
+def _hidden_repeats(
+    stretches: DataFrame, confirmed: DataFrame, texts: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The unconfirmed shortest passages of the stretches that an earlier document's also have."""
+
+    def hash_passages(block: pa.RecordBatch) -> Columns:
+        excerpts = _Excerpts(block["text"], block["start"], rule.min_words)
+        counts = np.array([len(hashes) for hashes in excerpts.shingles])
+        rows, firsts = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
+        hashes = np.concatenate(excerpts.shingles).view(np.int64)
+        return block["doc"].take(rows), *excerpts.places(rows, firsts, firsts + 1), hashes
+
+    excerpt = _excerpt(F.col("start"), F.col("stop")).alias("text")
+    hashed = map_blocks(
+        stretches.join(texts, "doc").select("doc", "start", excerpt),
+        hash_passages,
+        f"doc {DOC_TYPE}, start int, stop int, passage long",
+    )
+    hashed = stored(_outside(hashed, confirmed), "unexplained")
+    firsts = hashed.groupBy("passage").agg(F.min(F.struct("doc", "start", "stop")).alias("first"))
+    repeats = salted_join(hashed, firsts, "passage").where("doc != first.doc")
+    return repeats.select("doc", "start", "stop", "first.*", F.lit(1.0))
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -194,13 +226,20 @@ def _join_intervals(rule: PassageRule, links: pa.RecordBatch) -> Columns:
     firsts, lasts = docs + starts, docs + starts + slacks
     opening, closing = np.sort(firsts), np.sort(lasts)
     depth = np.searchsorted(opening, opening, "right") - np.searchsorted(closing, opening)
-    agreed = opening[depth >= rule.min_agreeing]
-    is_agreed = np.searchsorted(agreed, lasts, "right") > np.searchsorted(agreed, firsts)
 
+    def reaches(votes: int) -> np.ndarray:
+        places = opening[depth >= votes]
+        return np.searchsorted(places, lasts, "right") > np.searchsorted(places, firsts)
+
+    # Where every hash is known, a document also names itself, which marks the stretch for step 5.
     link = links["sources"].value_parent_indices().to_numpy()
-    ids, hashes, theirs, their_sizes = map(np.asarray, links["sources"].flatten().flatten())
+    is_agreed, full = reaches(rule.min_agreeing)[link], np.flatnonzero(reaches(rule.hash_functions))
+    sources = pa.RecordBatch.from_struct_array(links["sources"].flatten()).filter(is_agreed)
+    link = np.concatenate([link[is_agreed], full])
+    ids, hashes, theirs, their_sizes = (
+        np.concatenate([sources[name], links[name].take(full)]) for name in sources.schema.names
+    )
     order = np.lexsort([starts[link], hashes, ids, docs[link]])
-    order = order[is_agreed[link[order]]]
     link, ids, hashes = link[order], ids[order], hashes[order]
     starts, stops = starts[link], (starts + sizes)[link]
     pairs = _far_apart(docs[link], ids, hashes)
@@ -208,7 +247,7 @@ def _join_intervals(rule: PassageRule, links: pa.RecordBatch) -> Columns:
 
     link, starts, stops = link[heads], starts[heads], np.maximum.reduceat(stops, heads)
     outer_first = np.lexsort([-stops, starts, docs[link]])
-    ends = (docs[link] + stops)[outer_first]
+    ends = np.where(order[heads] < sources.num_rows, docs[link] + stops, 0)[outer_first]
     return (
         links.select(["id", "text_hash"]).take(link).to_struct_array(),
         starts,

@@ -93,6 +93,16 @@ def test_a_repeat_is_found_although_earlier_documents_hold_all_its_parts(spark):
     assert cleaned_texts(spark, rows) == dict(rows) | {3: ""}
 
 
+def test_a_repeat_is_found_although_its_parts_also_stand_between_its_holders(spark):
+    passage = words(0, 60)
+    # The filler is one word over and over, so that it seldom holds a min-hash.
+    parts = [[str(n)] * 46 + passage[n % 2 * 20 :][:40] + [str(n)] * 46 for n in range(8)]
+    texts = [*parts[:4], passage, *parts[4:], ["é", *passage]]
+    rows = list(enumerate(map(" ".join, texts)))
+    found = repeated_passages(corpus(spark, rows)).collect()
+    assert [(x.doc_id, x.source_id, x.start - x.source_start) for x in found] == [(9, 4, 3)] * 11
+
+
 def test_most_shortest_passages_with_one_changed_word_are_found(spark):
     rows = [(n, f"{prose(1000 + n, 40)} {prose(n, 50)} {prose(2000 + n, 40)}") for n in range(100)]
     rows += [(100 + n, prose(n, 50).replace(words(n, 25)[-1], "changed")) for n in range(100)]
