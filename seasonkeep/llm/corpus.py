@@ -5,7 +5,7 @@ All operators follow the same rules:
 - A null text is an empty text. Texts are always read whole.
 - A *document* is an id together with a text. Repeated rows are one document, and each gets its
   result. Rows that share an id but not a text are separate documents, ordered by the text's hash.
-- A null id sorts after all others; it stands for the largest 64-bit integer.
+- Ids are integers. A null id sorts after all others; it stands for the largest 64-bit integer.
 - Other columns are never read. An operator that returns its input's columns replaces those that
   have the name of a result, and leaves the rest alone whatever their names.
 - An empty table gives an empty result with the usual columns.

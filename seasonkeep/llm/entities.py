@@ -49,7 +49,8 @@ FORMATS = {
         suffix=r"\.\p{L}+",
     ),
     "secret": Format(
-        rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,}}|{_SECRET_LABEL}(?=[A-Za-z/+_-]*\d)[\w/+-]{{8,}}",
+        rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,4096}}"
+        rf"|{_SECRET_LABEL}(?=[A-Za-z/+_-]{{0,4095}}\d)[\w/+-]{{8,4096}}",
         prefix=f"(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX})?",
     ),
     "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
