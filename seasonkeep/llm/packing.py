@@ -11,7 +11,7 @@ import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
+from itertools import chain, groupby, islice, starmap
 
 import numpy as np
 import pyarrow as pa
@@ -41,6 +41,7 @@ _COUNT_PARTS, _COUNT_CELLS = [2, 2 + _TOPICS], 2 + _TOPICS + 2**TERM_BITS
 # Each document is charged this much extra, which bounds the number of documents in a shard.
 _BYTES_PER_DOC = 256
 _SHARDS_PER_TASK = 16
+_PIECES_PER_BATCH = 512
 
 
 @dataclass(frozen=True)
@@ -186,23 +187,29 @@ def _pack(
     tokenizer = WordwiseTokenizer(vocabulary)
     end = packing.end_id.to_bytes(4, "little")
     next_sequence = 0
-    for shard, blocks in _shards(batches, 2 * packing.shard_bytes):
+
+    def pieces_of(shard: int, blocks: list[pa.RecordBatch]) -> Iterator[Columns]:
+        nonlocal next_sequence
         texts = [text for block in blocks for text in text_bytes(block["text"])]
         ids = [encoded.tobytes() + end for encoded in tokenizer.encode(texts)]
         sizes = [len(encoded) // 4 for encoded in ids]
         terms = map(np.concatenate, zip(*(hashed_terms(block["text"]) for block in blocks)))
         index = ShardIndex(*terms, corpus, packing.bm25)
 
-        pieces = list(fill_windows(sizes, index.scores, packing.window))
-        docs, starts, lengths, windows, offsets = np.array(pieces).T
-        sequences = max(next_sequence, shard << 32) + windows
-        next_sequence = sequences[-1] + 1
-        yield (
-            pa.concat_arrays([block["doc_id"] for block in blocks]).take(docs),
-            starts,
-            lengths,
-            np.take(sizes, docs),
-            sequences,
-            offsets,
-            [ids[doc][4 * start : 4 * (start + length)] for doc, start, length, *_ in pieces],
-        )
+        doc_ids = pa.concat_arrays([block["doc_id"] for block in blocks])
+        first_sequence = max(next_sequence, shard << 32)
+        filling = fill_windows(sizes, index.scores, packing.window)
+        while pieces := list(islice(filling, _PIECES_PER_BATCH)):
+            docs, starts, lengths, windows, offsets = np.array(pieces).T
+            next_sequence = first_sequence + windows[-1] + 1
+            yield (
+                doc_ids.take(docs),
+                starts,
+                lengths,
+                np.take(sizes, docs),
+                first_sequence + windows,
+                offsets,
+                [ids[doc][4 * start : 4 * (start + length)] for doc, start, length, *_ in pieces],
+            )
+
+    return chain.from_iterable(starmap(pieces_of, _shards(batches, 2 * packing.shard_bytes)))

@@ -58,6 +58,7 @@ class WordwiseTokenizer:
         """The ids of each UTF-8 text, as little-endian unsigned 32-bit integers."""
         words, text_bounds = _cut_into_words(texts)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
+        pa.default_memory_pool().release_unused()  # Or Arrow holds on to its hash table's memory.
         numbers = numbered.indices.to_numpy()[len(self._words) :]
         self._learn(numbered.dictionary[len(self._words) :])
         sizes = np.diff(self._bounds)
