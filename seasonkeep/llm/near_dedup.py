@@ -5,7 +5,7 @@ Documents with the same set are collapsed first. A bucket's pairs are never list
 1. Each member of a bucket is compared with its most central member. That is linear, and it
    joins up even a huge family of near copies.
 2. Where a bucket's other members still lie in several components, those outside the largest one
-   are compared with all the rest. So no link between members of a bucket is lost.
+   are compared with all the rest, unless an earlier bucket holds both. So no link is lost.
 
 Either way the work is cut into tiles of two bounded blocks of documents. A tile is screened on
 signatures alone; only survivors fetch their texts, and only links that join two components leave.
@@ -140,7 +140,7 @@ def _unsettled_buckets(followers: DataFrame, components: DataFrame) -> DataFrame
 def _links(groups: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHash) -> DataFrame:
     """Verified links that connect all that each probing member is linked with in its group."""
     hopeful = map_groups(
-        _tiles(groups, sets.select("doc", "signature")),
+        _tiles(groups, sets.select("doc", "signature", "buckets")),
         "tile",
         partial(_screen_tile, minhash),
         f"tile {_TILE_TYPE}, doc {DOC_TYPE}, component long, seat int, partners array<int>",
@@ -153,7 +153,7 @@ def _links(groups: DataFrame, sets: DataFrame, texts: DataFrame, minhash: MinHas
     )
 
 
-def _tiles(groups: DataFrame, signatures: DataFrame) -> DataFrame:
+def _tiles(groups: DataFrame, sketches: DataFrame) -> DataFrame:
     """Deal each group into blocks, and pair every block of probing members with every block."""
     share = f"(n_shingles + {_SHINGLES_PER_DOC}) / {BLOCK_SHINGLES}"
     sizes = groups.groupBy("group").agg(
@@ -166,7 +166,7 @@ def _tiles(groups: DataFrame, signatures: DataFrame) -> DataFrame:
     opposite = "explode(sequence(0L, probe_blocks + if(probes, other_blocks, 0) - 1))"
     return (
         salted_join(groups, sizes, "group")
-        .join(signatures, "doc")
+        .join(sketches, "doc")
         .selectExpr("*", f"{block} AS block", f"{opposite} AS opposite")
         .where("block != opposite OR probers > 1")
         .selectExpr(
@@ -176,6 +176,7 @@ def _tiles(groups: DataFrame, signatures: DataFrame) -> DataFrame:
             "xxhash64(root) AS component",
             "doc",
             "signature",
+            "slice(buckets, 1, greatest(array_position(buckets, group) - 1, 0)) AS earlier_buckets",
         )
     )
 
@@ -188,6 +189,9 @@ def _screen_tile(minhash: MinHash, tile: pa.RecordBatch) -> Columns:
     left, right = np.nonzero(differ.outer(component, component) & np.outer(on_left, on_right))
     signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), dtype=np.uint8)
     left, right = minhash.plausible_pairs(signatures.reshape(tile.num_rows, -1), left, right)
+    earlier = tile["earlier_buckets"].flatten().to_numpy().reshape(tile.num_rows, -1)
+    is_first_meeting = (earlier[left] != earlier[right]).all(axis=1)
+    left, right = left[is_first_meeting], right[is_first_meeting]
     seats = distinct(np.concatenate([left, right]))
     partners = lists_by_row(left, right, tile.num_rows).take(seats)
     return [*tile.select(["tile", "doc", "component"]).take(seats).columns, seats, partners]
