@@ -44,8 +44,8 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     """One row per passage and earlier document in which it was confirmed.
 
     The columns are ``doc_id``, ``start``, ``stop``, ``source_id``, ``source_start``,
-    ``source_stop`` and ``similarity``; places are offsets into the UTF-8 bytes. The rules are those
-    of ``drop_repeated_passages``.
+    ``source_stop`` and ``similarity``; places are offsets into the UTF-8 bytes, and a document's
+    passages may overlap. The rules are those of ``drop_repeated_passages``.
     """
     return _passages(docs, rule).select(
         id_of(F.col("doc")).alias("doc_id"),
