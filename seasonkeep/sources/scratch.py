@@ -49,7 +49,8 @@ def materialize(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Like ``materialize``, but as Parquet: compact, quick to count, and read column by column.
 
-    Spark frees the shuffle files of the write at once, since nothing can need them again.
+    Spark frees the shuffle files of the write at once, since nothing can need them again. That
+    takes a session setting, so use ``materialize`` in steps that run side by side.
     """
     spark = df.sparkSession
     folder = scratch_folder(spark, purpose)
