@@ -1,7 +1,6 @@
 import random
 from collections import defaultdict
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
