@@ -23,14 +23,28 @@ GIVEN_NAMES = {
     ("Greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος Παναγιώτης".split(),
 }
 # Forms of address, which announce a name and are not replaced.
-TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra".split()
+FEMALE_TITLES = "Mrs Ms Miss Frau Madame Mme Señora Sra Signora Госпожа".split()
+MALE_TITLES = "Mr Herr Monsieur Señor Sr Signor Господин".split()
+TITLES = [*FEMALE_TITLES, *MALE_TITLES, "Dr", "Prof"]
 
 _KNOWN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
-_WORD_START, _WORD_END = r"(?<![\p{L}\p{N}])", r"(?![\p{L}\p{N}])"
+# Thai, Lao, kana, Han and Hangul, whose words touch a number or an address without a space.
+_UNSPACED = r"\x{0E00}-\x{0EFF}\x{3040}-\x{9FFF}\x{AC00}-\x{D7A3}"
+_WORD_CHAR = rf"[\p{{L}}\p{{N}}&&[^{_UNSPACED}]]"
+_WORD_START, _WORD_END = f"(?<!{_WORD_CHAR})", f"(?!{_WORD_CHAR})"
+# No mention begins with a lower-case word that another follows, so there no format is tried.
+_PLAIN_PROSE = r"\p{Ll}++ \p{L}"
+_TITLE = rf"(?:(?:{'|'.join(TITLES)})\.? )"
 _NAME = r"\p{Lu}['’]?\p{L}{0,30}\p{Ll}(?:-\p{Lu}\p{Ll}{1,30})?"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
-_SECRET_LABEL = r"""(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?"""
-_KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-"
+_HEX_PAIR, _HEX_GROUP = r"\p{XDigit}{2}", r"(?::\p{XDigit}{1,4})"
+_SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["']?|Bearer )"""
+# How the keys of widely used services begin. Those of the second list may contain dashes.
+_KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-|[rs]k_live_"
+_TOKEN_PREFIX = r"AIza|github_pat_|glpat-|sk-proj-|xox[abprs]-"
+# Words for a street that stand before its name, and those that stand after it.
+_STREET_BEFORE = "(?:Avenida|Calle|Piazza|Plaza|Rua) "
+_STREET_AFTER = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
 
 
 @dataclass(frozen=True)
@@ -45,22 +59,38 @@ class Format:
 # Where two formats fit the same place, the earlier one wins.
 FORMATS = {
     "email": Format(
-        r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}\.){1,8}\p{L}{2,24}",
+        rf"(?:{_WORD_CHAR}[{_WORD_CHAR}._%+-]{{0,63}}+|\p{{Lo}}{{1,8}}+)@"
+        rf"(?:[\p{{L}}\p{{N}}-]{{1,63}}\.){{1,8}}"
+        rf"(?:[\p{{L}}&&[^{_UNSPACED}]]{{2,24}}|\p{{Lo}}{{2,3}})",
         suffix=r"\.\p{L}+",
     ),
     "secret": Format(
         rf"(?:{_KEY_PREFIX})[A-Za-z0-9]{{16,4096}}"
-        rf"|{_SECRET_LABEL}(?=[A-Za-z/+_-]{{0,4095}}\d)[\w/+-]{{8,4096}}",
-        prefix=f"(?:{_SECRET_LABEL})?(?:{_KEY_PREFIX})?",
+        rf"|{_SECRET_LABEL}?eyJ[\w-]{{8,4096}}(?:\.[\w-]{{8,4096}}){{2}}"
+        rf"|(?:{_SECRET_LABEL}|{_TOKEN_PREFIX})(?=[A-Za-z/+_-]{{0,4095}}\d)[\w/+-]{{8,4096}}",
+        prefix=f"{_SECRET_LABEL}?(?:{_TOKEN_PREFIX}|{_KEY_PREFIX}|eyJ)?",
     ),
     "iban": Format(r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?\d{1,3})?"),
     "card": Format(r"(?<!\d\.)\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "ssn": Format(r"\d{3}-\d\d-\d{4}"),
     "ipv4": Format(rf"(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)"),
+    "ipv6": Format(
+        rf"(?i:[23]\p{{XDigit}}{{3}}(?!::)|fd{_HEX_PAIR}|fe80)"
+        rf"(?:{_HEX_GROUP}{{7}}|{_HEX_GROUP}{{0,5}}:{_HEX_GROUP}{{1,6}})(?!\.\d)",
+        prefix=r"\p{XDigit}{4}",
+    ),
+    "mac": Format(rf"{_HEX_PAIR}(?:(?::{_HEX_PAIR}){{5}}|(?:-{_HEX_PAIR}){{5}})"),
     "phone": Format(
         r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}"
-        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}",
-        prefix=r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)",
+        r"|\+\d{1,3}(?:[ .-]?\(\d{1,4}\))?(?:[ .-]?\d){7,12}"
+        r"|(?<!\d[.,:/-])0[1-9](?:\d{0,3}[ /-]\d{3,4} ?\d{3,4}|(?:[ .]\d\d){4})",
+        prefix=r"\+(?:[17]|\d{2,3}(?=\D)|\d\d)|0",
+    ),
+    "street": Format(
+        rf"\d{{1,5}}[A-Za-z]?(?: {_NAME}){{1,3}}{_STREET_AFTER}"
+        rf"|{_STREET_BEFORE}{_NAME}(?: {_NAME}){{0,2}},? \d{{1,4}}(?![ .-]\d)",
+        prefix=_STREET_BEFORE,
+        suffix=f"(?:{_STREET_AFTER})?",
     ),
 }
 
@@ -69,19 +99,21 @@ def mention_pattern(text: Column) -> Column:
     """The regular expression that matches every mention in one text.
 
     A name is recognised after a title or as a known given name with a surname. Its parts are then
-    matched wherever they stand in that text, so that a later "Maria" or "Lopez" is found too.
+    matched wherever they stand in that text, so that a later "Maria" or "LOPEZ" is found too. The
+    titles before a full name are the prefix of its first part, whose gender they may show.
     """
-    title = rf"(?:(?:{'|'.join(TITLES)})\.? )"
     given = rf"(?:{'|'.join(_KNOWN_NAMES)}) "
-    introduced = rf"(?=\p{{Lu}}){_WORD_START}(?:{title}{{1,3}}|(?={given}{_NAME}))"
-    full_name = rf"{introduced}({_NAME}(?: (?!{title}){_NAME}){{0,2}}){_WORD_END}"
+    introduced = rf"(?=\p{{Lu}}){_WORD_START}(?:{_TITLE}{{1,3}}|(?={given}{_NAME}))"
+    next_part = f" (?!{_TITLE}){_NAME}"
+    full_name = rf"{introduced}({_NAME}(?:{next_part}){{0,2}}){_WORD_END}"
     names = F.array_join(F.regexp_extract_all(text, F.lit(full_name), 1), " ")
     parts = F.array_remove(F.array_distinct(F.split(names, " ")), "")
     # In descending order, a double name is tried before its first half.
     any_part = F.nullif(F.array_join(F.sort_array(parts, asc=False), "|"), F.lit(""))
     formats = F.lit("|".join(entity.pattern for entity in FORMATS.values()))
-    choices = F.concat_ws("|", formats, F.concat(F.lit(r"(?=\p{Lu})(?:"), any_part, F.lit(")")))
-    return F.concat(F.lit(f"{_WORD_START}(?:"), choices, F.lit(f"){_WORD_END}"))
+    titled = rf"(?=\p{{Lu}})(?:{_TITLE}{{1,3}}(?={_NAME}{next_part}))?"
+    choices = F.concat_ws("|", formats, F.concat(F.lit(f"{titled}(?iu:"), any_part, F.lit(")")))
+    return F.concat(F.lit(f"{_WORD_START}(?!{_PLAIN_PROSE})(?:"), choices, F.lit(f"){_WORD_END}"))
 
 
 def kind_of(mention: Column) -> Column:
@@ -89,7 +121,8 @@ def kind_of(mention: Column) -> Column:
     formatted = [
         F.when(mention.rlike(f"^(?:{entity.pattern})$"), kind) for kind, entity in FORMATS.items()
     ]
-    return F.coalesce(*formatted, F.when(mention.isin(_KNOWN_NAMES), GIVEN_NAME), F.lit(OTHER_NAME))
+    is_known = F.lower(F.substring_index(mention, " ", -1)).isin([*map(str.lower, _KNOWN_NAMES)])
+    return F.coalesce(*formatted, F.when(is_known, GIVEN_NAME), F.lit(OTHER_NAME))
 
 
 def parts_of(mention: Column, kind: Column) -> Column:
@@ -101,13 +134,20 @@ def parts_of(mention: Column, kind: Column) -> Column:
         return F.struct(*(F.regexp_extract(mention, layout, n).alias(name) for n, name in names))
 
     formatted = {name: split(entity) for name, entity in FORMATS.items()}
-    return by_kind(kind, formatted, split(Format(_NAME)))
+    return by_kind(kind, formatted, split(Format(_NAME, prefix=f"{_TITLE}+")))
+
+
+def gender_vote(prefix: Column) -> Column:
+    """1 for a mention whose prefix has a female title, -1 for a male one, and otherwise 0."""
+    words = F.split(prefix, r"\.? ")
+    is_female, is_male = (F.arrays_overlap(words, F.lit(of)) for of in (FEMALE_TITLES, MALE_TITLES))
+    return is_female.cast("int") - is_male.cast("int")
 
 
 def value_of(body: Column, kind: Column) -> Column:
     """What makes two mentions the same entity: letters and digits, whatever the case and layout."""
     plain = F.regexp_replace(F.lower(body), r"[^\p{L}\p{N}]", "")
-    return by_kind(kind, {"ipv4": body, GIVEN_NAME: body}, plain)
+    return by_kind(kind, {"ipv4": body}, plain)
 
 
 def by_kind(kind: Column, special: dict[str, Column], otherwise: Column) -> Column:

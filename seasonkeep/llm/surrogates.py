@@ -22,6 +22,7 @@ from seasonkeep.llm.entities import (
     GIVEN_NAMES,
     OTHER_NAME,
     by_kind,
+    gender_vote,
     kind_of,
     mention_pattern,
     parts_of,
@@ -74,7 +75,8 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     the smallest keeps it. Other columns pass through, and an empty table gives no rows.
     """
     mentions = stored(find_mentions(docs), "mentions")
-    surrogates = assign_surrogates(mentions.select("kind", "value").distinct(), key)
+    gender = F.sum(gender_vote(F.col("parts.prefix"))).alias("gender")
+    surrogates = assign_surrogates(mentions.groupBy("kind", "value").agg(gender), key)
     replacement = F.struct("number", _in_layout_of_mention().alias("text"))
     replaced = salted_join(mentions, surrogates, "kind", "value").select(
         "doc", "kind", replacement.alias("replacement")
@@ -104,11 +106,12 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
     """``kind``, ``value`` and ``surrogate`` for distinct entities, and for all known given names.
 
     Given names are too few to avoid the real ones. They are permuted within script and gender.
+    An entity's ``gender`` is positive if most of its titles are female, and negative if male.
     """
     spark = entities.sparkSession
     given = from_rows(spark, _permuted_names(key), "kind string, value string, surrogate string")
     pending = stored(entities.where(F.col("kind") != GIVEN_NAME), "entities")
-    taken = pending.union(given.select(F.lit(OTHER_NAME), F.lower("value")))
+    taken = pending.select("kind", "value").union(given.select(F.lit(OTHER_NAME), "value"))
     taken, settled = taken.toDF("kind", "surrogate"), [given]
     for attempt in range(_MAX_ATTEMPTS):
         if pending.isEmpty():
@@ -135,7 +138,7 @@ def _permuted_names(key: str) -> list[tuple[str, str, str]]:
     rows = []
     for names in GIVEN_NAMES.values():
         ring = sorted(names, key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
-        rows += [(GIVEN_NAME, *pair) for pair in zip(ring, [*ring[1:], ring[0]])]
+        rows += [(GIVEN_NAME, *pair) for pair in zip(map(str.lower, ring), [*ring[1:], ring[0]])]
     return rows
 
 
@@ -144,17 +147,19 @@ def _propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     kind, value, drawn = F.col("kind"), F.col("value"), F.col("drawn")
     growth = max(0, attempt - _STRICT_ATTEMPTS + 1)
     # A name is drawn from its stem, so that the male and female form of a surname stay related.
-    stem = by_kind(kind, {OTHER_NAME: F.regexp_replace(value, _GENDERED_ENDING, "")}, value)
+    name_stem, ending = _stem_and_ending(value, F.col("gender"))
+    stem = by_kind(kind, {OTHER_NAME: name_stem}, value)
     seeded = entities.withColumns(
         {
             "seed": keyed_digest(key, F.concat_ws(":", F.lit(attempt), kind, stem)),
             "model": F.concat(stem, F.right(F.repeat(stem, growth), F.lit(growth))),
-            "is_hex": (kind == "secret") & value.rlike("^[0-9a-f]+$"),
+            "is_hex": kind.isin("secret", "ipv6", "mac") & value.rlike("^[0-9a-f]+$"),
         }
     )
     redrawn = F.array_join(F.transform(_characters(F.col("model")), _similar_character), "")
     special = {
-        OTHER_NAME: F.concat(drawn, F.regexp_extract(value, _GENDERED_ENDING, 0)),
+        OTHER_NAME: F.concat(drawn, ending),
+        "street": F.regexp_replace(drawn, r"(?<!\d)0", "1"),
         "card": _card_number(value, drawn),
         "iban": _iban(value, drawn),
         "ipv4": _ipv4_address(value, any_width=growth > 0),
@@ -164,6 +169,17 @@ def _propose(entities: DataFrame, key: str, attempt: int) -> DataFrame:
     )
 
 
+def _stem_and_ending(name: Column, gender: Column) -> tuple[Column, Column]:
+    """A name keeps its ending. In Latin script, where endings often mislead, its titles prevail."""
+    is_titled = (gender != 0) & name.rlike(r"^\p{IsLatin}")
+    stem = F.when(is_titled, F.regexp_replace(name, "(?<=..)[aeiou]$", ""))
+    ending = F.when(is_titled, F.when(gender > 0, "a").otherwise("o"))
+    return (
+        stem.otherwise(F.regexp_replace(name, _GENDERED_ENDING, "")),
+        ending.otherwise(F.regexp_extract(name, _GENDERED_ENDING, 0)),
+    )
+
+
 def _characters(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit("."), 0)
 
@@ -239,7 +255,8 @@ def _in_layout_of_mention() -> Column:
         place,
         lambda done: F.concat(done["text"], F.substr(surrogate, done["used"] + 1)),
     )
-    body = by_kind(F.col("kind"), {"ipv4": surrogate, GIVEN_NAME: surrogate}, poured)
+    given = F.when(F.col("parts.body").rlike(r"\p{Ll}"), surrogate).otherwise(F.upper(surrogate))
+    body = by_kind(F.col("kind"), {"ipv4": surrogate, GIVEN_NAME: given}, poured)
     return F.concat("parts.prefix", body, "parts.suffix")
 
 
