@@ -64,14 +64,25 @@ def quantiles(
     """
     if not exact:
         return _sketched_quantiles(df, columns, wanted)
-    counts = (
-        stacked(with_blank_row(df), columns, ["is_row"])
-        .groupBy("feature", "value")
-        .agg(*named(rows="count(value)", nulls="count(is_row) - count(value)"))
-    )
-    totals = running_totals(counts, ["feature"], ["value"], ["rows"])
+    counts = value_counts(stacked(with_blank_row(df), columns, ["is_row"]))
+    return counted_quantiles(counts, wanted, null_rows="sum(all_rows - rows)")
+
+
+def value_counts(values: DataFrame, **further: str) -> DataFrame:
+    """Per ``feature`` and ``value`` of a stacked table with ``is_row``: how often it occurs.
+
+    ``all_rows`` includes nulls. ``rows`` does not, and comes with its running total and its total.
+    ``further`` names other SQL aggregates to add.
+    """
+    tallies = named(all_rows="count(is_row)", rows="count(value)", **further)
+    counts = values.groupBy("feature", "value").agg(*tallies)
+    return running_totals(counts, ["feature"], ["value"], ["rows"])
+
+
+def counted_quantiles(counts: DataFrame, wanted: Mapping[str, float], **further: str) -> DataFrame:
+    """Per ``feature`` of ``value_counts``, the ``further`` SQL aggregates and exact quantiles."""
     picks = {name: _interpolated(share) for name, share in wanted.items()}
-    return totals.groupBy("feature").agg(*named(null_rows="sum(nulls)", **picks))
+    return counts.groupBy("feature").agg(*named(**further, **picks))
 
 
 def _sketched_quantiles(

@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 from seasonkeep.functions.expressions import named, quoted
 from seasonkeep.functions.ratios import percent, ratio
 from seasonkeep.operators.distributions import (
+    counted_quantiles,
     numeric_features,
     quantiles,
     share_of_total,
     stacked,
+    value_counts,
     with_blank_row,
 )
 from seasonkeep.operators.ordered import ranked
@@ -27,6 +29,7 @@ COVERAGE = {
     "missing_purchases": "count_if(total_rentals IS NULL)",
 }
 
+_QUARTILES = {"q1": 0.25, "q3": 0.75}
 # A value must pass a fence by more than this, so that rounding never makes an outlier.
 _FENCE_TOLERANCE = "1e-9D"
 _IS_LOW = f"value < lower_fence - {_FENCE_TOLERANCE}"
@@ -117,12 +120,24 @@ def label_correlation(value: str) -> str:
     return f"coalesce(if({varies}, round({r}, 4), NULL), 0D)"
 
 
-def outlier_fences(
-    df: DataFrame, columns: Sequence[str], limits: Limits = DEFAULT_LIMITS, exact: bool = True
-) -> DataFrame:
-    """Each feature's quartiles and the fences beyond which a value is an outlier."""
+def _counted_label_correlation() -> str:
+    """``label_correlation`` from each value's numbers of ``labelled`` rows and of ``renewers``.
+
+    Values are measured from the labelled rows' ``mean``, so that a large offset costs no precision.
+    """
+    known = "FILTER (WHERE labelled > 0)"
+    share = "try_divide(sum(renewers), sum(labelled))"
+    deviation = f"sum(labelled * (value - mean)) {known}"
+    products = f"sum(renewers * (value - mean)) {known} - {share} * {deviation}"
+    squares = f"sum(labelled * pow(value - mean, 2)) {known} * sum(renewers) * (1 - {share})"
+    varies = f"min(value) {known} < max(value) {known} AND {share} NOT IN (0, 1)"
+    return f"coalesce(if({varies}, round(try_divide({products}, sqrt({squares})), 4), NULL), 0D)"
+
+
+def outlier_fences(quartiles: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
+    """Add to each feature's ``q1`` and ``q3`` the fences beyond which a value is an outlier."""
     reach = (F.col("q3") - F.col("q1")) * limits.fence_iqrs
-    return quantiles(df, columns, {"q1": 0.25, "q3": 0.75}, exact).withColumns(
+    return quartiles.withColumns(
         {"lower_fence": F.col("q1") - reach, "upper_fence": F.col("q3") + reach}
     )
 
@@ -130,22 +145,37 @@ def outlier_fences(
 def numeric_profile(
     features: DataFrame, limits: Limits = DEFAULT_LIMITS, exact: bool = True
 ) -> DataFrame:
-    """Label correlation, quartiles, outliers and zeros of every numeric feature, in two passes."""
+    """Label correlation, quartiles, outliers and zeros of every numeric feature.
+
+    The exact profile reads the table once and then works on the counts of its distinct values.
+    The sketched one reads it twice, but shuffles no values.
+    """
     columns = numeric_features(features)
-    fences = F.broadcast(outlier_fences(features, columns, limits, exact))  # One row per column.
+    values = stacked(with_blank_row(features), columns, [LABEL, "is_row"])
+    if exact:
+        values = value_counts(
+            values, labelled=f"count(value, {LABEL})", renewers=f"count(if({LABEL}, value, NULL))"
+        )
+        mean = "try_divide(sum(labelled * value) FILTER (WHERE labelled > 0), sum(labelled))"
+        quartiles = counted_quantiles(values, _QUARTILES, mean=mean)
+        correlation = _counted_label_correlation()
+    else:
+        values = values.withColumn("all_rows", F.expr("int(is_row IS NOT NULL)"))
+        quartiles = quantiles(features, columns, _QUARTILES, exact=False)
+        correlation = label_correlation("value")
+    fences = F.broadcast(outlier_fences(quartiles, limits))  # One row per column.
     counts = (
-        stacked(with_blank_row(features), columns, [LABEL, "is_row"])
-        .join(fences, "feature")
+        values.join(fences, "feature")
         .groupBy("feature")
         .agg(
             *named(
-                corr_with_target=label_correlation("value"),
+                corr_with_target=correlation,
                 q1="max(q1)",
                 q3="max(q3)",
-                all_rows="count(is_row)",
-                value_rows="count(value)",
-                outlier_rows=f"count_if({_IS_LOW} OR {_IS_HIGH})",
-                zero_rows="count_if(value = 0)",
+                all_rows="sum(all_rows)",
+                value_rows="sum(if(value IS NULL, 0, all_rows))",
+                outlier_rows=f"sum(if({_IS_LOW} OR {_IS_HIGH}, all_rows, 0))",
+                zero_rows="sum(if(value = 0, all_rows, 0))",
             ),
         )
     )
@@ -161,7 +191,8 @@ def numeric_profile(
 def outlier_values(features: DataFrame, limits: Limits = DEFAULT_LIMITS) -> DataFrame:
     """The customers and values behind ``numeric_profile``'s outlier counts."""
     columns = numeric_features(features)
-    fences = F.broadcast(outlier_fences(features, columns, limits))  # One row per column.
+    quartiles = quantiles(features, columns, _QUARTILES)
+    fences = F.broadcast(outlier_fences(quartiles, limits))  # One row per column.
     return (
         stacked(features, columns, [CUSTOMER])
         .join(fences, "feature")

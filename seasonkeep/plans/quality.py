@@ -71,7 +71,7 @@ def state_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numeric_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label correlation, exact quartiles, outliers and zeros of each numeric feature."""
-    profile = profiles.numeric_profile(materialize(read_features(spark, data_dir)))
+    profile = profiles.numeric_profile(read_features(spark, data_dir))
     return profile.select(
         "feature", "corr_with_target", "leaks", "q1", "q3", "outlier_pct", "zero_pct"
     )

@@ -69,11 +69,24 @@ def test_a_constant_feature_or_label_has_no_correlation(spark, partitions, label
     rows = spark.range(98, numPartitions=partitions).selectExpr(
         f"id AS {CUSTOMER}", f"{label} AS {LABEL}", *constants
     )
-    profile = profiles.numeric_profile(rows, exact=False).select("corr_with_target", "leaks")
-    assert profile.collect() == [(0, False)] * 5
+    for exact in (True, False):
+        profile = profiles.numeric_profile(rows, exact=exact).select("corr_with_target", "leaks")
+        assert profile.collect() == [(0, False)] * 5
     assert data_audit(rows).collect()[-1][1:4] == ("leakage", 0, "pass")
 
 
+def test_label_correlation_ignores_offsets_and_unlabelled_extremes(spark, as_if_large):
+    rows = spark.range(600).selectExpr(
+        f"if(id % 5 < 2, NULL, id % 7 > 2) AS {LABEL}",
+        "if(id % 5 < 2, 0, 1e9 + id % 7 + id % 11) AS far",
+        "if(id = 0, double('inf'), nullif(id % 14, 3)) AS gappy",
+    )
+    table = rows.toArrow().to_pandas().dropna(subset=LABEL).astype(float)
+    expected = {name: round(table[name].corr(table[LABEL]), 4) for name in ("far", "gappy")}
+    profile = profiles.numeric_profile(rows).select("feature", "corr_with_target")
+    assert dict(profile.collect()) == expected
+
+
 def test_the_findings_name_what_is_behind_each_failure(spark):
     rows = thousand_rows(
         spark,
