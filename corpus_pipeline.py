@@ -4,28 +4,45 @@ Each stage takes a session, the documents that the stage before it kept, and the
 ``labels`` and ``benchmark`` tables. All but the last return the columns that they were given.
 Null and empty texts, null ids, repeated rows and further columns are treated as each stage's
 operator describes; repeated rows become one at ``near_dedup``, and no rows in give no rows out.
+
+As a job: ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seasonkeep.jobs.publish import publish
 from seasonkeep.llm.decontamination import find_contamination
 from seasonkeep.llm.line_dedup import drop_shared_lines
 from seasonkeep.llm.near_dedup import drop_near_duplicates
-from seasonkeep.llm.packing import pack_documents
+from seasonkeep.llm.packing import assemble_sequences, pack_documents
 from seasonkeep.llm.quality import score_quality, train_quality_model
 from seasonkeep.llm.queries import default_tokenizer, read_corpus_table
+from seasonkeep.session import get_session
+from seasonkeep.sources import filesystem
+from seasonkeep.sources.inputs import from_rows
 from seasonkeep.sources.scratch import stored
+from seasonkeep.sources.warehouse import Warehouse
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn quality from the labelled documents and drop those that the classifier rejects."""
+    """Learn quality from the labelled documents and drop those that the classifier rejects.
+
+    A null text is judged as the empty text, and repeated rows alike. Without labels, all rows stay.
+    """
     model = train_quality_model(docs, read_corpus_table(spark, sf_dir, "labels"))
     return score_quality(_with_row(docs), model).where("predicted = 1").select("row.*")
 
 
 def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take boilerplate lines out of the texts, and correct ``n_chars`` where a text changed."""
+    """Take boilerplate lines out of the texts, and correct ``n_chars`` where a text changed.
+
+    Every row stays, even if it loses all its lines. Null and empty texts are left as they are.
+    """
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         n_chars = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("row.n_chars"))
@@ -34,18 +51,27 @@ def remove_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that share 80 per cent of their five-word shingles, keep the smallest id."""
+    """Of documents that share 80 per cent of their five-word shingles, keep the smallest id.
+
+    A null id is the largest. Texts without words are nobody's duplicates; repeated rows become one.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is benchmark text."""
+    """Drop the documents of which a twentieth or more is benchmark text.
+
+    Each row is judged on its own. Texts without words stay, as do all if the benchmark is empty.
+    """
     found = find_contamination(_with_row(docs), read_corpus_table(spark, sf_dir, "benchmark"))
     return found.where("NOT contaminated").select("row.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the token ids into pieces that fill sequences of 2,048 with related documents."""
+    """Cut the token ids into pieces that fill sequences of 2,048 with related documents.
+
+    Every row is packed: a null or empty text as the end id alone, a long one in several sequences.
+    """
     return pack_documents(docs, default_tokenizer())
 
 
@@ -66,6 +92,42 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def prepare_sequences(spark: SparkSession, corpus_dir: str, output_dir: str) -> DataFrame:
+    """Publish ``<output_dir>/sequences`` as plain Parquet, and report each stage's rows.
+
+    The stages' results are kept below ``<output_dir>/_stages``, so a job that is started again with
+    the same two folders goes on after the last finished one. Give a corpus that has changed a new
+    output folder.
+    """
+    corpus_id = hashlib.sha256(filesystem.qualified(spark, corpus_dir).encode()).hexdigest()[:16]
+    results = Warehouse.open(spark, f"{output_dir}/_stages/{corpus_id}")
+    docs = read_corpus_table(spark, corpus_dir)
+    report, rows_in = [], docs.count()
+    for name, stage in STAGES:
+        table = results.table(name)
+        if not (reused := table.exists()):
+            table.replace(stage(spark, docs, corpus_dir))
+        docs = table.read()
+        rows_out = docs.count()
+        report.append((name, rows_in, rows_out, reused))
+        rows_in = rows_out
+    publish(spark, {"sequences": assemble_sequences(docs)}, output_dir)
+    return from_rows(spark, report, "stage string, rows_in long, rows_out long, reused boolean")
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run ``prepare_sequences`` from the command line and print its report."""
+    parser = argparse.ArgumentParser(description="Turn a corpus into packed training sequences.")
+    parser.add_argument("corpus", help="folder with the documents, labels and benchmark tables")
+    parser.add_argument("output", help="folder for the sequences; use it again to resume")
+    options = parser.parse_args(arguments)
+    prepare_sequences(get_session(), options.corpus, options.output).show()
+
+
 def _with_row(docs: DataFrame) -> DataFrame:
     """An operator's inputs beside the whole ``row``, out of reach of the columns that it adds."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
