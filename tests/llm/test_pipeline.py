@@ -54,6 +54,29 @@ def test_odd_rows_and_columns_named_like_results_pass_through(spark, tmp_path):
     assert pieces.where("start = 0").count() == len(set(rows))
 
 
+@pytest.mark.usefixtures("tokenizer_path")
+def test_a_stopped_job_resumes_but_only_for_its_own_corpus(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    def prepare(folder, last_stage):
+        stages = [("clean", corpus_pipeline.remove_contaminated), ("pack", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        report = corpus_pipeline.prepare_sequences(spark, folder, f"{tmp_path}/out").collect()
+        [sequence] = spark.read.parquet(f"{tmp_path}/out/sequences").collect()
+        return report, sequence.n_tokens
+
+    first = folder_with(spark, tmp_path / "first", corpus(spark, enumerate(["a", None, QUOTE])))
+    with pytest.raises(InterruptedError):
+        prepare(first, stop)
+    resumed = prepare(first, corpus_pipeline.pack_sequences)
+    assert resumed == ([("clean", 3, 2, True), ("pack", 2, 2, False)], 3)
+
+    second = folder_with(spark, tmp_path / "second", corpus(spark, [(0, "a")]))
+    fresh = prepare(second, corpus_pipeline.pack_sequences)
+    assert fresh == ([("clean", 1, 1, False), ("pack", 1, 1, False)], 2)
+
+
 @pytest.mark.usefixtures("tokenizer_path")
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, folder_with(spark, tmp_path, corpus(spark, []))).isEmpty()
