@@ -11,6 +11,7 @@
    source. There every shortest passage is hashed whole and matched exactly against all such others.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -30,7 +31,15 @@ from seasonkeep.llm.corpus import (
     uniform_draw,
     with_results,
 )
-from seasonkeep.llm.tasks import Columns, map_blocks, map_whole_groups
+from seasonkeep.llm.tasks import (
+    Batches,
+    Columns,
+    map_blocks,
+    map_partitions,
+    map_whole_groups,
+    text_blocks,
+    without_recent_repeats,
+)
 from seasonkeep.llm.words import Words
 from seasonkeep.sources.scratch import stored
 
@@ -178,8 +187,12 @@ def _windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
             words.ends[latest + rule.min_words - 1] - starts,
         )
 
+    # The probe draws documents, not rows, so it would overlook the hashes of one much repeated row.
+    def once_per_document(batches: Batches) -> Iterator[Columns]:
+        return map(work, text_blocks(without_recent_repeats(batches)))
+
     schema = "min_hash long, id long, text_hash long, start int, slack int, size int"
-    return map_blocks(texts, work, schema)
+    return map_partitions(texts, once_per_document, schema)
 
 
 def _links(docs: DataFrame, rule: PassageRule) -> DataFrame:

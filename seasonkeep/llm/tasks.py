@@ -21,6 +21,7 @@ _ARROW_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BLOCK_BYTES = 1 << 19
 _ROW_BYTES = 128
 _CHUNK_CELLS = 4096
+_REMEMBERED_DOCS = 1 << 16
 
 
 def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
@@ -32,6 +33,18 @@ def text_blocks(batches: Batches) -> Iterator[pa.RecordBatch]:
             yield batch.slice(first, stop - first)
 
 
+def without_recent_repeats(batches: Batches) -> Iterator[pa.RecordBatch]:
+    """The rows whose ``doc`` has not just been seen. Like a combiner, it may miss repeats."""
+    seen: set[tuple[int, int]] = set()
+    for batch in batches:
+        if len(seen) > _REMEMBERED_DOCS:
+            seen.clear()
+        keys = zip(*(part.to_pylist() for part in batch["doc"].flatten()))
+        if fresh := {key: row for row, key in enumerate(keys) if key not in seen}:
+            seen.update(fresh)
+            yield batch.take(list(fresh.values()))
+
+
 def map_partitions(
     df: DataFrame, work: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 from seasonkeep.llm import passage_dedup, queries
 from seasonkeep.llm.arrays import odd_multipliers
 from seasonkeep.llm.compact_windows import PassageRule
+from seasonkeep.llm.corpus import keyed_texts
 from seasonkeep.llm.passage_dedup import drop_repeated_passages, repeated_passages
 from seasonkeep.llm.words import Words
 from tests.compare import assert_same_rows
@@ -119,6 +120,13 @@ def test_a_passage_in_every_document_stays_once(spark, monkeypatch, as_if_large)
     assert max(len(row.source_ids) for row in cleaned) <= 1 + rule.hash_functions
 
 
+def test_a_much_repeated_row_shuffles_its_windows_once_per_partition(spark):
+    rows = [(1, prose(0, 60))] * 30_000 + [(1, prose(1, 60)), (2, prose(0, 60))]
+    windows = passage_dedup._windows(keyed_texts(corpus(spark, rows, 2)), PassageRule())
+    copies = windows.groupBy(windows.columns).count().select("id", "count").distinct()
+    assert sorted(copies.collect()) == [(1, 1), (1, 2), (2, 1)]
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rows = [*odd_rows(), (10, "spam " * 50_000)]
     copies = [(11, dict(rows)[8]), (None, prose(4, 80)), (12, " ".join(["spam"] * 9_000))]
