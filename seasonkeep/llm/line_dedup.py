@@ -78,12 +78,16 @@ def _line_hashes(docs: DataFrame, min_chars: int) -> DataFrame:
 
 
 def _surplus_lines(lines: DataFrame, min_docs: int) -> DataFrame:
-    """The lines to drop. A hot hash is streamed as several runs, whose heads are then combined."""
+    """The lines to drop.
+
+    A hot hash is streamed as several runs, even where one id holds most of its lines. No run then
+    sees all holders, so their number and the largest are taken from an aggregate.
+    """
     slices = hot_keys(lines, "line_hash")
     run = Window.partitionBy(*slices.columns).orderBy(F.desc("id"), "position")
     whole_run = run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     streamed = (
-        slices.assign(lines.withColumn("id", F.col("doc.id")), together=["id"])
+        slices.assign(lines.withColumn("id", F.col("doc.id")))
         .repartitionByRange(*slices.columns)
         .withColumns(
             {

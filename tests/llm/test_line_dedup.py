@@ -1,10 +1,12 @@
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
-from seasonkeep.llm import queries
+from seasonkeep.llm import line_dedup, queries
 from seasonkeep.llm.line_dedup import drop_shared_lines, keep_bitmaps
 from seasonkeep.llm.queries_sql import LINE_DEDUP_SQL
+from seasonkeep.session import session_settings
 from tests.compare import assert_same_rows, physical_plan
 from tests.llm.corpora import (
     corpus,
@@ -49,6 +51,27 @@ def test_a_hot_line_is_streamed_in_several_runs_with_the_same_result(spark, tmp_
     assert_same_rows(result, sql_over(LINE_DEDUP_SQL, documents=docs))
 
 
+@pytest.mark.parametrize(
+    "hot_rows",
+    [
+        [(0, SHARED)] * 3000,
+        [(0, f"{SHARED}\n{n}") for n in range(3000)],
+        [(0, f"{SHARED}\n" * 3000)],
+    ],
+    ids=["one repeated row", "one id with many texts", "one long text"],
+)
+def test_the_lines_of_one_id_are_spread_over_tasks(spark, hot_rows):
+    docs = corpus(spark, [*hot_rows, *((n, SHARED) for n in range(1, 5))], 8)
+    settings = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "8",
+    }
+    with session_settings(spark, settings):
+        surplus = line_dedup._surplus_lines(line_dedup._line_hashes(docs, 40), 5)
+        sizes = [size for _, size in surplus.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3003 and max(sizes) < 2000
+
+
 def test_a_bitmap_stores_only_the_words_with_a_dropped_line(spark):
     lines = [SHARED if n in (63, 640, 642) else "short" for n in range(1000)]
     docs = corpus(spark, [(0, "\n".join(lines)), (1, SHARED)])
