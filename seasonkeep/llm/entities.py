@@ -42,6 +42,7 @@ _SECRET_LABEL = r"""(?:(?i:password|passwd|secret|token|api_?key)["']? ?[=:] ?["
 # How the keys of widely used services begin. Those of the second list may contain dashes.
 _KEY_PREFIX = r"AKIA|ASIA|gh[pousr]_|sk-|[rs]k_live_"
 _TOKEN_PREFIX = r"AIza|github_pat_|glpat-|sk-proj-|xox[abprs]-"
+_KEY_BLOCK = "BEGIN (?:[A-Z]{2,9} )?PRIVATE KEY-----"
 # Words for a street that stand before its name, and those that stand after it.
 _STREET_BEFORE = "(?:Avenida|Calle|Piazza|Plaza|Rua) "
 _STREET_AFTER = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
@@ -49,11 +50,21 @@ _STREET_AFTER = " (?:Avenue|Ave|Boulevard|Blvd|Drive|Lane|Road|Rd|Street|St)"
 
 @dataclass(frozen=True)
 class Format:
-    """What a kind of entity looks like. A mention's ``prefix`` and ``suffix`` identify nobody."""
+    """What a kind of entity looks like. A mention's ``prefix`` and ``suffix`` identify nobody.
+
+    ``before`` and ``after`` are look-arounds, for a kind that only its surroundings give away.
+    """
 
     pattern: str
     prefix: str = ""
     suffix: str = ""
+    before: str = ""
+    after: str = ""
+
+    @property
+    def in_context(self) -> str:
+        """The pattern to search a text with."""
+        return f"{self.before}(?:{self.pattern}){self.after}"
 
 
 # Where two formats fit the same place, the earlier one wins.
@@ -92,6 +103,14 @@ FORMATS = {
         prefix=_STREET_BEFORE,
         suffix=f"(?:{_STREET_AFTER})?",
     ),
+    "private_key": Format(
+        rf"{_KEY_BLOCK}\s{{1,64}}+[A-Za-z0-9]{{3}}[A-Za-z0-9+/=\s]{{13,16384}}+-----END",
+        prefix=_KEY_BLOCK,
+        suffix="-----END",
+    ),
+    "login": Format(
+        r"[A-Za-z0-9][\w.%+-]{0,63}+:[^\s@/{}<>]{1,128}+", before="(?<=://)", after="(?=@)"
+    ),
 }
 
 
@@ -110,7 +129,7 @@ def mention_pattern(text: Column) -> Column:
     parts = F.array_remove(F.array_distinct(F.split(names, " ")), "")
     # In descending order, a double name is tried before its first half.
     any_part = F.nullif(F.array_join(F.sort_array(parts, asc=False), "|"), F.lit(""))
-    formats = F.lit("|".join(entity.pattern for entity in FORMATS.values()))
+    formats = F.lit("|".join(entity.in_context for entity in FORMATS.values()))
     titled = rf"(?=\p{{Lu}})(?:{_TITLE}{{1,3}}(?={_NAME}{next_part}))?"
     choices = F.concat_ws("|", formats, F.concat(F.lit(f"{titled}(?iu:"), any_part, F.lit(")")))
     return F.concat(F.lit(f"{_WORD_START}(?!{_PLAIN_PROSE})(?:"), choices, F.lit(f"){_WORD_END}"))
@@ -129,7 +148,7 @@ def parts_of(mention: Column, kind: Column) -> Column:
     """A struct of a mention's ``prefix``, its identifying ``body`` and its ``suffix``."""
 
     def split(entity: Format) -> Column:
-        layout = f"^((?:{entity.prefix})?)(.*?)({entity.suffix})$"
+        layout = f"(?s)^((?:{entity.prefix})?)(.*?)({entity.suffix})$"
         names = enumerate(("prefix", "body", "suffix"), start=1)
         return F.struct(*(F.regexp_extract(mention, layout, n).alias(name) for n, name in names))
 

@@ -181,7 +181,7 @@ def _stem_and_ending(name: Column, gender: Column) -> tuple[Column, Column]:
 
 
 def _characters(text: Column) -> Column:
-    return F.regexp_extract_all(text, F.lit("."), 0)
+    return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
 def _choice(place: Column, options: Column) -> Column:
