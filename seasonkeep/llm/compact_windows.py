@@ -6,18 +6,21 @@ window*. Only about two subtrees in every ``width`` are wide enough to hold a pa
 Wang and Deng, "Near-Duplicate Sequence Search at Scale" (2023).
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from seasonkeep.llm.arrays import bounds_of, distinct, odd_multipliers, run_starts
+from seasonkeep.llm.arrays import bounds_of, distinct, odd_multipliers, ranges, run_starts
 from seasonkeep.llm.words import Words
 
 # Scrambles positions reversibly. Equal hashes then tie in a scattered order, which keeps the tree
 # of a repetitive text shallow.
 _SCATTER = 0x9E3779B1
 _GATHER = pow(_SCATTER, -1, 2**32)
+# Keeps a sum of floats from ruling out a passage right at the similarity limit.
+_ROUNDING = 1e-6
 
 
 def wide_subtrees(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.ndarray:
@@ -67,6 +70,11 @@ class PassageRule:
         """The number of shingles in a shortest passage."""
         return self.min_words - self.shingle_words + 1
 
+    @property
+    def max_gap(self) -> float:
+        """Words between shared shingles that lie further apart than this are a text's own."""
+        return self.shingle_words + (1 - self.similarity) * self.width
+
     def windows(self, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Per compact window: its min-hash, and the first and last word at which a shortest
         passage with that min-hash starts. For one hash function, those ranges do not overlap.
@@ -93,7 +101,6 @@ class PassageRule:
         if len(own) >= self.width and np.array_equal(own, other):
             yield 0, len(own), 0, len(own), 1.0
             return
-        max_gap = self.shingle_words + (1 - self.similarity) * self.width
         pending = [np.flatnonzero(_is_member(own, distinct(other)))]
         while pending:
             shared = pending.pop()
@@ -102,22 +109,58 @@ class PassageRule:
             gaps = np.diff(shared)
             widest = np.flatnonzero(gaps == gaps.max())
             start, stop = shared[0], shared[-1] + 1
-            if gaps.max() <= max_gap and (source := self._source(own[start:stop], other)):
+            if gaps.max() <= self.max_gap and (source := self._source(own[start:stop], other)):
                 yield start, stop, *source
             elif gaps.max() > 1:
                 pending += np.split(shared, [widest[len(widest) // 2] + 1])
 
+    def probes(self, own: np.ndarray, holders: np.ndarray, uncut: np.ndarray) -> np.ndarray:
+        """Places in ``own`` of which a text must share one if it is to match an ``uncut`` shingle.
+
+        ``holders`` counts the texts with each shingle, and is zero where no source has it. The
+        commonest shingles are left out for as long as they alone cannot make such a match.
+        """
+        known = np.argsort(-holders, kind="stable")[: np.count_nonzero(holders)]
+        if len(known) < 2 or np.ptp(known) + 1 < self.width:
+            return known[:0]
+        is_first = np.zeros(len(own), dtype=bool)
+        is_first[np.unique(own, return_index=True)[1]] = True
+
+        def suffice(last: int) -> bool:
+            return self._could_match(np.sort(known[: last + 1]), is_first, uncut)
+
+        if not suffice(len(known) - 1):
+            return known[:0]
+        return known[bisect_left(range(len(known)), True, key=suffice) :]
+
+    def _could_match(self, shared: np.ndarray, is_first: np.ndarray, uncut: np.ndarray) -> bool:
+        """Whether a text that has at most the ``shared`` places could match an ``uncut`` one.
+
+        Other shingles count against it only where they first occur, so this errs towards yes.
+        """
+        spans = np.diff(shared, append=shared[-1] + 1)
+        matched = ranges(shared, np.where(spans <= self.max_gap, spans, 1))
+        gains = np.append(-1, matched[uncut[matched]])
+        weights = np.where(is_first, -self.similarity, 0.0)
+        weights[shared] = 1 - self.similarity + _ROUNDING
+        lead = np.append(0, np.cumsum(weights))
+        last_gains = gains[np.searchsorted(gains, shared, "right") - 1]
+        starts = np.searchsorted(shared, np.minimum(last_gains, shared - self.width + 1), "right")
+        lowest = np.minimum.accumulate(np.append(np.inf, lead[shared]))
+        return bool((lead[shared + 1] >= lowest[starts]).any())
+
     def _source(self, stretch: np.ndarray, other: np.ndarray) -> tuple[int, int, float] | None:
-        """The part of ``other`` in which shared shingles most outnumber the rest, if it passes."""
+        """The passage of ``other`` where shared shingles most outnumber the rest, if it passes."""
+        if len(other) < self.width:
+            return None
         members = distinct(stretch)
         lead = bounds_of(np.where(_is_member(other, members), 1, -1))
-        stop = int(np.argmax(lead - np.minimum.accumulate(lead)))
-        start = stop - int(np.argmin(lead[stop::-1]))
+        latest = int(np.argmax(lead[self.width :] - np.minimum.accumulate(lead[: -self.width])))
+        start, stop = latest - int(np.argmin(lead[latest::-1])), latest + self.width
         theirs = distinct(other[start:stop])
         common = _is_member(theirs, members).sum()
         similarity = common / (len(members) + len(theirs) - common)
-        passes = stop - start >= self.width and similarity >= self.similarity
-        return (start, stop, similarity) if passes else None
+        return (start, stop, similarity) if similarity >= self.similarity else None
 
 
 def _is_member(values: np.ndarray, ascending: np.ndarray) -> np.ndarray:

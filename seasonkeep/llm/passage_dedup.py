@@ -2,13 +2,15 @@
 
 1. Every text gives its compact windows: a min-hash with the interval of passages that have it.
 2. One shuffle by min-hash links each window to the first and to the previous holder of that value,
-   never to all of them, so that the work stays linear however often a passage occurs.
+   which settles most repeats in linear time however often a passage occurs.
 3. Per document, the intervals of the linked windows are joined across hash functions. Where enough
    of them overlap, those that name the same source are merged into a candidate.
 4. The two excerpts of each candidate are cut from the texts and compared shingle by shingle.
    A candidate within a longer one waits, and is skipped if it lies within a confirmed passage.
-5. Where all min-hashes are known and yet nothing was confirmed, other holders may have hidden the
+5. Where enough min-hashes are known and yet nothing was confirmed, other holders may have hidden the
    source. There every shortest passage is hashed whole and matched exactly against all such others.
+6. A stretch that still has uncut words is compared with every distinct earlier one that could cut
+   them. These are found through its rarer shingles, of which any such source must hold one.
 """
 
 from collections.abc import Iterator
@@ -19,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seasonkeep.llm.arrays import ranges, run_starts
+from seasonkeep.llm.arrays import bounds_of, ranges, run_starts
 from seasonkeep.llm.compact_windows import PassageRule
 from seasonkeep.llm.corpus import (
     DOC_TYPE,
@@ -41,10 +43,12 @@ from seasonkeep.llm.tasks import (
     without_recent_repeats,
 )
 from seasonkeep.llm.words import Words
+from seasonkeep.operators.skew import broadcast_if_small
 from seasonkeep.sources.scratch import stored
 
 _PAIR_SCHEMA = f"""doc {DOC_TYPE}, start int, stop int,
                    source {DOC_TYPE}, source_start int, source_stop int"""
+_SPAN = ("doc", "start", "stop")
 # Hot min-hashes are looked for in this share of the documents. It only balances the tasks.
 _PROBED_SHARE = 0.02
 
@@ -115,10 +119,27 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     candidates = stored(candidates, "candidates")
     texts = texts_of(docs, candidates.select(F.explode(F.array("doc", "source")).alias("doc")))
     confirmed = stored(_confirm(candidates.where("NOT waits"), texts, rule), "passages")
-    waiting = stored(_outside(candidates.where("waits"), confirmed), "candidates")
-    confirmed = confirmed.union(_confirm(waiting.where("doc != source"), texts, rule))
-    confirmed = stored(confirmed, "passages")
-    return confirmed.union(_hidden_repeats(waiting.where("doc = source"), confirmed, texts, rule))
+    waiting = stored(_outside(candidates.where("waits AND doc != source"), confirmed), "candidates")
+    confirmed = stored(confirmed.union(_confirm(waiting, texts, rule)), "passages")
+
+    # A source that is not the first holder of any agreeing min-hash lies in such a stretch itself.
+    stretches = candidates.where("doc = source").join(texts, "doc")
+    excerpt = _excerpt(F.col("start"), F.col("stop")).alias("text")
+    stretches = stored(stretches.select(*_SPAN, excerpt), "stretches")
+    originals = stretches.groupBy("text").agg(F.min(F.struct(*_SPAN)).alias("first"))
+    originals = stored(_spread(originals.select("first.*", "text")), "originals")
+    unsettled = stored(_spread(_outside(stretches, confirmed)), "unsettled")
+    exact = _hidden_repeats(unsettled, confirmed, rule)
+    confirmed = confirmed.union(stored(exact, "passages"))
+    hidden = stored(_hidden_candidates(unsettled, originals, confirmed, rule), "candidates")
+    return confirmed.union(_confirm(hidden, texts, rule))
+
+
+def _spread(spans: DataFrame) -> DataFrame:
+    """Deal excerpts over all cores; Spark would go by their bytes, not by the rows they yield."""
+    spark = spans.sparkSession
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return spans.repartition(max(partitions, spark.sparkContext.defaultParallelism), *_SPAN)
 
 
 def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
@@ -127,28 +148,90 @@ def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
     return spans.join(bounds, F.expr("doc = holder AND low <= start AND stop <= high"), "left_anti")
 
 
-def _hidden_repeats(
-    stretches: DataFrame, confirmed: DataFrame, texts: DataFrame, rule: PassageRule
-) -> DataFrame:
+def _hidden_repeats(stretches: DataFrame, confirmed: DataFrame, rule: PassageRule) -> DataFrame:
     """The unconfirmed shortest passages of the stretches that an earlier document's also have."""
 
     def hash_passages(block: pa.RecordBatch) -> Columns:
         excerpts = _Excerpts(block["text"], block["start"], rule.min_words)
-        counts = np.array([len(hashes) for hashes in excerpts.shingles])
-        rows, firsts = np.repeat(np.arange(len(counts)), counts), ranges(0, counts)
-        hashes = np.concatenate(excerpts.shingles).view(np.int64)
+        rows, firsts, hashes = excerpts.flattened()
         return block["doc"].take(rows), *excerpts.places(rows, firsts, firsts + 1), hashes
 
-    excerpt = _excerpt(F.col("start"), F.col("stop")).alias("text")
-    hashed = map_blocks(
-        stretches.join(texts, "doc").select("doc", "start", excerpt),
-        hash_passages,
-        f"doc {DOC_TYPE}, start int, stop int, passage long",
-    )
+    schema = f"doc {DOC_TYPE}, start int, stop int, passage long"
+    hashed = map_blocks(stretches, hash_passages, schema)
     hashed = stored(_outside(hashed, confirmed), "unexplained")
     firsts = hashed.groupBy("passage").agg(F.min(F.struct("doc", "start", "stop")).alias("first"))
     repeats = salted_join(hashed, firsts, "passage").where("doc != first.doc")
-    return repeats.select("doc", "start", "stop", "first.*", F.lit(1.0))
+    return repeats.select(*_SPAN, "first.*", F.lit(1.0)).toDF(*confirmed.columns)
+
+
+def _sharing(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``."""
+    keys = stored(wanted.select(key).distinct(), "wanted")
+    return rows.join(broadcast_if_small(keys), key, "left_semi")
+
+
+def _hidden_candidates(
+    stretches: DataFrame, originals: DataFrame, confirmed: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """Each stretch paired with all earlier originals that could cut more of it."""
+
+    def own_shingles(block: pa.RecordBatch) -> Columns:
+        excerpts = _Excerpts(block["text"], block["start"], rule.shingle_words)
+        rows, places, hashes = excerpts.flattened()
+        uncut = excerpts.has_word_outside(block["cuts"], rows, places)
+        return *block.select(_SPAN).take(rows).columns, hashes, places, uncut
+
+    def held_shingles(block: pa.RecordBatch) -> Columns:
+        rows, _, hashes = _Excerpts(block["text"], block["start"], rule.shingle_words).flattened()
+        order = np.lexsort([hashes, rows])
+        once = order[run_starts(rows[order], hashes[order])]
+        return *block.select(_SPAN).take(rows[once]).columns, hashes[once]
+
+    schema = f"doc {DOC_TYPE}, start int, stop int, shingle long"
+    cuts = (
+        stretches.join(confirmed.select("doc", F.struct("start", "stop").alias("cut")), "doc")
+        .where("cut.start < stop AND start < cut.stop")
+        .groupBy(*_SPAN)
+        .agg(F.sort_array(F.collect_set("cut")).alias("cuts"))
+    )
+    own = _spread(stretches.join(cuts.hint("shuffle_hash"), list(_SPAN), "left"))
+    own = stored(map_blocks(own, own_shingles, f"{schema}, place int, uncut boolean"), "shingles")
+    held = stored(_sharing(map_blocks(originals, held_shingles, schema), own, "shingle"), "held")
+    holders = held.groupBy("shingle").agg(
+        F.count("*").alias("holders"),
+        F.min("doc.id").alias("first_id"),
+        F.bit_xor(F.xxhash64(*_SPAN)).alias("holder_set"),
+    )
+    holders = stored(holders.where("holders > 1"), "holders")
+    counted = own.join(holders, "shingle", "left").selectExpr(
+        "doc.*",
+        *own.columns[1:],
+        "if(first_id <= doc.id, holders, 0) AS holders",
+        "coalesce(holder_set, 0) AS holder_set",
+    )
+    probes = map_whole_groups(counted, ["id", "text_hash", "start"], partial(_probes, rule), schema)
+    probes = stored(probes, "probes")
+    sources = stored(_sharing(held, probes, "shingle"), "sources").selectExpr(
+        "shingle", "doc AS source", "start AS source_start", "stop AS source_stop"
+    )
+    pairs = salted_join(sources, probes, "shingle").where("source < doc")
+    return pairs.select(*_SPAN, "source", "source_start", "source_stop").distinct()
+
+
+def _probes(rule: PassageRule, shingles: pa.RecordBatch) -> Columns:
+    """The shingles by which some stretches look for sources; one of those with the same holders."""
+    stretches = _far_apart(*(shingles[key].to_numpy() for key in ("id", "text_hash", "start")))
+    order = np.argsort(stretches + shingles["place"].to_numpy())
+    hashes, holders, uncut, holder_sets = (
+        np.asarray(shingles[name]) for name in ("shingle", "holders", "uncut", "holder_set")
+    )
+    chosen = [order[:0]]
+    for rows in np.split(order, run_starts(stretches)[1:]):
+        if len(rows := rows[rule.probes(hashes[rows], holders[rows], uncut[rows])]):
+            chosen.append(rows[np.unique(holder_sets[rows], return_index=True)[1]])
+    probes = shingles.take(np.concatenate(chosen))
+    doc = pa.StructArray.from_arrays([probes["id"], probes["text_hash"]], ["id", "text_hash"])
+    return doc, probes["start"], probes["stop"], probes["shingle"]
 
 
 def _confirm(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> DataFrame:
@@ -244,13 +327,14 @@ def _join_intervals(rule: PassageRule, links: pa.RecordBatch) -> Columns:
         places = opening[depth >= votes]
         return np.searchsorted(places, lasts, "right") > np.searchsorted(places, firsts)
 
-    # Where every hash is known, a document also names itself, which marks the stretch for step 5.
+    # Where enough hashes are known, a document also names itself, which marks the stretch.
     link = links["sources"].value_parent_indices().to_numpy()
-    is_agreed, full = reaches(rule.min_agreeing)[link], np.flatnonzero(reaches(rule.hash_functions))
+    is_known = reaches(rule.min_agreeing)
+    is_agreed, known = is_known[link], np.flatnonzero(is_known)
     sources = pa.RecordBatch.from_struct_array(links["sources"].flatten()).filter(is_agreed)
-    link = np.concatenate([link[is_agreed], full])
+    link = np.concatenate([link[is_agreed], known])
     ids, hashes, theirs, their_sizes = (
-        np.concatenate([sources[name], links[name].take(full)]) for name in sources.schema.names
+        np.concatenate([sources[name], links[name].take(known)]) for name in sources.schema.names
     )
     order = np.lexsort([starts[link], hashes, ids, docs[link]])
     link, ids, hashes = link[order], ids[order], hashes[order]
@@ -290,6 +374,24 @@ class _Excerpts:
         firsts, hashes = self._words.ngrams(shingle_words)
         self.shingles = np.split(hashes, np.searchsorted(firsts, self._words.bounds[1:-1]))
 
+    def flattened(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The row of every shingle, its number within that row, and its hash."""
+        counts = np.array([len(hashes) for hashes in self.shingles])
+        rows = np.repeat(np.arange(len(counts)), counts)
+        return rows, ranges(0, counts), np.concatenate(self.shingles).view(np.int64)
+
+    def has_word_outside(self, spans: pa.Array, rows: np.ndarray, places: np.ndarray) -> np.ndarray:
+        """Whether each of these shingles has a word in none of its row's ascending byte spans."""
+        words = self._words
+        owners = spans.value_parent_indices().to_numpy() << 32
+        lows, highs = (owners + edge.to_numpy() for edge in spans.flatten().flatten())
+        shifts = (words.rows << 32) + self._shifts[words.rows]
+        reach = np.maximum.accumulate(np.append(0, highs))
+        begun = np.searchsorted(lows, words.starts + shifts, "right")
+        outside = bounds_of(reach[begun] < words.ends + shifts)
+        firsts = words.bounds[rows] + places
+        return outside[firsts + self._last_word + 1] > outside[firsts]
+
     def places(self, rows: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> Columns:
         """The byte offsets at which ranges of shingles begin and end."""
         words, base = self._words, self._words.bounds[rows]

@@ -1,6 +1,7 @@
 import random
 from collections import defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -103,6 +104,35 @@ def test_a_repeat_is_found_although_its_parts_also_stand_between_its_holders(spa
     assert [(x.doc_id, x.source_id, x.start - x.source_start) for x in found] == [(9, 4, 3)] * 11
 
 
+def test_near_copies_of_any_holder_of_a_template_are_found(spark):
+    def filled(n):
+        return [{10: f"a{n}", 25: f"b{n}"}.get(at, word) for at, word in enumerate(words(0, 50))]
+
+    rows = [(n, " ".join(filled(n))) for n in range(200)]
+    rows += [(200 + n, " ".join([*filled(n)[:40], f"c{n}", *filled(n)[41:]])) for n in range(200)]
+    found = repeated_passages(corpus(spark, rows)).collect()
+    assert {x.doc_id - x.source_id for x in found} == {200}
+
+    rule = PassageRule()
+    hashes = [set(rule.windows(Words(pa.array([text])))[0]) for _, text in rows]
+    agreeing = {n for n in range(200) if len(hashes[n] & hashes[200 + n]) >= rule.min_agreeing}
+    assert len(agreeing) == 188 and agreeing - {x.source_id for x in found} == set()
+
+
+def test_a_source_that_matches_uncut_words_always_holds_a_probe():
+    rule, draw = PassageRule(min_words=12, shingle_words=2), np.random.default_rng(0)
+    matched = 0
+    for _ in range(2000):
+        own = draw.integers(0, draw.choice([15, 1000]), 40)
+        other = np.where(draw.random(40) < 0.85, own, -1)
+        holders = draw.integers(0, 9, 1000)[own] + np.isin(own, other)
+        uncut = draw.random(40) < 0.1
+        if any(uncut[start:stop].any() for start, stop, *_ in rule.matches(own, other)):
+            matched += 1
+            assert np.isin(own[rule.probes(own, holders, uncut)], other).any()
+    assert matched > 500
+
+
 def test_most_shortest_passages_with_one_changed_word_are_found(spark):
     rows = [(n, f"{prose(1000 + n, 40)} {prose(n, 50)} {prose(2000 + n, 40)}") for n in range(100)]
     rows += [(100 + n, prose(n, 50).replace(words(n, 25)[-1], "changed")) for n in range(100)]
