@@ -129,7 +129,7 @@ def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
     originals = stretches.groupBy("text").agg(F.min(F.struct(*_SPAN)).alias("first"))
     originals = stored(_spread(originals.select("first.*", "text")), "originals")
     unsettled = stored(_spread(_outside(stretches, confirmed)), "unsettled")
-    exact = _hidden_repeats(unsettled, confirmed, rule)
+    exact = _hidden_repeats(unsettled, originals, confirmed, rule)
     confirmed = confirmed.union(stored(exact, "passages"))
     hidden = stored(_hidden_candidates(unsettled, originals, confirmed, rule), "candidates")
     return confirmed.union(_confirm(hidden, texts, rule))
@@ -148,8 +148,13 @@ def _outside(spans: DataFrame, passages: DataFrame) -> DataFrame:
     return spans.join(bounds, F.expr("doc = holder AND low <= start AND stop <= high"), "left_anti")
 
 
-def _hidden_repeats(stretches: DataFrame, confirmed: DataFrame, rule: PassageRule) -> DataFrame:
-    """The unconfirmed shortest passages of the stretches that an earlier document's also have."""
+def _hidden_repeats(
+    stretches: DataFrame, originals: DataFrame, confirmed: DataFrame, rule: PassageRule
+) -> DataFrame:
+    """The unconfirmed shortest passages of the stretches that an earlier original also has.
+
+    A confirmed passage can be a source too, since its edits are not in the text that it repeats.
+    """
 
     def hash_passages(block: pa.RecordBatch) -> Columns:
         excerpts = _Excerpts(block["text"], block["start"], rule.min_words)
@@ -159,7 +164,8 @@ def _hidden_repeats(stretches: DataFrame, confirmed: DataFrame, rule: PassageRul
     schema = f"doc {DOC_TYPE}, start int, stop int, passage long"
     hashed = map_blocks(stretches, hash_passages, schema)
     hashed = stored(_outside(hashed, confirmed), "unexplained")
-    firsts = hashed.groupBy("passage").agg(F.min(F.struct("doc", "start", "stop")).alias("first"))
+    held = _sharing(map_blocks(originals, hash_passages, schema), hashed, "passage")
+    firsts = held.groupBy("passage").agg(F.min(F.struct(*_SPAN)).alias("first"))
     repeats = salted_join(hashed, firsts, "passage").where("doc != first.doc")
     return repeats.select(*_SPAN, "first.*", F.lit(1.0)).toDF(*confirmed.columns)
 

@@ -104,6 +104,19 @@ def test_a_repeat_is_found_although_its_parts_also_stand_between_its_holders(spa
     assert [(x.doc_id, x.source_id, x.start - x.source_start) for x in found] == [(9, 4, 3)] * 11
 
 
+def test_an_exact_repeat_of_an_edited_run_in_a_near_copy_is_found(spark, monkeypatch):
+    search = passage_dedup._hidden_candidates
+    # The exact pass must find these by itself, so the search for near repeats is switched off.
+    monkeypatch.setattr(passage_dedup, "_hidden_candidates", lambda *given: search(*given).limit(0))
+    rows = []
+    for n in range(100):
+        text = words(n, 300)
+        edited = [f"edit{at}" if at in (115, 135) else word for at, word in enumerate(text)]
+        rows += enumerate(map(" ".join, [text, edited, text, edited[100:150]]), 4 * n)
+    cleaned = cleaned_texts(spark, rows)
+    assert [n for n, text in rows if cleaned[n] != ("" if n % 4 else text)] == []
+
+
 def test_near_copies_of_any_holder_of_a_template_are_found(spark):
     def filled(n):
         return [{10: f"a{n}", 25: f"b{n}"}.get(at, word) for at, word in enumerate(words(0, 50))]
