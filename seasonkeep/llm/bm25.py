@@ -9,6 +9,8 @@ from seasonkeep.llm.arrays import count_pairs, ranges, run_starts
 from seasonkeep.llm.words import PUNCTUATION_AND_BLANKS, Words
 
 TERM_BITS = 20
+# A term in more than this share of a shard's documents is quicker to add up as a dense row.
+_DENSE_SHARE = 1 / 16
 
 
 def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -19,11 +21,10 @@ def hashed_terms(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Bm25:
-    """The usual ``k1`` and ``b``. A document asks with its ``query_terms`` weightiest terms."""
+    """The usual ``k1`` and ``b``. A document asks with all its terms."""
 
     k1: float = 1.2
     b: float = 0.75
-    query_terms: int = 32
 
 
 @dataclass(frozen=True)
@@ -44,7 +45,7 @@ class ShardIndex:
     """The postings of every term of a shard, given as ``hashed_terms`` returns them."""
 
     def __init__(self, terms: np.ndarray, lengths: np.ndarray, corpus: TermStatistics, bm25: Bm25):
-        self._size, self._query_terms = len(lengths), bm25.query_terms
+        self._size = len(lengths)
         numbers = np.arange(self._size, dtype=np.min_scalar_type(self._size))
         terms, self._docs, counts = count_pairs(terms, np.repeat(numbers, lengths))
         damping = bm25.k1 * (1 - bm25.b + bm25.b * lengths / corpus.mean_length)
@@ -53,6 +54,13 @@ class ShardIndex:
         self._list_sizes = np.diff(self._list_starts, append=len(terms))
         self._lists = np.repeat(np.arange(len(self._list_sizes)), self._list_sizes)
 
+        is_dense = self._list_sizes > max(1, _DENSE_SHARE * self._size)
+        self._dense_rows = np.where(is_dense, np.cumsum(is_dense) - 1, -1)
+        self._dense = np.zeros((is_dense.sum(), self._size), dtype=np.float32)
+        common = is_dense[self._lists]
+        rows = self._dense_rows[self._lists[common]]
+        self._dense[rows, self._docs[common]] = self._weights[common]
+
         # For queries: each document's postings in the lists that it shares with another document.
         shared = np.flatnonzero(self._list_sizes[self._lists] > 1)
         self._by_doc = shared[np.argsort(numbers[self._docs[shared]], kind="stable")]
@@ -61,8 +69,8 @@ class ShardIndex:
     def scores(self, seed: int) -> np.ndarray:
         """The BM25 score of every document of the shard, with document ``seed`` as the query."""
         own = self._by_doc[self._doc_bounds[seed] : self._doc_bounds[seed + 1]]
-        if len(own) > self._query_terms:
-            own = own[np.argpartition(-self._weights[own], self._query_terms)[: self._query_terms]]
         lists = self._lists[own]
-        postings = ranges(self._list_starts[lists], self._list_sizes[lists])
-        return np.bincount(self._docs[postings], self._weights[postings], self._size)
+        rows = self._dense_rows[lists]
+        postings = ranges(self._list_starts[lists[rows < 0]], self._list_sizes[lists[rows < 0]])
+        of_rare_terms = np.bincount(self._docs[postings], self._weights[postings], self._size)
+        return of_rare_terms + self._dense[rows[rows >= 0]].sum(axis=0)

@@ -91,6 +91,17 @@ def test_the_index_gives_the_scores_of_the_bm25_formula():
         assert index.scores(seed) == pytest.approx(expected)
 
 
+@pytest.mark.parametrize("unrelated", [0, 100])
+def test_a_seed_asks_with_all_its_terms(unrelated):
+    weighty, light = prose(0, 32).split(), prose(1, 60)
+    texts = [" ".join([*weighty * 3, light]), " ".join(weighty[:16]), " ".join(weighty[16:]), light]
+    texts += [prose(2 + n, 40) for n in range(unrelated)]
+    terms, lengths = hashed_terms(pa.array(texts))
+    statistics = TermStatistics(np.ones(2**TERM_BITS), mean_length=60)
+    scores = ShardIndex(terms, lengths, statistics, Bm25()).scores(0)
+    assert scores[3] == pytest.approx(60) and scores[3] == scores[1:].max()
+
+
 def test_the_best_unused_neighbour_follows_and_its_rest_seeds_the_next_window():
     scores = np.array([[9, 0, 1, 5], [0, 9, 0, 0], [1, 0, 9, 2], [5, 0, 2, 9]], dtype=float)
     assert list(fill_windows([3, 2, 1, 8], lambda seed: scores[seed], 5)) == [
