@@ -93,13 +93,15 @@ class PassageRule:
         return tuple(map(np.concatenate, zip(*found)))
 
     def matches(self, own: np.ndarray, other: np.ndarray) -> Iterator[tuple]:
-        """Start and stop in ``own``, the same in ``other``, and the similarity of each passage.
+        """Per part of a passage: its start and stop in ``own``, those of the whole passage in
+        ``own`` and in ``other``, and the passage's similarity.
 
-        Both are sequences of shingles. A passage begins and ends with a shared shingle. A stretch
-        that fails the test, or holds a long gap of its own words, is split at its widest gap.
+        Both are sequences of shingles. A passage begins and ends with a shared shingle, and long
+        gaps of its own words divide it into parts of any length. A stretch that fails the test is
+        split at its widest gap.
         """
         if len(own) >= self.width and np.array_equal(own, other):
-            yield 0, len(own), 0, len(own), 1.0
+            yield 0, len(own), 0, len(own), 0, len(own), 1.0
             return
         pending = [np.flatnonzero(_is_member(own, distinct(other)))]
         while pending:
@@ -109,8 +111,9 @@ class PassageRule:
             gaps = np.diff(shared)
             widest = np.flatnonzero(gaps == gaps.max())
             start, stop = shared[0], shared[-1] + 1
-            if gaps.max() <= self.max_gap and (source := self._source(own[start:stop], other)):
-                yield start, stop, *source
+            if source := self._source(own[start:stop], other):
+                for part in np.split(shared, np.flatnonzero(gaps > self.max_gap) + 1):
+                    yield part[0], part[-1] + 1, start, stop, *source
             elif gaps.max() > 1:
                 pending += np.split(shared, [widest[len(widest) // 2] + 1])
 

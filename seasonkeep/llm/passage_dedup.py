@@ -60,10 +60,11 @@ def repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -> Dat
     ``source_stop`` and ``similarity``; places are offsets into the UTF-8 bytes, and a document's
     passages may overlap. The rules are those of ``drop_repeated_passages``.
     """
-    return _passages(docs, rule).select(
+    first_parts = _passages(docs, rule).where("start = whole_start")
+    return first_parts.select(
         id_of(F.col("doc")).alias("doc_id"),
         "start",
-        "stop",
+        F.col("whole_stop").alias("stop"),
         id_of(F.col("source")).alias("source_id"),
         "source_start",
         "source_stop",
@@ -78,6 +79,7 @@ def drop_repeated_passages(docs: DataFrame, rule: PassageRule = PassageRule()) -
     the smallest id, null last; repeats within one document do not count. Texts that are null or
     shorter than a passage are left as they are. Every row stays, and repeated rows are one
     document, not copies of each other. Other columns pass through; an empty table gives no rows.
+    A long insertion into a repeated passage stays, and the parts around it are cut.
     """
     earlier = Window.partitionBy("doc").orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
     passages = _passages(docs, rule).withColumn("reach", F.max("stop").over(earlier))
@@ -109,6 +111,7 @@ def _rewritten(cuts: Column) -> dict[str, Column]:
 
 
 def _passages(docs: DataFrame, rule: PassageRule) -> DataFrame:
+    """One row per part to cut, with the bounds of the whole passage that it belongs to."""
     # A document's links are bounded by its length.
     candidates = map_whole_groups(
         _links(docs, rule),
@@ -167,7 +170,7 @@ def _hidden_repeats(
     held = _sharing(map_blocks(originals, hash_passages, schema), hashed, "passage")
     firsts = held.groupBy("passage").agg(F.min(F.struct(*_SPAN)).alias("first"))
     repeats = salted_join(hashed, firsts, "passage").where("doc != first.doc")
-    return repeats.select(*_SPAN, "first.*", F.lit(1.0)).toDF(*confirmed.columns)
+    return repeats.select(*_SPAN, "first.*", F.lit(1.0), "start", "stop").toDF(*confirmed.columns)
 
 
 def _sharing(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
@@ -255,7 +258,7 @@ def _confirm(candidates: DataFrame, texts: DataFrame, rule: PassageRule) -> Data
     return map_blocks(
         pairs.select("pair.*", "text", "other"),
         partial(_verify, rule),
-        f"{_PAIR_SCHEMA}, similarity double",
+        f"{_PAIR_SCHEMA}, similarity double, whole_start int, whole_stop int",
     )
 
 
@@ -413,12 +416,13 @@ def _verify(rule: PassageRule, pairs: pa.RecordBatch) -> Columns:
         for row, sides in enumerate(zip(own.shingles, other.shingles))
         for match in rule.matches(*sides)
     ]
-    found = np.array(found).reshape(-1, 6).T
-    rows, starts, stops, their_starts, their_stops = found[:5].astype(np.int64)
+    *places, similarity = np.array(found).reshape(-1, 8).T
+    rows, starts, stops, firsts, ends, their_starts, their_stops = np.array(places, dtype=np.int64)
     return (
         pairs["doc"].take(rows),
         *own.places(rows, starts, stops),
         pairs["source"].take(rows),
         *other.places(rows, their_starts, their_stops),
-        found[5],
+        similarity,
+        *own.places(rows, firsts, ends),
     )

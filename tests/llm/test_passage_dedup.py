@@ -146,6 +146,14 @@ def test_a_source_that_matches_uncut_words_always_holds_a_probe():
     assert matched > 500
 
 
+def test_a_passage_with_an_insertion_is_cut_although_both_halves_are_short(spark):
+    passage, inserted = words(0, 90), words(1, 10)
+    rows = list(enumerate(map(" ".join, [passage, passage[:45] + inserted + passage[45:]])))
+    assert cleaned_texts(spark, rows) == dict(rows) | {1: f" {prose(1, 10)} "}
+    found = repeated_passages(corpus(spark, rows)).collect()
+    assert found == [(1, 0, len(rows[1][1]), 0, 0, len(rows[0][1]), 0.82)]
+
+
 def test_most_shortest_passages_with_one_changed_word_are_found(spark):
     rows = [(n, f"{prose(1000 + n, 40)} {prose(n, 50)} {prose(2000 + n, 40)}") for n in range(100)]
     rows += [(100 + n, prose(n, 50).replace(words(n, 25)[-1], "changed")) for n in range(100)]
