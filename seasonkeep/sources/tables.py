@@ -7,7 +7,7 @@ load or micro-batch behind a write, so that repeating it changes nothing. A tabl
 at a time.
 """
 
-from collections.abc import Collection, Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
@@ -83,13 +83,10 @@ class _Folders:
         self._schema = schema
 
     def _scan(self, writes: Sequence[_Write]) -> DataFrame:
-        return self._scan_folders([write.folder for write in writes])
-
-    def _scan_folders(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+        if not writes:
             return from_rows(self.spark, [], self._schema)
         reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(*map(filesystem.literal, folders))
+        return reader.parquet(*(filesystem.literal(write.folder) for write in writes))
 
 
 class Table(_Folders):
@@ -215,22 +212,15 @@ class PeriodLog(_Folders):
             rows.write.partitionBy(_PERIOD).parquet(folder)
             self._finish(folder, df.schema)
 
-    def periods(self, tag: str | None = None) -> set[int]:
-        """The periods that have rows, or those to which one write added some."""
-        writes = [write for write in self._finished() if tag in (None, write.tag)]
-        return set(self._period_folders(writes).values())
-
-    def read(self, periods: Collection[int]) -> DataFrame:
-        """The rows of these periods. No other period's file is opened."""
-        folders = self._period_folders(self._finished())
-        return self._scan_folders([folder for folder in folders if folders[folder] in periods])
-
-    def _period_folders(self, writes: Sequence[_Write]) -> dict[str, int]:
-        return {
-            folder: int(folder.rpartition("=")[2])
-            for write in writes
-            for folder in filesystem.glob(self.spark, write.folder, f"{_PERIOD}=*")
-        }
+    def read(self, wanted: Callable[[Column], Column]) -> DataFrame:
+        """The rows whose period meets a condition. Spark opens no other period's file."""
+        folders = [filesystem.literal(write.folder) for write in self._finished()]
+        if not folders:
+            return self._scan([])
+        # The option lets Spark discover the periods of all writes as partitions of one dataset.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", True)
+        rows = reader.schema(StructType([*self._schema]).add(_PERIOD, "integer")).parquet(*folders)
+        return rows.where(wanted(F.col(_PERIOD))).drop(_PERIOD)
 
 
 def open_table(spark: SparkSession, path: str) -> Table | DatedTable:

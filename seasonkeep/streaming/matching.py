@@ -92,7 +92,7 @@ class _WaitingPurchases:
         waiting_since = (visits_before or oldest) - reach
         visits_since = min(waiting_since, oldest_new or waiting_since) - reach
         first_week = (visits_since - datetime(1970, 1, 1)).days // 7
-        log = arrivals.read({week for week in arrivals.periods() if week >= first_week})
+        log = arrivals.read(lambda week: week >= first_week)
 
         loaded_at, is_visit = F.col("loaded_at"), F.col("is_visit")
         is_waiting = (F.col("batch") == batch) | (loaded_at >= local_time(waiting_since))

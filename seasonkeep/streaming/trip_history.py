@@ -33,8 +33,9 @@ class TripHistory:
         visits, week = visits.select(*VISIT_COLUMNS), week_of("visit_start_date")
         log = self._warehouse.period_log(self._name, visits.schema)
         log.append(visits, week, tag)
-        logged = log.read(log.periods(tag))
         touched = materialize(visits.select(CUSTOMER, week.alias(_WEEK)).distinct())
+        weeks = [row[_WEEK] for row in touched.select(_WEEK).distinct().collect()]
+        logged = log.read(lambda period: period.isin(weeks))
         flagged = trips.flagged_visits(
             self._guests,
             rows_with_keys(logged.withColumn(_WEEK, week), touched),

@@ -15,6 +15,23 @@ def ids(table):
     return sorted(row.id for row in table.read().collect())
 
 
+def test_spark_prunes_the_periods_of_a_log_and_reads_only_finished_writes(spark, warehouse, capsys):
+    rows = spark.range(6)
+    log = warehouse.period_log("numbers", rows.schema)
+    assert log.read(lambda period: period >= 0).collect() == []
+    log.append(rows.limit(0), rows.id % 3, "empty")
+    assert log.read(lambda period: period >= 0).collect() == []
+    for tag in ("first", "second", "second"):
+        log.append(rows, rows.id % 3, tag)
+    rows.write.parquet(f"{log.path}/00000009.changes.stopped/period=2")
+
+    found = log.read(lambda period: period == 2)
+    assert sorted(found.collect()) == [(2,), (2,), (5,), (5,)]
+    found.explain("formatted")
+    assert "PartitionFilters: [isnotnull(period" in capsys.readouterr().out
+    assert log.read(lambda period: period.isin([])).collect() == []
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3))
