@@ -1,11 +1,12 @@
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from seasonkeep.llm import passage_dedup, queries
 from seasonkeep.llm.arrays import odd_multipliers
@@ -13,6 +14,8 @@ from seasonkeep.llm.compact_windows import PassageRule
 from seasonkeep.llm.corpus import keyed_texts
 from seasonkeep.llm.passage_dedup import drop_repeated_passages, repeated_passages
 from seasonkeep.llm.words import Words
+from seasonkeep.sources import filesystem
+from seasonkeep.sources.scratch import checkpoint_folder, stored
 from tests.compare import assert_same_rows
 from tests.llm.corpora import (
     corpus,
@@ -132,6 +135,29 @@ def test_near_copies_of_any_holder_of_a_template_are_found(spark):
     assert len(agreeing) == 188 and agreeing - {x.source_id for x in found} == set()
 
 
+def test_tiles_hold_every_pair_once_and_far_fewer_excerpts_than_pairs(spark):
+    spans = spark.range(300).selectExpr("struct(id, 0L AS text_hash)", "0", "4000")
+    sources = spans.toDF("source", "source_start", "source_stop")
+    pairs = spans.toDF("doc", "start", "stop").join(sources, F.expr("source < doc"))
+    tiles = passage_dedup._tiles(pairs, stored).collect()
+    compared = [(x.tile, x.doc.id, source.doc.id) for x in tiles for source in x.sources]
+    assert sorted(x[1:] for x in compared) == [(n, m) for n in range(300) for m in range(n)]
+    assert {(tile, source) for tile, _, source in compared} <= {(x.tile, x.doc.id) for x in tiles}
+    assert len(tiles) < len(compared) / 10
+    assert max(Counter(x.tile for x in tiles).values()) < 200
+
+
+def test_the_search_leaves_only_its_passages_on_disk(spark):
+    def folders():
+        return set(filesystem.glob(spark, checkpoint_folder(spark), "*"))
+
+    docs = stored(corpus(spark, [(1, prose(0, 60)), (2, prose(0, 60))]), "documents")
+    before = folders()
+    assert [(x.doc_id, x.source_id) for x in repeated_passages(docs).collect()] == [(2, 1)]
+    assert {path.rpartition("/")[2].split("-")[0] for path in folders() - before} == {"passages"}
+    assert docs.count() == 2
+
+
 def test_a_source_that_matches_uncut_words_always_holds_a_probe():
     rule, draw = PassageRule(min_words=12, shingle_words=2), np.random.default_rng(0)
     matched = 0
