@@ -46,10 +46,11 @@ def stream_rescore_customers(
     def rescore(batch: DataFrame, tag: str) -> None:
         touched = materialize(batch.select(CUSTOMER).distinct())
         history.add(batch.where("resort_key IS NOT NULL"), tag)
+        # A batch may touch every customer, so no side of these joins may be broadcast.
         features = assemble_features(
-            rows_with_keys(guests, touched),
+            rows_with_keys(guests, touched).hint("merge"),
             history.features_of(touched),
-            _purchase_totals(warehouse, batch, touched, tag),
+            _purchase_totals(warehouse, batch, touched, tag).hint("merge"),
         )
         scored = flag_at_risk(scored_by(features, model))
         predictions.upsert(scored.select(CUSTOMER, "predicted_churn", "at_risk", "model_id"), tag)

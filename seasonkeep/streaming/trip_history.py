@@ -25,7 +25,7 @@ class TripHistory:
 
     def __init__(self, warehouse: Warehouse, name: str, guests: DataFrame, resorts: DataFrame):
         self._warehouse, self._name = warehouse, name
-        self._guests, self._resorts = guests, resorts
+        self._guests, self._resorts = guests.hint("merge"), resorts
         self._weeks = warehouse.keyed_table(f"{name}_weeks", [CUSTOMER, _WEEK])
 
     def add(self, visits: DataFrame, tag: str) -> None:

@@ -5,10 +5,12 @@ import pytest
 from pyspark.errors import PySparkException
 
 from seasonkeep.errors import MissingTableError, SeasonkeepError
+from seasonkeep.operators.skew import MAX_BROADCAST_ROWS_SETTING, rows_with_keys
 from seasonkeep.session import session_settings
 from seasonkeep.sources.inputs import from_rows
 from seasonkeep.sources.scratch import CHECKPOINT_SETTING, checkpoint_folder, materialize
 from seasonkeep.sources.tables import KeyedTable
+from tests.compare import physical_plan
 
 
 def ids(table):
@@ -106,3 +108,13 @@ def test_a_cluster_gets_no_temporary_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SeasonkeepError, match=CHECKPOINT_SETTING):
         checkpoint_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_many_keys_in_small_files_are_not_broadcast(spark, warehouse):
+    table = warehouse.keyed_table("totals", "id")
+    for total in range(2):
+        table.upsert(spark.range(total, 1000).selectExpr("id", f"{total} AS total"))
+    with session_settings(spark, {MAX_BROADCAST_ROWS_SETTING: "100"}):
+        found = rows_with_keys(table.read(), spark.range(500))
+        assert sorted(found.collect()) == [(n, min(n, 1)) for n in range(500)]
+    assert "Broadcast" not in physical_plan(found)
