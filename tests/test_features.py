@@ -4,11 +4,13 @@ from datetime import date, datetime
 from pyspark.sql import functions as F
 
 from seasonkeep.jobs import refresh
-from seasonkeep.operators.features import customer_features
+from seasonkeep.operators.features import customer_features, feature_snapshots
+from seasonkeep.operators.skew import MAX_SLICE_ROWS_SETTING, MIN_SLICE_ROWS_SETTING, SLICE
 from seasonkeep.plans import features
 from seasonkeep.plans.features_sql import CUSTOMER_FEATURES_SQL
+from seasonkeep.session import session_settings
 from seasonkeep.sources.inputs import read_season
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
 
 # The features of customers 1, 2, 3 and 5 of the worked season, calculated by hand.
 WORKED_FEATURES = {
@@ -101,3 +103,28 @@ def test_a_refresh_writes_only_touched_customers_and_can_be_repeated(spark, odd_
 
     again = refresh.refresh_features(warehouse, season, since)
     assert_same_rows(again.drop("refresh_action"), run_sql(odd_dir, CUSTOMER_FEATURES_SQL))
+
+
+def test_snapshots_take_more_tasks_for_more_dates_and_keep_their_rows(spark, worked_dir):
+    season, dates = read_season(spark, worked_dir), features.SNAPSHOT_DATES
+    expected = feature_snapshots(season, dates).toArrow()
+    small_tasks = {
+        MAX_SLICE_ROWS_SETTING: str(max(season.visits.count(), season.purchases.count())),
+        "spark.sql.shuffle.partitions": "1",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with session_settings(spark, small_tasks):
+        tasks = [feature_snapshots(season, dates[-n:]).rdd.getNumPartitions() for n in (2, 5)]
+        assert tasks == [2, 5]
+        assert_same_rows(feature_snapshots(season, dates), expected)
+
+
+def test_snapshots_in_many_tasks_keep_the_rows_of_hot_customers(spark, odd_dir):
+    season, dates = read_season(spark, odd_dir), features.SNAPSHOT_DATES
+    expected = feature_snapshots(season, dates).toArrow()
+    largest = max(season.visits.count(), season.purchases.count()) // 4
+    small_tasks = {MIN_SLICE_ROWS_SETTING: "1", MAX_SLICE_ROWS_SETTING: str(largest)}
+    with session_settings(spark, small_tasks):
+        snapshots = feature_snapshots(season, dates)
+        assert SLICE in physical_plan(snapshots)
+        assert_same_rows(snapshots, expected)
