@@ -292,3 +292,10 @@ def test_few_distinct_points_get_a_segment_each(spark, points):
     found = customer_segments(spark.range(15).selectExpr(*columns)).collect()
     assert {row.segment for row in found} == set(range(1, points + 1))
     assert [row.distance for row in found] == pytest.approx([0] * 15)
+
+
+def test_the_tasks_of_a_tree_fit_stay_small_with_many_customers(spark):
+    rows = spark.range(1_500_000).selectExpr(f"id AS {CUSTOMER}", f"id % 3 = 0 AS {LABEL}")
+    vectors = TrainingSet.prepare(rows.withColumn("signal", F.lit(1))).vectors
+    sizes = [size for _, size in vectors.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_500_000 and max(sizes) < 80_000
