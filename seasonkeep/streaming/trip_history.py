@@ -9,9 +9,8 @@ house account, whose history as stream state would be one ever-growing value in
 from pyspark.sql import DataFrame
 
 from seasonkeep.operators import trips
-from seasonkeep.operators.skew import Slices, rows_with_keys
+from seasonkeep.operators.skew import rows_with_keys
 from seasonkeep.schemas import CUSTOMER
-from seasonkeep.sources.scratch import materialize
 from seasonkeep.sources.warehouse import Warehouse
 from seasonkeep.streaming.landing import week_of
 
@@ -33,12 +32,16 @@ class TripHistory:
         visits, week = visits.select(*VISIT_COLUMNS), week_of("visit_start_date")
         log = self._warehouse.period_log(self._name, visits.schema)
         log.append(visits, week, tag)
-        touched = materialize(visits.select(CUSTOMER, week.alias(_WEEK)).distinct())
-        weeks = [row[_WEEK] for row in touched.select(_WEEK).distinct().collect()]
-        logged = log.read(lambda period: period.isin(weeks))
+        arrived = dict(visits.groupBy(week).count().collect())
+        logged = log.read(lambda period: period.isin(list(arrived)))
+        earlier = log.read(lambda period: period.isin(list(arrived)), without=tag)
+        touched = visits.select(CUSTOMER, week.alias(_WEEK)).distinct()
+        beside = rows_with_keys(
+            earlier.withColumn(_WEEK, week), touched, at_most=sum(arrived.values())
+        )
         flagged = trips.flagged_visits(
             self._guests,
-            rows_with_keys(logged.withColumn(_WEEK, week), touched),
+            visits.union(beside.select(*VISIT_COLUMNS)),
             self._resorts,
             trips.visit_slices(logged),
         )
@@ -47,5 +50,5 @@ class TripHistory:
 
     def features_of(self, customers: DataFrame) -> DataFrame:
         """The 13 trip features of those of the customers who have a trip."""
-        weeks = rows_with_keys(self._weeks.read(), customers, Slices([CUSTOMER]))  # No key is hot.
+        weeks = self._weeks.read_matching(customers)
         return trips.trip_features(trips.stitch_summaries(weeks, [CUSTOMER], _WEEK), [CUSTOMER])

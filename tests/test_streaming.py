@@ -17,7 +17,8 @@ from seasonkeep.sources.feeds import FEEDS
 from seasonkeep.sources.inputs import read_table, read_trip_tables
 from seasonkeep.streaming import files, matching, purchases, scores, visits
 from seasonkeep.streaming.landing import Landing
-from tests.compare import assert_same_rows, run_sql
+from seasonkeep.streaming.trip_history import TripHistory
+from tests.compare import assert_same_rows, physical_plan, run_sql
 from tests.seasons import (
     ODD_FILES,
     arrow_table,
@@ -266,3 +267,14 @@ def all_matches():
         for partner in partners or [(False, None, None)]:
             expected[(key, customer, visit_key, sold_at, *partner)] += 1
     return expected
+
+
+def test_weekly_summaries_become_features_in_one_shuffle(spark, warehouse, odd_dir, as_if_large):
+    guests, stays, resorts = read_trip_tables(spark, odd_dir)
+    history = TripHistory(warehouse, "trips", guests, resorts)
+    for half in (0, 1, 1):
+        history.add(stays.where(f"pmod(hash(visit_key, loaded_at), 2) = {half}"), f"half-{half}")
+    found = history.features_of(guests.select("customer_key"))
+    # One for the summaries, and one for the wanted customers.
+    assert physical_plan(found).count("Exchange") == 2
+    assert_same_rows(found, run_sql(odd_dir, features_sql.CUSTOMER_TRIPS_SQL))
