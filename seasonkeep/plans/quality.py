@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasonkeep.jobs import repair
 from seasonkeep.operators import audit, constraints, correlations, drift, profiles
-from seasonkeep.operators.features import feature_snapshots
+from seasonkeep.operators.features import customer_features, feature_snapshots
+from seasonkeep.operators.skew import partitions_for
 from seasonkeep.operators.trips import active_guests
 from seasonkeep.plans.features import SNAPSHOT_DATES, read_features
 from seasonkeep.sources.inputs import read_season, read_table, read_trip_tables
@@ -97,5 +98,6 @@ def input_drift(
     spark: SparkSession, data_dir: str, dates: Sequence[date] = SNAPSHOT_DATES
 ) -> DataFrame:
     """How far each input is from its final distribution each month, to judge early scores."""
-    snapshots = feature_snapshots(read_season(spark, data_dir), dates)
-    return drift.input_drift(snapshots, read_features(spark, data_dir), dates)
+    season = read_season(spark, data_dir)
+    baseline = customer_features(season, partitions_for(spark, season.visits.count()))
+    return drift.input_drift(feature_snapshots(season, dates), baseline, dates)

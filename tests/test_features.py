@@ -128,3 +128,10 @@ def test_snapshots_in_many_tasks_keep_the_rows_of_hot_customers(spark, odd_dir):
         snapshots = feature_snapshots(season, dates)
         assert SLICE in physical_plan(snapshots)
         assert_same_rows(snapshots, expected)
+
+
+def test_the_feature_table_is_built_in_the_given_number_of_tasks(spark, odd_dir):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        table = customer_features(read_season(spark, odd_dir), partitions=11)
+        assert table.rdd.getNumPartitions() == 11
+        assert_same_rows(table, run_sql(odd_dir, CUSTOMER_FEATURES_SQL))
