@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from seasonkeep.llm import passage_dedup, queries
+from seasonkeep.llm import passage_dedup, queries, source_block
 from seasonkeep.llm.arrays import odd_multipliers
 from seasonkeep.llm.compact_windows import PassageRule
 from seasonkeep.llm.corpus import keyed_texts
@@ -136,17 +136,60 @@ def test_near_copies_of_any_holder_of_a_template_are_found(spark):
 
 
 def test_tiles_hold_every_pair_once_and_far_fewer_excerpts_than_pairs(spark):
-    spans = spark.range(300).selectExpr("struct(id, 0L AS text_hash)", "0", "4000")
-    sources = spans.toDF("source", "source_start", "source_stop")
-    pairs = spans.toDF("doc", "start", "stop").join(sources, F.expr("source < doc"))
-    tiles = passage_dedup._tiles(pairs, stored).collect()
-    compared = [(x.tile, x.doc.id, source.doc.id) for x in tiles for source in x.sources]
+    spans = spark.range(300).selectExpr("struct(id, 0L AS text_hash)", "0", "4000", "0L")
+    spans = spans.toDF("doc", "start", "stop", "first_id")
+    shingles = spans.withColumn("shingle", F.expr("explode(array(1L, 2L))"))
+    tiles = passage_dedup._tiles(shingles, shingles, stored).collect()
+    sources = defaultdict(list)
+    for x in tiles:
+        sources[x.tile] += [] if x.probes else [x.doc.id]
+    askers = [(x.tile, x.doc.id) for x in tiles if x.probes]
+    compared = [(tile, n, m) for tile, n in askers for m in sources[tile] if m < n]
     assert sorted(x[1:] for x in compared) == [(n, m) for n in range(300) for m in range(n)]
     assert {(tile, source) for tile, _, source in compared} <= {(x.tile, x.doc.id) for x in tiles}
+    assert {tuple(sorted(x.probes)) for x in tiles if x.probes} == {(1, 2)}
     assert len(tiles) < len(compared) / 10
     assert max(Counter(x.tile for x in tiles).values()) < 200
 
 
+def test_a_family_of_near_copies_is_cut_as_by_all_pairs_without_listing_them(spark):
+    draw, base = random.Random(0), words(0, 200)
+    texts = [
+        [f"edit{n}x{at}" if draw.random() < 0.025 else word for at, word in enumerate(base)]
+        for n in range(120)
+    ]
+    # A common opening and ending make every whole text a stretch.
+    rows = [(n, " ".join(words(1, 5) + text + words(2, 5))) for n, text in enumerate(texts)]
+    rule = PassageRule(hash_functions=16, min_agreeing=1)
+    cleaned = drop_repeated_passages(corpus(spark, rows), rule).orderBy("doc_id").collect()
+    shingles = [Words(pa.array([text])).ngrams(5)[1] for _, text in rows]
+    for n, text in rows:
+        matches = [match for other in shingles[1:n] for match in rule.matches(shingles[n], other)]
+        repeated = {word for start, stop, *_ in matches for word in text.split()[start : stop + 4]}
+        assert repeated.isdisjoint(cleaned[n].text.split())
+    assert max(len(row.source_ids) for row in cleaned) < 20
+
+
+@pytest.mark.parametrize("cells", [100, 100_000])
+def test_a_block_skips_only_the_sources_that_cut_nothing_more(monkeypatch, cells):
+    monkeypatch.setattr(source_block, "_MAX_CELLS", cells)
+    rule, draw = PassageRule(min_words=12, shingle_words=2), np.random.default_rng(0)
+    matched = 0
+    for _ in range(300):
+        own = draw.integers(0, draw.choice([15, 60, 1000]), 60)
+        others = [np.where(draw.random(60) < 0.8, own, -draw.integers(1, 9, 60)) for _ in range(12)]
+        others = [np.roll(other, draw.choice([0, 20]))[draw.integers(55) :] for other in others]
+        uncut = draw.random(60) < draw.choice([0.05, 1])
+        found = list(source_block.SourceBlock(rule, others).matches(own, np.arange(12), uncut))
+        every = [(n, *match) for n in range(12) for match in rule.matches(own, others[n])]
+        assert set(found) <= set(every)
+        cut = [{at for x in some for at in range(*x[1:3]) if uncut[at]} for some in (found, every)]
+        assert cut[0] == cut[1]
+        assert len({x[0] for x in found}) <= len(cut[0])
+        matched += len(every)
+    assert matched > 500
+
+
 def test_the_search_leaves_only_its_passages_on_disk(spark):
     def folders():
         return set(filesystem.glob(spark, checkpoint_folder(spark), "*"))
