@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seasonkeep.jobs import repair
 from seasonkeep.operators import audit, constraints, correlations, drift, profiles
-from seasonkeep.operators.features import customer_features, feature_snapshots
+from seasonkeep.operators import features as feature_tables
 from seasonkeep.operators.skew import partitions_for
 from seasonkeep.operators.trips import active_guests
 from seasonkeep.plans.features import SNAPSHOT_DATES, read_features
@@ -99,5 +99,6 @@ def input_drift(
 ) -> DataFrame:
     """How far each input is from its final distribution each month, to judge early scores."""
     season = read_season(spark, data_dir)
-    baseline = customer_features(season, partitions_for(spark, season.visits.count()))
-    return drift.input_drift(feature_snapshots(season, dates), baseline, dates)
+    partitions = partitions_for(spark, season.visits.count())
+    baseline = feature_tables.customer_features(season, partitions)
+    return drift.input_drift(feature_tables.feature_snapshots(season, dates), baseline, dates)
