stream_rescore_customers: compute each batch's intermediate results once

Symptom: Rescoring 1.8 million visits and 2.8 million purchases read 76.8 million rows in 223 stages.
Evidence: Every batch merged the stored purchase totals up to five times, counted its customers four times and sampled the unchanged guests again, because each lookup ran its lazy input anew.
Fix: One aggregate gives the touched customers and their counts, the totals just written are reused, guests are sampled once a run and looked up once a batch, and a keyed table without hot keys is read in one scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2348 -> 1577 s, shuffle 7.10 -> 5.63 GB, spill 0.00 -> 0.00 GB, read 6.27 -> 3.72 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 1167 -> 956 MB; at 6 GB of input CPU 8261 -> 6161 s, shuffle 43.39 -> 34.28 GB, spill 0.14 -> 0.00 GB, read 36.87 -> 22.06 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 1376 -> 1376 MB; with hot keys, at 1 GB of input CPU 2392 -> 2040 s, shuffle 6.71 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 6.09 -> 3.57 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 1062 -> 851 MB.

@@ -99,6 +99,10 @@ class Table(_Folders):
         """
         return self._scan(self._current())
 
+    def written(self, tag: str) -> DataFrame:
+        """The rows of the finished write with this tag, so that they need not be computed again."""
+        return self._scan([write for write in self._finished() if write.tag == tag])
+
     def replace(self, df: DataFrame, tag: str | None = None) -> None:
         """Make ``df`` the table's only contents."""
         self._write(df, _FULL, tag)
@@ -124,7 +128,8 @@ class KeyedTable(Table):
     """A table whose rows are replaced key by key; a key may have several rows.
 
     An upsert writes only the changed keys. Reading lets the newest write of each key win, and
-    after ``compact_after`` upserts the table is rewritten whole to keep that cheap.
+    after ``compact_after`` upserts the table is rewritten whole to keep that cheap. Pass
+    ``hot_keys=False`` if every key's rows fit one task; reading then takes a single scan.
     """
 
     def __init__(
@@ -134,10 +139,12 @@ class KeyedTable(Table):
         key: Sequence[str],
         schema: StructType | str | None = None,
         compact_after: int = 16,
+        hot_keys: bool = True,
     ):
         super().__init__(spark, path, schema)
         self.key = list(key)
         self.compact_after = compact_after
+        self.hot_keys = hot_keys
 
     def upsert(self, df: DataFrame, tag: str | None = None) -> None:
         """Replace all rows of the keys in ``df``, a null key included, and add its new keys."""
@@ -148,6 +155,8 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The newest rows of every key."""
         writes = self._current()
+        if len(writes) > 1 and not self.hot_keys:
+            return self._newest(self._numbered(writes))
         base, later = self._scan(writes[:1]), writes[1:]
         if not later:
             return base
@@ -159,18 +168,21 @@ class KeyedTable(Table):
         changed = spread_join(changes, newest, ["_key", "_write"], "left_semi")
         return untouched.unionByName(changed.drop("_write")).drop("_key")
 
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
+    def read_matching(self, wanted: DataFrame, at_most: int | None = None) -> DataFrame:
         """The newest rows that match a row of ``wanted``, which has some of the key columns.
 
         It takes one shuffle, by those columns, so none of their values may have very many rows.
+        ``at_most`` is a known bound on the rows of ``wanted``, which spares counting them.
         """
         writes, whole_keys = self._current(), Slices(wanted.columns)
         if len(writes) < 2:
-            return rows_with_keys(self._scan(writes), wanted, whole_keys)
+            return rows_with_keys(self._scan(writes), wanted, whole_keys, at_most)
+        matching = rows_with_keys(self._numbered(writes), wanted, whole_keys, at_most)
+        return self._newest(matching.repartition(*wanted.columns))
+
+    def _newest(self, numbered: DataFrame) -> DataFrame:
         return (
-            rows_with_keys(self._numbered(writes), wanted, whole_keys)
-            .repartition(*wanted.columns)
-            .withColumn("_newest", F.max("_write").over(Window.partitionBy(*self.key)))
+            numbered.withColumn("_newest", F.max("_write").over(Window.partitionBy(*self.key)))
             .where("_write = _newest")
             .drop("_write", "_newest")
         )

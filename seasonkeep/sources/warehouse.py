@@ -44,11 +44,15 @@ class Warehouse:
         return Table(self.spark, self.folder(name), schema)
 
     def keyed_table(
-        self, name: str, key: str | Sequence[str], schema: StructType | str | None = None
+        self,
+        name: str,
+        key: str | Sequence[str],
+        schema: StructType | str | None = None,
+        hot_keys: bool = True,
     ) -> KeyedTable:
-        """A table that takes upserts by key."""
+        """A table that takes upserts by key; without ``hot_keys`` it is cheaper to read."""
         columns = [key] if isinstance(key, str) else key
-        return KeyedTable(self.spark, self.folder(name), columns, schema)
+        return KeyedTable(self.spark, self.folder(name), columns, schema, hot_keys=hot_keys)
 
     def dated_table(self, name: str, column: str) -> DatedTable:
         """A table divided by a date column."""

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seasonkeep.jobs.apply import scored_by
 from seasonkeep.operators.features import assemble_features, customer_purchases
 from seasonkeep.operators.risk import current_scores, flag_at_risk
-from seasonkeep.operators.skew import rows_with_keys
+from seasonkeep.operators.skew import Slices, rows_with_keys
 from seasonkeep.schemas import CUSTOMER
 from seasonkeep.sources.registry import latest_model
 from seasonkeep.sources.scratch import materialize
@@ -41,16 +41,24 @@ def stream_rescore_customers(
     bought = purchases.stream(warehouse.spark, "purchases").select(CUSTOMER, "purchase_product")
     arriving = stays.unionByName(bought, allowMissingColumns=True)
     history = TripHistory(warehouse, "live_predictions", guests, resorts)
-    predictions = warehouse.keyed_table("live_predictions", CUSTOMER, _PREDICTION_SCHEMA)
+    guest_slices = Slices.measure(guests, [CUSTOMER])
+    # There is one prediction per guest row, so both tables have the same hot keys.
+    predictions = warehouse.keyed_table(
+        "live_predictions", CUSTOMER, _PREDICTION_SCHEMA, hot_keys=guest_slices.any_hot
+    )
 
     def rescore(batch: DataFrame, tag: str) -> None:
-        touched = materialize(batch.select(CUSTOMER).distinct())
+        # A visit has no product and counts as nothing, so every touched customer gets a row.
+        added = materialize(customer_purchases(batch.dropna(subset=[CUSTOMER])))
+        touched, customers = added.select(CUSTOMER), added.count()
         history.add(batch.where("resort_key IS NOT NULL"), tag)
+        # These are counted and sampled for hot keys before they are joined.
+        touched_guests = materialize(rows_with_keys(guests, touched, guest_slices, customers))
         # A batch may touch every customer, so no side of these joins may be broadcast.
         features = assemble_features(
-            rows_with_keys(guests, touched).hint("merge"),
-            history.features_of(touched),
-            _purchase_totals(warehouse, batch, touched, tag).hint("merge"),
+            touched_guests.hint("merge"),
+            history.features_of(touched, customers),
+            _purchase_totals(warehouse, added, customers, tag).hint("merge"),
         )
         scored = flag_at_risk(scored_by(features, model))
         predictions.upsert(scored.select(CUSTOMER, "predicted_churn", "at_risk", "model_id"), tag)
@@ -59,13 +67,12 @@ def stream_rescore_customers(
     return predictions.read()
 
 
-def _purchase_totals(
-    warehouse: Warehouse, batch: DataFrame, touched: DataFrame, tag: str
-) -> DataFrame:
-    """Add a batch's purchases to the stored counts, once, and return the touched customers'."""
-    added = customer_purchases(batch.dropna(subset=[CUSTOMER, "purchase_product"]))
-    totals = warehouse.keyed_table("live_predictions_purchases", CUSTOMER, added.schema)
+def _purchase_totals(warehouse: Warehouse, added: DataFrame, customers: int, tag: str) -> DataFrame:
+    """Add the counts of so many ``customers`` to their stored ones, once, and return the sums."""
+    totals = warehouse.keyed_table(
+        "live_predictions_purchases", CUSTOMER, added.schema, hot_keys=False
+    )
     sums = [F.sum(name).alias(name) for name in added.columns[1:]]
-    before = rows_with_keys(totals.read(), touched)
+    before = rows_with_keys(totals.read(), added.select(CUSTOMER), Slices([CUSTOMER]), customers)
     totals.upsert(before.unionByName(added).groupBy(CUSTOMER).agg(*sums), tag)
-    return rows_with_keys(totals.read(), touched)
+    return totals.written(tag)

@@ -48,7 +48,10 @@ class TripHistory:
         summaries = trips.summarise_trips(flagged.withColumn(_WEEK, week), [CUSTOMER, _WEEK])
         self._weeks.upsert(summaries, tag)
 
-    def features_of(self, customers: DataFrame) -> DataFrame:
-        """The 13 trip features of those of the customers who have a trip."""
-        weeks = self._weeks.read_matching(customers)
+    def features_of(self, customers: DataFrame, at_most: int | None = None) -> DataFrame:
+        """The 13 trip features of those of the customers who have a trip.
+
+        ``at_most`` is a known bound on the number of customers, which spares counting them.
+        """
+        weeks = self._weeks.read_matching(customers, at_most)
         return trips.trip_features(trips.stitch_summaries(weeks, [CUSTOMER], _WEEK), [CUSTOMER])

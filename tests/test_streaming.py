@@ -9,6 +9,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
 from seasonkeep.plans import features_sql, files_sql, monitoring_sql, scoring_sql
 from seasonkeep.session import session_settings
@@ -84,6 +85,19 @@ def run_with_a_stop(monkeypatch):
     return run
 
 
+@pytest.fixture
+def landed_rows_read(monkeypatch):
+    """How many rows the streams have taken from landed files; each pass over a batch counts."""
+    started, start = [], DataStreamWriter.start
+
+    def start_and_note(writer):
+        started.append(start(writer))
+        return started[-1]
+
+    monkeypatch.setattr(DataStreamWriter, "start", start_and_note)
+    return lambda: sum(batch.numInputRows for query in started for batch in query.recentProgress)
+
+
 def test_raw_files(warehouse, tmp_path, odd_dir, run_with_a_stop):
     def deliver(half):
         names = ["visits_1.txt", "visits_3.txt"] if half else ["visits_2.txt"]
@@ -194,6 +208,29 @@ def test_rescoring(spark, warehouse, tmp_path, odd_dir, standing, run_with_a_sto
     assert_same_rows(table, run_sql(odd_dir, scoring_sql.LIVE_SCORES_SQL))
 
 
+def test_rescoring_keeps_odd_purchases_in_few_passes(spark, warehouse, tmp_path, landed_rows_read):
+    day = datetime(2024, 1, 5)
+    season = worked_season() | {"model_registry": SEASON["model_registry"]}
+    season["guests"] += [season["guests"][0], (None, 30, True, "CO")]
+    season["visits"] += [(700, 1, None, day, day, day), (701, None, 4, day, day, day)]
+    early = [*season["purchases"], (8, None, None, day, "Rental", day)]
+    late = [early[0], early[0], (9, None, 5, None, None, day)]
+    data_dir = write_tables(tmp_path / "all", **season | {"purchases": early + late})
+    standing = [read_table(spark, data_dir, x) for x in ("guests", "resorts", "model_registry")]
+    stays, bought = Deliveries.of(tmp_path, "visits"), Deliveries.of(tmp_path, "purchases")
+
+    loads = [("purchases", early), ("visits", season["visits"]), ("visits", [])]
+    for number, (name, rows) in enumerate([*loads, ("purchases", late)]):
+        pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+        table = scores.stream_rescore_customers(warehouse, stays, bought, *standing)
+        if number == 0:
+            assert 0 < landed_rows_read() <= 4 * len(early)
+
+    assert_same_rows(table, run_sql(data_dir, scoring_sql.LIVE_SCORES_SQL))
+    totals = warehouse.read("live_predictions_purchases").where("total_rentals + total_lessons > 0")
+    assert sorted(totals.collect()) == [(1, 4, 1), (2, 0, 1), (6, 1, 0)]
+
+
 def test_daily_purchases(warehouse, tmp_path, run_with_a_stop):
     landing = Deliveries.of(tmp_path, "purchases")
     table = run_with_a_stop(

@@ -89,6 +89,23 @@ def test_upserts_replace_all_rows_of_a_key_also_across_a_compaction(spark, tmp_p
     assert len(table.superseded_folders()) == 3
 
 
+def test_a_table_without_hot_keys_is_read_in_one_scan(spark, warehouse):
+    table = warehouse.keyed_table("names", "key", hot_keys=False)
+    writes = [
+        [(1, "a"), (1, "b"), (2, "c"), (None, "d")],
+        [(1, None), (3, "e")],
+        [],
+        [(3, "f"), (3, "f"), (None, "g")],
+    ]
+    for number, rows in enumerate(writes):
+        table.upsert(from_rows(spark, rows, "key long, name string"), f"load-{number}")
+    plan = physical_plan(table.read())
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (1, 1)
+    newest = [(None, "g"), (1, None), (2, "c"), (3, "f"), (3, "f")]
+    assert table.read().orderBy("key").collect() == newest
+    assert sorted(table.written("load-1").collect()) == writes[1]
+
+
 def test_a_warehouse_reads_each_table_as_it_was_written(spark, warehouse):
     for _ in range(2):
         warehouse.table("appended").append(spark.range(1))
