@@ -6,11 +6,13 @@ one summary. A customer's features are their summaries stitched together: a few
 house account, whose history as stream state would be one ever-growing value in one task.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from seasonkeep.operators import trips
 from seasonkeep.operators.skew import rows_with_keys
 from seasonkeep.schemas import CUSTOMER
+from seasonkeep.sources.scratch import materialize
+from seasonkeep.sources.tables import PeriodLog
 from seasonkeep.sources.warehouse import Warehouse
 from seasonkeep.streaming.landing import week_of
 
@@ -27,26 +29,20 @@ class TripHistory:
         self._guests, self._resorts = guests.hint("merge"), resorts
         self._weeks = warehouse.keyed_table(f"{name}_weeks", [CUSTOMER, _WEEK])
 
-    def add(self, visits: DataFrame, tag: str) -> None:
-        """Log a batch of visits, and summarise each customer's week that it has a visit for."""
+    def add(self, visits: DataFrame, tag: str) -> DataFrame:
+        """Log a batch of visits, and summarise each customer's week that it has a visit for.
+
+        Returns those summaries. The batch is read once; all later steps work from the log.
+        """
         visits, week = visits.select(*VISIT_COLUMNS), week_of("visit_start_date")
         log = self._warehouse.period_log(self._name, visits.schema)
         log.append(visits, week, tag)
-        arrived = dict(visits.groupBy(week).count().collect())
-        logged = log.read(lambda period: period.isin(list(arrived)))
-        earlier = log.read(lambda period: period.isin(list(arrived)), without=tag)
-        touched = visits.select(CUSTOMER, week.alias(_WEEK)).distinct()
-        beside = rows_with_keys(
-            earlier.withColumn(_WEEK, week), touched, at_most=sum(arrived.values())
-        )
-        flagged = trips.flagged_visits(
-            self._guests,
-            visits.union(beside.select(*VISIT_COLUMNS)),
-            self._resorts,
-            trips.visit_slices(logged),
-        )
+        affected = _visits_of_touched_weeks(log, week, tag)
+        slices = trips.visit_slices(affected)
+        flagged = trips.flagged_visits(self._guests, affected, self._resorts, slices)
         summaries = trips.summarise_trips(flagged.withColumn(_WEEK, week), [CUSTOMER, _WEEK])
         self._weeks.upsert(summaries, tag)
+        return self._weeks.written(tag)
 
     def features_of(self, customers: DataFrame, at_most: int | None = None) -> DataFrame:
         """The 13 trip features of those of the customers who have a trip.
@@ -55,3 +51,16 @@ class TripHistory:
         """
         weeks = self._weeks.read_matching(customers, at_most)
         return trips.trip_features(trips.stitch_summaries(weeks, [CUSTOMER], _WEEK), [CUSTOMER])
+
+
+def _visits_of_touched_weeks(log: PeriodLog, week: Column, tag: str) -> DataFrame:
+    """The visits logged under ``tag``, and earlier ones that share a customer and week with one."""
+    reopened = log.reopened_by(tag)
+    if not reopened:
+        return log.written(tag)
+    late = log.written(tag, lambda period: period.isin(reopened))
+    earlier = log.read(lambda period: period.isin(reopened), without=tag)
+    touched = late.select(CUSTOMER, week.alias(_WEEK)).distinct()
+    beside = rows_with_keys(earlier.withColumn(_WEEK, week), touched, at_most=late.count())
+    # The result is counted and sampled for hot keys, which must not search the history again.
+    return log.written(tag).union(materialize(beside.select(*VISIT_COLUMNS)))

@@ -47,11 +47,11 @@ def stream_customer_trips(
     """Keep the 13 trip features of every customer current in ``customer_trips``."""
     arriving = visits.stream(warehouse.spark, "visits").select(*VISIT_COLUMNS)
     history = TripHistory(warehouse, "customer_trips", guests, resorts)
-    table = warehouse.keyed_table("customer_trips", CUSTOMER)
+    table = warehouse.keyed_table("customer_trips", CUSTOMER, hot_keys=False)
 
     def update(batch: DataFrame, tag: str) -> None:
-        history.add(batch, tag)
-        table.upsert(history.features_of(materialize(batch.select(CUSTOMER).distinct())), tag)
+        changed = materialize(history.add(batch, tag).select(CUSTOMER).distinct())
+        table.upsert(history.features_of(changed), tag)
 
     for_each_batch(warehouse, "customer_trips", arriving, update)
     if not table.exists():  # Nothing has landed yet.

@@ -135,6 +135,18 @@ def test_customer_trips_of_a_cut_house_account(warehouse, tmp_path, odd_dir, sta
     assert_same_rows(table, run_sql(odd_dir, features_sql.CUSTOMER_TRIPS_SQL))
 
 
+def test_trips_read_each_load_once(warehouse, tmp_path, odd_dir, standing, landed_rows_read):
+    landing, rows = Deliveries.of(tmp_path, "visits"), SEASON["visits"]
+    # An empty load, null keys and times, late visits, and a load that only repeats earlier rows.
+    loads = [[], [row for row in rows if None in row], [row for row in rows if None not in row]]
+    loads.append(rows[:40])
+    for number, load in enumerate(loads):
+        pq.write_table(arrow_table("visits", load), f"{landing.folder}/{number}.parquet")
+        table = visits.stream_customer_trips(warehouse, landing, *standing)
+    assert_same_rows(table, run_sql(odd_dir, features_sql.CUSTOMER_TRIPS_SQL))
+    assert landed_rows_read() == sum(map(len, loads))
+
+
 def spoil(files):
     """Corrupt files on purpose, so that any job that still opens one of them fails."""
     files = list(files)
@@ -224,7 +236,7 @@ def test_rescoring_keeps_odd_purchases_in_few_passes(spark, warehouse, tmp_path,
         pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
         table = scores.stream_rescore_customers(warehouse, stays, bought, *standing)
         if number == 0:
-            assert 0 < landed_rows_read() <= 4 * len(early)
+            assert 0 < landed_rows_read() <= 2 * len(early)
 
     assert_same_rows(table, run_sql(data_dir, scoring_sql.LIVE_SCORES_SQL))
     totals = warehouse.read("live_predictions_purchases").where("total_rentals + total_lessons > 0")

@@ -34,6 +34,18 @@ def test_spark_prunes_the_periods_of_a_log_and_reads_only_finished_writes(spark,
     assert log.read(lambda period: period.isin([])).collect() == []
 
 
+def test_a_log_tells_which_periods_a_write_reopens(spark, warehouse):
+    first, second = spark.range(-2, 2), spark.range(-1, 4)
+    log = warehouse.period_log("numbers", first.schema)
+    log.append(first, first.id, "first")
+    assert log.reopened_by("first") == []
+    second.write.parquet(f"{log.path}/00000002.changes.stopped/period=3")
+    log.append(second, second.id, "second")
+    assert log.reopened_by("second") == [-1, 0, 1]
+    assert sorted(log.written("second").collect()) == second.collect()
+    assert log.written("second", lambda period: period < 0).collect() == [(-1,)]
+
+
 def test_a_table_can_be_replaced_by_a_query_on_itself(spark, warehouse):
     table = warehouse.table("numbers")
     table.replace(spark.range(3))
