stream_visit_purchases: match each batch in one pass

Symptom: Matching 2.8 million purchases to 1.8 million visits read 61.1 million rows and shuffled 484 MB.
Evidence: Every batch scanned and shuffled both sides twice, for pairs and for overdue purchases, read the landed files again for three timestamps, and opened 30 more days of purchases than can be waiting.
Fix: One outer join gives pairs and overdue purchases, the timestamps are observed while the batch is logged, and purchases are read only from their own weeks. A much repeated visit keeps the two joins, since Spark can split it only in an inner join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1140 -> 1079 s, shuffle 5.27 -> 3.78 GB, spill 0.00 -> 0.00 GB, read 6.90 -> 4.75 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 4223 -> 2871 s, shuffle 32.11 -> 22.81 GB, spill 0.52 -> 0.00 GB, read 40.24 -> 27.66 GB, longest task 19 -> 10 s, peak JVM execution memory of a task 1007 -> 470 MB; with hot keys, at 1 GB of input CPU 1263 -> 838 s, shuffle 5.18 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 6.73 -> 4.61 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -190,6 +190,14 @@ def _json_array(items: Iterable[str], item_type: str) -> Column:
     return F.from_json(F.lit(f"[{','.join(items)}]"), f"array<{item_type}>", _MICROSECONDS)
 
 
+def has_large_keys(df: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether any key has enough rows to be hot at the smallest slice size, from one sample."""
+    slice_rows = int(df.sparkSession.conf.get(MIN_SLICE_ROWS_SETTING, str(_MIN_SLICE_ROWS)))
+    step = min(_SAMPLES_PER_SLICE, slice_rows)
+    sample = df.select(F.struct(*keys).alias("key")).sample(step / slice_rows, seed=0)
+    return bool(_salt_cuts(sample, step))
+
+
 def spread_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

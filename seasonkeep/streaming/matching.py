@@ -7,12 +7,13 @@ would hold back the last purchases for ever, as no later load comes to move its
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from seasonkeep.functions.expressions import local_time
-from seasonkeep.operators.skew import Slices
+from seasonkeep.functions.expressions import local_time, named
+from seasonkeep.operators.skew import Slices, has_large_keys
 from seasonkeep.schemas import CUSTOMER, TABLE_COLUMNS
+from seasonkeep.sources.inputs import from_rows
 from seasonkeep.sources.tables import PeriodLog
 from seasonkeep.sources.warehouse import Warehouse
 from seasonkeep.streaming.landing import Landing, catch_up, week_of
@@ -57,16 +58,11 @@ def stream_visit_purchases(
 
     def match(batch: DataFrame, number: int) -> None:
         tag = f"batch-{number}"
-        log.append(batch.selectExpr("*", f"{number}L AS batch"), week_of("loaded_at"), tag)
-        own_bounds = batch.selectExpr(
-            f"{number}L",
-            "max(loaded_at) FILTER (WHERE is_visit)",
-            "min(loaded_at) FILTER (WHERE NOT is_visit)",
-            "min(loaded_at)",
-        )
+        load_times = _log_arrivals(log, batch.selectExpr("*", f"{number}L AS batch"), tag)
+        own_bounds = load_times.selectExpr(f"{number}L", "*")
         bounds.replace(bounds.read().union(own_bounds).coalesce(1), tag)
         waiting = _WaitingPurchases(log, bounds.read(), number, match_days)
-        matches.append(waiting.new_pairs().union(waiting.unmatched(overdue_only=True)), tag)
+        matches.append(waiting.new_pairs_and_overdue(), tag)
 
     catch_up(warehouse, "visit_purchases", arriving.writeStream.foreachBatch(match))
     if ended and log.exists():
@@ -75,6 +71,25 @@ def stream_visit_purchases(
     return matches.read()
 
 
+def _log_arrivals(log: PeriodLog, arrivals: DataFrame, tag: str) -> DataFrame:
+    """Log a batch, and return one row of its outer load times, taken while it is written."""
+    times = named(
+        newest_visit="max(if(is_visit, loaded_at, NULL))",
+        oldest_purchase="min(if(is_visit, NULL, loaded_at))",
+        oldest="min(loaded_at)",
+    )
+    is_replay, observed = log.has(tag), Observation()
+    log.append(arrivals.observe(observed, *times), week_of("loaded_at"), tag)
+    if is_replay or not log.written(tag).inputFiles():
+        return arrivals.agg(*times)  # No row was written, so none was observed.
+    return from_rows(log.spark, [[*observed.get.values()]], arrivals.agg(*times).schema)
+
+
+def _weeks_since(log: PeriodLog, moment: datetime) -> DataFrame:
+    first_week = (moment - datetime(1970, 1, 1)).days // 7
+    return log.read(lambda week: week >= first_week)
+
+
 class _WaitingPurchases:
     """The purchases that a batch finds waiting or brings, and the visits within their reach.
 
@@ -83,6 +98,7 @@ class _WaitingPurchases:
 
     def __init__(self, arrivals: PeriodLog, bounds: DataFrame, batch: int, match_days: int):
         reach = timedelta(match_days)
+        bounds = bounds.coalesce(1)  # So few rows are not worth a shuffle.
         visits_before, visits_now, oldest_new, oldest = bounds.selectExpr(
             f"max(newest_visit) FILTER (WHERE batch < {batch})",
             "max(newest_visit)",
@@ -90,20 +106,39 @@ class _WaitingPurchases:
             "coalesce(min(oldest), localtimestamp())",
         ).first()
         waiting_since = (visits_before or oldest) - reach
-        visits_since = min(waiting_since, oldest_new or waiting_since) - reach
-        first_week = (visits_since - datetime(1970, 1, 1)).days // 7
-        log = arrivals.read(lambda week: week >= first_week)
+        bought_since = min(waiting_since, oldest_new or waiting_since)
+        visits_since = bought_since - reach
 
         loaded_at, is_visit = F.col("loaded_at"), F.col("is_visit")
         is_waiting = (F.col("batch") == batch) | (loaded_at >= local_time(waiting_since))
-        bought = log.where(~is_visit & is_waiting).select(*_PURCHASE, "loaded_at", "batch")
+        bought = (
+            _weeks_since(arrivals, bought_since)
+            .where(~is_visit & is_waiting)
+            .select(*_PURCHASE, "loaded_at", "batch")
+        )
         self._batch = batch
         self._slices = Slices.measure(bought, _LINK)
         self._purchases = self._slices.assign(bought)
-        self._visits = log.where(is_visit & (loaded_at >= local_time(visits_since)))
+        self._visits = _weeks_since(arrivals, visits_since).where(
+            is_visit & (loaded_at >= local_time(visits_since))
+        )
         self._is_overdue = loaded_at < local_time((visits_now or oldest) - reach)
         self._in_reach = f"abs(p.loaded_at - v.loaded_at) <= INTERVAL {match_days} DAYS"
 
+    def new_pairs_and_overdue(self) -> DataFrame:
+        """The rows of ``new_pairs`` and the overdue ones of ``unmatched``, from one outer join."""
+        has_link = " AND ".join(f"{name} IS NOT NULL" for name in _LINK)
+        if has_large_keys(self._visits.where(has_link), _LINK):
+            # Spark can split the rows of a much repeated visit over tasks only in an inner join.
+            return self.new_pairs().union(self.unmatched(overdue_only=True))
+        purchases = self._purchases.withColumn("is_overdue", self._is_overdue)
+        return (
+            self._join(purchases.where(f"is_overdue OR ({has_link})"), self._visits, "left")
+            .withColumn("matched", F.isnotnull("v.batch"))
+            .where(f"if(matched, {self._batch} IN (p.batch, v.batch), is_overdue)")
+            .selectExpr(*[f"p.{name}" for name in _PURCHASE], "matched", *_VISIT)
+        )
+
     def new_pairs(self) -> DataFrame:
         """The matches of which the batch brought at least one side."""
         return (

@@ -16,6 +16,7 @@ from seasonkeep.session import session_settings
 from seasonkeep.sources import filesystem
 from seasonkeep.sources.feeds import FEEDS
 from seasonkeep.sources.inputs import read_table, read_trip_tables
+from seasonkeep.sources.tables import Table
 from seasonkeep.streaming import files, matching, purchases, scores, visits
 from seasonkeep.streaming.landing import Landing
 from seasonkeep.streaming.trip_history import TripHistory
@@ -302,6 +303,63 @@ def test_matching_when_one_stream_runs_far_ahead(warehouse, tmp_path, leader, fo
     assert Counter(map(tuple, table.collect())) == all_matches()
 
 
+@pytest.fixture
+def appended_plans(monkeypatch):
+    """The plan of everything that is appended to a table."""
+    plans, append = [], Table.append
+
+    def note_and_append(table, df, tag):
+        plans.append(physical_plan(df))
+        append(table, df, tag)
+
+    monkeypatch.setattr(Table, "append", note_and_append)
+    return plans
+
+
+def test_matching_reads_and_joins_once(warehouse, tmp_path, appended_plans, landed_rows_read):
+    stays, bought = Deliveries.of(tmp_path, "visits"), Deliveries.of(tmp_path, "purchases")
+    day, last_day, too_late = [datetime(2024, 3, 10, 2, 30) + timedelta(n) for n in (0, 30, 31)]
+    sales = [(1, 10, 7), (1, 10, 7), (2, None, 7), (3, 10, None), (4, 11, 7)]
+    loads = [
+        ("visits", []),
+        ("purchases", [(*keys, None, "Food", day) for keys in sales]),
+        ("visits", [(10, None, 7, None, None, day), (None, 1, 7, day, day, day)]),
+        ("visits", [(10, 2, 7, day, day, last_day), (11, 1, 7, day, day, too_late)]),
+    ]
+    emitted = []
+    for number, (name, rows) in enumerate(loads):
+        pq.write_table(arrow_table(name, rows), tmp_path / name / f"{number}.parquet")
+        table = matching.stream_visit_purchases(warehouse, stays, bought)
+        emitted.append(Counter(table.select("purchase_key", "matched", "resort_key").collect()))
+
+    overdue = {(key, False, None): 1 for key in (2, 3, 4)}
+    first_pairs = {(1, True, None): 2}
+    assert emitted == [{}, {}, first_pairs, first_pairs | {(1, True, 2): 2} | overdue]
+    assert max(plan.count("Join") for plan in appended_plans) == 1
+    assert landed_rows_read() == sum(len(rows) for _, rows in loads)
+
+
+@pytest.mark.parametrize("stays, sales, join", [(2, 300, "LeftOuter"), (300, 2, "Inner")])
+def test_matching_can_spread_a_hot_link_of_either_side(
+    warehouse, tmp_path, as_if_large, appended_plans, stays, sales, join
+):
+    day = datetime(2024, 1, 5)
+    loads = {
+        "visits": [(10, 1, 7, day, day, day)] * stays,
+        "purchases": [(key, 10, 7, day, "Food", day) for key in range(sales)],
+    }
+    loads["purchases"].append((-1, 10, 7, day, "Food", day - timedelta(31)))
+    landings = {name: Deliveries.of(tmp_path, name) for name in loads}
+    for name, rows in loads.items():
+        pq.write_table(arrow_table(name, rows), tmp_path / name / "0.parquet")
+    table = matching.stream_visit_purchases(warehouse, **landings)
+    expected = {(key, True): stays for key in range(sales)} | {(-1, False): 1}
+    assert Counter(table.select("purchase_key", "matched").collect()) == expected
+    (plan,) = appended_plans
+    assert join in plan
+    assert ("_slice" in plan) == (sales > stays)
+
+
 def all_matches():
     """Every purchase compared with every visit."""
     expected = Counter()
